@@ -1,0 +1,88 @@
+"""A tiny language model for daily summaries, for installations that have no large one.
+
+It is a word trigram model learned from example sentences in which figures are placeholders. Sampling
+recombines the examples wherever they share two words, so days read differently, and since placeholders are
+filled only afterwards it cannot get a number wrong. It ignores the instruction in its prompt.
+"""
+
+import random
+import re
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark import cloudpickle
+
+# Tasks carry the model with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The training text: examples for each of a summary's three sentences.
+EXAMPLES = (
+    (
+        "The day closed with {net_revenue} AUD in net revenue from {orders} completed orders, at a margin of {margin_pct}%.",
+        "Trade brought in {net_revenue} AUD across {orders} completed orders, and the margin came to {margin_pct}%.",
+        "The store took {net_revenue} AUD from {orders} completed orders, keeping a margin of {margin_pct}%.",
+        "Completed sales left no margin to report.",
+    ),
+    (
+        "Refunds and cancellations accounted for {refund_cancel_pct}% of all transactions.",
+        "Refunds and cancellations came to {refund_cancel_pct}% of the day's transactions.",
+        "Refunded or cancelled sales made up {refund_cancel_pct}% of transactions.",
+    ),
+    (
+        "The strongest channel was {top_channel} with {top_channel_net} AUD, while {top_category} led the categories with {top_category_net} AUD.",
+        "Among channels {top_channel} came first on {top_channel_net} AUD, and {top_category} was the best category on {top_category_net} AUD.",
+        "The leading channel was {top_channel} at {top_channel_net} AUD.",
+        "The top category was {top_category} at {top_category_net} AUD.",
+        "There was no leader to name among channels or categories.",
+    ),
+)
+
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
+_EDGE = ""
+
+
+class TrigramWriter:
+    """Reads the figures out of a prompt's ``fact_lines`` and writes one sentence per group of ``examples``."""
+
+    def __init__(self, fact_lines: Iterable[str], examples: Sequence[Sequence[str]] = EXAMPLES, drafts: int = 100):
+        self._readers = [_reader(line) for line in fact_lines]
+        self._models = [_count_trigrams(sentences) for sentences in examples]
+        self._drafts = drafts
+
+    def __call__(self, prompts: list[str]) -> list[str | None]:
+        return [self._write(prompt) for prompt in prompts]
+
+    def _write(self, prompt: str) -> str:
+        found = (reader.search(prompt) for reader in self._readers)
+        figures = {name: value for match in found if match for name, value in match.groupdict().items()}
+        # Seeded by the prompt, so that a task that is run again writes the same text.
+        chance = random.Random(prompt)
+        sentences = []
+        for model in self._models:
+            drafts = (_sample(model, chance) for _ in range(self._drafts))
+            usable = (draft for draft in drafts if figures.keys() >= set(_PLACEHOLDER.findall(draft)))
+            sentences.append(max(usable, key=lambda draft: draft.count("{"), default="").format_map(figures))
+        return " ".join(filter(None, sentences))
+
+
+def _reader(line: str) -> re.Pattern:
+    parts = _PLACEHOLDER.split(line)
+    pattern = "".join(f"(?P<{part}>.*)" if index % 2 else re.escape(part) for index, part in enumerate(parts))
+    return re.compile(f"^{pattern}$", re.MULTILINE)
+
+
+def _count_trigrams(sentences: Iterable[str]) -> dict[tuple[str, str], list[str]]:
+    followers = defaultdict(list)
+    for sentence in sentences:
+        words = [_EDGE, _EDGE, *sentence.split(), _EDGE]
+        for first, second, third in zip(words, words[1:], words[2:]):
+            followers[first, second].append(third)
+    return dict(followers)
+
+
+def _sample(model: dict[tuple[str, str], list[str]], chance: random.Random) -> str:
+    words = [_EDGE, _EDGE]
+    while word := chance.choice(model[words[-2], words[-1]]):
+        words.append(word)
+    return " ".join(words[2:])
