@@ -1,5 +1,6 @@
 """Feed definitions. One definition gives a feed its bronze table, its loader and its reload."""
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ PROVENANCE = (
 # The bronze rows that share these two columns are one load of one file.
 LOAD = ("_src_file", "_loaded_at")
 
+_NAME = re.compile("[a-z][a-z0-9_]*")
+_TYPE = re.compile(r"string|bigint|boolean|date|timestamp_ntz|decimal\(\d+,\d+\)")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,6 +33,16 @@ class Feed:
     columns: tuple[tuple[str, str], ...]
     member_id: str | None = None
 
+    def __post_init__(self) -> None:
+        for name in (self.name, *self.column_names):
+            if not _NAME.fullmatch(name):
+                raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")
+        for name, kind in self.columns:
+            if not _TYPE.fullmatch(kind):
+                raise ValueError(f"{name} cannot be of type {kind}; the types are {_TYPE.pattern}")
+        if len(set(self.column_names)) < len(self.columns):
+            raise ValueError(f"The feed {self.name} names a column twice")
+
     @property
     def is_snapshot(self) -> bool:
         return self.member_id is not None

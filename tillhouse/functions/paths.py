@@ -24,18 +24,21 @@ def environment(path: str = "object_path") -> Column:
 
 def feed_of(path: str = "object_path", feeds: Iterable[Feed] = FEEDS) -> Column:
     """The name of the feed whose folder holds the object, or null if it is none of ``feeds``."""
-    folder = F.regexp_extract(path, rf"\A[^/]+/{DOMAIN}/([^/]+)/", 1)
-    return F.when(folder.isin([feed.name for feed in feeds]), folder)
+    return F.expr(f"nullif(regexp_extract(`{path}`, {_feed_folder_sql(feeds)}), '')")
 
 
 def is_data_file(path: str = "object_path", feeds: Iterable[Feed] = FEEDS) -> Column:
     """Whether the loader of one of ``feeds`` takes the object."""
-    return F.col(path).endswith(DATA_SUFFIX) & feed_of(path, feeds).isNotNull()
+    return F.expr(f"endswith(`{path}`, '{DATA_SUFFIX}') AND `{path}` RLIKE {_feed_folder_sql(feeds)}")
 
 
 def is_manifest(path: str = "object_path", feeds: Iterable[Feed] = FEEDS) -> Column:
     """Whether the object is the control file of a data file of one of ``feeds``."""
-    return F.col(path).endswith(MANIFEST_SUFFIX) & feed_of(path, feeds).isNotNull()
+    return F.expr(f"endswith(`{path}`, '{MANIFEST_SUFFIX}') AND `{path}` RLIKE {_feed_folder_sql(feeds)}")
+
+
+def _feed_folder_sql(feeds: Iterable[Feed]) -> str:
+    return f"'^[^/]+/{DOMAIN}/({'|'.join(feed.name for feed in feeds)})/'"
 
 
 def data_path(path: str = "object_path") -> Column:

@@ -6,11 +6,13 @@ backslash is plain text. Spark's CSV reader repairs broken quoting silently, kno
 leniently, whereas a loader must reject such files, so the format is written as Spark SQL expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.paths import DATE_PATTERN
+from tillhouse.functions.paths import DATE_PATTERN, feed_of
 
 # Field texts that mean null, quoted or not.
 NULL_TOKENS = ("", "NULL", "null", "N/A")
@@ -37,60 +39,88 @@ def is_blank(line: str = "line_text") -> Column:
 
 
 def split_fields(line: str = "line_text") -> Column:
-    """A line's raw fields, still padded and quoted; null if its quoting is broken."""
+    """A line's fields as text: trimmed, unquoted, and null for a null token. Broken quoting gives null."""
     text = f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"
+    raw = rf"""CASE
+        WHEN NOT contains({line}, '"') THEN split({text}, ',')
+        WHEN {text} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all({text} || ',', r'({_FIELD}),')
+    END"""
+    null_tokens = NULL_TOKENS + tuple(f'"{token}"' for token in NULL_TOKENS)
     return F.expr(
-        rf"""CASE
-            WHEN NOT contains({line}, '"') THEN split({text}, ',')
-            WHEN {text} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
-                THEN regexp_extract_all({text} || ',', r'({_FIELD}),')
-        END"""
+        f"""transform(transform({raw}, field -> trim(field)), field -> CASE
+            WHEN field IN {null_tokens} THEN NULL
+            WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+            ELSE field
+        END)"""
     )
 
 
-def field_text_sql(fields: str, index: int) -> str:
-    """One of the raw ``fields``, counted from 0, trimmed and unquoted; null if absent or a null token."""
-    trimmed = f"trim(get({fields}, {index}))"
-    inside = f"""replace(substr({trimmed}, 2, length({trimmed}) - 2), '""', '"')"""
-    text = f"""if(startswith({trimmed}, '"'), {inside}, {trimmed})"""
-    return f"if({text} IN {NULL_TOKENS}, NULL, {text})"
+def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's typed columns, read from ``line_text``, and its ``fault`` to every line.
+
+    A fault is null for a good record, 0 for broken quoting, minus the number of fields if that is wrong, and
+    otherwise the position of the first field that does not fit. As a number it is cheap to aggregate.
+    """
+    values = [f"{_value_sql(index, kind)} AS `{name}`" for index, (name, kind) in enumerate(feed.columns)]
+    fault = _fault_sql(feed, [f"`{name}`" for name in feed.column_names])
+    typed = lines.withColumn("_fields", split_fields()).selectExpr("*", *values)
+    return typed.selectExpr("* EXCEPT (_fields)", f"{fault} AS fault")
+
+
+def check_records(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add only the ``fault`` to lines of several feeds' data files, each judged by its ``object_path``."""
+    faults = " ".join(
+        f"WHEN '{feed.name}' THEN "
+        + _fault_sql(feed, [_value_sql(index, kind) for index, (_, kind) in enumerate(feed.columns)])
+        for feed in feeds
+    )
+    split = lines.withColumns({"_fields": split_fields(), "_feed": feed_of(feeds=feeds)})
+    # Outside a lambda, the checks of all feeds would be generated as one method too large for the JIT compiler.
+    fault = f"transform(array(_fields), _fields -> CASE _feed {faults} END)[0]"
+    return split.selectExpr("* EXCEPT (_fields, _feed)", f"{fault} AS fault")
+
+
+def describe_fault(feeds: Sequence[Feed], fault: str = "fault") -> Column:
+    """A fault as a struct of its ``kind`` (layout or value), the ``column_name`` at fault and a ``message``.
+
+    If there are several ``feeds``, the row's ``object_path`` says which applies.
+    """
+
+    def described(feed: Feed) -> Column:
+        misfits = " ".join(
+            f"WHEN {fault} = {position} THEN ('value', '{name}', '{name} is not a valid {kind}')"
+            for position, (name, kind) in enumerate(feed.columns, 1)
+        )
+        return F.expr(
+            f"""CAST(CASE
+                WHEN {fault} = 0 THEN ('layout', NULL, 'a quote is not closed at the end of its field')
+                WHEN {fault} < 0 THEN ('layout', NULL, 'expected {len(feed.columns)} fields, found ' || -{fault})
+                {misfits}
+            END AS struct<kind: string, column_name: string, message: string>)"""
+        )
 
+    if len(feeds) == 1:
+        return described(feeds[0])
+    return F.coalesce(*[F.when(feed_of(feeds=[feed]).isNotNull(), described(feed)) for feed in feeds])
 
-def typed_value_sql(text: str, kind: str) -> str:
-    """A field's text as a value of the Spark SQL type ``kind``; null if it does not fit."""
+
+def _value_sql(index: int, kind: str) -> str:
+    """One of the ``_fields`` as a value of the Spark SQL type ``kind``; null if it does not fit."""
+    text = f"get(_fields, {index})"
     if kind == "string":
         return text
-    spelling = SPELLINGS.get(kind.partition("(")[0])
-    if spelling is None:
-        raise ValueError(f"A feed column cannot be of type {kind}; use string, {', '.join(SPELLINGS)}")
+    spelling = SPELLINGS[kind.partition("(")[0]]
     return rf"if({text} RLIKE r'\A{spelling}\z', try_cast({text} AS {kind}), NULL)"
 
 
-def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns, read from ``line_text``, and ``error`` to every line.
-
-    ``error`` is null for a good record. Otherwise its ``kind`` is ``layout`` (broken quoting or a wrong
-    number of fields) or ``value``, with the first ``column_name`` that does not fit, and a ``message``.
-    """
-    texts = [f"_text_{index}" for index in range(len(feed.columns))]
-    columns = [(text, name, kind) for text, (name, kind) in zip(texts, feed.columns)]
+def _fault_sql(feed: Feed, values: Sequence[str]) -> str:
     misfits = " ".join(
-        f"WHEN {text} IS NOT NULL AND `{name}` IS NULL THEN ('value', '{name}', '{name} is no {kind}: ' || {text})"
-        for text, name, kind in columns
+        f"WHEN get(_fields, {index}) IS NOT NULL AND {values[index]} IS NULL THEN {index + 1}"
+        for index, (_, kind) in enumerate(feed.columns)
         if kind != "string"
     )
-    error = f"""CAST(CASE
-        WHEN _found IS NULL THEN ('layout', NULL, 'a quote is not closed at the end of its field')
-        WHEN _found != {len(texts)} THEN ('layout', NULL, 'expected {len(texts)} fields, found ' || _found)
+    return f"""CASE
+        WHEN _fields IS NULL THEN 0
+        WHEN array_size(_fields) != {len(feed.columns)} THEN -array_size(_fields)
         {misfits}
-    END AS struct<kind: string, column_name: string, message: string>)"""
-    return (
-        lines.withColumn("_fields", split_fields())
-        .selectExpr("*", *[f"{field_text_sql('_fields', index)} AS {text}" for index, text in enumerate(texts)])
-        .selectExpr(
-            "*",
-            "array_size(_fields) AS _found",
-            *[f"{typed_value_sql(text, kind)} AS `{name}`" for text, name, kind in columns],
-        )
-        .selectExpr(f"* EXCEPT (_fields, _found, {', '.join(texts)})", f"{error} AS error")
-    )
+    END"""

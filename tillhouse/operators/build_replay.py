@@ -60,12 +60,12 @@ def _current_per_build(arrivals: DataFrame, builds: DataFrame) -> DataFrame:
     last_build = builds.agg(F.max("build_date")).scalar()
     reigns = arrivals.select(
         "feed",
-        F.max(F.struct("_file_date", *LOAD)).over(contest).alias("best"),
+        *[F.max_by(name, F.struct("_file_date", *LOAD)).over(contest).alias(name) for name in LOAD],
         F.col("build_date").alias("first"),
         F.coalesce(F.date_sub(F.lead("build_date").over(contest), 1), last_build).alias("last"),
     )
     days = F.explode(dates_between(F.col("first"), F.col("last"))).alias("build_date")
-    return reigns.select("feed", "best._src_file", "best._loaded_at", days).join(builds, "build_date", "left_semi")
+    return reigns.select("feed", *LOAD, days).join(builds, "build_date", "left_semi")
 
 
 def _repeated_ids(bronze: Bronze) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.paths import environment, feed_of, is_data_file, is_manifest, path_date
-from tillhouse.functions.records import field_text_sql, is_blank, parse_records, split_fields
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.records import check_records, describe_fault, is_blank, split_fields
 from tillhouse.operators.reading import numbered
 from tillhouse.sources.landing import VERSION, Landing, LandingArchive
 from tillhouse.sources.scratch import materialize
@@ -56,7 +55,7 @@ def preview(landing: Landing, records: int = 5, fields: int = 2, feeds: Sequence
                     *series,
                     "position",
                     "object_path",
-                    *[f"{field_text_sql('fields', index)} AS field_{index + 1}" for index in range(fields)],
+                    *[f"get(fields, {index}) AS field_{index + 1}" for index in range(fields)],
                 )
             )
 
@@ -71,11 +70,11 @@ def preview(landing: Landing, records: int = 5, fields: int = 2, feeds: Sequence
 
 def bad_records(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every record, in every version of every data file, that would get its file rejected."""
-    headers = archive.rows.groupBy(*VERSION).agg(F.min("line_no").alias("line_no"))
-    records = archive.rows.where(~is_blank()).join(materialize(headers), [*VERSION, "line_no"], "left_anti")
-    parsed = union_all(
-        parse_records(records.where(is_data_file(feeds=[feed])), feed).drop(*feed.column_names) for feed in feeds
+    headers = materialize(archive.rows.groupBy(*VERSION).agg(F.min("line_no").alias("header")))
+    lines = archive.rows.where(is_data_file(feeds=feeds) & ~is_blank())
+    records = lines.join(headers, list(VERSION)).where("line_no > header")
+    # A plain filter on the fault would be pushed below the parser and split the line again for every field.
+    bad = check_records(records, feeds).selectExpr("*", "explode(if(fault IS NULL, NULL, array(fault))) AS found")
+    return bad.withColumn("error", describe_fault(feeds, "found")).selectExpr(
+        *VERSION, "line_no", "error.kind AS error_kind", "error.column_name", "line_text"
     )
-    # A filter on the error would be pushed below the parser and repeat it for every field.
-    bad = parsed.selectExpr("*", "inline(if(error IS NULL, NULL, array(error)))")
-    return bad.selectExpr(*VERSION, "line_no", "kind AS error_kind", "column_name", "line_text")

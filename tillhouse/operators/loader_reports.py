@@ -20,8 +20,7 @@ def history_from_notices(notices: DataFrame, landing: Landing, feeds: Sequence[F
     """The history that the automatic loader writes for these notices, worked out without loading a row."""
     announced = announced_versions(notices.where(is_data_file(feeds=feeds)), landing)
     attempts = materialize(load_attempts(announced))
-    verdicts = inspect_files(landing, attempts.select(*VERSION, "size_bytes").distinct(), feeds)
-    return history_rows(verdicts, attempts, feeds, "auto")
+    return history_rows(inspect_files(landing, attempts, feeds), attempts, feeds, "auto")
 
 
 def with_rows_held(history: DataFrame, bronze: Bronze) -> DataFrame:

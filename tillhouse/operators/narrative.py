@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import magnitude_text, money_sum, numbers_in
 from tillhouse.operators.figures import FIGURES, RANKED
-from tillhouse.operators.phrasing import Phraser, magnitudes_in, phrase
+from tillhouse.operators.phrasing import Phraser, magnitudes_in, phrase, quotes_only, sentence_count
 
 # The verified sentences about a day, in order. Braces name columns of ``day_figures``.
 FACT_LINES = (
@@ -58,20 +58,25 @@ def all_fact_lines() -> Column:
 
 
 def summarise(figures: DataFrame, phraser: Phraser | None = None) -> DataFrame:
-    """Add a ``summary`` of up to three sentences, and ``phrased_by``, to each row of ``day_figures``."""
+    """Add a ``summary``, and ``phrased_by``, to each row of ``day_figures``.
+
+    A summary has up to three sentences, gives the share of refunds, and quotes no number but the day's figures.
+    """
+
+    def is_usable(text: Column) -> Column:
+        gives_share = F.array_contains(magnitudes_in(text), magnitude_text(F.col("refund_cancel_pct")))
+        return gives_share & quotes_only(text, _figure_magnitudes()) & (sentence_count(text) <= 3)
+
     names = {f"{dim}_name": _aside(F.col(f"top_{dim}")) for dim in RANKED}
-    summaries = phrase(
-        figures.withColumns(names),
-        facts=all_fact_lines(),
-        fallback=F.concat_ws(" ", *[F.coalesce(*map(fill, wordings)) for wordings in SUMMARY_SENTENCES]),
-        phraser=phraser,
-        instruction=SUMMARY_INSTRUCTION,
-        max_sentences=3,
-        is_complete=lambda text: F.array_contains(magnitudes_in(text), magnitude_text(F.col("refund_cancel_pct"))),
-    )
+    fallback = F.concat_ws(" ", *[F.coalesce(*map(fill, wordings)) for wordings in SUMMARY_SENTENCES])
+    summaries = phrase(figures.withColumns(names), phraser, SUMMARY_INSTRUCTION, all_fact_lines(), is_usable, fallback)
     return summaries.drop(*names).withColumnRenamed("text", "summary")
 
 
+def _figure_magnitudes() -> Column:
+    return F.transform(F.expr(f"array({', '.join(FIGURES)})"), magnitude_text)
+
+
 def _aside(name: Column) -> Column:
     """A winner's name in brackets, unless it has none or would read as a number or the end of a sentence."""
     return F.when(~name.rlike("[0-9.!?]"), F.concat(F.lit(" ("), name, F.lit(")"))).otherwise("")
@@ -92,15 +97,15 @@ def best_channel_sentences(fact: DataFrame, phraser: Phraser | None = None) -> D
         F.expr("listagg(channel || ': ' || net, '; ') WITHIN GROUP (ORDER BY channel) AS fact_lines"),
         F.expr("min(struct(-net, channel, net)) AS best"),
     )
-    sentences = phrase(
-        periods.selectExpr("order_date", "fact_lines", "best.channel AS best_channel", "best.net"),
-        facts=F.col("fact_lines"),
-        fallback=fill("The best channel was {best_channel}, with net revenue of {net} AUD."),
-        phraser=phraser,
-        instruction=BEST_CHANNEL_INSTRUCTION,
-        max_sentences=1,
-        is_complete=lambda text: text.contains(F.col("best_channel")),
-    )
+    facts = F.col("fact_lines")
+
+    def is_usable(text: Column) -> Column:
+        names_it = text.contains(F.col("best_channel"))
+        return names_it & quotes_only(text, magnitudes_in(facts)) & (sentence_count(text) == 1)
+
+    winners = periods.selectExpr("order_date", "fact_lines", "best.channel AS best_channel", "best.net")
+    fallback = fill("The best channel was {best_channel}, with net revenue of {net} AUD.")
+    sentences = phrase(winners, phraser, BEST_CHANNEL_INSTRUCTION, facts, is_usable, fallback)
     return sentences.selectExpr("order_date", "fact_lines", "best_channel", "text AS sentence")
 
 
@@ -109,10 +114,8 @@ def quoted_numbers(summaries: DataFrame, figures: DataFrame) -> DataFrame:
 
     Signs are ignored, and so is spelling: ``1,000`` supports ``1000.00``. A further rounded figure is not.
     """
-    known = figures.selectExpr("order_date", f"array({', '.join(f'string({name})' for name in FIGURES)}) AS known")
-    quoted = summaries.join(known, "order_date", "left").select(
-        "order_date", F.transform("known", magnitude_text).alias("known"), F.posexplode(numbers_in("summary"))
-    )
+    known = figures.select("order_date", _figure_magnitudes().alias("known"))
+    quoted = summaries.select("order_date", F.posexplode(numbers_in("summary"))).join(known, "order_date", "left")
     supported = F.array_contains("known", magnitude_text(F.col("col")))
     return quoted.select(
         "order_date",

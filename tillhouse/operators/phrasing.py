@@ -41,17 +41,16 @@ def configured_phraser(spark: SparkSession) -> Phraser | None:
 
 def phrase(
     rows: DataFrame,
-    facts: Column,
-    fallback: Column,
     phraser: Phraser | None,
     instruction: str,
-    max_sentences: int,
-    is_complete: Callable[[Column], Column],
+    facts: Column,
+    is_usable: Callable[[Column], Column],
+    fallback: Column,
 ) -> DataFrame:
     """Add ``text``, which puts each row's ``facts`` into words, and ``phrased_by``: ``model`` or ``template``.
 
-    The model's text must have at most ``max_sentences``, quote no number that the facts lack, and satisfy
-    ``is_complete``. Write or materialize the result once, since every evaluation calls the model.
+    The ``fallback`` stands in where there is no model or its text fails ``is_usable``. Write the result out
+    before using it twice, since every evaluation calls the model.
     """
     if phraser is None:
         return rows.withColumns({"text": fallback, "phrased_by": F.lit("template")})
@@ -61,26 +60,31 @@ def phrase(
         for batch in batches:
             prompts = batch.tolist()
             calls = (model(prompts[start : start + size]) for start in range(0, len(prompts), size))
-            yield pd.Series([text for texts in calls for text in texts], dtype=object)
+            yield pd.Series([text and text.strip() for texts in calls for text in texts], dtype=object)
 
     ask = F.pandas_udf(complete, "string").asNondeterministic()
     prompt = F.concat_ws("\n\n", F.lit(phraser.instruction or instruction), facts)
-    drafted = rows.repartition(phraser.parallel_calls).withColumn("_draft", F.btrim(ask(prompt), F.lit(" \r\n")))
-
     draft = F.col("_draft")
-    usable = (
-        (F.array_size(F.array_except(magnitudes_in(draft), magnitudes_in(facts))) == 0)
-        & (F.regexp_count(draft, F.lit(SENTENCE_BREAK)) < max_sentences)
-        & is_complete(draft)
+    usable = is_usable(draft)
+    return (
+        rows.repartition(phraser.parallel_calls)
+        .withColumn("_draft", ask(prompt))
+        .withColumn("text", F.when(usable, draft).otherwise(fallback))
+        .withColumn("phrased_by", F.when(usable, "model").otherwise("template"))
+        .drop("_draft")
     )
-    return drafted.withColumns(
-        {
-            "text": F.when(usable, draft).otherwise(fallback),
-            "phrased_by": F.when(usable, "model").otherwise("template"),
-        }
-    ).drop("_draft")
+
+
+def sentence_count(text: Column) -> Column:
+    """How many sentences a text has."""
+    return F.regexp_count(text, F.lit(SENTENCE_BREAK)) + 1
 
 
 def magnitudes_in(text: Column) -> Column:
     """The absolute values that a text quotes, each in its one spelling."""
     return F.transform(numbers_in(text), magnitude_text)
+
+
+def quotes_only(text: Column, magnitudes: Column) -> Column:
+    """Whether every number in a text is one of ``magnitudes``."""
+    return F.array_size(F.array_except(magnitudes_in(text), magnitudes)) == 0

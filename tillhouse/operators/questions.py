@@ -186,7 +186,8 @@ def _mentions(worded: DataFrame, known: DataFrame) -> DataFrame:
         worded.selectExpr("request_id", "words", "posexplode(words) AS (start, word)")
         .withColumn("length", F.explode(F.lit(lengths)))
         .where("start + length <= array_size(words)")
-        .selectExpr("request_id", "start", "start + length AS stop", "array_join(slice(words, start + 1, length), ' ') AS phrase")
+        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
+        .selectExpr("request_id", "start", "start + length AS stop", "phrase")
     )
     precedence = F.array_position(F.lit(list(ROLES)), F.col("role"))
     earlier = Window.partitionBy("request_id").orderBy("start", F.desc("stop"), precedence, "name")

@@ -4,17 +4,15 @@ No step handles a file in one piece. Lines are parsed and counted block by block
 only the counts are shuffled to turn positions within a block into positions within the file.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
-from tillhouse.functions.paths import is_data_file
-from tillhouse.functions.records import is_blank, parse_records
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.records import check_records, describe_fault, is_blank, parse_records
 from tillhouse.sources.landing import VERSION, Landing
 from tillhouse.sources.scratch import materialize
 
@@ -38,22 +36,19 @@ class Reading:
 @contextmanager
 def read_files(landing: Landing, files: DataFrame, feed: Feed) -> Iterator[Reading]:
     """Parse and validate the listed files once. ``records`` is valid only inside the ``with`` block."""
-    lines = _hashed(parse_records(landing.lines(files), feed))
-    with numbered(lines, landing.key, keep=["line_hash", "error", *feed.column_names]) as rows:
-        verdicts = materialize(_verdicts(rows, files, landing.key))
-        good = verdicts.where(F.col("status") == LOADED).select(*VERSION, "checksum")
-        records = rows.where(F.col("record_no").isNotNull()).join(good, list(landing.key))
-        yield Reading(verdicts, records.select(*VERSION, "checksum", "record_no", *feed.column_names))
+    lines = parse_records(landing.lines(files), feed).withColumn("line_hash", F.xxhash64("line_text"))
+    with numbered(lines, landing.key, keep=["line_hash", "fault", *feed.column_names]) as rows:
+        verdicts = materialize(_verdicts(rows, files, landing.key, [feed]))
+        good = verdicts.where(f"status = '{LOADED}'").select(*VERSION, "checksum")
+        records = rows.where("record_no IS NOT NULL").join(good, list(landing.key))
+        yield Reading(verdicts, records.selectExpr(*VERSION, "checksum", "record_no", *feed.column_names))
 
 
-def inspect_files(landing: Landing, files: DataFrame, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+def inspect_files(landing: Landing, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The verdicts that loading the listed data files would give, each under its own feed's definition."""
-    lines = union_all(
-        parse_records(landing.lines(files.where(is_data_file(feeds=[feed]))), feed).drop(*feed.column_names)
-        for feed in feeds
-    )
-    with numbered(_hashed(lines), landing.key, keep=["line_hash", "error"]) as rows:
-        return materialize(_verdicts(rows, files, landing.key))
+    lines = check_records(landing.lines(files), feeds).withColumn("line_hash", F.xxhash64("line_text"))
+    with numbered(lines, landing.key, keep=["line_hash", "fault"]) as rows:
+        return materialize(_verdicts(rows, files, landing.key, feeds))
 
 
 @contextmanager
@@ -74,12 +69,11 @@ def numbered(lines: DataFrame, key: Sequence[str], keep: Sequence[str]) -> Itera
         F.when(~is_blank(), F.monotonically_increasing_id()).alias("filled_id"),
     ).persist()
     try:
-        position = F.col("line_id") + F.col("line_shift")
-        yield counted.join(materialize(_block_shifts(counted, key)), [*key, "block"]).select(
+        yield counted.join(materialize(_block_shifts(counted, key)), [*key, "block"]).selectExpr(
             *key,
-            position.alias("position"),
-            F.coalesce("line_no", position).alias("line_no"),
-            F.when(position > 1, F.col("filled_id") + F.col("record_shift")).alias("record_no"),
+            "line_id + line_shift AS position",
+            "coalesce(line_no, line_id + line_shift) AS line_no",
+            "if(line_id + line_shift > 1, filled_id + record_shift, NULL) AS record_no",
             *keep,
         )
     finally:
@@ -89,53 +83,50 @@ def numbered(lines: DataFrame, key: Sequence[str], keep: Sequence[str]) -> Itera
 def _block_shifts(counted: DataFrame, key: Sequence[str]) -> DataFrame:
     """What to add to the ids in each block to get numbers within its file."""
     blocks = counted.groupBy(*key, "block").agg(
-        F.min("line_id").alias("first_line_id"),
-        F.min("filled_id").alias("first_filled_id"),
-        F.count("line_id").alias("lines"),
-        F.count("filled_id").alias("filled"),
-        F.min_by(F.col("filled_id").isNotNull(), "line_id").cast("int").alias("starts_filled"),
+        F.expr("min(line_id) AS first_line_id"),
+        F.expr("min(filled_id) AS first_filled_id"),
+        F.expr("count(line_id) AS lines"),
+        F.expr("count(filled_id) AS filled"),
+        F.expr("min_by(int(filled_id IS NOT NULL), line_id) AS starts_filled"),
     )
-    in_file = Window.partitionBy(*key).orderBy("block")
-
-    def before(count: str) -> Column:
-        return F.sum(count).over(in_file) - F.col(count)
-
-    filled_header = F.first("starts_filled").over(in_file)
-    return blocks.select(
+    so_far = f"OVER (PARTITION BY {', '.join(key)} ORDER BY block)"
+    filled_header = f"first(starts_filled) {so_far}"
+    return blocks.selectExpr(
         *key,
         "block",
-        (before("lines") + 1 - F.col("first_line_id")).alias("line_shift"),
-        (before("filled") - filled_header + 1 - F.col("first_filled_id")).alias("record_shift"),
+        f"sum(lines) {so_far} - lines + 1 - first_line_id AS line_shift",
+        f"sum(filled) {so_far} - filled - {filled_header} + 1 - first_filled_id AS record_shift",
     )
 
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_hash", F.xxhash64("line_text"))
-
-
-def _verdicts(rows: DataFrame, files: DataFrame, key: Sequence[str]) -> DataFrame:
-    bad = F.col("record_no").isNotNull() & F.col("error").isNotNull()
-    first_errors = rows.where(bad).groupBy(*key).agg(
-        F.min("line_no").alias("first_error_line"),
-        F.min_by("error.message", "line_no").alias("first_error_message"),
-    )
+def _verdicts(rows: DataFrame, files: DataFrame, key: Sequence[str], feeds: Sequence[Feed]) -> DataFrame:
     # Hashing each line with its position lets any number of tasks share the checksum of one file.
-    contents = rows.groupBy(*key).agg(
-        F.count("record_no").alias("records"),
-        F.bit_xor(F.xxhash64("position", "line_hash")).alias("high"),
-        F.bit_xor(F.xxhash64("line_hash", "position")).alias("low"),
+    lines = rows.selectExpr(
+        *key,
+        "record_no",
+        "fault",
+        "if(record_no IS NOT NULL AND fault IS NOT NULL, line_no, NULL) AS bad_line",
+        "xxhash64(position, line_hash) AS high",
+        "xxhash64(line_hash, position) AS low",
     )
-    good = F.col("first_error_line").isNull()
-    return (
-        files.select(*VERSION, "size_bytes")
-        .join(contents, list(key), "left")
-        .join(first_errors, list(key), "left")
-        .select(
-            *VERSION,
-            F.when(good, LOADED).otherwise(SKIPPED).alias("status"),
-            F.coalesce(F.when(good, F.col("records")), F.lit(0)).alias("row_count"),
-            F.md5(F.concat_ws(":", "size_bytes", "high", "low")).alias("checksum"),
-            "first_error_line",
-            "first_error_message",
+    # The listing is counted in too, so that a file without a single line still gets its verdict.
+    totals = (
+        lines.unionByName(files.select(*VERSION, "size_bytes"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("max(modified_at) AS version"),
+            F.expr("count(record_no) AS records"),
+            F.expr("md5(concat_ws(':', max(size_bytes), bit_xor(high), bit_xor(low))) AS checksum"),
+            F.expr("min(bad_line) AS first_error_line"),
+            F.expr("min_by(fault, bad_line) AS fault"),
         )
     )
+    return totals.withColumn("error", describe_fault(feeds)).selectExpr(
+        "object_path",
+        "version AS modified_at",
+        f"if(fault IS NULL, '{LOADED}', '{SKIPPED}') AS status",
+        "if(fault IS NULL, records, 0) AS row_count",
+        "checksum",
+        "first_error_line",
+        "error.message AS first_error_message",
+    )

@@ -16,8 +16,8 @@ from tillhouse.operators.frames import join_groups
 from tillhouse.operators.semantic import SemanticModel, SemanticView, Term
 from tillhouse.sources.scratch import materialize
 
-# Which fact rows a request reads, and how it groups them.
-_SLICE = ("filtered", "filter_values", "dimension")
+# Which fact rows a request reads (the dimensions it filters, and a key of their values), and how it groups them.
+_SLICE = ("filtered", "filter_key", "dimension")
 
 
 def answer_requests(view: SemanticView, requests: DataFrame) -> DataFrame:
@@ -27,56 +27,59 @@ def answer_requests(view: SemanticView, requests: DataFrame) -> DataFrame:
     of its values. Returns ``request_id``, ``group_value`` and ``metric_value``: a row per group that occurs,
     or exactly one row for a request without a dimension.
     """
-    model = view.model
     # A request with several values per filter is the sum of one slice per combination of them.
-    combinations = """aggregate(
-        filters, array(CAST(array() AS array<string>)),
-        (so_far, one) -> flatten(transform(so_far, chosen -> transform(
-            array_distinct(one.values), value -> array_append(chosen, value))))
-    )"""
+    keys = f"""aggregate(filters, array(string('')), (keys, one) -> flatten(
+        transform(keys, key -> transform(array_distinct(one.values), value -> key || {_key_part("value")}))
+    ))"""
     slices = materialize(
         requests.selectExpr(
             "request_id",
             "metric",
             "dimension",
-            "array_join(filters.dimension, ',') AS filtered",
-            f"explode_outer({combinations}) AS filter_values",
+            "array_join(filters.dimension, ' ') AS filtered",
+            f"explode_outer({keys}) AS filter_key",
         )
     )
-    # There are no more shapes than sets of the model's dimensions.
-    shapes = slices.select("filtered", "dimension").distinct().collect()
-    wanted = slices.where("NOT exists(filter_values, value -> value IS NULL)").select(*_SLICE).distinct()
-
-    def text(name: str) -> str:
-        return f"string({model.dimension(name).expression})"
-
-    memberships = [
-        f"'{filtered}', CAST(array({', '.join(text(name) for name in filtered.split(',') if name)}) AS array<string>)"
-        for filtered in sorted({shape.filtered for shape in shapes} or {""})
-    ]
-    groups = " ".join(
-        f"WHEN '{name}' THEN {text(name)}" for name in sorted({shape.dimension for shape in shapes} - {None})
-    )
-    cells = (
-        view.rows()
-        .selectExpr("*", f"stack({len(memberships)}, {', '.join(memberships)}) AS (filtered, filter_values)")
-        .join(wanted, ["filtered", "filter_values"])
-        .withColumn("group_value", F.expr(f"CASE dimension {groups} END" if groups else "string(NULL)"))
-        .groupBy(*_SLICE, "group_value")
-        .agg(*[term.column() for term in model.metrics])
-    )
     chosen = " ".join(
         f"WHEN '{term.name}' THEN {f'zeroifnull({term.name})' if term.is_count else term.name}"
-        for term in model.metrics
+        for term in view.model.metrics
     )
     return (
-        join_groups(slices, cells.withColumn("occurs", F.lit(True)), _SLICE, "left")
+        join_groups(slices, _measure(view, slices).withColumn("occurs", F.lit(True)), _SLICE, "left")
         .where("occurs OR dimension IS NULL")
         .groupBy("request_id", "group_value")
         .agg(F.expr(f"CAST(sum(CASE metric {chosen} END) AS {MONEY}) AS metric_value"))
     )
 
 
+def _measure(view: SemanticView, slices: DataFrame) -> DataFrame:
+    """All metrics per distinct slice and ``group_value``."""
+    wanted = materialize(slices.select(*_SLICE).distinct())
+    # There are no more shapes than combinations of the model's dimensions.
+    shapes = wanted.select("filtered", "dimension").distinct().collect()
+    texts = {term.name: f"string({term.expression})" for term in view.model.dimensions}
+
+    offers = [
+        f"'{filtered}', concat({', '.join(_key_part(texts[name]) for name in filtered.split())})"
+        for filtered in sorted({shape.filtered for shape in shapes} or {""})
+    ]
+    grouped_by = sorted({shape.dimension for shape in shapes} - {None})
+    groups = " ".join(f"WHEN '{name}' THEN {texts[name]}" for name in grouped_by)
+    return (
+        view.rows()
+        .selectExpr("*", f"stack({len(offers)}, {', '.join(offers)}) AS (filtered, filter_key)")
+        .join(wanted, ["filtered", "filter_key"])
+        .withColumn("group_value", F.expr(f"CASE dimension {groups} END" if groups else "string(NULL)"))
+        .groupBy(*_SLICE, "group_value")
+        .agg(*[term.column() for term in view.model.metrics])
+    )
+
+
+def _key_part(text: str) -> str:
+    # The length keeps neighbouring values apart whatever they contain, and a null value makes the key null.
+    return f"octet_length({text}) || ':' || {text}"
+
+
 def answer_in_business_words(view: SemanticView, requests: DataFrame) -> DataFrame:
     """Answer requests made with ``metric_term``, ``group_term``, ``filter_term`` and ``filter_value``.
 

@@ -1,10 +1,11 @@
 """The probability that a sale ends refunded or cancelled, from a logistic regression on its traits."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,53 +17,67 @@ from tillhouse.sources.scratch import materialize
 TRAITS = {
     "channel": "channel",
     "payment": "payment_method",
-    "discount": "ceil(discount_pct * 10)",
-    "basket": "sign(quantity) * floor(log2(greatest(abs(double(quantity)), 1)) + 1)",
-    "value": "sign(net_amount) * floor(log2(greatest(abs(double(net_amount)), 1)) + 1)",
+    "discount": "ceil(double(discount_pct) * 10)",
+    "basket": "int(sign(quantity) * log2(abs(double(quantity)) + 1))",
+    "value": "int(sign(net_amount) * log2(abs(double(net_amount)) + 1))",
     "night": "hour(event_ts) NOT BETWEEN 6 AND 21",
 }
 
-_TRAIT_COLUMNS = [f"_{name}" for name in TRAITS]
 
+@dataclass(frozen=True)
+class RiskModel:
+    """Log-odds: the ``intercept`` plus the weight of each of a sale's levels, such as ``channel=web``."""
 
-def train_risk_model(transactions: DataFrame, prior_strength: float = 20.0) -> LogisticRegressionModel:
+    intercept: float
+    weights: Mapping[str, float]
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add ``risk``, from 0 to 1. A level without a weight has no effect, and the status is not read."""
+        log_odds = F.lit(self.intercept)
+        for name, trait in TRAITS.items():
+            own = {level: weight for level, weight in self.weights.items() if level.partition("=")[0] == name}
+            if own:
+                weight = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))[F.expr(_level(name, trait))]
+                log_odds += F.coalesce(weight, F.lit(0.0))
+        return transactions.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+
+
+def train_risk_model(transactions: DataFrame, min_share: float = 0.002, prior_strength: float = 5.0) -> RiskModel:
     """Learn from the transactions that have completed or fallen through; others carry no label.
 
-    Sales with the same traits and outcome become one weighted row, so the optimizer's passes do not grow
-    with the number of sales. ``prior_strength`` pulls the weight of a rarely seen trait towards zero.
+    Sales with the same traits become one weighted row, so fitting does not grow with the number of sales. A
+    level gets a weight if at least ``min_share`` of the sales have it, which also bounds the model's size,
+    and ``prior_strength`` pulls the weights that rest on few sales towards zero.
     """
     cells = (
-        _with_traits(transactions.where(F.col("status").isin(COMPLETED, *FELL_THROUGH)))
-        .groupBy(*_TRAIT_COLUMNS, F.expr(f"double(status != '{COMPLETED}') AS label"))
-        .agg(F.count("*").alias("weight"))
+        transactions.where(F.col("status").isin(COMPLETED, *FELL_THROUGH))
+        .groupBy(*[F.expr(f"{trait} AS _{name}") for name, trait in TRAITS.items()])
+        .agg(F.expr("count(*) AS sales"), F.expr(f"avg(int(status != '{COMPLETED}')) AS label"))
+        .selectExpr(f"array({', '.join(_level(name, f'_{name}') for name in TRAITS)}) AS levels", "sales", "label")
     )
     # One traitless sale of each outcome keeps the model defined when a class, or all data, is missing.
-    prior = inline_rows(transactions.sparkSession, [(0.0, 1), (1.0, 1)], "label double, weight bigint")
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    sales = cells.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=prior_strength / sales, standardization=False, maxIter=50, tol=1e-4
-    )
-    return regression.fit(_hashed(cells))
-
-
-def score_risk(model: LogisticRegressionModel, transactions: DataFrame) -> DataFrame:
-    """Add ``risk``, from 0 to 1. A trait that training never saw has no effect, and the status is not read."""
-    scored = model.transform(_hashed(_with_traits(transactions)))
-    return scored.select(*transactions.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    prior = inline_rows(transactions.sparkSession, [([], 2, 0.5)], "levels array<string>, sales bigint, label double")
+    cells = materialize(cells.unionByName(prior))
+    sales, rate = cells.selectExpr("sum(sales)", "sum(sales * label) / sum(sales)").first()
+    support = cells.selectExpr("explode(levels) AS level", "sales").groupBy("level").sum("sales")
+    levels = sorted(row.level for row in support.where(F.col("sum(sales)") >= min_share * sales).collect())
+    if not levels:
+        return RiskModel(0.0, {})
+
+    indicators = F.transform(F.lit(levels), lambda level: F.array_contains("levels", level).cast("double"))
+    # Spark scales the penalty by the information in the data, which a prior must not depend on.
+    penalty = prior_strength / (sales * rate * (1 - rate))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="sales", regParam=penalty, tol=1e-2)
+    fitted = regression.fit(cells.withColumn("features", array_to_vector(indicators)))
+    return RiskModel(fitted.intercept, dict(zip(levels, fitted.coefficients.toArray().tolist())))
 
 
 def risk_since(transactions: DataFrame, first_day: date) -> DataFrame:
     """Score the transactions from ``first_day`` on with a model that has seen only earlier ones."""
     start = F.lit(first_day).cast("timestamp_ntz")
     model = train_risk_model(transactions.where(F.col("event_ts") < start))
-    return score_risk(model, transactions.where(F.col("event_ts") >= start))
-
-
-def _with_traits(transactions: DataFrame) -> DataFrame:
-    traits = [f"coalesce('=' || string({trait}), 'null') AS _{name}" for name, trait in TRAITS.items()]
-    return transactions.selectExpr("*", *traits)
+    return model.score(transactions.where(F.col("event_ts") >= start))
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=_TRAIT_COLUMNS, outputCol="features", numFeatures=1 << 14).transform(rows)
+def _level(name: str, trait: str) -> str:
+    return f"concat_ws('=', '{name}', string({trait}))"

@@ -2,6 +2,7 @@
 
 import difflib
 import string
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -21,13 +22,15 @@ class Term:
     """A fact, dimension or metric: a Spark SQL ``expression`` with a name, a comment and synonyms.
 
     Facts and dimensions are computed per row. A metric is a sum or a count over facts and columns, so its
-    values for disjoint sets of rows add up.
+    values for disjoint sets of rows add up. Dimensions of one ``family`` describe the same thing, such as the
+    product, and so occur in few combinations.
     """
 
     name: str
     expression: str
     comment: str
     synonyms: tuple[str, ...] = ()
+    family: str | None = None
 
     @property
     def spellings(self) -> tuple[str, ...]:
@@ -124,22 +127,29 @@ class SemanticView:
         return rows.groupBy(*groups).agg(*measures)
 
     def overview(self) -> DataFrame:
-        """Every metric by every single dimension, and for ``all`` rows, from one scan."""
+        """Every metric by every single dimension, and for ``all`` rows, from one scan.
+
+        Each row is aggregated once per family of dimensions, and only those totals once per dimension.
+        """
         dimensions, metrics = self.model.dimensions, self.model.metrics
-        keys = [f"_{term.name}" for term in dimensions]
-        rows = self.rows().selectExpr("*", *[f"{term.expression} AS _{term.name}" for term in dimensions])
-        which = " ".join(f"WHEN grouping(_{term.name}) = 0 THEN '{term.name}'" for term in dimensions)
-        values = rows.groupingSets([[key] for key in keys], *keys).agg(
-            F.expr(f"CASE {which} END AS dimension"), *[term.column() for term in metrics]
+        families = defaultdict(list)
+        for term in dimensions:
+            families[term.family or term.name].append(f"_{term.name}")
+        labels = [
+            f"if(grouping(_{term.name}) = 0, ('{term.name}', string(_{term.name}) AS value), NULL)"
+            for term in dimensions
+        ]
+        # The first family's totals are counted once more to give the grand total, which exists even without rows.
+        labels.append(f"if(grouping(_{dimensions[0].name}) = 0, ('all', NULL AS value), NULL)")
+        total = inline_rows(self.table.sparkSession, [("all",)], "dimension string")
+
+        labelled = (
+            self.rows()
+            .selectExpr("*", *[f"{term.expression} AS _{term.name}" for term in dimensions])
+            .groupingSets(list(families.values()), *[f"_{term.name}" for term in dimensions])
+            .agg(F.expr(f"array({', '.join(labels)}) AS labels"), *[term.column() for term in metrics])
+            .selectExpr("inline(array_compact(labels)) AS (dimension, dimension_value)", *[m.name for m in metrics])
         )
-        # The first dimension's rows are counted once more to give the total, which exists even without rows.
-        labels = f"""inline(slice(
-            array(struct(dimension, coalesce({", ".join(f"string({key})" for key in keys)}) AS value),
-                  struct('all' AS dimension, NULL AS value)),
-            1, if(dimension = '{dimensions[0].name}', 2, 1)
-        )) AS (dimension, dimension_value)"""
-        labelled = values.selectExpr(labels, *[term.name for term in metrics])
-        total = inline_rows(rows.sparkSession, [("all",)], "dimension string")
         return (
             labelled.unionByName(total, allowMissingColumns=True)
             .groupBy("dimension", "dimension_value")

@@ -48,7 +48,8 @@ class SnapshotHistory:
         """
         last = F.lit(self._dated[-1].day if self._dated else None).cast("date")
         until = F.coalesce(F.date_sub("next_date", 1), "_file_date")
-        covered = self._calendar.select("_file_date", F.explode(dates_between(F.col("_file_date"), until)).alias("_day"))
+        days = dates_between(F.col("_file_date"), until)
+        covered = self._calendar.select("_file_date", F.explode(days).alias("_day"))
         capped = F.when(F.col(day) > last, last).otherwise(F.col(day))
         return rows.withColumn("_day", capped).join(F.broadcast(covered), "_day", "left").drop("_day")
 
@@ -122,13 +123,15 @@ def revenue_by_tier_then_and_now(transactions: DataFrame, bronze_customers: Data
     Sales are totalled per customer and snapshot before any join, so a guest account is one row a day.
     """
     customers = SnapshotHistory(bronze_customers, CUSTOMER)
+    then = customers.daily(["tier"]).withColumnRenamed("tier", "tier_at_sale")
+    now = customers.current(["tier"]).withColumnRenamed("tier", "tier_now")
     sales = with_order_columns(transactions).where("is_completed").select("customer_id", "order_date", "net_amount")
     return (
         customers.in_force(sales, "order_date")
         .groupBy("customer_id", "_file_date")
         .agg(F.count("*").alias("orders"), money_sum("net_amount").alias("net_revenue"))
-        .join(customers.daily(["tier"]).withColumnRenamed("tier", "tier_at_sale"), ["customer_id", "_file_date"], "left")
-        .join(customers.current(["tier"]).withColumnRenamed("tier", "tier_now"), "customer_id", "left")
+        .join(then, ["customer_id", "_file_date"], "left")
+        .join(now, "customer_id", "left")
         .groupBy("tier_at_sale", "tier_now")
         .agg(F.sum("orders").alias("orders"), money_sum("net_revenue").alias("net_revenue"))
     )

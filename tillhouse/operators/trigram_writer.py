@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The training text: examples for each of a summary's three sentences.
 EXAMPLES = (
     (
-        "The day closed with {net_revenue} AUD in net revenue from {orders} completed orders, at a margin of {margin_pct}%.",
+        "The day closed with {net_revenue} AUD in net revenue from {orders} completed orders, "
+        "at a margin of {margin_pct}%.",
         "Trade brought in {net_revenue} AUD across {orders} completed orders, and the margin came to {margin_pct}%.",
         "The store took {net_revenue} AUD from {orders} completed orders, keeping a margin of {margin_pct}%.",
         "Completed sales left no margin to report.",
@@ -30,8 +31,10 @@ EXAMPLES = (
         "Refunded or cancelled sales made up {refund_cancel_pct}% of transactions.",
     ),
     (
-        "The strongest channel was {top_channel} with {top_channel_net} AUD, while {top_category} led the categories with {top_category_net} AUD.",
-        "Among channels {top_channel} came first on {top_channel_net} AUD, and {top_category} was the best category on {top_category_net} AUD.",
+        "The strongest channel was {top_channel} with {top_channel_net} AUD, "
+        "while {top_category} led the categories with {top_category_net} AUD.",
+        "Among channels {top_channel} came first on {top_channel_net} AUD, "
+        "and {top_category} was the best category on {top_category_net} AUD.",
         "The leading channel was {top_channel} at {top_channel_net} AUD.",
         "The top category was {top_category} at {top_category_net} AUD.",
         "There was no leader to name among channels or categories.",

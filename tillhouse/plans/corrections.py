@@ -96,7 +96,8 @@ def reload_files(
         rows_loaded = history.agg(F.sum("row_count")).first()[0]
         rows_removed = earlier.join(replaced, "_src_file", "left_semi").count()
         untouched = earlier.join(replaced, "_src_file", "left_anti")
-        bronze.add(bronze_rows(reading, attempts, bronze.feed).unionByName(untouched), history, days)
+        fresh = bronze_rows(reading, attempts, bronze.feed)
+        bronze.add(untouched.unionByName(fresh, allowMissingColumns=True), history, replacing=days)
     return Reloaded(rows_loaded, rows_removed, bad_files)
 
 

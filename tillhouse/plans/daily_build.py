@@ -26,6 +26,10 @@ MODELS = {
 }
 
 
+class UnknownModel(LookupError):
+    """A selector names no model."""
+
+
 class Step(NamedTuple):
     """A model with the status ``success`` or ``skipped``, or a test with ``pass`` or ``fail``."""
 
@@ -81,7 +85,8 @@ def build_gold(
     for test, faults in (("not_null", found.null_keys), ("unique", found.repeated_keys)):
         steps.append(Step(f"{test}_{SALES.key}", "fail" if faults else "pass", faults))
     if BuildReport(steps).failed:
-        return BuildReport(steps + [Step(model, "skipped", None) for model in (DAILY_SALES, NARRATIVE) if model in chosen])
+        skipped = [Step(model, "skipped", None) for model in (DAILY_SALES, NARRATIVE) if model in chosen]
+        return BuildReport(steps + skipped)
 
     if DAILY_SALES in chosen:
         table = write_daily_sales(warehouse.gold(DAILY_SALES), fact)
@@ -99,7 +104,7 @@ def select_models(select: Collection[str]) -> set[str]:
     for selector in select:
         model = selector.strip("+")
         if model not in MODELS:
-            raise ValueError(f"Unknown model {model!r}; the models are {', '.join(MODELS)}")
+            raise UnknownModel(f"Unknown model {model!r}; the models are {', '.join(MODELS)}")
         chosen.add(model)
         if selector.startswith("+"):
             chosen.update(MODELS[model])

@@ -59,7 +59,7 @@ def attempt_files(tables: list[BronzeTable], landing: Landing, attempts: DataFra
         own = attempts.where(is_data_file(feeds=[bronze.feed]))
         if own.isEmpty():
             return bronze.history().limit(0)
-        with read_files(landing, own.select(*VERSION, "size_bytes").distinct(), bronze.feed) as reading:
+        with read_files(landing, own, bronze.feed) as reading:
             history = history_rows(reading.verdicts, own, [bronze.feed], loaded_by)
             bronze.add(bronze_rows(reading, own, bronze.feed), history)
         return history

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators import dashboard
 from tillhouse.operators.dashboard import Selection
@@ -16,41 +17,56 @@ from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, Warehouse
 
 
 class Gold:
-    """Gold as it stands when this object is made. A build that finishes later does not disturb it."""
+    """Gold as it stands when this object is made. A build that finishes later does not disturb it.
 
-    def __init__(self, warehouse: Warehouse):
+    If gold was built per environment, ``env`` says which one to serve.
+    """
+
+    def __init__(self, warehouse: Warehouse, env: str | None = None):
         self._spark = warehouse.spark
         self._tables = {model: warehouse.gold(model) for model in (FACT, DAILY_SALES, NARRATIVE)}
+        self._env = env
 
-    def fact(self) -> DataFrame:
-        return self._tables[FACT].read()
+    def read(self, model: str = FACT) -> DataFrame:
+        """The rows of a gold table."""
+        rows = self._tables[model].read()
+        if ("env" in rows.columns) != (self._env is not None):
+            raise ValueError("Name an environment exactly if gold was built per environment")
+        return rows if self._env is None else rows.where(F.col("env") == self._env).drop("env")
 
     def page(self, selection: Selection = Selection()) -> DataFrame:
         """The headline figures and the five charts. The selected dates prune the fact's partitions."""
-        return dashboard.page(selection.of(self.fact()))
+        return dashboard.page(selection.of(self.read()))
 
     def top_products(self, selection: Selection = Selection()) -> DataFrame:
         """The ten best sellers."""
-        return dashboard.top_products(selection.of(self.fact()))
+        return dashboard.top_products(selection.of(self.read()))
+
+    def filter_options(self) -> DataFrame:
+        """The dates, channels and statuses that a selection can be made from."""
+        return dashboard.filter_options(self.read())
+
+    def freshness(self) -> DataFrame:
+        """The fact's number of rows and its latest event."""
+        return dashboard.freshness(self.read())
 
     def summaries(self) -> DataFrame:
         """The daily summaries, newest first; none while there is no narrative table."""
-        table = self._tables[NARRATIVE]
         none_yet = inline_rows(self._spark, [], "order_date date, summary string")
-        return dashboard.summary_feed(table.read() if table.exists else none_yet)
+        return dashboard.summary_feed(self.read(NARRATIVE) if self._tables[NARRATIVE].exists else none_yet)
 
     def metrics(self) -> SemanticView:
         """The semantic model over the fact."""
-        return SALES.publish(self.fact())
+        return SALES.publish(self.read())
 
     def ask(self, *questions: str) -> DataFrame:
         """Answer one conversation: a question in plain English and any follow-ups."""
         asked = inline_rows(self._spark, enumerate(questions, 1), "request_id bigint, question string")
-        return answer_questions(SPOKEN_SALES.publish(self.fact()), EVERYDAY_WORDING, asked)
+        return answer_questions(SPOKEN_SALES.publish(self.read()), EVERYDAY_WORDING, asked)
 
     def sql(self, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Run a single read-only query, in which the gold tables go by their model names."""
         for model, table in self._tables.items():
             if table.exists:
-                table.read().createOrReplaceTempView(model)
+                self.read(model).createOrReplaceTempView(model)
         return run_read_only(self._spark, statement, values)

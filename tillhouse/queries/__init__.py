@@ -4,3 +4,22 @@ They put the library's operators, plans and streams together, and return a DataF
 a job that writes tables does so in fresh scratch space. Beside most jobs lies ``<name>.sql``, which states the
 same result in plain DuckDB SQL with no thought for scale; the tests hold each job against it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job in this package by name."""
+    jobs = {}
+    for area in pkgutil.iter_modules(__path__):
+        if area.name != "common":
+            module = importlib.import_module(f"{__name__}.{area.name}")
+            for name, job in inspect.getmembers(module, inspect.isfunction):
+                if job.__module__ == module.__name__ and not name.startswith("_"):
+                    jobs[name] = job
+    return jobs

@@ -81,9 +81,8 @@ def bronze_schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.declare(PRODUCT.with_column("colour", "string"))
     retried = load_new_files(warehouse, landing, PRODUCT.name, retry_skipped=True)
     rows = _flag_loads(warehouse.bronze(PRODUCT.name).rows(), retried, "after_change")
-    return rows.select(
-        "_src_file", "_src_row_number", "product_id", "product_name", "unit_price", "snapshot_date", "colour", "after_change"
-    )
+    shown = ["product_id", "product_name", "unit_price", "snapshot_date", "colour"]
+    return rows.select("_src_file", "_src_row_number", *shown, "after_change")
 
 
 def backfill_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.feeds import CUSTOMER, TRANSACTION, Feed
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.operators.loader_reports import with_rows_held
 from tillhouse.operators.phrasing import configured_phraser
+from tillhouse.plans.loading import backfill
 from tillhouse.queries.common import new_table, new_warehouse, read_snapshots, restore_landing
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingFolder
@@ -38,9 +39,13 @@ def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files that appear in a landing folder that has no notice queue, and report each."""
+    """Load the files that appear in a landing folder that has no notice queue, and report each.
+
+    A backfill follows the stream, for the names that a watched folder does not show.
+    """
     warehouse, landing = new_warehouse(spark), LandingFolder(spark, restore_landing(spark, data_dir).root)
     auto_ingest(landing.watch(), landing, warehouse).awaitTermination()
+    backfill(warehouse, landing)
     return with_rows_held(warehouse.history(), warehouse.bronze_layer()).selectExpr(
         "object_path", "feed", "status", "rows_held AS bronze_rows"
     )

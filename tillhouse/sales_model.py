@@ -15,9 +15,9 @@ ACCEPTED_VALUES = {
 }
 
 
-def _dimension(column: str, comment: str, *synonyms: str) -> Term:
+def _dimension(family: str, column: str, comment: str, *synonyms: str) -> Term:
     labels = f": {', '.join(ACCEPTED_VALUES[column])}" if column in ACCEPTED_VALUES else ""
-    return Term(column, column, comment + labels, synonyms)
+    return Term(column, column, comment + labels, synonyms, family)
 
 
 # The names and synonyms by which users ask for sales figures.
@@ -31,17 +31,17 @@ SALES = SemanticModel(
         Term("quantity_f", "quantity", "How many units were bought"),
     ),
     dimensions=(
-        _dimension("order_date", "The day of the sale, whichever day's file it came in", "date", "day"),
-        _dimension("order_hour", "The hour of the sale, from 0 to 23", "hour"),
-        _dimension("status", "How the transaction stands"),
-        _dimension("channel", "Where the sale was made", "sales channel"),
-        _dimension("payment_method", "How it was paid for"),
-        _dimension("customer_tier", "The buyer's loyalty level today", "loyalty tier", "membership tier"),
-        _dimension("customer_state", "The Australian state that the buyer lives in today", "state"),
-        _dimension("category", "The range that the product belongs to today", "product category"),
-        _dimension("brand", "Who makes the product"),
-        _dimension("product_name", "What was sold; products that share a name count as one", "product"),
-        _dimension("campaign_name", "The campaign behind the sale, if any", "campaign", "promotion"),
+        _dimension("time", "order_date", "The day of the sale, whichever day's file it came in", "date", "day"),
+        _dimension("time", "order_hour", "The hour of the sale, from 0 to 23", "hour"),
+        _dimension("sale", "status", "How the transaction stands"),
+        _dimension("sale", "channel", "Where the sale was made", "sales channel"),
+        _dimension("sale", "payment_method", "How it was paid for"),
+        _dimension("customer", "customer_tier", "The buyer's loyalty level today", "loyalty tier", "membership tier"),
+        _dimension("customer", "customer_state", "The Australian state that the buyer lives in today", "state"),
+        _dimension("product", "category", "The range that the product belongs to today", "product category"),
+        _dimension("product", "brand", "Who makes the product"),
+        _dimension("product", "product_name", "What was sold; products that share a name count as one", "product"),
+        _dimension("sale", "campaign_name", "The campaign behind the sale, if any", "campaign", "promotion"),
     ),
     metrics=(
         Term(
@@ -66,10 +66,21 @@ SPOKEN_SALES = replace(
             "get(array('night', 'morning', 'afternoon', 'evening'), int(order_hour / 6))",
             "The quarter of the day",
             ("time of day",),
+            family="time",
+        ),
+        Term("day_name", "date_format(order_date, 'EEEE')", "Monday to Sunday", ("day of the week",), family="time"),
+        Term(
+            "day_type",
+            "get(array('weekday', 'weekend'), int(weekday(order_date) / 5))",
+            "Weekday or weekend",
+            family="time",
+        ),
+        Term(
+            "promoted",
+            "nvl2(campaign_id, 'with a campaign', 'without a campaign')",
+            "Whether a campaign applied",
+            family="sale",
         ),
-        Term("day_name", "date_format(order_date, 'EEEE')", "Monday to Sunday", ("day of the week",)),
-        Term("day_type", "get(array('weekday', 'weekend'), int(weekday(order_date) / 5))", "Weekday or weekend"),
-        Term("promoted", "nvl2(campaign_id, 'with a campaign', 'without a campaign')", "Whether a campaign applied"),
     ),
 )
 

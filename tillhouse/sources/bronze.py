@@ -5,11 +5,13 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillhouse.feeds import Feed
 from tillhouse.functions.paths import path_date
 from tillhouse.sources.inline import inline_rows
+from tillhouse.sources.storage import escape_glob
 from tillhouse.sources.table import Day, Table
 
 # One row per attempt to load a version of a file. ``loaded_by`` is ``bulk``, ``auto`` or ``reload``.
@@ -53,7 +55,7 @@ class BronzeTable:
     def history(self) -> DataFrame:
         """Every attempt so far, with the ``HISTORY_COLUMNS``."""
         spark = self.table.spark
-        folders = [f"{self.table.home.uri}/{name}" for name in self.table.notes.get("history", [])]
+        folders = [escape_glob(f"{self.table.home.uri}/{name}") for name in self.table.notes.get("history", [])]
         if not folders:
             return inline_rows(spark, [], _HISTORY_SCHEMA)
         return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders)
@@ -65,12 +67,15 @@ class BronzeTable:
         history = self.table.notes.get("history", [])
         if attempts is not None:
             history = [*history, self._write_history(attempts)]
-        dated = rows.withColumn("_file_date", path_date())
+        # Rows read under an earlier definition of the feed lack the columns that the table has gained since.
+        held = rows.columns
+        gaps = {field.name: F.lit(None).cast(field.dataType) for field in self.table.schema if field.name not in held}
+        dated = rows.withColumns({**gaps, "_file_date": path_date()})
         return replace(self, table=self.table.append(dated, "_file_date", replacing, history=history)).publish()
 
     def compact(self) -> "BronzeTable":
         """Rewrite the many small folders that a stream leaves as few. No row changes."""
-        history = [self._write_history(self.history().hint("rebalance"))]
+        history = [self._write_history(self.history())]
         rows = self.table.read().hint("rebalance", "_file_date")
         return replace(self, table=self.table.overwrite(rows, "_file_date", history=history)).publish()
 
@@ -82,5 +87,5 @@ class BronzeTable:
 
     def _write_history(self, attempts: DataFrame) -> str:
         name = f"history/{uuid.uuid4().hex}"
-        attempts.select(*HISTORY_COLUMNS).write.parquet(f"{self.table.home.uri}/{name}")
+        attempts.select(*HISTORY_COLUMNS).hint("rebalance").write.parquet(f"{self.table.home.uri}/{name}")
         return name

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tillhouse.feeds import FEEDS
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.landing import LandingArchive
-from tillhouse.sources.storage import Folder
+from tillhouse.sources.storage import Folder, escape_glob
 
 # The exported tables other than ``bronze_<feed>``.
 SCHEMAS = {
@@ -33,7 +33,8 @@ class Export:
         self.folder = str(folder)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies, as Spark's readers take it."""
+        return f"{escape_glob(self.folder)}/{name}.parquet"
 
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table's rows. With ``missing_ok``, a table that was not exported has none."""
@@ -53,7 +54,7 @@ class Export:
         if Folder(self.spark, self.folder).is_folder(f"{name}.parquet"):
             return reader.parquet(self.path(name))
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
 
     def bronze(self, names: Sequence[str] = tuple(feed.name for feed in FEEDS)) -> dict[str, DataFrame]:
         """The bronze tables by feed."""

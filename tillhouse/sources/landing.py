@@ -43,7 +43,7 @@ class Landing(Protocol):
         """List the versions that can still be read of each ``object_path`` in ``paths``."""
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """The ``key``, ``block`` and ``line_text`` of every line of the distinct versions in ``files``.
+        """The ``key``, ``block`` and ``line_text`` of every line of the versions listed in ``files``.
 
         Blocks have a bounded size and ascend through a file. A block's lines follow one another, in order,
         in one partition. ``line_no`` is the store's own number for the line, or null if it keeps none.
@@ -64,6 +64,13 @@ class LandingFolder:
         self._stamps = stamps
         self.root = self._folder.uri
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "LandingFolder":
+        """Open a root that must be there already, so that a mistyped path is not taken for an empty store."""
+        if not Folder(spark, root).exists():
+            raise FileNotFoundError(f"There is no landing folder at {root}")
+        return cls(spark, root)
+
     def objects(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """List the feeds' folders in every environment. The listing is spread over the executors."""
         environments = self._folder.names()
@@ -78,7 +85,7 @@ class LandingFolder:
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Read the files with Spark's text source, which splits a large file over many tasks."""
-        paths = [row.object_path for row in files.select("object_path").collect()]
+        paths = sorted({row.object_path for row in files.select("object_path").collect()})
         hidden = [path for path in paths if _HIDDEN_FROM_SPARK.search(path)]
         visible = [path for path in paths if not _HIDDEN_FROM_SPARK.search(path)]
         lines = inline_rows(self.spark, [], "object_path string, block bigint, line_text string")

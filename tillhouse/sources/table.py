@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.storage import Folder
+from tillhouse.sources.storage import Folder, escape_glob
 
 # A day as ``yyyy-mm-dd``; None stands for the rows that have no date.
 Day = str | None
@@ -82,7 +82,7 @@ class Table:
             return inline_rows(self.spark, [], self.schema)
         data = f"{self.home.uri}/data"
         reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*[f"{data}/{folder}" for folder in folders]).select(*self.schema.names)
+        return reader.parquet(*[escape_glob(f"{data}/{folder}") for folder in folders]).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, day_column: str | None = None, **notes: Any) -> "Table":
         """Replace all rows and notes. ``day_column`` names a date column to partition by."""
@@ -110,12 +110,17 @@ class Table:
         )
 
     def define(self, schema: StructType, day_column: str | None = None) -> "Table":
-        """Create the table, or add columns to it without rewriting a row; earlier rows read them as null."""
-        if (self.schema, self.day_column) == (schema, day_column):
-            return self
-        if self.exists and (day_column != self.day_column or not _types(self.schema) <= _types(schema)):
-            raise ValueError(f"Columns of {self.home.uri} can be added, but not dropped or changed")
-        return self._commit(schema=schema, day_column=day_column)
+        """Create the table, or add the columns that it lacks without rewriting a row.
+
+        Earlier rows read a new column as null. No column is ever dropped, and none may change its type.
+        """
+        if not self.exists:
+            return self._commit(schema=schema, day_column=day_column)
+        added = [column for column in schema if column.name not in self.schema.names]
+        widened = StructType([*self.schema, *added])
+        if day_column != self.day_column or not _types(schema) <= _types(widened):
+            raise ValueError(f"The column types and the partitioning of {self.home.uri} cannot be changed")
+        return self._commit(schema=widened) if added else self
 
     def restore(self) -> "Table":
         """Undo every change made since this version, by committing it again."""

@@ -24,7 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, feeds: Iterable[Feed] = FEEDS):
         self.spark = spark
         self.root = str(root)
-        self._feeds = {feed.name.lower(): feed for feed in feeds}
+        self._feeds = {feed.name: feed for feed in feeds}
         self._has_views = False
 
     @property
@@ -34,7 +34,7 @@ class Warehouse:
     def declare(self, feed: Feed) -> BronzeTable:
         """Add a feed or change its definition. Its table is created or altered in place, keeping its rows."""
         bronze = self._open(feed).publish()
-        self._feeds[feed.name.lower()] = feed
+        self._feeds[feed.name] = feed
         return bronze
 
     def bronze(self, name: str) -> BronzeTable:
