@@ -7,7 +7,7 @@ import pytest
 from tests.support import Stopped, rows_in, sale_line, stop_at_commit
 from tillhouse.feeds import Feed
 from tillhouse.plans.corrections import reload_files
-from tillhouse.plans.loading import backfill, load_new_files
+from tillhouse.plans.loading import attempt_files, attempted_now, backfill, load_new_files
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,6 +41,15 @@ def test_a_stopped_load_leaves_neither_rows_nor_history(shop, warehouse):
     assert (ids(warehouse), warehouse.history().count()) == (["a"], 1)
 
 
+def test_a_large_load_is_committed_in_parts_and_loses_no_file(shop, warehouse):
+    for day in range(1, 8):
+        shop.deliver("transaction", day, sale_line(str(day)))
+    bronze = warehouse.bronze("transaction")
+    attempts = attempt_files([bronze], shop.landing, attempted_now(shop.landing.objects()), "bulk", files_per_commit=3)
+    assert warehouse.bronze("transaction").table.version == bronze.table.version + 3
+    assert (ids(warehouse), attempts.count(), warehouse.history().count()) == (list("1234567"), 7, 7)
+
+
 def test_a_backfill_takes_only_what_was_neither_tried_nor_announced(spark, shop, warehouse):
     shop.deliver("transaction", 1, "bad")
     load_new_files(warehouse, shop.landing, "transaction")

@@ -8,6 +8,7 @@ from tests.support import jan, settings
 from tillhouse.feeds import CUSTOMER, TRANSACTION
 from tillhouse.operators.dashboard import Selection
 from tillhouse.operators.deliveries import current_rows
+from tillhouse.operators.lookups import LookupLimits
 from tillhouse.operators.sales import fact_columns, sales_fact
 from tillhouse.plans.gold import write_fact
 from tillhouse.queries import ready_made_jobs
@@ -37,16 +38,11 @@ def test_choosing_current_rows_shuffles_none_of_them(spark, sample_dir, plan_of)
     assert re.search(r"PushedFilters: .*EqualTo\(_src_file", snapshot)
 
 
-def test_a_large_snapshot_that_supplies_no_column_causes_no_shuffle(spark, sample_dir, plan_of):
-    fact = sales_fact(read_silver(spark, sample_dir), fact_columns(), max_broadcast_rows=0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert not shuffles_in(plan_of(fact))
-
-
-def test_a_large_snapshot_is_not_forced_into_a_broadcast(spark, sample_dir, plan_of):
-    fact = sales_fact(read_silver(spark, sample_dir), fact_columns("customer_tier"), max_broadcast_rows=0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert any("customer_id" in shuffle for shuffle in shuffles_in(plan_of(fact)))
+def test_a_large_snapshot_is_shuffled_only_if_it_supplies_a_column(spark, sample_dir, plan_of):
+    silver, limits = read_silver(spark, sample_dir), LookupLimits(few_rows=0, broadcast_bytes=1000)
+    assert not shuffles_in(plan_of(sales_fact(silver, fact_columns(), limits)))
+    shuffles = shuffles_in(plan_of(sales_fact(silver, fact_columns("customer_tier"), limits)))
+    assert len(shuffles) == 2 and all(re.search("customer_id.*_salt", shuffle) for shuffle in shuffles)
 
 
 def test_a_dashboard_selection_prunes_the_written_fact(spark, sample_dir, table, plan_of):

@@ -1,8 +1,10 @@
 """Which loads are current, and how the fact is formed from them."""
 
+import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     at,
@@ -19,11 +21,14 @@ from tests.support import (
 )
 from tillhouse.feeds import CUSTOMER, TRANSACTION
 from tillhouse.operators.deliveries import current_rows
+from tillhouse.operators.lookups import LookupLimits, hot_ids, salted_left_join
 from tillhouse.operators.sales import daily_sales, sales_fact
 from tillhouse.plans.gold import publish_silver
 from tillhouse.plans.loading import load_new_files
 from tillhouse.sources.export import Export
 
+NEVER_BROADCAST = LookupLimits(few_rows=0, broadcast_bytes=0)
+
 
 def as_view(bronze, feed):
     bronze.createOrReplaceTempView("bronze_under_test")
@@ -73,8 +78,8 @@ def test_a_view_over_the_warehouse_shows_later_loads(spark, shop, warehouse):
     assert rows_in(spark.table("silver_transaction"), "transaction_id") == ["later"]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
-def test_unknown_ids_keep_a_sale_and_repeated_ones_multiply_it(spark, max_broadcast_rows):
+@pytest.mark.parametrize("limits", [LookupLimits(), LookupLimits(few_rows=0), NEVER_BROADCAST])
+def test_unknown_ids_keep_a_sale_and_repeated_ones_multiply_it(spark, limits):
     silver = silver_of(
         spark,
         sales=[sale("both", customer_id=1, product_id=7), sale("one", customer_id=2), sale("none", customer_id=9)],
@@ -82,12 +87,25 @@ def test_unknown_ids_keep_a_sale_and_repeated_ones_multiply_it(spark, max_broadc
         products=[product(7), product(7), product(None), product(None)],
     )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        wide = rows_in(sales_fact(silver, max_broadcast_rows=max_broadcast_rows), "transaction_id", "customer_tier")
-        narrow = rows_in(sales_fact(silver, ["transaction_id"], max_broadcast_rows))
+        wide = rows_in(sales_fact(silver, limits=limits), "transaction_id", "customer_tier")
+        narrow = rows_in(sales_fact(silver, ["transaction_id"], limits))
     assert wide == [("both", "gold")] * 2 + [("both", "silver")] * 2 + [("none", None), ("one", "gold")]
     assert narrow == [transaction_id for transaction_id, _ in wide]
 
 
+def test_salting_spreads_a_hot_id_and_null_ids_without_changing_the_join(spark):
+    rows = spark.range(9000).selectExpr("id AS row", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS member")
+    members = spark.range(5000).selectExpr("greatest(id, 1) AS member", "id AS attribute")
+    hot = hot_ids(rows, ["member"], rows_per_task=50)
+    assert rows_in(hot) == [(1, math.ceil(rows.where("member = 1").count() / 50))]
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_left_join(rows, members, ["member"], hot, spread_by=["row"])
+        per_task = rows_in(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert rows_in(joined) == rows_in(rows.join(members, "member", "left"))
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_daily_sales_count_completed_rows_under_the_date_of_their_event(spark):
     sales = [
         sale(net="1.50"),

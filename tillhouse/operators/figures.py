@@ -32,7 +32,7 @@ def day_totals(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A day without completed sales has a row too, with revenue 0 and no margin.
     """
-    days = _tally(fact, [*by, "order_date"])
+    days = _tally(fact.where("order_date IS NOT NULL"), [*by, "order_date"])
     return days.select(*by, "order_date", *_totals())
 
 
@@ -57,9 +57,19 @@ def day_figures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     For each ranked dimension it adds ``top_<dim>``, ``top_<dim>_net`` and ``top_<dim>_aov``.
     """
+    return figures_from_tallies(day_tallies(fact, by), by)
+
+
+def day_tallies(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The counts and sums per day, channel and category from which all of a day's figures follow."""
+    return _tally(fact, [*by, "order_date", *RANKED])
+
+
+def figures_from_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``day_figures`` of the transactions behind any number of ``day_tallies``."""
     day = [*by, "order_date"]
-    cells = _tally(fact, [*day, *RANKED])
-    values = _per_dimension(cells).groupBy(*day, "dim", "val").agg(*_tallies_added("true"))
+    dated = tallies.where("order_date IS NOT NULL")
+    values = _per_dimension(dated).groupBy(*day, "dim", "val").agg(*_tallies_added("true"))
     days = values.groupBy(*day).agg(
         # Each dimension's values add up to the whole day, so one dimension gives the totals.
         *_tallies_added(f"dim = '{RANKED[0]}'"),
@@ -78,16 +88,12 @@ def day_figures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _tally(fact: DataFrame, grain: Sequence[str]) -> DataFrame:
-    return (
-        fact.where("order_date IS NOT NULL")
-        .groupBy(*grain)
-        .agg(
-            F.expr("count(*) AS transactions"),
-            F.expr("count_if(is_completed) AS orders"),
-            F.expr(f"count_if(status IN {FELL_THROUGH}) AS fell_through"),
-            money_sum(if_completed("net_amount")).alias("net"),
-            money_sum(if_completed("margin_amount")).alias("margin"),
-        )
+    return fact.groupBy(*grain).agg(
+        F.expr("count(*) AS transactions"),
+        F.expr("count_if(is_completed) AS orders"),
+        F.expr(f"count_if(status IN {FELL_THROUGH}) AS fell_through"),
+        money_sum(if_completed("net_amount")).alias("net"),
+        money_sum(if_completed("margin_amount")).alias("margin"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import SNAPSHOT_FEEDS, TRANSACTION
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.deliveries import Silver
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.lookups import LookupLimits, hot_ids, repeated_members, salted_left_join, size_in_bytes
 
 COMPLETED = "completed"
 FELL_THROUGH = ("refunded", "cancelled")
@@ -80,36 +80,34 @@ def if_completed(amount: str) -> Column:
 
 
 def sales_fact(
-    silver: Silver, columns: Sequence[str] = FACT_COLUMNS, max_broadcast_rows: int = 100_000
+    silver: Silver, columns: Sequence[str] = FACT_COLUMNS, limits: LookupLimits = LookupLimits()
 ) -> DataFrame:
     """Every current transaction, of any status, with today's customer, product and campaign attributes.
 
     A null or unknown id keeps its row with null attributes, and an id that a snapshot repeats multiplies it.
     Amounts are passed on as delivered. Asking for fewer ``columns`` gives the same rows for less work.
 
-    A snapshot of up to ``max_broadcast_rows`` is broadcast. A larger one is cut down to what the join needs
-    and measured, so that Spark still broadcasts it if it can. Failing that the join shuffles, and adaptive
-    execution splits the partitions of hot ids such as a guest account.
+    A snapshot within the ``limits`` is broadcast. A larger one is shuffled, with hot ids such as a guest
+    account salted.
     """
-    fact = with_order_columns(silver[TRANSACTION.name])
+    transactions = silver[TRANSACTION.name]
+    fact = with_order_columns(transactions)
     for feed in SNAPSHOT_FEEDS:
         key = [*silver.scope, feed.member_id]
         supplied = [f"{source} AS {name}" for name, source in ATTRIBUTES[feed.name].items() if name in columns]
         members = silver[feed.name].selectExpr(*key, *supplied)
-        if silver.row_counts[feed.name] <= max_broadcast_rows:
-            members = F.broadcast(members)
+        is_few = silver.row_counts[feed.name] <= limits.few_rows
+        if not is_few and not supplied:
+            # Such a snapshot matters only through its repeated ids, which are normally none.
+            members = repeated_members(members, key)
+        if is_few or size_in_bytes(members) <= limits.broadcast_bytes:
+            fact = fact.join(F.broadcast(members), key, "left")
         else:
-            members = materialize(members if supplied else _repeats(members))
-        fact = fact.join(members, key, "left")
+            hot = hot_ids(transactions, key, limits.rows_per_task)
+            fact = salted_left_join(fact, members, key, hot, spread_by=["_loaded_at", "_src_row_number"])
     return fact.selectExpr(*silver.scope, *columns)
 
 
-def _repeats(ids: DataFrame) -> DataFrame:
-    """A snapshot that supplies no column matters only through its repeated ids, which are normally none."""
-    repeated = ids.dropna().groupBy(ids.columns).count().where("count > 1")
-    return repeated.selectExpr("*", "explode(sequence(1, count))").select(ids.columns)
-
-
 def daily_sales(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Completed sales by day, channel and product category, and by any further columns in ``by``."""
     return (

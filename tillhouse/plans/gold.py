@@ -62,7 +62,7 @@ def update_narrative(
     ``full_refresh`` replaces every summary instead. ``by`` names further key columns, such as ``env``.
     """
     extend = table.exists and not full_refresh
-    added = new_summaries(fact, table.read() if extend else None, phraser, by)
+    added = new_summaries(day_figures(fact, by), table.read() if extend else None, phraser, by)
     stored = added.select(*by, *NARRATIVE_COLUMNS).hint("rebalance")
     if not extend:
         table = table.overwrite(stored)
@@ -72,18 +72,15 @@ def update_narrative(
 
 
 def new_summaries(
-    fact: DataFrame, summarised: DataFrame | None, phraser: Phraser | None = None, by: Sequence[str] = ()
+    figures: DataFrame, summarised: DataFrame | None, phraser: Phraser | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The figures, ``summary`` and ``generated_at`` of the days not yet ``summarised``, each phrased once."""
+    """The ``day_figures`` not yet ``summarised``, each phrased once, with ``summary`` and ``generated_at``."""
     if summarised is not None and by:
-        fact = fact.join(summarised, [*by, "order_date"], "left_anti")
+        figures = figures.join(summarised, [*by, "order_date"], "left_anti")
     elif summarised is not None:
-        # As literals, the finished days prune the fact's partitions before any is read.
+        # As literals, the finished days are pushed down to the fact, whose partitions for them are never read.
         finished = [F.expr(f"DATE '{day}'") for day in distinct_days(summarised, "order_date") if day]
-        fact = fact.where(~F.col("order_date").isin(finished))
-    figures = day_figures(fact, by)
-    if phraser is None:
-        summaries = materialize(summarise(figures))
-    else:
-        summaries = write_out(summarise(materialize(figures), phraser))
+        figures = figures.where(~F.col("order_date").isin(finished))
+    # Materializing may evaluate its rows twice, which a language model must be spared.
+    summaries = write_out(summarise(figures, phraser)) if phraser else materialize(summarise(figures))
     return summaries.withColumn("generated_at", instant(datetime.now(UTC)))

@@ -24,6 +24,8 @@ from tillhouse.operators.sales import (
 )
 from tillhouse.sources.table import Day, Table, distinct_days
 
+CONTRIBUTIONS = "contributions"
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -78,7 +80,7 @@ def upsert_daily_sales(
     """Merge bronze loads into a daily aggregate so that it equals a full rebuild.
 
     A delivery can hold sales of any order date, and a correction must take back exactly what its predecessor
-    gave. So each delivery's share of the aggregate is kept in ``contributions``, and the aggregate is their
+    gave. So each delivery's share of the aggregate is kept in a companion table, and the aggregate is their
     sum. No earlier transaction is read again.
     """
 
@@ -86,21 +88,16 @@ def upsert_daily_sales(
         fact = sales_fact(snapshots.with_transactions(rows), fact_columns("category"))
         return daily_sales(fact, ["_file_date"])
 
-    merge_deliveries(contributions(table), transactions, TRANSACTION, shares, whole_loads, **notes)
+    merge_deliveries(table.companion(CONTRIBUTIONS), transactions, TRANSACTION, shares, whole_loads, **notes)
     return settle_daily_sales(table)
 
 
-def contributions(daily_sales_table: Table) -> Table:
-    """The per-delivery shares behind an aggregate that ``upsert_daily_sales`` maintains."""
-    return Table.open(daily_sales_table.spark, f"{daily_sales_table.home.uri}/contributions")
-
-
 def settle_daily_sales(table: Table) -> Table:
     """Rewrite the order dates on which the aggregate differs from the sum of its contributions.
 
     Comparing, rather than remembering what changed, also completes a merge that stopped half way.
     """
-    due = add_up_daily_sales(contributions(table).read())
+    due = add_up_daily_sales(table.companion(CONTRIBUTIONS).read())
     if not table.exists:
         return table.overwrite(due.hint("rebalance", "order_date"), "order_date")
     unmatched = due.unionByName(table.read()).groupBy(due.columns).count().where("count = 1")

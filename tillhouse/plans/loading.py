@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.paths import is_data_file
+from tillhouse.functions.paths import feed_of, is_data_file
 from tillhouse.functions.times import instant
 from tillhouse.operators.attempts import history_rows
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.reading import LOADED, Reading, read_files
 from tillhouse.session import side_by_side
-from tillhouse.sources.bronze import BronzeTable
+from tillhouse.sources.bronze import BronzeTable, empty_history
 from tillhouse.sources.landing import VERSION, Landing
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -48,23 +48,36 @@ def backfill(warehouse: Warehouse, landing: Landing, notices: DataFrame | None =
     return attempt_files(tables, landing, attempted_now(missed), "bulk")
 
 
-def attempt_files(tables: list[BronzeTable], landing: Landing, attempts: DataFrame, loaded_by: str) -> DataFrame:
-    """Route listed versions, each with its ``attempted_at``, to their feeds' tables and load them.
+def attempt_files(
+    tables: list[BronzeTable],
+    landing: Landing,
+    attempts: DataFrame,
+    loaded_by: str,
+    files_per_commit: int = 10_000,
+    bytes_per_commit: int = 1 << 40,
+) -> DataFrame:
+    """Route listed versions, each with its ``attempted_at``, to their feeds' tables and load them all.
 
-    Each table takes its rows and their history in one commit. Returns the new history rows.
+    Rows and their history are committed together. A feed with very many files or bytes is loaded in several
+    commits of about the given size, which bounds what is listed and cached at once and what a stop can undo.
+    Returns the new history rows.
     """
-    attempts = materialize(attempts)
+    attempts = materialize(attempts.withColumn("feed", feed_of(feeds=[bronze.feed for bronze in tables])))
+    needed = F.ceil(F.greatest(F.count("*") / files_per_commit, F.sum("size_bytes") / bytes_per_commit))
+    commits = dict(attempts.groupBy("feed").agg(needed).collect())
 
     def load(bronze: BronzeTable) -> DataFrame:
-        own = attempts.where(is_data_file(feeds=[bronze.feed]))
-        if own.isEmpty():
-            return bronze.history().limit(0)
-        with read_files(landing, own, bronze.feed) as reading:
-            history = history_rows(reading.verdicts, own, [bronze.feed], loaded_by)
-            bronze.add(bronze_rows(reading, own, bronze.feed), history)
-        return history
-
-    return union_all(side_by_side(landing.spark, load, tables))
+        feed, recorded = bronze.feed, []
+        turns = commits[feed.name]
+        for turn in range(turns):
+            share = attempts.where(f"feed = '{feed.name}' AND pmod(xxhash64(object_path), {turns}) = {turn}")
+            with read_files(landing, share, feed) as reading:
+                recorded.append(history_rows(reading.verdicts, share, [feed], loaded_by))
+                bronze = bronze.add(bronze_rows(reading, share, feed), recorded[-1])
+        return union_all(recorded)
+
+    due = [bronze for bronze in tables if bronze.feed.name in commits]
+    return union_all(side_by_side(landing.spark, load, due)) if due else empty_history(landing.spark)
 
 
 def attempted_now(files: DataFrame) -> DataFrame:

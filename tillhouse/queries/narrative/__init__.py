@@ -67,7 +67,7 @@ def narrative_model_phrasing(spark: SparkSession, data_dir: str, phraser: Phrase
     The model is the given one, else the one that the session names, else the built-in trigram model.
     """
     phraser = phraser or configured_phraser(spark) or Phraser(TrigramWriter(narrative.FACT_LINES))
-    summaries = new_summaries(read_fact(spark, data_dir, "category"), None, phraser)
+    summaries = new_summaries(figures.day_figures(read_fact(spark, data_dir, "category")), None, phraser)
     return summaries.select("order_date", narrative.all_fact_lines().alias("facts"), "summary", "phrased_by")
 
 

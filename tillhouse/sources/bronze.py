@@ -30,6 +30,11 @@ HISTORY_COLUMNS = {
 _HISTORY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in HISTORY_COLUMNS.items())
 
 
+def empty_history(spark: SparkSession) -> DataFrame:
+    """A load history without an attempt."""
+    return inline_rows(spark, [], _HISTORY_SCHEMA)
+
+
 @dataclass(frozen=True)
 class BronzeTable:
     """One version of a bronze table, partitioned by the date in each row's file path.
@@ -57,7 +62,7 @@ class BronzeTable:
         spark = self.table.spark
         folders = [escape_glob(f"{self.table.home.uri}/{name}") for name in self.table.notes.get("history", [])]
         if not folders:
-            return inline_rows(spark, [], _HISTORY_SCHEMA)
+            return empty_history(spark)
         return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders)
 
     def add(

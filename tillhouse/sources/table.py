@@ -69,6 +69,10 @@ class Table:
             notes=stored["notes"],
         )
 
+    def companion(self, name: str) -> "Table":
+        """The newest version of a table that a job keeps inside this one's folder in order to maintain it."""
+        return Table.open(self.spark, f"{self.home.uri}/{name}")
+
     @property
     def exists(self) -> bool:
         return self.schema is not None

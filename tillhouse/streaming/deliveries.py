@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import Feed
 from tillhouse.operators.deliveries import Silver
-from tillhouse.plans.incremental import contributions, merge_deliveries, settle_daily_sales, upsert_daily_sales
+from tillhouse.plans.incremental import CONTRIBUTIONS, merge_deliveries, settle_daily_sales, upsert_daily_sales
 from tillhouse.sources.table import Table
 from tillhouse.streaming.batches import is_new, start_batches
 
@@ -31,7 +31,7 @@ def maintain_daily_sales(
     """Keep ``table`` equal to the daily aggregate of the streamed bronze transactions under ``snapshots``."""
 
     def apply(rows: DataFrame, batch: int) -> None:
-        if is_new(contributions(table), batch):
+        if is_new(table.companion(CONTRIBUTIONS), batch):
             upsert_daily_sales(table.latest(), rows, snapshots, whole_loads=False, batch=batch)
         else:
             settle_daily_sales(table.latest())

@@ -20,7 +20,7 @@ def count_notices(notices: DataFrame, table: Table, every: str | None = None) ->
     route = F.when(is_data_file(), feed_of()).when(is_manifest(), "manifest").otherwise("ignored")
     routed = notices.select(*VERSION, route.alias("route"), hour_start(F.col("received_at")).alias("hour_start"))
     # Each time a version got an earlier first hour. Partitioned by its date, so a batch reads few of them.
-    sightings = Table.open(table.spark, f"{table.home.uri}/sightings")
+    sightings = table.companion("sightings")
 
     def apply(rows: DataFrame, batch: int) -> None:
         counts, seen = table.latest(), sightings.latest()

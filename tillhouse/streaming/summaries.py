@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import TRANSACTION
+from tillhouse.feeds import LOAD, TRANSACTION
 from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.deliveries import Silver, current_rows, loaded_by
+from tillhouse.operators.figures import day_tallies, figures_from_tallies
 from tillhouse.operators.phrasing import Phraser
-from tillhouse.operators.sales import fact_columns, sales_fact
+from tillhouse.operators.sales import sales_fact
 from tillhouse.plans.gold import new_summaries
 from tillhouse.sources.table import Table
 from tillhouse.streaming.batches import is_new, start_batches
 
+_TALLIED = ("order_date", "channel", "category", "status", "is_completed", "net_amount", "margin_amount")
+
 
 class SummaryStream:
     """Runs a build at each time in ``schedule``, by the clock of the stream's ``_loaded_at``.
@@ -23,13 +26,14 @@ class SummaryStream:
     A build sees the rows loaded up to its time and appends the days that the ``narrative`` table lacks, with
     their figures and its ``build_no``. There is no watermark, so no day is too late, and a summarised day is
     never changed. A build's number is committed with its rows, so none runs twice.
+
+    Transactions are tallied per load as they pass, and builds choose among the tallies without reading them again.
     """
 
     def __init__(
         self, narrative: Table, snapshots: Silver, schedule: Sequence[datetime], phraser: Phraser | None = None
     ):
         self._narrative = narrative
-        self._received = Table.open(narrative.spark, f"{narrative.home.uri}/received")
         self._snapshots = snapshots
         self._schedule = sorted(schedule)
         self._phraser = phraser
@@ -40,23 +44,24 @@ class SummaryStream:
 
     def finish(self) -> Table:
         """Once the stream has ended, run the builds still due and a closing one that sees every row."""
-        return self._run_builds(len(self._schedule) + 1)
+        return self._run_builds(self._narrative.companion("tallies").read(), len(self._schedule) + 1)
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        received = self._received.latest()
-        if is_new(received, batch):
-            received.append(rows, batch=batch)
+        table = self._narrative.companion("tallies")
+        if is_new(table, batch):
+            fact = sales_fact(self._snapshots.with_transactions(rows), [*LOAD, *_TALLIED])
+            table = table.append(day_tallies(fact, LOAD), batch=batch)
         # A build is complete once a later row has come, since rows of its very instant may still follow.
-        clock = rows.selectExpr("unix_micros(max(_loaded_at))").first()[0]
+        tallies = table.read()
+        clock = tallies.selectExpr("unix_micros(max(_loaded_at))").first()[0]
         if clock is not None:
-            self._run_builds(sum(epoch_micros(time) < clock for time in self._schedule))
+            self._run_builds(tallies, sum(epoch_micros(time) < clock for time in self._schedule))
 
-    def _run_builds(self, last: int) -> Table:
-        narrative, received = self._narrative.latest(), self._received.latest().read()
+    def _run_builds(self, tallies: DataFrame, last: int) -> Table:
+        narrative = self._narrative.latest()
         for number in range(narrative.notes.get("build", 0) + 1, last + 1):
-            seen = loaded_by(received, self._schedule[number - 1]) if number <= len(self._schedule) else received
-            silver = self._snapshots.with_transactions(current_rows(seen, TRANSACTION))
-            summarised = narrative.read() if narrative.exists else None
-            added = new_summaries(sales_fact(silver, fact_columns("category")), summarised, self._phraser)
+            seen = loaded_by(tallies, self._schedule[number - 1]) if number <= len(self._schedule) else tallies
+            figures = figures_from_tallies(current_rows(seen, TRANSACTION))
+            added = new_summaries(figures, narrative.read() if narrative.exists else None, self._phraser)
             narrative = narrative.append(added.withColumn("build_no", F.lit(number)).hint("rebalance"), build=number)
         return narrative
