@@ -33,7 +33,6 @@ def test_a_bad_file_is_skipped_whole_until_it_is_mended_and_none_loads_twice(sho
 
 def test_a_stopped_load_leaves_neither_rows_nor_history(shop, warehouse):
     shop.deliver("transaction", 1, sale_line("a"))
-    warehouse.bronze("transaction")
     with pytest.raises(Stopped), stop_at_commit():
         load_new_files(warehouse, shop.landing, "transaction")
     assert (ids(warehouse), warehouse.history().count()) == ([], 0)
@@ -87,9 +86,21 @@ def test_a_feed_gains_a_column_without_a_row_being_rewritten(spark, shop, wareho
     # An application that still has the earlier definition goes on working.
     shop.deliver("depot", 3, "3")
     load_new_files(Warehouse(spark, warehouse.root, [DEPOTS]), shop.landing)
-    expected = [(1, None), (2, "north"), (3, None)]
-    assert rows_in(warehouse.bronze("depot").rows(), "id", "region") == expected
+    assert rows_in(warehouse.bronze("depot").rows(), "id", "region") == [(1, None), (2, "north"), (3, None)]
 
-    compacted = warehouse.bronze("depot").compact()
-    assert rows_in(compacted.rows(), "id", "region") == expected
-    assert (compacted.history().count(), len(compacted.history().inputFiles())) == (4, 1)
+
+def test_many_small_loads_are_merged_without_losing_a_row_or_an_attempt(shop, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.bronze.MAX_HISTORY_FOLDERS", 2)
+    for name in "abc":
+        shop.deliver("transaction", 1, sale_line(name), name=f"{name}.csv")
+        load_new_files(warehouse, shop.landing)
+    bronze = warehouse.bronze("transaction").compact()
+    assert (ids(warehouse), len(bronze.rows().inputFiles())) == (["a", "b", "c"], 1)
+    assert (bronze.history().count(), len(bronze.history().inputFiles())) == (3, 1)
+
+
+def test_stray_files_in_landing_and_a_missing_warehouse_do_no_harm(shop, warehouse):
+    shop.write("README.txt", b"not an environment")
+    shop.write("shop/ecommerce/product", b"not a folder")
+    assert load_new_files(warehouse, shop.landing).isEmpty()
+    assert not os.path.exists(warehouse.root)

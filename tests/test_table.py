@@ -38,6 +38,17 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, table):
     assert rows_in(first.read(), "label") == ["a", "b", "c", "d"]
 
 
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_compacting_merges_appends_and_keeps_rows_and_notes(spark, table, day_column):
+    for batch in range(5):
+        table = table.append(days(spark, (jan(1), str(batch))), day_column, batch=batch)
+    assert table.compact(max_writes_per_day=5) is table
+    table.compact(max_writes_per_day=4)
+    compacted = Table.open(spark, table.home.uri)
+    assert (compacted.version, len(compacted.folders), compacted.notes) == (6, 1, {"batch": 4})
+    assert rows_in(compacted.read(), "label") == list("01234")
+
+
 def test_the_second_of_two_writers_is_refused(spark, table):
     table.overwrite(days(spark, (jan(1), "first")))
     with pytest.raises(ConcurrentChange):

@@ -109,7 +109,7 @@ class Commands:
         self.emit(files=purge_superseded_loads(self.warehouse.bronze(self.options.feed)))
 
     def compact(self) -> None:
-        """Rewrite a feed's bronze table and history as few, large files."""
+        """Rewrite the days of a feed that were loaded in many pieces as few, large files."""
         self.warehouse.bronze(self.options.feed).compact()
 
     def status(self) -> None:

@@ -15,7 +15,7 @@ from tillhouse.operators.deliveries import Bronze, best_loads, contested_day, co
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.provenance import first_build_date
 from tillhouse.operators.sales import if_completed, with_order_columns
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, write_out
 
 
 def replay_builds(bronze: Bronze) -> DataFrame:
@@ -24,7 +24,7 @@ def replay_builds(bronze: Bronze) -> DataFrame:
     arrivals = materialize(best_loads(loads, ["feed", "contest", "build_date"]))
     builds = arrivals.select("build_date").distinct()
     current = materialize(_current_per_build(arrivals, builds))
-    repeats = materialize(_repeated_ids(bronze).join(current, ["feed", *LOAD]))
+    repeats = write_out(_repeated_ids(bronze).join(current, ["feed", *LOAD]))
 
     tallies = _tally_loads(bronze[TRANSACTION.name], repeats)
     seen = tallies.join(current.where(F.col("feed") == TRANSACTION.name), list(LOAD))

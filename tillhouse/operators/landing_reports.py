@@ -70,11 +70,44 @@ def preview(landing: Landing, records: int = 5, fields: int = 2, feeds: Sequence
 
 def bad_records(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every record, in every version of every data file, that would get its file rejected."""
-    headers = materialize(archive.rows.groupBy(*VERSION).agg(F.min("line_no").alias("header")))
-    lines = archive.rows.where(is_data_file(feeds=feeds) & ~is_blank())
-    records = lines.join(headers, list(VERSION)).where("line_no > header")
+    records = _data_lines(archive, feeds).where(~F.col("is_header") & ~is_blank())
     # A plain filter on the fault would be pushed below the parser and split the line again for every field.
     bad = check_records(records, feeds).selectExpr("*", "explode(if(fault IS NULL, NULL, array(fault))) AS found")
     return bad.withColumn("error", describe_fault(feeds, "found")).selectExpr(
         *VERSION, "line_no", "error.kind AS error_kind", "error.column_name", "line_text"
     )
+
+
+def header_mismatches(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The positions at which a data file's header does not name the column that the loader will bind there.
+
+    Loaders skip the header unread, so two columns of one type that change places would load without an error.
+    ``drift`` is ``moved`` if the name found belongs elsewhere in the feed, and otherwise ``renamed``, ``missing``
+    or ``extra``. Case and a byte order mark are ignored.
+    """
+    declared = F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(feed.column_names)) for feed in feeds])
+    return (
+        _data_lines(archive, feeds)
+        .where("is_header")
+        .withColumns({"feed": feed_of(feeds=feeds), "header": F.ltrim("line_text", F.lit("\ufeff"))})
+        .withColumns({"declared": declared, "found": split_fields("header")})
+        .selectExpr("*", "posexplode(arrays_zip(declared, coalesce(found, array())))")
+        .selectExpr(*VERSION, "feed", "pos + 1 AS position", "declared", "inline(array(col)) AS (expected, found)")
+        .where("expected IS NULL OR expected IS DISTINCT FROM lower(found)")
+        .selectExpr(
+            "* EXCEPT (declared)",
+            """CASE
+                WHEN array_contains(declared, lower(found)) THEN 'moved'
+                WHEN expected IS NULL THEN 'extra'
+                WHEN found IS NULL THEN 'missing'
+                ELSE 'renamed'
+            END AS drift""",
+        )
+    )
+
+
+def _data_lines(archive: LandingArchive, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines of every version of every data file, each with ``is_header``."""
+    firsts = materialize(archive.rows.groupBy(*VERSION).agg(F.min("line_no").alias("first")))
+    lines = archive.rows.join(firsts.where(is_data_file(feeds=feeds)), list(VERSION))
+    return lines.selectExpr("* EXCEPT (first)", "line_no = first AS is_header")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOAD
 from tillhouse.functions.times import dates_between, utc_instant, utc_wall_clock
-from tillhouse.operators.deliveries import Bronze, contested_day, count_loads
+from tillhouse.operators.deliveries import Bronze, best_loads, contested_day, count_loads
 from tillhouse.sources.scratch import materialize
 
 # Gold is built every day at this hour, UTC.
@@ -86,3 +86,26 @@ def arrival_calendar(bronze: Bronze) -> DataFrame:
         .withColumn("arrival", F.when(is_late, "late").when(~is_late, "on_time").otherwise("missing"))
         .fillna(0, ["files", "loads"])
     )
+
+
+def delivery_volumes(bronze: Bronze, lookback: int = 7, tolerance: int = 2) -> DataFrame:
+    """Each dated delivery's rows beside the median of the ``lookback`` deliveries before it.
+
+    A file that was cut short at the end of a line is still good, and as a snapshot it would silently drop
+    members. ``volume`` is ``low`` or ``high`` beyond a factor of ``tolerance``, else ``usual``, or ``first``.
+    """
+    earlier = Window.partitionBy("feed").orderBy("_file_date").rowsBetween(-lookback, -1)
+    dated = best_loads(count_loads(bronze), ["feed", "_file_date"]).where("_file_date IS NOT NULL")
+    return dated.withColumn("usual_rows", F.percentile("row_count", 0.5).over(earlier)).selectExpr(
+        "feed",
+        "_file_date AS business_date",
+        "_src_file",
+        "row_count",
+        "usual_rows",
+        f"""CASE
+            WHEN usual_rows IS NULL THEN 'first'
+            WHEN row_count * {tolerance} < usual_rows THEN 'low'
+            WHEN row_count > usual_rows * {tolerance} THEN 'high'
+            ELSE 'usual'
+        END AS volume""",
+    )

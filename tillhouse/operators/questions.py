@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.requests import answer_requests, nearest_terms
 from tillhouse.operators.semantic import SemanticModel, SemanticView
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, write_out
 
 # What a phrase can be. One that is several of these at once is taken for the first.
 ROLES = ("metric", "dimension", "follow_up", "rank", "filler", "value")
@@ -94,7 +94,7 @@ def vocabulary(view: SemanticView, wording: Wording) -> DataFrame:
         *[(phrase, "follow_up", "", None) for phrase in wording.follow_ups],
         *[(phrase, "filler", "", None) for phrase in wording.fillers],
     ]
-    labels = materialize(
+    labels = write_out(
         view.overview().where("dimension_value IS NOT NULL").selectExpr("dimension AS name", "dimension_value AS value")
     )
     periods = (
@@ -119,7 +119,7 @@ def interpret(model: SemanticModel, known: DataFrame, questions: DataFrame, defa
     if "conversation" not in questions.columns:
         questions = questions.withColumn("conversation", F.lit(0))
     worded = questions.select("conversation", "request_id", "question", F.split(_plain("question"), " ").alias("words"))
-    mentioned = worded.join(_mentions(worded, materialize(known)), "request_id", "left")
+    mentioned = worded.join(_mentions(worded, write_out(known)), "request_id", "left")
     names = [term.name for term in model.dimensions]
 
     # A dimension is grouped by if it is named other than beside one of its values ("gold tier"), or if

@@ -106,6 +106,33 @@ def event_lateness(transactions: DataFrame) -> DataFrame:
     )
 
 
+def summaries_overtaken(summaries: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The summarised days that have gained or lost transactions since their summary was written.
+
+    A day is summarised once, so these are the ones that a refresh could change. ``rows_added`` came in
+    deliveries that the summary did not see, and ``rows_withdrawn`` were in ones that have been displaced since.
+    """
+    loads = materialize(_ranked_loads(bronze))
+    # A load was current from its arrival until the first better load of its day came.
+    better = Window.partitionBy("_file_date").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    reigns = loads.select(*LOAD, F.min("_loaded_at").over(better).alias("displaced_at"))
+    was_current = "_loaded_at <= generated_at AND generated_at < displaced_at"
+    is_new = "generated_at < _loaded_at AND displaced_at IS NULL"
+    return (
+        with_order_columns(bronze)
+        .groupBy(*LOAD, "order_date")
+        .count()
+        .join(reigns, list(LOAD))
+        .join(summaries, "order_date")
+        .groupBy("order_date", "generated_at")
+        .agg(
+            F.expr(f"sum(if({is_new}, count, 0)) AS rows_added"),
+            F.expr(f"sum(if({was_current}, count, 0)) AS rows_withdrawn"),
+        )
+        .where("rows_added + rows_withdrawn > 0")
+    )
+
+
 def _ranked_loads(bronze: DataFrame) -> DataFrame:
     day = Window.partitionBy("_file_date")
     return count_loads({TRANSACTION.name: bronze}).withColumns(

@@ -1,21 +1,6 @@
--- Every record of every version, with its fields as the list f; f is null if the quoting is broken.
-WITH body AS (
-    SELECT *, regexp_replace(line_text, '\r$', '') || ',' AS text
-    FROM landing_lines
-    QUALIFY line_no > min(line_no) OVER (PARTITION BY object_path, modified_at)
-),
-raw AS (
-    SELECT *, CASE WHEN regexp_full_match(text, '( *("([^"]|"")*" *|[^ ",][^,]*)?,)+') THEN [
-        trim(x, ' ') FOR x IN regexp_extract_all(text, '( *(?:"(?:[^"]|"")*" *|[^ ",][^,]*)?),', 1)
-    ] END AS padded
-    FROM body
-    WHERE NOT regexp_full_match(text, ' *,')
-)
+-- Every record of every version, numbered from 1.
 SELECT
-    object_path, modified_at, line_no, line_text,
-    row_number() OVER (PARTITION BY object_path, modified_at ORDER BY line_no) AS record_no,
-    [
-        CASE WHEN y NOT IN ('', 'NULL', 'null', 'N/A') THEN y END
-        FOR y IN [CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END FOR x IN padded]
-    ] AS f
-FROM raw
+    * EXCLUDE (is_header, is_blank),
+    row_number() OVER (PARTITION BY object_path, modified_at ORDER BY line_no) AS record_no
+FROM landing_fields
+WHERE NOT is_header AND NOT is_blank

@@ -30,6 +30,17 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return provenance.arrival_calendar(Export(spark, data_dir).bronze())
 
 
+def check_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's rows beside those of the week before, to catch files that were cut short or doubled."""
+    return provenance.delivery_volumes(Export(spark, data_dir).bronze())
+
+
+def outdated_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summaries whose day has gained or lost transactions since they were written."""
+    export = Export(spark, data_dir)
+    return restatements.summaries_overtaken(export.table("stored_summaries"), export.table("bronze_transaction"))
+
+
 def daily_build_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What gold showed after each daily build, and how many days that build summarised first."""
     return replay_builds(Export(spark, data_dir).bronze())

@@ -25,6 +25,11 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_reports.bad_records(Export(spark, data_dir).archive())
 
 
+def check_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header fields that differ from the columns which the loaders bind at their position."""
+    return landing_reports.header_mismatches(Export(spark, data_dir).archive())
+
+
 def load_history(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2026, 1, 19, 12, tzinfo=UTC)
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from tillhouse.feeds import Feed
 from tillhouse.functions.paths import path_date
@@ -29,6 +29,9 @@ HISTORY_COLUMNS = {
 }
 _HISTORY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in HISTORY_COLUMNS.items())
 
+# Every load reads the whole history, so it is merged into one folder whenever it has come to this many.
+MAX_HISTORY_FOLDERS = 32
+
 
 def empty_history(spark: SparkSession) -> DataFrame:
     """A load history without an attempt."""
@@ -47,11 +50,15 @@ class BronzeTable:
     table: Table
     view: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, feed: Feed, view: str | None = None) -> "BronzeTable":
+        """The newest version under the feed's definition; empty if there is none. Nothing is written."""
+        return cls(feed, Table.open(spark, path).widened(_stored_schema(feed), "_file_date"), view)
+
     @classmethod
     def declare(cls, spark: SparkSession, path: str, feed: Feed, view: str | None = None) -> "BronzeTable":
-        """Open the table, first creating it or adding columns to it as the feed's definition requires."""
-        schema = feed.bronze_schema.add("_file_date", DateType())
-        return cls(feed, Table.open(spark, path).define(schema, "_file_date"), view)
+        """Create the table, or add columns to it, as the feed's definition requires."""
+        return cls(feed, Table.open(spark, path).define(_stored_schema(feed), "_file_date"), view)
 
     def rows(self, days: Collection[Day] | None = None) -> DataFrame:
         """The feed's columns and the provenance of all rows, or of the files dated ``days``."""
@@ -69,9 +76,7 @@ class BronzeTable:
         self, rows: DataFrame, attempts: DataFrame | None = None, replacing: Collection[Day] = ()
     ) -> "BronzeTable":
         """In one step add ``rows``, record ``attempts`` and drop the earlier rows of the days ``replacing``."""
-        history = self.table.notes.get("history", [])
-        if attempts is not None:
-            history = [*history, self._write_history(attempts)]
+        history = self._history_with(attempts)
         # Rows read under an earlier definition of the feed lack the columns that the table has gained since.
         held = rows.columns
         gaps = {field.name: F.lit(None).cast(field.dataType) for field in self.table.schema if field.name not in held}
@@ -79,10 +84,8 @@ class BronzeTable:
         return replace(self, table=self.table.append(dated, "_file_date", replacing, history=history)).publish()
 
     def compact(self) -> "BronzeTable":
-        """Rewrite the many small folders that a stream leaves as few. No row changes."""
-        history = [self._write_history(self.history())]
-        rows = self.table.read().hint("rebalance", "_file_date")
-        return replace(self, table=self.table.overwrite(rows, "_file_date", history=history)).publish()
+        """Rewrite each day that was loaded in several commits as few, large files. No row changes."""
+        return replace(self, table=self.table.compact()).publish()
 
     def publish(self) -> "BronzeTable":
         """Point ``view``, if there is one, at this version."""
@@ -90,7 +93,18 @@ class BronzeTable:
             self.rows().createOrReplaceTempView(self.view)
         return self
 
-    def _write_history(self, attempts: DataFrame) -> str:
+    def _history_with(self, attempts: DataFrame | None) -> list[str]:
+        """Write ``attempts``, and name the folders that then make up the history."""
+        folders = self.table.notes.get("history", [])
+        if attempts is None:
+            return folders
+        attempts = attempts.select(*HISTORY_COLUMNS)
+        if len(folders) >= MAX_HISTORY_FOLDERS:
+            folders, attempts = [], self.history().unionByName(attempts)
         name = f"history/{uuid.uuid4().hex}"
-        attempts.select(*HISTORY_COLUMNS).hint("rebalance").write.parquet(f"{self.table.home.uri}/{name}")
-        return name
+        attempts.hint("rebalance").write.parquet(f"{self.table.home.uri}/{name}")
+        return [*folders, name]
+
+
+def _stored_schema(feed: Feed) -> StructType:
+    return feed.bronze_schema.add("_file_date", DateType())

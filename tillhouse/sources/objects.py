@@ -37,14 +37,9 @@ _BATCH_ROWS = 10_000
 def list_below(root: str, prefixes: Batches) -> Batches:
     """Every file at any depth below each ``prefix``."""
     store, base = _open_store(root)
-    found = (
-        info
-        for row in _rows(prefixes)
-        for info in store.get_file_info(
-            fs.FileSelector(f"{base}/{row['prefix']}", allow_not_found=True, recursive=True)
-        )
-    )
-    return _listing(base, found)
+    folders = (store.get_file_info(f"{base}/{row['prefix']}") for row in _rows(prefixes))
+    trees = (fs.FileSelector(info.path, recursive=True) for info in folders if info.type == fs.FileType.Directory)
+    return _listing(base, (info for tree in trees for info in store.get_file_info(tree)))
 
 
 def look_up(root: str, paths: Batches) -> Batches:

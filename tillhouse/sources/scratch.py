@@ -32,8 +32,8 @@ def materialize(rows: DataFrame, max_inline_rows: int = 20_000) -> DataFrame:
     """Compute ``rows`` now and return them with their true size known to the optimizer.
 
     Meant for lists of files, loads or days that several steps use. Up to ``max_inline_rows`` they are held
-    in the plan; more are written out. Either way nothing is hinted: Spark broadcasts the result only if its
-    size is within the session's threshold.
+    in the plan; more are computed a second time and written out. Either way nothing is hinted: Spark broadcasts
+    the result only if its size is within the session's threshold.
     """
     head = rows.limit(max_inline_rows + 1).toArrow()
     if head.num_rows > max_inline_rows:

@@ -12,6 +12,7 @@ earlier version is never disturbed.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.storage import Folder, escape_glob
 
-# A day as ``yyyy-mm-dd``; None stands for the rows that have no date.
+# A day as ``yyyy-mm-dd``; None stands for the rows that have no date, or lie in an unpartitioned table.
 Day = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,13 +57,19 @@ class Table:
 
     def latest(self) -> "Table":
         """The newest version of this table."""
-        names = [name for name in self.home.names("_versions") if name.endswith(".json")]
-        if not names:
+        # Versions have no gaps, so the last is found in a few probes however many a stream has committed.
+        version, step = self.version, 1
+        while step:
+            if self.home.exists(_version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version == self.version:
             return self
-        stored = json.loads(self.home.read_text(f"_versions/{names[-1]}"))
+        stored = json.loads(self.home.read_text(_version_file(version)))
         return replace(
             self,
-            version=int(names[-1].removesuffix(".json")),
+            version=version,
             schema=StructType.fromJson(stored["schema"]),
             day_column=stored["day_column"],
             folders=tuple(stored["folders"]),
@@ -103,9 +110,7 @@ class Table:
         schema = rows.schema.toNullable()
         if self.exists and (_types(schema), day_column) != (_types(self.schema), self.day_column):
             raise ValueError(f"The columns or the partitioning differ from those of {self.home.uri}")
-        if replacing and not day_column:
-            raise ValueError("Only a table partitioned by day can have days replaced")
-        kept = [folder for folder in self.folders if not replacing or _day_of(folder) not in replacing]
+        kept = [folder for folder in self.folders if _day_of(folder) not in replacing]
         return self._commit(
             schema=self.schema or schema,
             day_column=day_column,
@@ -113,18 +118,30 @@ class Table:
             notes={**self.notes, **notes},
         )
 
-    def define(self, schema: StructType, day_column: str | None = None) -> "Table":
-        """Create the table, or add the columns that it lacks without rewriting a row.
+    def widened(self, schema: StructType, day_column: str | None = None) -> "Table":
+        """This version with the columns of ``schema`` that it lacks, all null. Nothing is written yet.
 
-        Earlier rows read a new column as null. No column is ever dropped, and none may change its type.
+        No column is ever dropped, and none may change its type.
         """
-        if not self.exists:
-            return self._commit(schema=schema, day_column=day_column)
-        added = [column for column in schema if column.name not in self.schema.names]
-        widened = StructType([*self.schema, *added])
-        if day_column != self.day_column or not _types(schema) <= _types(widened):
+        held = self.schema or StructType()
+        wider = StructType([*held, *[column for column in schema if column.name not in held.names]])
+        if self.exists and (day_column != self.day_column or not _types(schema) <= _types(wider)):
             raise ValueError(f"The column types and the partitioning of {self.home.uri} cannot be changed")
-        return self._commit(schema=widened) if added else self
+        return replace(self, schema=wider, day_column=day_column)
+
+    def define(self, schema: StructType, day_column: str | None = None) -> "Table":
+        """Create the table, or add the columns that it lacks without rewriting a row."""
+        wider = self.widened(schema, day_column)
+        return self if wider.schema == self.schema else wider._commit()
+
+    def compact(self, max_writes_per_day: int = 1) -> "Table":
+        """Rewrite the days that more than ``max_writes_per_day`` appends have left in pieces. No row changes."""
+        writes = Counter(map(_day_of, self.folders))
+        days = {day for day, count in writes.items() if count > max_writes_per_day}
+        if not days:
+            return self
+        by_day = [self.day_column] if self.day_column else []
+        return self.append(self.read(days).hint("rebalance", *by_day), self.day_column, replacing=days)
 
     def restore(self) -> "Table":
         """Undo every change made since this version, by committing it again."""
@@ -149,7 +166,7 @@ class Table:
             "notes": table.notes,
         }
         try:
-            self.home.create_text(f"_versions/{table.version:010d}.json", json.dumps(stored))
+            self.home.create_text(_version_file(table.version), json.dumps(stored))
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.home.uri} changed after version {self.version}") from taken
         return table
@@ -160,9 +177,13 @@ def distinct_days(rows: DataFrame, column: str) -> set[Day]:
     return {row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
 
 
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
 def _day_of(folder: str) -> Day:
-    day = folder.rpartition("=")[2]
-    return None if day == _NULL_PARTITION else day
+    day = folder.partition("/")[2].partition("=")[2]
+    return None if day in ("", _NULL_PARTITION) else day
 
 
 def _types(schema: StructType) -> set[tuple[str, str]]:

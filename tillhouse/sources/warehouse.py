@@ -1,6 +1,6 @@
 """Where the tables of one installation lie."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ class Warehouse:
 
     def declare(self, feed: Feed) -> BronzeTable:
         """Add a feed or change its definition. Its table is created or altered in place, keeping its rows."""
-        bronze = self._open(feed).publish()
+        bronze = self._open(feed, BronzeTable.declare).publish()
         self._feeds[feed.name] = feed
         return bronze
 
@@ -63,6 +63,6 @@ class Warehouse:
         """The newest version of a gold table, which need not exist yet."""
         return Table.open(self.spark, f"{self.root}/gold/{model}")
 
-    def _open(self, feed: Feed) -> BronzeTable:
+    def _open(self, feed: Feed, how: Callable[..., BronzeTable] = BronzeTable.open) -> BronzeTable:
         view = f"bronze_{feed.name}" if self._has_views else None
-        return BronzeTable.declare(self.spark, f"{self.root}/bronze/{feed.name}", feed, view)
+        return how(self.spark, f"{self.root}/bronze/{feed.name}", feed, view)

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.table import Table
 
+# A side table that every batch reads and appends to has a day compacted once it is in more pieces than this.
+MAX_WRITES_PER_DAY = 32
+
 
 def start_batches(
     stream: DataFrame,

@@ -8,7 +8,7 @@ from tillhouse.functions.paths import data_path, feed_of, is_data_file, is_manif
 from tillhouse.functions.times import hour_start
 from tillhouse.sources.landing import VERSION
 from tillhouse.sources.table import Table, distinct_days
-from tillhouse.streaming.batches import is_new, start_batches
+from tillhouse.streaming.batches import MAX_WRITES_PER_DAY, is_new, start_batches
 
 
 def count_notices(notices: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -31,7 +31,8 @@ def count_notices(notices: DataFrame, table: Table, every: str | None = None) ->
             # The counts go first, for they are worked out from the sightings as they were before the batch.
             if is_new(counts, batch):
                 counts.overwrite(_recounted(counts, rows, moves), batch=batch)
-            seen.append(moves.drop("route", "known_hour").hint("rebalance", "day"), "day", batch=batch)
+            firsts = moves.drop("route", "known_hour").hint("rebalance", "day")
+            seen.append(firsts, "day", batch=batch).compact(MAX_WRITES_PER_DAY)
         finally:
             moves.unpersist()
 

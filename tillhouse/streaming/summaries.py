@@ -15,7 +15,7 @@ from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.sales import sales_fact
 from tillhouse.plans.gold import new_summaries
 from tillhouse.sources.table import Table
-from tillhouse.streaming.batches import is_new, start_batches
+from tillhouse.streaming.batches import MAX_WRITES_PER_DAY, is_new, start_batches
 
 _TALLIED = ("order_date", "channel", "category", "status", "is_completed", "net_amount", "margin_amount")
 
@@ -50,7 +50,7 @@ class SummaryStream:
         table = self._narrative.companion("tallies")
         if is_new(table, batch):
             fact = sales_fact(self._snapshots.with_transactions(rows), [*LOAD, *_TALLIED])
-            table = table.append(day_tallies(fact, LOAD), batch=batch)
+            table = table.append(day_tallies(fact, LOAD), batch=batch).compact(MAX_WRITES_PER_DAY)
         # A build is complete once a later row has come, since rows of its very instant may still follow.
         tallies = table.read()
         clock = tallies.selectExpr("unix_micros(max(_loaded_at))").first()[0]
