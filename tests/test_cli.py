@@ -35,6 +35,10 @@ def test_from_publishing_to_a_corrected_answer(spark, run, shop, tmp_path):
     assert "loaded:2.Rowsremoved:2" in run("reload", *landing, *warehouse, "transaction", ".*[.]csv")
     assert "|2|no_manifest|" in run("verify", *landing, *warehouse)
     run("build", *warehouse)
+    assert "|loaded|" not in run("backfill", *landing, *warehouse)
+    assert "|2|0|0|" in run("purge", *warehouse, "transaction")
+    run("compact", *warehouse, "transaction")
+    assert len(run("retired", *warehouse, "gold/fct_sales", "--keep-versions", 1).splitlines()) == 1
 
     assert "|kpi|net_revenue|15.00|" in run("dashboard", *warehouse, "--channel", "web")
     assert "|web|15.00|" in run("metrics", "revenue", *warehouse, "--by", "channel", "--where", "hour=9..12")

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from tests.support import archive_of, at, jan, path_of, rows_in, settings
 from tillhouse.feeds import Feed
@@ -75,6 +75,15 @@ def test_files_are_read_whatever_they_are_called(shop):
     assert rows_in(records, "id", "object_path") == list(enumerate(delivered))
 
 
+def test_files_beyond_the_scans_limit_are_still_read_whole(shop):
+    for day in range(1, 6):
+        shop.deliver("notes", day, *[f"{day},x"] * day)
+    files = shop.landing.objects([NOTES])
+    limited = shop.landing.lines(files, max_scanned_files=2)
+    assert sorted(file.split("/")[-2] for file in limited.inputFiles()) == ["2026-01-04", "2026-01-05"]
+    assert rows_in(limited) == rows_in(shop.landing.lines(files))
+
+
 def test_numbers_and_checksums_do_not_depend_on_how_a_file_is_split(spark, shop):
     lines = ["", *[line for number in range(1, 301) for line in [f"{number},text", *[" "] * (number % 7 // 5)]]]
     path = shop.write(path_of("notes", 1), "".join(f"{line}\n" for line in lines).encode())
@@ -89,6 +98,35 @@ def test_numbers_and_checksums_do_not_depend_on_how_a_file_is_split(spark, shop)
         assert rows_in(verdicts, "checksum") == rows_in(whole[0], "checksum")
 
 
+def test_cached_lines_that_are_lost_come_back_with_the_same_numbers(spark, shop):
+    for name in ODD_NAMES:
+        shop.deliver("notes", 1, "1,a", "", "2,b", name=name)
+    with read_files(shop.landing, shop.landing.objects([NOTES]), NOTES) as reading:
+        # Drops the cached blocks as the loss of every executor would, after which files would be split otherwise.
+        for cached in spark._jsc.getPersistentRDDs():
+            spark._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "5"}):
+            assert rows_in(reading.records, "id", "record_no") == [(1, 1)] * len(ODD_NAMES) + [(2, 2)] * len(ODD_NAMES)
+
+
+def test_two_readings_of_the_same_files_do_not_disturb_each_other(spark, shop):
+    shop.deliver("notes", 1, *[f"{number},text" for number in range(1, 101)])
+    files = shop.landing.objects([NOTES])
+    with read_files(shop.landing, files, NOTES) as reading:
+        read(shop.landing)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+            assert rows_in(reading.records, "id", "record_no") == [(number, number) for number in range(1, 101)]
+
+
+def test_a_reading_fails_rather_than_misnumber_lines_that_were_split_anew(spark, shop):
+    shop.deliver("notes", 1, *[f"{number},text" for number in range(1, 101)])
+    with read_files(shop.landing, shop.landing.objects([NOTES]), NOTES) as reading:
+        spark.catalog.clearCache()
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+            with pytest.raises(PySparkException, match="split differently"):
+                reading.records.collect()
+
+
 def test_checksums_are_equal_exactly_when_contents_are(shop):
     contents = [
         b"h\n1,a\n2,b\n2,b\n1,a\n",

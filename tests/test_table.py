@@ -35,7 +35,10 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, table):
     second = first.append(days(spark, (jan(2), "B"), (None, "D")), "day", replacing={"2026-01-02", "2026-01-03", None})
     assert rows_in(second.read()) == [(None, "D"), (jan(1), "a"), (jan(2), "B")]
     assert second.read({"2026-01-01"}).inputFiles() == first.read({"2026-01-01"}).inputFiles()
-    assert rows_in(first.read(), "label") == ["a", "b", "c", "d"]
+    assert rows_in(second.at_version(1).read(), "label") == ["a", "b", "c", "d"]
+    assert second.retired_folders(keep_versions=2) == []
+    retired = second.retired_folders(keep_versions=1)
+    assert rows_in(spark.read.parquet(*retired), "label") == ["b", "c", "d"]
 
 
 @pytest.mark.parametrize("day_column", ["day", None])

@@ -32,6 +32,7 @@ from tillhouse.sales_model import SALES
 from tillhouse.session import build_session
 from tillhouse.sources.export import SCHEMAS
 from tillhouse.sources.landing import LandingArchive, LandingFolder
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import UnknownFeed, Warehouse
 from tillhouse.streaming.auto_ingest import auto_ingest
 
@@ -112,6 +113,11 @@ class Commands:
         """Rewrite the days of a feed that were loaded in many pieces as few, large files."""
         self.warehouse.bronze(self.options.feed).compact()
 
+    def retired(self) -> None:
+        """List the data folders of a table that its recent versions no longer use. Nothing is deleted."""
+        table = Table.open(self.spark, f"{self.options.warehouse}/{self.options.table}")
+        print("\n".join(table.retired_folders(self.options.keep_versions)))
+
     def status(self) -> None:
         """Show each loader's state, its recent attempts, and the files that need a reload."""
         history, feeds = self.warehouse.history(), self.warehouse.feeds
@@ -221,6 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("pattern", help="regular expression for whole paths, ending in [.]csv")
     command(Commands.purge, "warehouse")("feed")
     command(Commands.compact, "warehouse")("feed")
+    add = command(Commands.retired, "warehouse")
+    add("table", help="such as bronze/transaction or gold/fct_sales")
+    add("--keep-versions", type=int, default=2)
     command(Commands.status, "landing", "warehouse")("--days", type=int, default=14, help="days of attempts to show")
     command(Commands.verify, "landing", "warehouse")
 

@@ -120,63 +120,74 @@ def interpret(model: SemanticModel, known: DataFrame, questions: DataFrame, defa
         questions = questions.withColumn("conversation", F.lit(0))
     worded = questions.select("conversation", "request_id", "question", F.split(_plain("question"), " ").alias("words"))
     mentioned = worded.join(_mentions(worded, write_out(known)), "request_id", "left")
-    names = [term.name for term in model.dimensions]
+    requests = _with_follow_ups(model, _stated(model, mentioned)).fillna(default_metric, ["metric"])
 
+    conditions = "transform(filters, one -> one.dimension || ' is ' || array_join(one.values, ' or '))"
+    reading = f"concat_ws(' ', metric, 'by ' || dimension, 'where ' || nullif(array_join({conditions}, ' and '), ''))"
+    return requests.select(
+        "*",
+        F.expr("if(fault IS NULL, 'answered', 'unclear') AS outcome"),
+        F.expr(f"coalesce(fault, {reading}) AS interpretation"),
+        F.when(F.col("fault").isNull(), _as_sql(model)).alias("sql"),
+    )
+
+
+def _stated(model: SemanticModel, mentioned: DataFrame) -> DataFrame:
+    """What each question says by itself: its metrics, groups, rank, a list of values per dimension, and any fault."""
     # A dimension is grouped by if it is named other than beside one of its values ("gold tier"), or if
     # several of its values are named ("evenings" and "mornings").
+    is_group = """CASE m.role
+        WHEN 'dimension' THEN NOT exists(
+            mentions, v -> v.role = 'value' AND v.name = m.name AND (v.stop = m.start OR v.start = m.stop))
+        WHEN 'value' THEN exists(mentions, v -> v.role = 'value' AND v.name = m.name AND v.start != m.start)
+    END"""
+    is_covered = "exists(mentions, m -> at >= m.start AND at < m.stop)"
     stated = mentioned.withColumn("mentions", F.expr("coalesce(mentions, array())")).selectExpr(
         "conversation",
         "request_id",
         "question",
-        "filter(words, (word, at) -> NOT exists(mentions, m -> at >= m.start AND at < m.stop)) AS unknown",
+        f"filter(words, (word, at) -> word != '' AND NOT {is_covered}) AS unknown",
         "exists(mentions, m -> m.role IN ('metric', 'dimension', 'value', 'rank')) AS has_subject",
         "get(words, 0) <=> 'and' OR exists(mentions, m -> m.role = 'follow_up') AS follows",
         "array_distinct(filter(mentions, m -> m.role = 'metric').name) AS metrics",
+        f"array_distinct(filter(mentions, m -> {is_group}).name) AS groups",
         "get(filter(mentions, m -> m.role = 'rank').name, 0) AS rank",
-        """array_distinct(filter(mentions, m -> CASE m.role
-            WHEN 'dimension' THEN NOT exists(
-                mentions, v -> v.role = 'value' AND v.name = m.name AND (v.stop = m.start OR v.start = m.stop))
-            WHEN 'value' THEN exists(mentions, v -> v.role = 'value' AND v.name = m.name AND v.start != m.start)
-        END).name) AS groups""",
-        *[f"flatten(filter(mentions, m -> m.role = 'value' AND m.name = '{name}').values) AS {name}" for name in names],
+        *[
+            f"flatten(filter(mentions, m -> m.role = 'value' AND m.name = '{term.name}').values) AS {term.name}"
+            for term in model.dimensions
+        ],
     )
+    suggestions = F.array_join(nearest_terms(F.get("unknown", 0), [*model.metrics, *model.dimensions]), ", ")
+    not_understood = F.format_string("Not understood: %s. Try: %s.", F.array_join("unknown", ", "), suggestions)
+    fault = (
+        F.when(F.array_size("unknown") > 0, not_understood)
+        .when(~F.col("has_subject"), "Name a metric, a dimension or a value.")
+        .when(F.expr("array_size(metrics) > 1 OR array_size(groups) > 1"), "Ask for one metric by one dimension.")
+    )
+    return stated.withColumn("fault", fault)
+
 
+def _with_follow_ups(model: SemanticModel, stated: DataFrame) -> DataFrame:
+    """Let a follow-up take from the questions before it whatever it does not state itself, faults included."""
     asked = Window.partitionBy("conversation").orderBy("request_id")
     thread = Window.partitionBy("conversation", "thread").orderBy("request_id")
 
     def inherited(expression: str) -> Column:
         return F.last(F.expr(expression), ignorenulls=True).over(thread)
 
-    suggestions = F.array_join(nearest_terms(F.get("unknown", 0), [*model.metrics, *model.dimensions]), ", ")
-    fault = (
-        F.when(
-            F.expr("array_join(unknown, '') != ''"),
-            F.format_string("Not understood: %s. Known terms include %s.", F.array_join("unknown", ", "), suggestions),
-        )
-        .when(~F.col("has_subject"), "Name a metric, a dimension or a value.")
-        .when(F.expr("array_size(metrics) > 1 OR array_size(groups) > 1"), "Ask for one metric by one dimension.")
-    )
     filters = [
         F.struct(F.lit(name).alias("dimension"), inherited(f"nullif(sort_array({name}), array())").alias("values"))
-        for name in names
+        for name in (term.name for term in model.dimensions)
     ]
-    requests = stated.withColumns({"thread": F.count_if(~F.col("follows")).over(asked), "fault": fault}).select(
+    return stated.withColumn("thread", F.count_if(~F.col("follows")).over(asked)).select(
         "request_id",
         "question",
         inherited("fault").alias("fault"),
         inherited("rank").alias("rank"),
-        F.coalesce(inherited("get(metrics, 0)"), F.lit(default_metric)).alias("metric"),
+        inherited("get(metrics, 0)").alias("metric"),
         inherited("get(groups, 0)").alias("dimension"),
         F.filter(F.array(*filters), lambda one: one["values"].isNotNull()).alias("filters"),
     )
-    conditions = "transform(filters, one -> one.dimension || ' is ' || array_join(one.values, ' or '))"
-    summary = f"concat_ws(' ', metric, 'by ' || dimension, 'where ' || nullif(array_join({conditions}, ' and '), ''))"
-    return requests.select(
-        "*",
-        F.expr("if(fault IS NULL, 'answered', 'unclear') AS outcome"),
-        F.expr(f"coalesce(fault, {summary}) AS interpretation"),
-        F.when(F.col("fault").isNull(), _as_sql(model)).alias("sql"),
-    )
 
 
 def _mentions(worded: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ No step handles a file in one piece. Lines are parsed and counted block by block
 only the counts are shuffled to turn positions within a block into positions within the file.
 """
 
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -59,21 +60,27 @@ def numbered(lines: DataFrame, key: Sequence[str], keep: Sequence[str]) -> Itera
     for blank lines. The lines stay persisted inside the ``with`` block, which fixes how files are split: a
     partition that is lost is read again with the same bounds and gets the same numbers.
     """
-    # Each id expression advances by one whenever it is evaluated, so the second counts filled lines only.
     counted = lines.select(
         *key,
         "block",
         "line_no",
         *keep,
+        # Each id expression advances by one whenever it is evaluated, so the second counts filled lines only.
         F.monotonically_increasing_id().alias("line_id"),
         F.when(~is_blank(), F.monotonically_increasing_id()).alias("filled_id"),
+        # Equal plans share one cache entry, which another reading of the same files would release too early.
+        F.lit(secrets.randbits(63)).alias("reading"),
     ).persist()
+    position = """CASE
+        WHEN line_id BETWEEN first_line_id AND last_line_id THEN line_id + line_shift
+        ELSE raise_error('The cache was cleared and the files were split differently; read them again')
+    END"""
     try:
-        yield counted.join(materialize(_block_shifts(counted, key)), [*key, "block"]).selectExpr(
+        yield counted.join(materialize(_block_shifts(counted, key)), [*key, "block"], "left").selectExpr(
             *key,
-            "line_id + line_shift AS position",
-            "coalesce(line_no, line_id + line_shift) AS line_no",
-            "if(line_id + line_shift > 1, filled_id + record_shift, NULL) AS record_no",
+            f"{position} AS position",
+            f"coalesce(line_no, {position}) AS line_no",
+            f"if({position} > 1, filled_id + record_shift, NULL) AS record_no",
             *keep,
         )
     finally:
@@ -94,6 +101,8 @@ def _block_shifts(counted: DataFrame, key: Sequence[str]) -> DataFrame:
     return blocks.selectExpr(
         *key,
         "block",
+        "first_line_id",
+        "first_line_id + lines - 1 AS last_line_id",
         f"sum(lines) {so_far} - lines + 1 - first_line_id AS line_shift",
         f"sum(filled) {so_far} - filled - {filled_header} + 1 - first_filled_id AS record_shift",
     )

@@ -83,16 +83,24 @@ class LandingFolder:
         wanted = self._spread(paths).distinct()
         return self._stamped(self._in_tasks(objects.look_up, wanted, objects.LISTING))
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """Read the files with Spark's text source, which splits a large file over many tasks."""
-        paths = sorted({row.object_path for row in files.select("object_path").collect()})
-        hidden = [path for path in paths if _HIDDEN_FROM_SPARK.search(path)]
-        visible = [path for path in paths if not _HIDDEN_FROM_SPARK.search(path)]
-        lines = inline_rows(self.spark, [], "object_path string, block bigint, line_text string")
-        if visible:
-            lines = lines.unionByName(self._scan(visible))
-        if hidden:
-            lines = lines.unionByName(self._stream(hidden))
+    def lines(self, files: DataFrame, max_scanned_files: int = 20_000) -> DataFrame:
+        """Read the files with Spark's text source, which splits a large file over many tasks.
+
+        That source needs its list of files in one place, so it is given the largest ``max_scanned_files``. The
+        others, and those whose names it would pass over, are each streamed by a task.
+        """
+        wanted = files.select("object_path", "size_bytes")
+        listed = wanted.take(max_scanned_files + 1)
+        is_complete = len(listed) <= max_scanned_files
+        if not is_complete:
+            listed = wanted.orderBy(F.desc("size_bytes")).take(max_scanned_files)
+        paths = sorted({row.object_path for row in listed})
+        scanned = [path for path in paths if not _HIDDEN_FROM_SPARK.search(path)]
+
+        lines = self._scan(scanned)
+        if not is_complete or scanned != paths:
+            done = inline_rows(self.spark, [(path,) for path in scanned], "object_path string")
+            lines = lines.unionByName(self._stream(wanted.join(done, "object_path", "left_anti")))
         return lines.withColumn("line_no", F.lit(None).cast("bigint"))
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
@@ -123,6 +131,8 @@ class LandingFolder:
         self._in_tasks(objects.write, ordered, objects.WRITTEN).write.format("noop").mode("append").save()
 
     def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return inline_rows(self.spark, [], "object_path string, block bigint, line_text string")
         literal = [escape_glob(f"{self.root}/{path}") for path in paths]
         text = self.spark.read.text(literal, lineSep="\n", recursiveFileLookup=True)
         return text.selectExpr(self._scanned_path(), "_metadata.file_block_start AS block", "value AS line_text")
@@ -131,11 +141,11 @@ class LandingFolder:
         # File sources report an encoded URI, in which a plus sign stands for itself.
         return f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(self.root) + 2}) AS object_path"
 
-    def _stream(self, paths: list[str]) -> DataFrame:
-        files = inline_rows(self.spark, [(path,) for path in paths], "object_path string")
-        return self._in_tasks(objects.read_lines, files, objects.LINES).select(
-            "object_path", F.lit(0).alias("block"), F.col("line").cast("string").alias("line_text")
-        )
+    def _stream(self, files: DataFrame) -> DataFrame:
+        # Sorted, so that a task that is run again yields its lines in the same order.
+        in_order = self._spread(files).distinct().sortWithinPartitions("object_path")
+        lines = self._in_tasks(objects.read_lines, in_order, objects.LINES)
+        return lines.selectExpr("object_path", "0L AS block", "string(line) AS line_text")
 
     def _spread(self, files: DataFrame) -> DataFrame:
         # A fixed number of partitions: a list of paths is small, but the work behind each path is not.

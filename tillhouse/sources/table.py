@@ -64,6 +64,10 @@ class Table:
                 version, step = version + step, step * 2
             else:
                 step //= 2
+        return self.at_version(version)
+
+    def at_version(self, version: int) -> "Table":
+        """This table as one of its commits, counted from 1, left it."""
         if version == self.version:
             return self
         stored = json.loads(self.home.read_text(_version_file(version)))
@@ -148,6 +152,14 @@ class Table:
         newest = self.latest().version
         return self if newest == self.version else replace(self, version=newest)._commit()
 
+    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that only versions before the last ``keep_versions`` use, and that may be expired."""
+        last_use = {}
+        for version in range(1, self.version + 1):
+            last_use |= dict.fromkeys(self.at_version(version).folders, version)
+        retired = [folder for folder, version in last_use.items() if version <= self.version - max(keep_versions, 1)]
+        return [f"{self.home.uri}/data/{folder}" for folder in retired]
+
     def _write(self, rows: DataFrame, day_column: str | None) -> list[str]:
         name = f"_write=w{uuid.uuid4().hex}"
         path = f"{self.home.uri}/data/{name}"
