@@ -15,8 +15,9 @@ from tests.support import (
     silver_of,
     stop_at_commit,
 )
+from tillhouse.errors import Refused
 from tillhouse.feeds import TRANSACTION
-from tillhouse.plans.daily_build import MODELS, UnknownModel, build_gold, select_models
+from tillhouse.plans.daily_build import MODELS, SeveralEnvironments, UnknownModel, build_gold, select_models
 from tillhouse.plans.environments import run_environments
 from tillhouse.plans.incremental import refresh_fact, upsert_daily_sales
 from tillhouse.plans.serving import Gold
@@ -88,8 +89,10 @@ def test_environments_share_ids_freely_and_fail_alone(shop, warehouse):
     ]
     assert rows_in(Gold(warehouse, "east").summaries(), "order_date") == [jan(1), jan(2)]
     assert rows_in(Gold(warehouse, "west").summaries(), "order_date") == [jan(1)]
-    with pytest.raises(ValueError):
+    with pytest.raises(Refused):
         Gold(warehouse).read()
+    with pytest.raises(SeveralEnvironments):
+        build_gold(warehouse)
 
 
 def test_refreshing_the_fact_rewrites_only_the_days_whose_delivery_changed(spark, table):

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException, PythonException
+from pyspark.errors import PySparkException
 
 from tests.support import archive_of, at, jan, path_of, rows_in, settings
 from tillhouse.feeds import Feed
@@ -44,11 +44,12 @@ def test_publishing_copies_the_latest_bytes_and_reports_empty_days(spark, tmp_pa
     assert len(done.skipped) == 7 and ("product", jan(2)) not in done.skipped
 
 
-def test_a_path_that_climbs_out_of_the_root_is_refused(spark, tmp_path):
-    archive = archive_of(spark, {(path_of("product", 1, "../../../../../escaped.csv"), at(2)): ["x"]})
-    with pytest.raises(PythonException, match="not a plain path"):
-        publish_days(archive, str(tmp_path / "landing"), jan(1))
-    assert not list(tmp_path.rglob("escaped.csv"))
+def test_keys_that_are_no_plain_paths_stay_inside_the_root_and_keep_their_names(spark, tmp_path):
+    keys = sorted(path_of("notes", 1, name) for name in ("../../../../../out.csv", "a//b.csv", "./c.csv", "marker/"))
+    archive = archive_of(spark, {(key, at(2)): ["header", "1,x"] for key in keys})
+    _, records = read(archive.restore(str(tmp_path / "landing"), archive.objects([NOTES])))
+    assert rows_in(records, "object_path") == keys
+    assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]
 
 
 def test_a_task_lost_half_way_through_a_file_leaves_no_partial_object(spark, tmp_path, monkeypatch):

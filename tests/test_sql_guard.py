@@ -23,6 +23,7 @@ def target(spark, tmp_path_factory):
     [
         ("-- drop; it\r\n  WITH t AS (SELECT * FROM target)\rSELECT id FROM t ORDER BY id DESC;;", None, [2, 1, 0]),
         ("select id from target where id = :id -- the one", {"id": 1}, [1]),
+        ("SELECT 'Reflect lamp' FROM target JOIN target USING (id) WHERE id = 0", None, ["Reflect lamp"]),
         ("SELECT ? AS text", ["'; DROP VIEW target"], ["'; DROP VIEW target"]),
     ],
 )

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support import Stopped, jan, rows_in, settings, stop_at_commit
+from tillhouse.session import side_by_side
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tillhouse.sources.table import ConcurrentChange, Table
 
 
@@ -82,13 +83,33 @@ def test_a_table_may_lie_at_a_path_that_looks_like_a_pattern(spark, tmp_path):
     assert rows_in(table.latest().read()) == [(jan(1), "a")]
 
 
-def test_many_rows_are_materialized_whole_in_the_shared_folder(spark, tmp_path):
+@pytest.fixture
+def shared_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            few, many = (materialize(spark.range(count), max_inline_rows=10) for count in (10, 11))
+            yield tmp_path
+
+
+def test_many_rows_or_a_large_input_are_materialized_whole_in_the_shared_folder(spark, shared_folder):
+    few, many = (materialize(spark.range(count), max_inline_rows=10) for count in (10, 11))
     assert (rows_in(few), few.inputFiles()) == (list(range(10)), [])
-    assert rows_in(many) == list(range(11))
-    assert many.inputFiles() and all(str(tmp_path) in file for file in many.inputFiles())
+    for written in (many, materialize(spark.range(11), max_input_bytes=10)):
+        assert rows_in(written) == list(range(11))
+        assert written.inputFiles() and all(str(shared_folder) in file for file in written.inputFiles())
+
+
+def test_rows_from_a_view_with_named_subqueries_can_be_materialized(spark):
+    twice = spark.sql("WITH one AS (SELECT 1) SELECT * FROM one UNION ALL SELECT * FROM one")
+    assert rows_in(materialize(twice)) == [1, 1]
+
+
+def test_a_block_removes_only_the_scratch_folders_made_inside_it(spark, shared_folder):
+    scratch_folder(spark, "before")
+    with short_lived_scratch():
+        side_by_side(spark, lambda purpose: scratch_folder(spark, purpose), ["a", "b"])
+        assert len(list(shared_folder.iterdir())) == 3
+    scratch_folder(spark, "after")
+    assert sorted(folder.name.split("-")[1] for folder in shared_folder.iterdir()) == ["after", "before"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

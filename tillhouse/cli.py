@@ -14,15 +14,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators import landing_reports, loader_reports, manifests
-from tillhouse.operators.dashboard import EmptySelection, Selection
+from tillhouse.operators.dashboard import Selection
 from tillhouse.operators.phrasing import configured_phraser
 from tillhouse.operators.sales import COMPLETED
-from tillhouse.operators.semantic import Between, UnknownTerm
-from tillhouse.operators.sql_guard import RefusedStatement
-from tillhouse.plans.corrections import ReloadRefused, purge_superseded_loads, reload_files
-from tillhouse.plans.daily_build import UnknownModel, build_gold
+from tillhouse.operators.semantic import Between
+from tillhouse.plans.corrections import purge_superseded_loads, reload_files
+from tillhouse.plans.daily_build import build_gold
 from tillhouse.plans.environments import run_environments
 from tillhouse.plans.loading import backfill, load_new_files
 from tillhouse.plans.publishing import publish_days
@@ -33,17 +33,15 @@ from tillhouse.session import build_session
 from tillhouse.sources.export import SCHEMAS
 from tillhouse.sources.landing import LandingArchive, LandingFolder
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import UnknownFeed, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.auto_ingest import auto_ingest
 
 TESTS_FAILED = 1
 REFUSED = 2
 
-_REFUSALS = (ReloadRefused, RefusedStatement, UnknownFeed, UnknownModel, UnknownTerm, EmptySelection, FileNotFoundError)
-
 
 class Commands:
-    """One method per command. The first line of its docstring is its help text."""
+    """One method per command. Its docstring is its help text."""
 
     def __init__(self, options: argparse.Namespace, spark: SparkSession | None):
         self.options = options
@@ -265,7 +263,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return options.command(Commands(options, spark)) or 0
-    except _REFUSALS as refusal:
+    except (Refused, FileNotFoundError) as refusal:
         print(refusal, file=sys.stderr)
         return REFUSED
 

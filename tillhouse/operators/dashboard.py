@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.functions.numbers import MONEY, money_sum, or_zero, percentage, rounded_ratio, with_thousands
 from tillhouse.operators.sales import COMPLETED
 from tillhouse.sources.inline import inline_rows
@@ -22,7 +23,7 @@ CHARTS = {
 HEADLINES = ("orders", "net_revenue", "margin_pct", "avg_order_value")
 
 
-class EmptySelection(ValueError):
+class EmptySelection(Refused):
     """The user has unticked every channel or every status, so there is nothing to ask."""
 
 

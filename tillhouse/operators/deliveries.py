@@ -86,16 +86,21 @@ def current_among(loads: Iterable[Load], feed: Feed) -> list[Load]:
     return ranked[-1:] if feed.is_snapshot else list({load.day: load for load in ranked}.values())
 
 
+def loaded_at_any(bronze: DataFrame, epoch_micros: Iterable[int]) -> DataFrame:
+    """The rows with one of some load times. The filter reaches the scan, which then skips the other loads."""
+    times = ", ".join(f"timestamp_micros({micros})" for micros in sorted(set(epoch_micros)))
+    return bronze.where(f"_loaded_at IN ({times or 'NULL'})")
+
+
 def rows_of(bronze: DataFrame, loads: Collection[Load]) -> DataFrame:
-    """The bronze rows of some deliveries, unchanged, plus ``_file_date``."""
+    """The bronze rows of some deliveries, at most one per day, unchanged, plus ``_file_date``."""
+    bronze = loaded_at_any(bronze, [load.loaded_at for load in loads])
     if len(loads) == 1:
-        # Plain comparisons reach the Parquet scan, which then skips the rest of a snapshot feed's history.
-        ((day, path, loaded_at),) = loads
-        chosen = bronze.where(F.col("_src_file") == path).where(f"_loaded_at = timestamp_micros({loaded_at})")
-        return chosen.withColumn("_file_date", F.lit(day).cast("date"))
+        (load,) = loads
+        return bronze.where(F.col("_src_file") == load.path).withColumn("_file_date", F.lit(load.day).cast("date"))
     listed = inline_rows(bronze.sparkSession, loads, "day string, _src_file string, micros bigint")
     listed = listed.selectExpr("_src_file", "timestamp_micros(micros) AS _loaded_at", "date(day) AS _file_date")
-    return bronze.join(F.broadcast(listed), list(LOAD)).select(*bronze.columns, "_file_date")
+    return bronze.join(F.broadcast(listed), list(LOAD)).selectExpr(*bronze.columns, "_file_date")
 
 
 def silver_layer(bronze: Bronze, feeds: Iterable[Feed] = FEEDS) -> Silver:
@@ -136,15 +141,15 @@ def silver_per_environment(bronze: Bronze) -> Silver:
 def current_rows_sql(bronze: str, feed: Feed) -> str:
     """``current_rows`` as the text of a view, which chooses anew from the relation ``bronze`` on every use."""
     per_day = "" if feed.is_snapshot else "GROUP BY _file_date"
+    # Implied by the join, but a scalar subquery's value reaches the scan, which then skips all older snapshots.
+    pruning = "WHERE bronze._src_file = (SELECT best._src_file FROM chosen)" if feed.is_snapshot else ""
     return f"""
-        WITH loads AS (
-            SELECT {path_date_sql()} AS _file_date, _src_file, _loaded_at
-            FROM (SELECT DISTINCT _src_file, _loaded_at FROM {bronze})
-        ),
+        WITH bronze AS (SELECT * FROM {bronze}),
+        loads AS (SELECT {path_date_sql()} AS _file_date, * FROM (SELECT DISTINCT _src_file, _loaded_at FROM bronze)),
         chosen AS (SELECT max(struct(_file_date, _src_file, _loaded_at)) AS best FROM loads {per_day})
         SELECT /*+ BROADCAST(chosen) */ bronze.*, best._file_date AS _file_date
-        FROM {bronze} AS bronze
-        JOIN chosen ON bronze._src_file = best._src_file AND bronze._loaded_at = best._loaded_at
+        FROM bronze JOIN chosen ON bronze._src_file = best._src_file AND bronze._loaded_at = best._loaded_at
+        {pruning}
     """
 
 

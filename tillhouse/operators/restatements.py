@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOAD, TRANSACTION
 from tillhouse.functions.numbers import MONEY, money_sum, or_zero
-from tillhouse.operators.deliveries import count_loads
+from tillhouse.operators.deliveries import count_loads, loaded_at_any
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.sales import if_completed, with_order_columns
 from tillhouse.sources.scratch import materialize
@@ -53,8 +53,11 @@ def corrected_transactions(bronze: DataFrame) -> DataFrame:
     """
     loads = _ranked_loads(bronze).where("rivals > 1 AND place <= 2")
     sides = materialize(loads.selectExpr(*LOAD, "_file_date", "place = 1 AS is_after"))
+    # There are at most two such loads per calendar day.
+    times = [micros for (micros,) in sides.selectExpr("unix_micros(_loaded_at)").collect()]
     variants = (
-        bronze.join(sides, list(LOAD))
+        loaded_at_any(bronze, times)
+        .join(sides, list(LOAD))
         .groupBy("_file_date", *TRANSACTION.column_names)
         .agg(F.expr("count_if(NOT is_after) AS before"), F.expr("count_if(is_after) AS after"))
     )

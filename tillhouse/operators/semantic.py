@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.functions.numbers import MONEY, percentage
 from tillhouse.sources.inline import inline_rows
 
@@ -57,7 +58,7 @@ class Between:
 Filters = Mapping[str, Any]
 
 
-class UnknownTerm(LookupError):
+class UnknownTerm(Refused):
     """A word is neither a name nor a synonym. ``suggestions`` holds the nearest known ones."""
 
     def __init__(self, kind: str, word: str, known: Sequence[str]):

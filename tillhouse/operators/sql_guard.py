@@ -12,6 +12,8 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
+
 PASSES = "passes"
 NOT_A_QUERY = "not_a_query"
 MULTIPLE_STATEMENTS = "multiple_statements"
@@ -23,14 +25,13 @@ _COMMENT_LINE = r"(?<![^\n])[ \t]*--[^\n]*\n?"
 _QUERY_START = r"(?i)\A(?:select|with)"
 _WHITE_SPACE = " \t\r\n"
 
-# The ways in which a query can run code of the caller's choosing, and so write after all.
-_RUNS_CODE = re.compile(
-    r"\b(?:reflect|try_reflect|java_method)\b|\b(?:transform|map|reduce)\b.*\busing\s*r?['\"]",
-    re.IGNORECASE | re.DOTALL,
-)
+# The two ways in which a query can run code, and so write after all: a reflective call, and a script.
+_CALL = r"\b(?:reflect|try_reflect|java_method|identifier)[\s`]*(?:\(|/\*|--)"
+_SCRIPT = r"\busing\s*(?:r?['\"]|[:?]|/\*|--)"
+_RUNS_CODE = re.compile(f"{_CALL}|{_SCRIPT}", re.IGNORECASE)
 
 
-class RefusedStatement(ValueError):
+class RefusedStatement(Refused):
     """A statement was not run. ``verdict`` says why."""
 
     def __init__(self, verdict: str):

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.feeds import LOAD
 from tillhouse.functions.paths import environment, is_data_file, path_date
 from tillhouse.operators.attempts import history_rows
@@ -26,7 +27,7 @@ from tillhouse.sources.warehouse import UnknownFeed, Warehouse
 SAFE_PATTERN = re.compile(r"[A-Za-z0-9_./*\[\]-]*\[\.\]csv")
 
 
-class ReloadRefused(Exception):
+class ReloadRefused(Refused):
     """A reload did not happen, and bronze is as it was. ``outcome`` names the reason in reports."""
 
     outcome: str

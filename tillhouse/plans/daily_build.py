@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS
+from tillhouse.functions.paths import environment
 from tillhouse.operators.deliveries import silver_layer
 from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.quality import key_faults
@@ -26,10 +29,14 @@ MODELS = {
 }
 
 
-class UnknownModel(LookupError):
+class UnknownModel(Refused):
     """A selector names no model."""
 
 
+class SeveralEnvironments(Refused):
+    """Bronze holds more than one environment, whose files would compete for the same business days."""
+
+
 class Step(NamedTuple):
     """A model with the status ``success`` or ``skipped``, or a test with ``pass`` or ``fail``."""
 
@@ -67,7 +74,7 @@ def build_gold(
     """
     spark, chosen, steps = warehouse.spark, select_models(select), []
     if chosen & {*_SILVER, FACT}:
-        relations = bronze or warehouse.bronze_views()
+        relations = bronze or _own_bronze(warehouse)
         silver = silver_layer({feed.name: spark.sql(f"SELECT * FROM {relations[feed.name]}") for feed in FEEDS})
         for feed, model in zip(FEEDS, _SILVER):
             if model in chosen:
@@ -98,6 +105,13 @@ def build_gold(
     return BuildReport(steps)
 
 
+def _own_bronze(warehouse: Warehouse) -> dict[str, str]:
+    first, last = warehouse.history().agg(F.min(environment()), F.max(environment())).first()
+    if first != last:
+        raise SeveralEnvironments(f"The warehouse holds both {first} and {last}, so it must be built per environment")
+    return warehouse.bronze_views()
+
+
 def select_models(select: Collection[str]) -> set[str]:
     """The models that some selectors stand for; all of them if there is none."""
     chosen = set() if select else set(MODELS)

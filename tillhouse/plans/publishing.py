@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.paths import day_folder, feed_of
 from tillhouse.sources.landing import LandingArchive, LandingFolder
@@ -37,7 +38,7 @@ def publish_days(
     """
     last_day = last_day or first_day
     if last_day < first_day:
-        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
+        raise Refused(f"The range ends on {last_day}, before it starts on {first_day}")
     labels = [feed_of(feeds=feeds).alias("feed"), day_folder().alias("business_date")]
     due = materialize(archive.objects(feeds).where(day_folder().between(F.lit(first_day), F.lit(last_day))))
 

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import Refused
 from tillhouse.operators import dashboard
 from tillhouse.operators.dashboard import Selection
 from tillhouse.operators.questions import answer_questions
@@ -31,7 +32,7 @@ class Gold:
         """The rows of a gold table."""
         rows = self._tables[model].read()
         if ("env" in rows.columns) != (self._env is not None):
-            raise ValueError("Name an environment exactly if gold was built per environment")
+            raise Refused("Name an environment exactly if gold was built per environment")
         return rows if self._env is None else rows.where(F.col("env") == self._env).drop("env")
 
     def page(self, selection: Selection = Selection()) -> DataFrame:

@@ -2,7 +2,7 @@
 SELECT
     data_path, coalesce(d.feed, m.feed) AS feed,
     d.object_path IS NOT NULL AS has_data, m.feed IS NOT NULL AS has_manifest,
-    status, row_count, content, f[2]::BIGINT AS expected_rows, lower(f[3]) AS expected_md5
+    status, row_count, digest, f[2]::BIGINT AS expected_rows, lower(f[3]) AS expected_md5
 FROM (SELECT *, object_path AS data_path FROM data_files WHERE is_latest) d
 FULL JOIN (
     SELECT regexp_replace(object_path, '[.]ctrl$', '.csv') AS data_path, feed, f

@@ -95,14 +95,12 @@ def backfill_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reload_files(
-    spark: SparkSession, data_dir: str, feed: str = "Transaction", pattern: str = CORRECTED_FILES
-) -> DataFrame:
+def reload_files(spark: SparkSession, data_dir: str, pattern: str = CORRECTED_FILES) -> DataFrame:
     """Load the transactions as first delivered, reload their corrected files, and return bronze afterwards."""
     archive, warehouse = Export(spark, data_dir).archive(), new_warehouse(spark)
     root = scratch_folder(spark, "landing")
     load_new_files(warehouse, archive.restore(root, archive.originals([TRANSACTION])), TRANSACTION.name)
-    _reload_or_warn(warehouse, archive.restore(root, archive.objects([TRANSACTION])), feed, pattern)
+    _reload_or_warn(warehouse, archive.restore(root, archive.objects([TRANSACTION])), "Transaction", pattern)
 
     bronze = warehouse.bronze(TRANSACTION.name)
     rows = _flag_loads(bronze.rows(), bronze.history().where("loaded_by = 'reload'"), "reloaded")

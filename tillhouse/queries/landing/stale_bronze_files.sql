@@ -4,8 +4,8 @@ JOIN (
     SELECT
         object_path,
         arg_max(modified_at, attempted_at) FILTER (status = 'loaded') AS loaded_version,
-        arg_max(content, attempted_at) FILTER (status = 'loaded') AS loaded_content
+        arg_max(digest, attempted_at) FILTER (status = 'loaded') AS loaded_digest
     FROM automatic_attempts
     GROUP BY object_path
 ) USING (object_path)
-WHERE is_latest AND content IS DISTINCT FROM loaded_content
+WHERE is_latest AND digest IS DISTINCT FROM loaded_digest

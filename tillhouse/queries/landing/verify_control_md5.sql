@@ -1,5 +1,5 @@
 SELECT
-    data_path, expected_md5, md5(content) AS actual_md5,
+    data_path, expected_md5, digest AS actual_md5,
     CASE
         WHEN NOT has_data THEN 'no_data'
         WHEN NOT has_manifest THEN 'no_manifest'

@@ -4,7 +4,6 @@
 also remembers what a file held before it was overwritten. The loaders take either.
 """
 
-import re
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Protocol
@@ -25,9 +24,6 @@ from tillhouse.sources.storage import Folder, escape_glob
 # The columns that identify one version of an object.
 VERSION = ("object_path", "modified_at")
 
-# Spark's file sources pass over such names in silence, and Hadoop cannot open a path with a colon.
-_HIDDEN_FROM_SPARK = re.compile(r"/[._][^/]*\Z|:")
-
 
 class Landing(Protocol):
     """What a loader needs of a landing store. Listings have the ``VERSION`` columns and ``size_bytes``."""
@@ -95,7 +91,7 @@ class LandingFolder:
         if not is_complete:
             listed = wanted.orderBy(F.desc("size_bytes")).take(max_scanned_files)
         paths = sorted({row.object_path for row in listed})
-        scanned = [path for path in paths if not _HIDDEN_FROM_SPARK.search(path)]
+        scanned = [path for path in paths if objects.spark_can_read(path)]
 
         lines = self._scan(scanned)
         if not is_complete or scanned != paths:

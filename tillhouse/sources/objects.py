@@ -1,6 +1,6 @@
 """What tasks do to whole landing objects and Spark's file sources cannot: name, write and digest them.
 
-Each function takes the landing root and one partition's Arrow batches, as ``mapInArrow`` passes them, and
+Each task function takes the landing root and one partition's Arrow batches, as ``mapInArrow`` passes them, and
 holds no more than a chunk of a file in memory.
 """
 
@@ -30,10 +30,20 @@ WRITTEN = pa.schema({"object_path": pa.string()})
 # Half-written objects lie here, outside every feed's folder, so that no loader ever sees one.
 INCOMING = "_incoming"
 
+# Segments that an object's key may have but a path below the root may not, and the names they are stored under.
+_STAND_INS = {"": "%empty", ".": "%dot", "..": "%dotdot"}
+_STANDS_FOR = {stand_in: segment for segment, stand_in in _STAND_INS.items()}
+
 _READ_BYTES = 4 << 20
 _BATCH_ROWS = 10_000
 
 
+def spark_can_read(path: str) -> bool:
+    """Whether Spark's file sources find an object. They pass over hidden names in silence and trip on colons."""
+    segments = path.split("/")
+    return ":" not in path and not segments[-1].startswith((".", "_")) and _STAND_INS.keys().isdisjoint(segments)
+
+
 def list_below(root: str, prefixes: Batches) -> Batches:
     """Every file at any depth below each ``prefix``."""
     store, base = _open_store(root)
@@ -45,8 +55,7 @@ def list_below(root: str, prefixes: Batches) -> Batches:
 def look_up(root: str, paths: Batches) -> Batches:
     """Those of the given paths at which there is a file."""
     store, base = _open_store(root)
-    inside = (row["object_path"] for row in _rows(paths) if _stays_inside(row["object_path"]))
-    return _listing(base, (store.get_file_info(f"{base}/{path}") for path in inside))
+    return _listing(base, (store.get_file_info(_location(base, row["object_path"])) for row in _rows(paths)))
 
 
 def digest(root: str, paths: Batches) -> Batches:
@@ -55,7 +64,7 @@ def digest(root: str, paths: Batches) -> Batches:
 
     def measure(path: str) -> tuple[str, int, str]:
         size, md5 = 0, hashlib.md5(usedforsecurity=False)
-        with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
+        with store.open_input_stream(_location(base, path), compression=None) as stream:
             while chunk := stream.read(_READ_BYTES):
                 size += len(chunk)
                 md5.update(chunk)
@@ -69,7 +78,7 @@ def read_lines(root: str, paths: Batches) -> Batches:
     store, base = _open_store(root)
     for row in _rows(paths):
         path = row["object_path"]
-        with io.BufferedReader(store.open_input_stream(f"{base}/{path}", compression=None)) as stream:
+        with io.BufferedReader(store.open_input_stream(_location(base, path), compression=None)) as stream:
             yield from _batches(((path, line.removesuffix(b"\n")) for line in stream), LINES)
 
 
@@ -81,9 +90,7 @@ def write(root: str, chunks: Batches) -> Batches:
     store, base = _open_store(root)
 
     def deliver(path: str, parts: Iterable[dict]) -> tuple[str]:
-        if not _stays_inside(path):
-            raise ValueError(f"{path!r} is not a plain path below the landing root")
-        draft, target = f"{base}/{INCOMING}/{uuid.uuid4().hex}", f"{base}/{path}"
+        draft, target = f"{base}/{INCOMING}/{uuid.uuid4().hex}", _location(base, path)
         store.create_dir(posixpath.dirname(draft))
         store.create_dir(posixpath.dirname(target))
         with store.open_output_stream(draft, compression=None) as stream:
@@ -102,14 +109,18 @@ def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
 
 
-def _stays_inside(path: str) -> bool:
-    return {"", ".", ".."}.isdisjoint(path.split("/"))
+def _location(base: str, path: str) -> str:
+    return "/".join([base, *(_STAND_INS.get(segment, segment) for segment in path.split("/"))])
+
+
+def _object_path(base: str, location: str) -> str:
+    return "/".join(_STANDS_FOR.get(segment, segment) for segment in location[len(base) + 1 :].split("/"))
 
 
 def _listing(base: str, found: Iterable[fs.FileInfo]) -> Batches:
     # Times are cut to milliseconds, which is all that Spark's file sources report.
     files = (
-        (info.path[len(base) + 1 :], info.mtime_ns // 1_000_000 * 1_000, info.size)
+        (_object_path(base, info.path), info.mtime_ns // 1_000_000 * 1_000, info.size)
         for info in found
         if info.is_file
     )

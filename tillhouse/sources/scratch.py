@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tillhouse.sources.storage import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_early_removal: ContextVar[ExitStack | None] = ContextVar("early_removal", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the cluster's shared checkpoint folder, kept until the application ends.
@@ -17,7 +22,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return Folder(spark, shared or f"file:{tempfile.gettempdir()}").create_temporary(f"tillhouse-{purpose}")
+    parent = Folder(spark, shared or f"file:{tempfile.gettempdir()}")
+    return parent.create_temporary(f"tillhouse-{purpose}", _early_removal.get())
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Let the scratch folders made inside the block last only to its end, as a stream that never ends must."""
+    with ExitStack() as stack:
+        stack.callback(_early_removal.reset, _early_removal.set(stack))
+        yield
 
 
 def write_out(rows: DataFrame) -> DataFrame:
@@ -28,14 +42,20 @@ def write_out(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize(rows: DataFrame, max_inline_rows: int = 20_000) -> DataFrame:
-    """Compute ``rows`` now and return them with their true size known to the optimizer.
+def materialize(rows: DataFrame, max_inline_rows: int = 20_000, max_input_bytes: int = 128 << 20) -> DataFrame:
+    """``write_out``, but sparing a short list of files, loads or days the trip to storage.
 
-    Meant for lists of files, loads or days that several steps use. Up to ``max_inline_rows`` they are held
-    in the plan; more are computed a second time and written out. Either way nothing is hinted: Spark broadcasts
-    the result only if its size is within the session's threshold.
+    Up to ``max_inline_rows`` are held in the plan instead. That is tried only on an input small enough to be
+    read again if there are more. Nothing is hinted either way: the optimizer knows the result's true size, and
+    broadcasts it only within the session's threshold.
     """
-    head = rows.limit(max_inline_rows + 1).toArrow()
-    if head.num_rows > max_inline_rows:
-        return write_out(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    if _input_bytes(rows) <= max_input_bytes:
+        head = rows.limit(max_inline_rows + 1).toArrow()
+        if head.num_rows <= max_inline_rows:
+            return rows.sparkSession.createDataFrame(head, rows.schema)
+    return write_out(rows)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

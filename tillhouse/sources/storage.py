@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -54,9 +55,12 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a name never used before, which lasts until the application ends."""
+    def create_temporary(self, prefix: str, until: ExitStack | None = None) -> str:
+        """Make a subfolder with a name never used before, which lasts ``until`` a block or the application ends."""
         created = self._path(f"{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
+        if until is None:
+            self._files.deleteOnExit(created)
+        else:
+            until.callback(self._files.delete, created, True)
         return created.toString()

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.sources.bronze import BronzeTable
 from tillhouse.sources.table import Table
@@ -14,7 +15,7 @@ DAILY_SALES = "agg_daily_sales"
 NARRATIVE = "daily_sales_narrative"
 
 
-class UnknownFeed(LookupError):
+class UnknownFeed(Refused):
     """No feed of that name is declared."""
 
 

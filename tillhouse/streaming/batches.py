@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.table import Table
 
 # A side table that every batch reads and appends to has a day compacted once it is in more pieces than this.
@@ -27,9 +28,14 @@ def start_batches(
     With ``every``, such as ``"30 seconds"``, the query runs until it is stopped. Without, it takes what has
     arrived and then ends, which suits a scheduled job.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch():
+            apply(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return writer.foreachBatch(apply).trigger(**trigger).start()
+    return writer.foreachBatch(apply_and_tidy).trigger(**trigger).start()
 
 
 def is_new(table: Table, batch: int) -> bool:
