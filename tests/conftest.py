@@ -18,7 +18,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Hundreds of tiny jobs finish sooner without the optimizing JIT compiler.
+        # Thousands of tiny jobs finish sooner with few tasks, cached code and no optimizing JIT compiler.
+        "spark.default.parallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with a half-hour offset and daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -26,9 +26,10 @@ from tests.support import (
 from tillhouse.feeds import CUSTOMER, TRANSACTION
 from tillhouse.queries import streams
 from tillhouse.queries.common import read_snapshots
+from tillhouse.sources.bronze import BronzeTable
 from tillhouse.sources.export import SCHEMAS, Export
 from tillhouse.sources.inline import inline_rows
-from tillhouse.streaming.auto_ingest import auto_ingest
+from tillhouse.streaming.auto_ingest import auto_ingest, load_announced
 from tillhouse.streaming.deliveries import maintain_daily_sales, maintain_silver
 from tillhouse.streaming.notices import count_notices, pair_manifests
 from tillhouse.streaming.summaries import SummaryStream
@@ -132,6 +133,27 @@ def test_the_loader_ignores_a_path_for_two_weeks_and_resumes_between_its_tables(
     assert rows_in(warehouse.history(), "feed") == ["campaign", "transaction", "transaction"]
 
 
+def test_a_notice_loads_what_a_folder_holds_by_then(spark, shop, warehouse):
+    path = shop.deliver("transaction", 1, sale_line("overwritten since"))
+    notices = [(1, path, at(2), at(2)), (2, path_of("transaction", 2, "gone.csv"), at(3), at(3))]
+    attempts = load_announced(inline_rows(spark, notices, SCHEMAS["landing_notices"]), shop.landing, warehouse)
+    assert rows_in(attempts, "object_path", "row_count") == [(path, 1)]
+
+
+def test_the_loader_outlasts_another_job_that_commits_first(spark, shop, warehouse, monkeypatch):
+    shop.deliver("transaction", 1, sale_line("streamed"))
+    add = BronzeTable.add
+
+    def overtaken(bronze, *arguments):
+        monkeypatch.undo()
+        warehouse.bronze("transaction").add(bronze_frame(spark, TRANSACTION, [sale("by hand", day=2)]))
+        return add(bronze, *arguments)
+
+    monkeypatch.setattr(BronzeTable, "add", overtaken)
+    auto_ingest(shop.landing.watch(), shop.landing, warehouse).awaitTermination()
+    assert rows_in(warehouse.bronze("transaction").rows(), "transaction_id") == ["by hand", "streamed"]
+
+
 def test_a_watched_folder_loads_an_old_new_file_but_no_overwrite(shop, warehouse):
     shop.deliver("transaction", 1, sale_line("first"), name="a b+c.csv")
     auto_ingest(shop.landing.watch(), shop.landing, warehouse).awaitTermination()

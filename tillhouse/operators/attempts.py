@@ -25,9 +25,12 @@ _NOTICE = ("attempted_at", "modified_at", "size_bytes")
 
 
 def announced_versions(notices: DataFrame, landing: Landing) -> DataFrame:
-    """The distinct notices that name a version which the store still has, as candidate attempts."""
-    distinct = notices.select(*VERSION, utc_instant(F.col("received_at")).alias("attempted_at")).distinct()
-    return distinct.join(landing.versions_of(notices), list(VERSION))
+    """The distinct notices of something that the store still has, as candidate attempts.
+
+    In an archive that is the very version announced. In a folder it is whatever lies at the path now.
+    """
+    distinct = notices.select(*landing.key, utc_instant(F.col("received_at")).alias("attempted_at")).distinct()
+    return distinct.join(landing.versions_of(notices), list(landing.key))
 
 
 def load_attempts(

@@ -77,9 +77,10 @@ def stale_files(history: DataFrame, landing: Landing, feeds: Sequence[Feed] = FE
     """
     loaded = f"if(status = '{LOADED}', struct(attempted_at, modified_at, checksum), NULL)"
     held = history.groupBy("object_path").agg(F.expr(f"max({loaded}) AS held"))
+    # Spark cannot estimate a folder's listing, and would broadcast it whatever its size.
+    landed = materialize(landing.objects(feeds))
     suspects = materialize(
-        landing.objects(feeds)
-        .join(held, "object_path")
+        landed.join(held, "object_path")
         .selectExpr(*VERSION, "size_bytes", "held.modified_at AS loaded_version", "held.checksum AS loaded_checksum")
         .where("loaded_version IS DISTINCT FROM modified_at")
     )

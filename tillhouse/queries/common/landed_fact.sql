@@ -23,7 +23,8 @@ silver AS (
 members AS (SELECT state, env, feed, try_cast(f[1] AS BIGINT) AS id, f[4] AS category FROM silver)
 SELECT
     t.state, t.env, f[1] AS transaction_id, try_cast(f[2] AS TIMESTAMP)::DATE AS order_date, f[15] AS channel,
-    f[16] AS status, p.category, try_cast(f[6] AS BIGINT) AS quantity, try_cast(f[10] AS DECIMAL(12, 2)) AS gross_amount,
+    f[16] AS status, p.category, try_cast(f[6] AS BIGINT) AS quantity,
+    try_cast(f[10] AS DECIMAL(12, 2)) AS gross_amount,
     try_cast(f[11] AS DECIMAL(12, 2)) AS net_amount, try_cast(f[12] AS DECIMAL(12, 2)) AS margin_amount
 FROM silver t
 LEFT JOIN members c ON c.feed = 'customer' AND c.state = t.state AND c.env = t.env AND c.id = try_cast(f[3] AS BIGINT)

@@ -10,5 +10,8 @@ members AS (
     QUALIFY row_number() OVER (PARTITION BY _file_date, customer_id ORDER BY _src_row_number) = 1
 )
 SELECT customer_id, min(_file_date) AS valid_from, list(next_date ORDER BY turn)[-1] AS valid_to, tier, state, city
-FROM (SELECT *, turn - row_number() OVER (PARTITION BY customer_id, tier, state, city ORDER BY turn) AS run FROM members)
+FROM (
+    SELECT *, turn - row_number() OVER (PARTITION BY customer_id, tier, state, city ORDER BY turn) AS run
+    FROM members
+)
 GROUP BY customer_id, tier, state, city, run

@@ -10,7 +10,9 @@ sales AS (
     FROM all_transactions t
     WHERE is_current AND status = 'completed'
 )
-SELECT sold.tier AS tier_at_sale, today.tier AS tier_now, count(*) AS orders, sum(net_amount)::DECIMAL(22, 2) AS net_revenue
+SELECT
+    sold.tier AS tier_at_sale, today.tier AS tier_now,
+    count(*) AS orders, sum(net_amount)::DECIMAL(22, 2) AS net_revenue
 FROM sales
 LEFT JOIN members sold ON sold.customer_id = sales.customer_id AND sold._file_date = in_force
 LEFT JOIN members today ON today.customer_id = sales.customer_id AND today.is_current

@@ -15,7 +15,8 @@ dimensions AS (
 requests AS (
     SELECT
         request_id, m.name AS metric, g.name AS dimension, f.name AS filtered, filter_value,
-        m.name IS NOT NULL AND (group_term IS NULL) = (g.name IS NULL) AND (filter_term IS NULL) = (f.name IS NULL) AS ok
+        m.name IS NOT NULL AND (group_term IS NULL) = (g.name IS NULL)
+            AND (filter_term IS NULL) = (f.name IS NULL) AS ok
     FROM metric_requests
     LEFT JOIN metrics m ON m.term = lower(trim(metric_term, ' '))
     LEFT JOIN dimensions g ON g.term = lower(trim(group_term, ' '))

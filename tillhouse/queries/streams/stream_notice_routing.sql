@@ -10,6 +10,8 @@ WITH routed AS (
         row_number() OVER (PARTITION BY object_path, modified_at ORDER BY received_at) AS turn
     FROM landing_notices
 )
-SELECT route, hour_start, count(*) AS notices, count(*) FILTER (turn = 1) AS new_objects, count(*) FILTER (turn > 1) AS repeats
+SELECT
+    route, hour_start, count(*) AS notices,
+    count(*) FILTER (turn = 1) AS new_objects, count(*) FILTER (turn > 1) AS repeats
 FROM routed
 GROUP BY route, hour_start

@@ -118,12 +118,7 @@ def _object_path(base: str, location: str) -> str:
 
 
 def _listing(base: str, found: Iterable[fs.FileInfo]) -> Batches:
-    # Times are cut to milliseconds, which is all that Spark's file sources report.
-    files = (
-        (_object_path(base, info.path), info.mtime_ns // 1_000_000 * 1_000, info.size)
-        for info in found
-        if info.is_file
-    )
+    files = ((_object_path(base, info.path), info.mtime_ns // 1_000, info.size) for info in found if info.is_file)
     return _batches(files, LISTING)
 
 

@@ -5,16 +5,20 @@ last ``batch`` that it took. A stream's checkpoint lies inside its table's folde
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.scratch import short_lived_scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import ConcurrentChange, Table
 
 # A side table that every batch reads and appends to has a day compacted once it is in more pieces than this.
 MAX_WRITES_PER_DAY = 32
 
+# How often a batch is applied again after another job changed its table.
+RETRIES = 3
+
 
 def start_batches(
     stream: DataFrame,
@@ -29,13 +33,17 @@ def start_batches(
     arrived and then ends, which suits a scheduled job.
     """
 
-    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+    def apply_patiently(rows: DataFrame, batch: int) -> None:
         with short_lived_scratch():
-            apply(rows, batch)
+            # A reload or a compaction may get its commit in first. Applying the batch again is always safe.
+            for _ in range(RETRIES):
+                with suppress(ConcurrentChange):
+                    return apply(rows, batch)
+            return apply(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
-    return writer.foreachBatch(apply_and_tidy).trigger(**trigger).start()
+    return writer.foreachBatch(apply_patiently).trigger(**trigger).start()
 
 
 def is_new(table: Table, batch: int) -> bool:
