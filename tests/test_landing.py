@@ -76,11 +76,11 @@ def test_files_are_read_whatever_they_are_called(shop):
     assert rows_in(records, "id", "object_path") == list(enumerate(delivered))
 
 
-def test_files_beyond_the_scans_limit_are_still_read_whole(shop):
+def test_many_small_files_bypass_the_text_source_and_are_still_read_whole(shop):
     for day in range(1, 6):
         shop.deliver("notes", day, *[f"{day},x"] * day)
     files = shop.landing.objects([NOTES])
-    limited = shop.landing.lines(files, max_scanned_files=2)
+    limited = shop.landing.lines(files, few_files=2, large_bytes=20)
     assert sorted(file.split("/")[-2] for file in limited.inputFiles()) == ["2026-01-04", "2026-01-05"]
     assert rows_in(limited) == rows_in(shop.landing.lines(files))
 

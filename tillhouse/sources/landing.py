@@ -24,6 +24,8 @@ from tillhouse.sources.storage import Folder, escape_glob
 # The columns that identify one version of an object.
 VERSION = ("object_path", "modified_at")
 
+_MAX_FILES_PER_SCAN = 20_000
+
 
 class Landing(Protocol):
     """What a loader needs of a landing store. Listings have the ``VERSION`` columns and ``size_bytes``."""
@@ -79,17 +81,19 @@ class LandingFolder:
         wanted = self._spread(paths).distinct()
         return self._stamped(self._in_tasks(objects.look_up, wanted, objects.LISTING))
 
-    def lines(self, files: DataFrame, max_scanned_files: int = 20_000) -> DataFrame:
+    def lines(self, files: DataFrame, few_files: int = 256, large_bytes: int = 4 << 20) -> DataFrame:
         """Read the files with Spark's text source, which splits a large file over many tasks.
 
-        That source needs its list of files in one place, so it is given the largest ``max_scanned_files``. The
-        others, and those whose names it would pass over, are each streamed by a task.
+        That source keeps its list of files in one place and spends a task on looking each up. So beyond
+        ``few_files`` it is given only the large ones. All others, like those whose names it would pass over,
+        are streamed by tasks straight from the listing.
         """
         wanted = files.select("object_path", "size_bytes")
-        listed = wanted.take(max_scanned_files + 1)
-        is_complete = len(listed) <= max_scanned_files
+        listed = wanted.take(few_files + 1)
+        is_complete = len(listed) <= few_files
         if not is_complete:
-            listed = wanted.orderBy(F.desc("size_bytes")).take(max_scanned_files)
+            large = wanted.where(F.col("size_bytes") >= large_bytes)
+            listed = large.orderBy(F.desc("size_bytes")).take(_MAX_FILES_PER_SCAN)
         paths = sorted({row.object_path for row in listed})
         scanned = [path for path in paths if objects.spark_can_read(path)]
 
