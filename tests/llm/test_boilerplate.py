@@ -11,9 +11,9 @@ from tillhouse.llm.boilerplate import remove_boilerplate_lines, widespread_lines
 def test_spread_over_sites_counts_and_repetition_within_one_does_not(spark):
     rows = [(n, f"Cookies\nbody {n}\nOur motto", "hot") for n in range(200)]
     rows += [(200, " Cookies\r\n\nOur motto\nCookies\n", "b"), (201, "cookies\n\nCookies", None)]
-    cleaned = bag(dicts(remove_boilerplate_lines(documents(spark, rows), min_sites=3)), "doc_id", "text", "removed_lines")
+    cleaned = dicts(remove_boilerplate_lines(documents(spark, rows), min_sites=3))
     expected = [(n, f"body {n}\nOur motto", 1) for n in range(200)] + [(200, "\nOur motto\n", 2), (201, "cookies\n", 1)]
-    assert cleaned == Counter(expected)
+    assert bag(cleaned, "doc_id", "text", "removed_lines") == Counter(expected)
 
 
 def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):

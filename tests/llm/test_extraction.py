@@ -65,27 +65,28 @@ def test_viterbi_and_the_likelihood_agree_with_trying_every_labelling(length):
 
     assert tuple(model.decode(positions)) == max(scores(positions), key=scores(positions).get)
     loss, gradient = likelihood(parameters)
-    assert loss == pytest.approx(
-        sum(np.logaddexp.reduce(np.array([*scores(part).values()], float)) - scores(part)[*truth] for part, truth in examples)
-    )
+    totals = [np.logaddexp.reduce(np.array([*scores(part).values()], float)) for part, _ in examples]
+    assert loss == pytest.approx(sum(totals) - sum(scores(part)[tuple(truth)] for part, truth in examples))
     slopes = [(likelihood(parameters + 1e-6 * step)[0] - loss) / 1e-6 for step in np.eye(len(parameters))]
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
 def test_held_out_pages_without_any_telling_markup(spark):
-    extractor = train_extractor(pages(spark, [*map(nameless_page, range(1, 80)), (None, "x"), ("<p>x", None)]), max_pages=60)
+    labelled = pages(spark, [*map(nameless_page, range(1, 80)), (None, "x"), ("<p>x", None)])
+    extractor = train_extractor(labelled, max_pages=60)
     held_out = [nameless_page(seed) for seed in range(100, 150)]
     assert bag(dicts(extractor.extract(pages(spark, held_out).drop("text"))), "html", "text") == Counter(held_out)
 
 
 def test_labels_from_markup_and_odd_pages(spark):
     shell = "<nav><a>Home</a></nav><article><p>{}</p><div class='ad-slot'>Buy</div></article><footer>Us</footer>"
-    unlabelled = pages(spark, [(shell.format(prose(n, n)), None) for n in range(1, 40)] + [("<p>bare", None), (None, None)])
-    labelled = label_by_markup(unlabelled)
+    markup = [*(shell.format(prose(n, n)) for n in range(1, 40)), "<p>bare", None]
+    labelled = label_by_markup(pages(spark, [(html, None) for html in markup]))
     assert bag(dicts(labelled), "text") == Counter((prose(n, n),) for n in range(1, 40))
 
     lines = [prose(n, 8) for n in range(20_000)]
-    cases = [(None, ""), ("", ""), ("", ""), ("<nav><a>Home</a></nav>", ""), (shell.format("<p>".join(lines)), "\n".join(lines))]
+    cases = [(None, ""), ("", ""), ("", ""), ("<nav><a>Home</a></nav>", "")]
+    cases += [(shell.format("<p>".join(lines)), "\n".join(lines))]
     cases += [("<section>" * 30_000 + shell.format("deep down"), "deep down")]
     extractor = train_extractor(labelled)
     found = dicts(extractor.extract(with_clashing_columns(pages(spark, cases)).withColumn("text", F.lit(1))))

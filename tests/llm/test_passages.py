@@ -23,7 +23,7 @@ from tillhouse.llm.words import seeded_numbers
 
 
 def jaccard(one: str, other: str) -> float:
-    left, right = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (one.split(), other.split()))
+    left, right = (set(zip(*(text.split()[shift:] for shift in range(5)))) for text in (one, other))
     return len(left & right) / len(left | right)
 
 
@@ -102,7 +102,8 @@ def test_odd_rows_are_all_returned(spark):
     odd = [(None, shared), (1, None), (2, ""), (3, " \n"), (4, shared), (4, shared), (5, shared), (5, shared)]
     odd += [(5, "other"), (6, f"{long} {shared}")]
     found = dicts(PassageDedup().remove_passages(with_clashing_columns(documents(spark, odd))))
-    expected = [(None, ""), (1, None), (2, ""), (3, " \n"), (4, shared), (4, shared), (5, ""), (5, ""), (5, "other"), (6, long)]
+    expected = [(None, ""), (1, None), (2, ""), (3, " \n"), (4, shared), (4, shared), (5, ""), (5, "")]
+    expected += [(5, "other"), (6, long)]
     assert bag(found, "doc_id", "text") == Counter(expected)
     assert_clashing_columns_kept(found)
 

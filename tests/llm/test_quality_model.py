@@ -51,10 +51,12 @@ def test_the_solver_comes_as_low_as_a_search_of_the_primal():
 def test_unseen_and_odd_texts_are_scored_by_their_text_alone(spark):
     training = [(n, shouted(n) if n % 4 == 0 else prose(n, 30)) for n in range(120)] + [(None, "x"), (1, None)]
     known = [(n, int(n % 4 > 0)) for n in range(120)] + [(0, 1), (5, None), (None, 1), (999, 0)]
-    model = train_quality_model(with_clashing_columns(documents(spark, training)), labels(spark, known), max_examples=100)
+    corpus = with_clashing_columns(documents(spark, training))
+    model = train_quality_model(corpus, labels(spark, known), max_examples=100)
 
     unseen = [(1, prose(500, 30)), (None, prose(500, 30)), (2, prose(501, 100_000)), (3, shouted(502, 100_000))]
-    rows = with_clashing_columns(documents(spark, [*unseen, (4, None), (5, ""), (5, "")])).withColumn("score", F.lit("old"))
+    unseen += [(4, None), (5, ""), (5, "")]
+    rows = with_clashing_columns(documents(spark, unseen)).withColumn("score", F.lit("old"))
     scores = {row["doc_id"]: row["score"] for row in dicts(model.score(rows))}
     assert scores[1] == scores[None] > 0.9 and scores[2] > 0.7 > scores[3] and 0 < scores[4] == scores[5] < 1
 

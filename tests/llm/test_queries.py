@@ -67,9 +67,11 @@ def test_quality_scores_are_accurate_on_labels_that_they_never_saw(spark, sample
     held_out = {row["doc_id"]: row["predicted"] for row in rows if row["held_out"] and row["doc_id"] in truth}
     assert np.mean([truth[n] == predicted for n, predicted in held_out.items()]) > 0.95
 
-    flipped = inline_rows(spark, [(n, label ^ (n in held_out)) for n, label in truth.items()], "doc_id long, quality int")
-    model = queries.quality_model(queries.read_table(spark, sample_dir, "documents"), flipped)
-    assert model.probabilities(pa.array(texts[row["doc_id"]] for row in rows)).tolist() == [row["score"] for row in rows]
+    flipped = [(n, label ^ (n in held_out)) for n, label in truth.items()]
+    corpus = queries.read_table(spark, sample_dir, "documents")
+    model = queries.quality_model(corpus, inline_rows(spark, flipped, "doc_id long, quality int"))
+    rescored = model.probabilities(pa.array(texts[row["doc_id"]] for row in rows))
+    assert rescored.tolist() == [row["score"] for row in rows]
 
 
 def test_no_long_run_of_words_is_left_in_two_documents(spark, sample_dir, texts):
@@ -115,8 +117,8 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     known = inline_rows(spark, [(n, int(n % 4 > 0)) for n in range(160)], "doc_id long, quality int")
     known.write.parquet(str(tmp_path / "labels.parquet"))
     long = prose("long", 30_000)
-    rows += [(200, prose(1, 30), "b"), (201, long, None), (202, f"{long} more", None), (203, None, None), (204, "", "b")]
-    rows += [(None, prose("no id", 30), "a")] * 2
+    rows += [(200, prose(1, 30), "b"), (201, long, None), (202, f"{long} more", None)]
+    rows += [(203, None, None), (204, "", "b")] + [(None, prose("no id", 30), "a")] * 2
     docs, seen = with_clashing_columns(documents(spark, rows)), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, stage(apply(spark, docs, str(tmp_path)))

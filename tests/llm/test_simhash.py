@@ -37,7 +37,8 @@ def test_fingerprints_follow_the_definition():
 def test_near_fingerprints_share_a_cell_and_survive_the_pivots(distance, agreeing):
     chance, table = random.Random(distance), PivotTable(distance, agreeing)
     originals = [chance.getrandbits(64) for _ in range(300)]
-    flipped = [bits ^ sum(1 << at for at in chance.sample(range(64), n % (distance + 3))) for n, bits in enumerate(originals)]
+    changes = [chance.sample(range(64), n % (distance + 3)) for n in range(300)]
+    flipped = [bits ^ sum(1 << at for at in places) for bits, places in zip(originals, changes)]
     left, right = (
         next(table.index([pa.record_batch({"node": np.array(side, np.uint64).view(np.int64)})])).to_pydict()
         for side in (originals, flipped)
@@ -66,7 +67,8 @@ def test_groups_are_the_components_of_all_near_pairs(spark):
 
 def test_odd_rows_keep_one_per_group(spark):
     long = prose(0, 100_000)
-    odd = [(1, None), (2, " "), (None, ""), (None, "own text"), (3, "a b"), (3, "a b"), (3, "c"), (4, long), (5, long + " x")]
+    odd = [(1, None), (2, " "), (None, ""), (None, "own text"), (3, "a b"), (3, "a b"), (3, "c")]
+    odd += [(4, long), (5, long + " x")]
     rows = with_clashing_columns(documents(spark, odd))
     expected = [(1, 1), (2, 1), (None, 1), (None, None), (3, 3), (3, 3), (3, 3), (4, 4), (5, 4)]
     assert bag(dicts(SimHashDedup().groups(rows)), "doc_id", "component_id") == Counter(expected)

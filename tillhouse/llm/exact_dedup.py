@@ -85,7 +85,8 @@ class ExactDedup:
         keeper = F.min("keeper")
         if self.keep == "largest":
             keeper = F.max_by("keeper", F.col("keeper").dropFields("anonymous"))
-        return runs.groupBy("tree", "lane", "digest", "witness").agg(keeper.alias("keeper"), F.sum("uses").alias("uses"))
+        equal = runs.groupBy("tree", "lane", "digest", "witness")
+        return equal.agg(keeper.alias("keeper"), F.sum("uses").alias("uses"))
 
     def _entries(self, documents: DataFrame) -> DataFrame:
         texts = documents.select(document_key().alias("key"), self._normalised().alias("text"))

@@ -62,7 +62,8 @@ def train_extractor(
     with short_lived_scratch():
         examples = stage(pages.repartition(shuffle_partitions(pages), "draw").mapInArrow(_examples, schema))
         rows = examples_within(examples, max_pages, max_blocks)
-    return Extractor(fit_chain_model((([names.split() for names in row.features], row.labels) for row in rows), penalty))
+    chains = (([names.split() for names in row.features], row.labels) for row in rows)
+    return Extractor(fit_chain_model(chains, penalty))
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ _INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that the start of another ends, besides a paragraph, which every block ends.
@@ -157,7 +159,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         prose[container] += (len(block.text) - block.linked_chars) * (not block.element.marks.endswith("F"))
     total = max(prose.total(), 1)
     marks_on_page = {block.element.marks for block in blocks}
-    page = "marked" if "C" in marks_on_page else "wrapped" if "FC" in marks_on_page and "" not in marks_on_page else "bare"
+    is_wrapped = "FC" in marks_on_page and "" not in marks_on_page
+    page = "marked" if "C" in marks_on_page else "wrapped" if is_wrapped else "bare"
     titled = {container for block, container in zip(blocks, containers) if block.element.tag == "h1"}
 
     described = []

@@ -47,7 +47,8 @@ class Mixture:
     def spans(self) -> DataFrame:
         """The mix word for word: ``words`` of a document from its ``first_word``, at an ``offset`` in a block."""
         spans = self._overlaps().where(F.col("words").isNotNull())
-        return spans.select("shard", "position", "offset", "origin.source", "epoch", "key.doc_id", "first_word", "words")
+        place = ["shard", "position", "offset"]
+        return spans.select(*place, "origin.source", "epoch", "key.doc_id", "first_word", "words")
 
     def usage(self) -> DataFrame:
         """For every row its ``doc_id`` and ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
@@ -135,7 +136,8 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     filling = Window.orderBy(F.try_divide(limit, weight), "source")
     full = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    levels = sources.withColumn("level", F.try_divide(share * F.sum("source_size").over(everything) - full, open_weight))
+    budget = share * F.sum("source_size").over(everything)
+    levels = sources.withColumn("level", F.try_divide(budget - full, open_weight))
     return levels.withColumn("target", F.least(limit, weight * F.max("level").over(everything))).drop("level")
 
 
@@ -152,7 +154,7 @@ def _apportion(sources: DataFrame, block_words: int, max_epochs: int, shards: in
     )
     house = round(parties.agg(F.sum(F.col("votes").cast("decimal(30, 6)"))).first()[0] or 0)
 
-    # A large source's bids are listed by many tasks, each taking every so-manyeth.
+    # A large source's bids are listed by many tasks, which take turns.
     tasks, last_seat = 4 * shuffle_partitions(sources), per_epoch * max_epochs - 1
     strides = parties.withColumn("seat", F.explode(F.sequence(F.lit(0), F.least(last_seat, F.lit(tasks - 1)))))
     seats = F.explode(F.sequence("seat", last_seat, F.lit(tasks)))
@@ -178,5 +180,6 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     drawn = sized.withColumn("draw", F.xxhash64("key", F.lit(seed)))
     laid = with_running_total(drawn, "start", F.col("size"), ["draw", "key"], hash_range(drawn, "draw"), ["origin"])
     salts = 2 * shuffle_partitions(sized)
-    figures = sources.select(_origin(), "source_size", "target", F.explode(F.expr(f"sequence(0L, {salts - 1})")).alias("salt"))
+    every_salt = F.expr(f"explode(sequence(0L, {salts - 1})) AS salt")
+    figures = sources.select(_origin(), "source_size", "target", every_salt)
     return laid.withColumn("salt", F.pmod("draw", F.lit(salts))).join(figures, ["origin", "salt"]).drop("draw", "salt")

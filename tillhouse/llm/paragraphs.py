@@ -51,7 +51,8 @@ class Scanner:
 
             at = _winnow(spans, text_offsets, self._anchor_words, self.min_words)
             in_text = at - text_offsets[np.searchsorted(text_offsets, at, "right") - 1]
-            anchors = pa.StructArray.from_arrays([spans(at, at + self._anchor_words).view(np.int64), in_text], ["anchor", "at"])
+            anchor_hashes = spans(at, at + self._anchor_words).view(np.int64)
+            anchors = pa.StructArray.from_arrays([anchor_hashes, in_text], ["anchor", "at"])
             yield pa.record_batch(
                 {
                     "key": rows["key"].take(owners),
@@ -84,7 +85,8 @@ class Scanner:
             anchored = anchors_before[starts + reach + 1] > anchors_before[starts]
             starts, owners = starts[anchored], np.repeat(np.arange(len(rows)), counts)[anchored]
             hashes = SpanHasher(words.hashes())(starts, starts + self.min_words).view(np.int64)
-            yield pa.record_batch({"key": rows["key"].take(owners), "first_word": starts - words.offsets[owners], "run": hashes})
+            in_text = starts - words.offsets[owners]
+            yield pa.record_batch({"key": rows["key"].take(owners), "first_word": in_text, "run": hashes})
 
 
 def cut_words(text: str | None, cuts: list[list[int]]) -> tuple[str | None, int, list[tuple[int, int]]]:

@@ -14,7 +14,8 @@ from tillhouse.llm.frames import lookup, stage, staged
 from tillhouse.llm.minhash import Banding, similar_sets
 from tillhouse.llm.paragraphs import PARAGRAPHS, RUNS, SHINGLE_SETS, Scanner, cut_words
 
-_CUT_TEXT = pa.struct({"text": pa.string(), "words": pa.int64(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_CUT_TEXT = pa.struct({"text": pa.string(), "words": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ class PassageDedup:
             return pa.array((cut_words(text.as_py(), some.as_py() or []) for text, some in rows), _CUT_TEXT)
 
         cuts, cut = F.col(result)["cuts"], F.col(result)
-        outputs = {"text": F.coalesce(cut["text"], "text"), "removed_words": cut["words"], "removed_spans": cut["spans"]}
+        remaining = F.coalesce(cut["text"], "text")
+        outputs = {"text": remaining, "removed_words": cut["words"], "removed_spans": cut["spans"]}
         affected_text = F.when(cuts.isNotNull(), readable("text"))
         return joined.withColumn(result, cut_texts(affected_text, cuts)).withColumns(outputs).drop(result)
 
@@ -77,8 +79,8 @@ def _cuts(texts: DataFrame, settings: PassageDedup) -> DataFrame:
     stretches = _stretches(repeats.where(_owner() != F.col("keeper")))
     removed = stage(stretches.where(F.col("end") - F.col("start") >= settings.min_words))
 
-    inside = F.col("first_word").between(F.col("start"), F.col("end") - 1)
-    surviving = paragraphs.join(removed.withColumnRenamed("key", "cut"), (F.col("key") == F.col("cut")) & inside, "anti")
+    inside = (F.col("key") == F.col("cut")) & F.col("first_word").between(F.col("start"), F.col("end") - 1)
+    surviving = paragraphs.join(removed.withColumnRenamed("key", "cut"), inside, "anti")
     cuts = removed.unionByName(_pasted_passages(surviving, texts, settings))
     return cuts.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
 
@@ -134,4 +136,5 @@ def _stretches(pieces: DataFrame) -> DataFrame:
     end, in_order = F.col("first_word") + F.col("words"), Window.partitionBy("key").orderBy("first_word")
     marked = pieces.withColumn("opens", F.coalesce(F.lag(end).over(in_order) < F.col("first_word"), F.lit(True)))
     numbered = marked.withColumn("stretch", F.count_if("opens").over(in_order))
-    return numbered.groupBy("key", "stretch").agg(F.min("first_word").alias("start"), F.max(end).alias("end")).drop("stretch")
+    merged = numbered.groupBy("key", "stretch").agg(F.min("first_word").alias("start"), F.max(end).alias("end"))
+    return merged.drop("stretch")

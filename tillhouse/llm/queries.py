@@ -145,8 +145,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
-    SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum(list_transform(list_zip(query.steps, other.steps), lambda x: x[1] * x[2])), 0)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id, list_zip(query.steps, other.steps) AS factors,
+           coalesce(list_sum(list_transform(factors, lambda x: x[1] * x[2])), 0)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )

@@ -54,7 +54,8 @@ def top_inner_products(
         return placed.withColumn(other, F.explode(F.expr(f"sequence(0, {other_count - 1})"))).groupBy("block", "shard")
 
     queries = queries.distinct().withColumn("variant", F.xxhash64("embedding"))
-    tiles = tiled(queries, "block", blocks, "shard", shards).cogroup(tiled(candidates, "shard", shards, "block", blocks))
+    asking = tiled(queries, "block", blocks, "shard", shards)
+    tiles = asking.cogroup(tiled(candidates, "shard", shards, "block", blocks))
     schema = f"query_id long, variant long, shard int, best array<struct<cost: {number}, vec_id: long>>"
     lists = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, exclude_own_id), schema)
     while shards > 1:
