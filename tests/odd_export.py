@@ -38,6 +38,7 @@ POOLS = {
 FILE_NAMES = ["a", "a", "a", "b", "z 2026-02-30", "x+y %20", "_late", ".dot", "k=v", "[1]{2}*", "10:30", "\u00e9#?"]
 BAD_FIELDS = ['"open', '"a"b', "1,2", "1.", ".5", "1e3", "2026-02-30", "2026-01-01 24:00:00", '" 1"', "9" * 20, "\t1"]
 SQL_PIECES = ["select 1", "WITH", "-- note", " \t--;", ";", " ", "\r", "\n", "\r\n", "drop", "\u017felect", "\x0b"]
+QUESTION_PIECES = 'and|revenue|ORDERS|refunds|daily|top 2 channels|web|last week|"|why|?'.split("|")
 TERMS = ["revenue", " Orders", "total_margin", "transaction_count", "day", "HOUR ", "state", "sales channel", "", "x"]
 
 
@@ -63,6 +64,11 @@ class OddExport:
         }
         for rows in self.tables.values():
             self._chance.shuffle(rows)
+        self.tables["folder_arrivals"] = self._arrivals(list(versions))
+        self.tables["chat_questions"] = [
+            (number, number % 7, at(self._pick([1, 12])), self._maybe(" ".join(self._some(QUESTION_PIECES, 4))))
+            for number in range(120)
+        ]
 
     def write(self, folder: Path, empty: bool = False) -> str:
         """Write the tables as Parquet files, or with ``empty`` only their schemas."""
@@ -162,6 +168,13 @@ class OddExport:
         gone = [(path, modified + MICROSECOND) for path, modified in self._chance.sample(versions, 10)]
         return [(1, *version, version[1] + delay) for version in versions + gone for delay in self._some(delays, 3)]
 
+    def _arrivals(self, versions: list[tuple[str, datetime]]) -> list:
+        times = [at(5), at(5, 9), at(19, 9), at(25)]
+        return [
+            (number, self._pick(times), path.replace("a.csv", self._pick(["a.csv", "_copy.csv"])), path, modified)
+            for number, (path, modified) in enumerate([*versions, *versions[::3], (versions[1][0], at(31))])
+        ]
+
     def _summary(self) -> str | None:
         numbers = ["10", "010.000", "-10.00", "0", "0.0", "1", "2", "100%", "9,999,999.99", "1,23", "2.5.0", "7" * 50]
         return self._maybe(" and ".join(self._some(numbers, 8)))

@@ -10,7 +10,10 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.feeds import CAMPAIGN, CUSTOMER, FEEDS, PRODUCT, TRANSACTION, Feed
 from tillhouse.operators.deliveries import Silver, silver_layer
@@ -94,6 +97,21 @@ def archive_of(spark: SparkSession, versions: dict[tuple[str, datetime], Sequenc
     return LandingArchive(inline_rows(spark, rows, SCHEMAS["landing_lines"]), **options)
 
 
+def export_of(folder: Path, sales=(), customers=(), products=(), versions=None, **tables: Sequence[tuple]) -> str:
+    """Write a whole export with the given bronze rows, landing ``versions`` and other rows; the rest is empty."""
+    schemas = {name: StructType.fromDDL(columns) for name, columns in SCHEMAS.items()}
+    tables["landing_lines"] = [
+        (*version, number, line) for version, lines in (versions or {}).items() for number, line in enumerate(lines, 1)
+    ]
+    records = {name: [dict(zip(schema.names, row)) for row in tables.get(name, ())] for name, schema in schemas.items()}
+    for feed, rows in {TRANSACTION: sales, CUSTOMER: customers, PRODUCT: products, CAMPAIGN: ()}.items():
+        schemas[f"bronze_{feed.name}"] = feed.bronze_schema
+        records[f"bronze_{feed.name}"] = [{"_src_row_number": number, **row} for number, row in enumerate(rows, 1)]
+    for name, schema in schemas.items():
+        pq.write_table(pa.Table.from_pylist(records[name], to_arrow_schema(schema)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 class Shop:
     """A landing folder on the local disk that tests deliver files to."""
 

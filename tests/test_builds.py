@@ -17,11 +17,11 @@ from tests.support import (
 )
 from tillhouse.errors import Refused
 from tillhouse.feeds import TRANSACTION
-from tillhouse.plans.daily_build import MODELS, SeveralEnvironments, UnknownModel, build_gold, select_models
-from tillhouse.plans.environments import run_environments
+from tillhouse.plans.daily_build import MODELS, UnknownModel, build_gold, select_models
+from tillhouse.plans.environments import BuildRequest, build_environments, run_environments
 from tillhouse.plans.incremental import refresh_fact, upsert_daily_sales
-from tillhouse.plans.serving import Gold
-from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE
+from tillhouse.plans.serving import WarehouseReader
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, SeveralEnvironments
 
 
 def add_sales(warehouse, *sales):
@@ -76,25 +76,58 @@ def test_environments_share_ids_freely_and_fail_alone(shop, warehouse):
     for env in ("east", "west"):
         shop.deliver("transaction", 1, sale_line("a"), env=env)
         shop.deliver("product", 1, f"1,sku,brand,{env} range,,name,1,1,1,,,", env=env)
-    assert run_environments(warehouse, shop.landing).failed.isEmpty()
+    assert run_environments(warehouse, shop.landing).isEmpty()
 
     shop.deliver("transaction", 2, sale_line("b", day=2), env="east")
     shop.deliver("transaction", 2, sale_line("a", day=2), env="west")
-    built = run_environments(warehouse, shop.landing)
-    assert rows_in(built.failed, "env", "repeated_keys") == [("west", 1)]
-    assert rows_in(built.daily_sales, "env", "order_date", "category", "orders") == [
+    failed = run_environments(warehouse, shop.landing)
+    assert rows_in(failed, "env", "repeated_keys") == [("west", 1)]
+    assert rows_in(warehouse.gold(DAILY_SALES).read(), "env", "order_date", "category", "orders") == [
         ("east", jan(1), "east range", 1),
         ("east", jan(2), "east range", 1),
         ("west", jan(1), "west range", 1),
     ]
-    assert rows_in(Gold(warehouse, "east").summaries(), "order_date") == [jan(1), jan(2)]
-    assert rows_in(Gold(warehouse, "west").summaries(), "order_date") == [jan(1)]
+    assert rows_in(WarehouseReader(warehouse, "east").summaries(), "order_date") == [jan(1), jan(2)]
+    assert rows_in(WarehouseReader(warehouse, "west").summaries(), "order_date") == [jan(1)]
     with pytest.raises(Refused):
-        Gold(warehouse).read()
+        WarehouseReader(warehouse).read()
     with pytest.raises(SeveralEnvironments):
         build_gold(warehouse)
 
 
+def test_a_full_refresh_spares_the_environments_that_fail_or_were_not_asked_for(shop, warehouse):
+    def deliver(net, west_id):
+        for env, transaction_id in (("east", "a"), ("north", "a"), ("west", west_id)):
+            shop.deliver("transaction", 1, sale_line(transaction_id, net), name=f"{net}.csv", env=env)
+
+    def refreshed():
+        return [env for env, text in rows_in(warehouse.gold(NARRATIVE).read(), "env", "summary") if "77.00" in text]
+
+    deliver("10.00", "a")
+    run_environments(warehouse, shop.landing)
+    deliver("77.00", "")
+    failed = run_environments(warehouse, shop.landing, BuildRequest(["east", "west"], full_refresh=True))
+    assert (rows_in(failed, "env"), refreshed()) == (["west"], ["east"])
+    assert rows_in(warehouse.gold(FACT).read(), "env", "net_amount") == [("east", 77), ("north", 10), ("west", 77)]
+    assert rows_in(warehouse.gold(DAILY_SALES).read(), "net_revenue") == [10, 10, 77]
+    assert rows_in(WarehouseReader(warehouse, "north").read("silver_transaction"), "net_amount") == [77]
+
+    versions = [warehouse.gold(model).version for model in (FACT, DAILY_SALES)]
+    assert build_environments(warehouse, BuildRequest(select=[NARRATIVE], full_refresh=True)).isEmpty()
+    assert refreshed() == ["east", "west"] and warehouse.gold(NARRATIVE).read().count() == 3
+    assert [warehouse.gold(model).version for model in (FACT, DAILY_SALES)] == versions
+
+
+def test_the_fact_of_a_daily_build_can_be_refreshed(spark, warehouse):
+    add_sales(warehouse, sale("a"), sale("b", day=2), sale("late", day=3, event_ts=at(2)), sale("undated", day=None))
+    build_gold(warehouse, [FACT])
+    before = warehouse.gold(FACT)
+    add_sales(warehouse, sale("mended", day=3, loaded=9), sale("new", day=4))
+    after = refresh_fact(before, warehouse.bronze("transaction").rows(), silver_of(spark)).table
+    assert rows_in(after.read(), "transaction_id") == ["a", "b", "mended", "new", "undated"]
+    assert after.read({"2026-01-01"}).inputFiles() == before.read({"2026-01-01"}).inputFiles()
+
+
 def test_refreshing_the_fact_rewrites_only_the_days_whose_delivery_changed(spark, table):
     snapshots = silver_of(spark)
     first = [sale("kept", file="b.csv"), sale("wrong", day=2), sale("undated", day=None)]

@@ -37,18 +37,27 @@ def test_from_publishing_to_a_corrected_answer(spark, run, shop, tmp_path):
     run("build", *warehouse)
     assert "|loaded|" not in run("backfill", *landing, *warehouse)
     assert "|2|0|0|" in run("purge", *warehouse, "transaction")
-    run("compact", *warehouse, "transaction")
-    assert len(run("retired", *warehouse, "gold/fct_sales", "--keep-versions", 1).splitlines()) == 1
+    assert "1dayskept" in run("refresh", *warehouse)
 
-    assert "|kpi|net_revenue|15.00|" in run("dashboard", *warehouse, "--channel", "web")
+    page = run("dashboard", *warehouse, "--channel", "web")
+    assert "|kpi|net_revenue|15.00|" in page and "|2|15|53.3%|7.50|" in page
     assert "|web|15.00|" in run("metrics", "revenue", *warehouse, "--by", "channel", "--where", "hour=9..12")
-    assert "|web|2.00|" in run("ask", *warehouse, "How many orders by channel?")
+    assert "|web|NULL|order_count|2.00|" in run("ask", *warehouse, "How many orders by channel?")
     run("sql", *warehouse, "DROP VIEW fct_sales", status=REFUSED)
+    run("sql", *warehouse, "SELECT email FROM silver_customer", "--gold-only", status=REFUSED)
     query = "SELECT net_amount FROM fct_sales WHERE transaction_id = :id"
     run("sql", *warehouse, query, "--bind", "id=b", "--output", tmp_path / "out")
     assert rows_in(spark.read.parquet(str(tmp_path / "out" / "rows"))) == [5]
 
 
+def test_a_run_builds_only_the_chosen_models_and_environments(run, shop, warehouse):
+    for env in ("east", "west"):
+        shop.deliver("transaction", 1, sale_line("a"), env=env)
+    run("run", "--landing", shop.root, "--warehouse", warehouse.root, "--select", "+fct_sales", "--env", "east")
+    assert rows_in(warehouse.gold("fct_sales").read(), "env") == ["east"]
+    assert not warehouse.gold("agg_daily_sales").exists
+
+
 def test_a_feed_can_be_declared_in_a_file(run, shop, tmp_path):
     feeds = tmp_path / "feeds.json"
     feeds.write_text(json.dumps({"depot": {"columns": {"id": "bigint"}, "member_id": "id"}}))

@@ -1,5 +1,7 @@
 """Reloads and purges: all or nothing, and for exactly the files concerned."""
 
+import shutil
+
 import pytest
 
 from tests.support import Shop, Stopped, bronze_frame, path_of, rows_in, sale, sale_line, stop_at_commit
@@ -45,11 +47,23 @@ def loaded_once(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def overwritten(loaded_once):
+def overwritten(spark, loaded_once, tmp_path):
     """A warehouse, and a landing folder whose files were overwritten after it loaded them."""
-    before = loaded_once[0].bronze("transaction").table
-    yield loaded_once
-    before.restore()
+    warehouse, landing = loaded_once
+    return Warehouse(spark, shutil.copytree(warehouse.root, tmp_path / "copy")), landing
+
+
+def test_a_reload_leaves_the_files_of_other_environments_untouched(overwritten):
+    warehouse, landing = overwritten
+
+    def files_of(env):
+        rows = warehouse.bronze("transaction").rows_of([env])
+        return set(rows_in(rows.selectExpr("input_file_name()")))
+
+    shop, kiosk = files_of("shop"), files_of("kiosk")
+    reload_files(warehouse, landing, "transaction", "shop/.*2026-01-01/.*[.]csv")
+    assert files_of("kiosk") == kiosk
+    assert shop - files_of("shop") == {file for file in shop if "=2026-01-01/" in file}
 
 
 def test_a_reload_replaces_exactly_the_files_that_give_rows(overwritten):
@@ -105,6 +119,15 @@ def test_overwritten_files_are_stale_unless_their_bytes_are_the_same(overwritten
     ]
 
 
+def test_an_unchanged_overwrite_among_many_marked_files_is_not_stale(shop, warehouse):
+    content = f"\ufeffheader\n{sale_line('a')}\n".encode()
+    paths = [shop.write(path_of("transaction", 1, f"{number}.csv"), content) for number in range(257)]
+    load_new_files(warehouse, shop.landing, "transaction")
+    shop.write(paths[0], content)
+    shop.write(paths[1], content[3:])
+    assert rows_in(stale_files(warehouse.history(), shop.landing), "object_path") == [paths[1]]
+
+
 def test_a_purge_keeps_each_files_latest_load_and_so_silver(spark, warehouse):
     rows = [sale("old"), sale("old"), sale("new", loaded=5), sale("outranked", file="0.csv"), sale("once", day=2)]
     bronze = warehouse.bronze("transaction").add(bronze_frame(spark, TRANSACTION, rows))

@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, fact_of, jan, ordered, rows_in, sale
 from tillhouse.operators import dashboard
 from tillhouse.operators.dashboard import EmptySelection, Selection
-from tillhouse.plans.serving import Gold
+from tillhouse.plans.serving import WarehouseReader
 from tillhouse.queries.dashboard import narrative_feed
 from tillhouse.sources.scratch import materialize
 
@@ -58,13 +58,19 @@ def test_a_page_starts_with_the_headline_and_orders_hours_as_numbers(fact):
         ("kpi", "margin_pct", Decimal("0.1")),
         ("kpi", "avg_order_value", Decimal("1000.25")),
     ]
-    assert [label for panel, label, _ in page if panel == "hour"] == ["2", "10"]
-    for name in dashboard.CHARTS:
-        points = ordered(dashboard.chart(Selection().of(fact), name))
-        chart = [(None if key is None else str(key), amount) for key, amount in points]
-        assert chart == [(label, amount) for panel, label, amount in page if panel == name]
+    small, large = Decimal("0.25"), Decimal("2000.25")
+    assert page[4:] == [
+        ("day", "2026-01-01", large),
+        ("day", "2026-01-02", small),
+        ("hour", "2", small),
+        ("hour", "10", large),
+        ("category", None, large + small),
+        ("channel", "it's", 1),
+        ("channel", "web", 1),
+        ("tier", None, large + small),
+    ]
 
 
 def test_a_missing_narrative_table_gives_no_rows(spark, warehouse, tmp_path):
-    assert Gold(warehouse).summaries().isEmpty()
+    assert WarehouseReader(warehouse).summaries().isEmpty()
     assert narrative_feed(spark, str(tmp_path)).isEmpty()

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, bronze_frame, jan, rows_in, sale
 from tillhouse.feeds import TRANSACTION
@@ -27,6 +28,23 @@ def test_risk_follows_the_past_and_ignores_the_scored_status(spark):
     assert 0.1 <= found["web"] < found["unseen"] < found["phone"] <= 0.6
 
 
+def test_a_rare_but_well_supported_level_moves_the_risk(spark):
+    past = [sale(status=status, quantity=copies) for status, copies in (("completed", 95_000), ("refunded", 5_000))]
+    past += [sale(channel="kiosk", status=status, quantity=50) for status in ("completed", "refunded")]
+    recent = [sale(channel, day=5, channel=channel) for channel in ("web", "kiosk")]
+    one_per_unit = F.expr("explode(array_repeat(1L, int(quantity)))")
+    sales = bronze_frame(spark, TRANSACTION, past + recent).withColumn("quantity", one_per_unit)
+    found = dict(rows_in(risk_since(sales, jan(5)), "transaction_id", "risk"))
+    assert found["web"] == pytest.approx(0.05, abs=0.005) and 0.35 < found["kiosk"] < 0.5
+
+
+def test_a_channel_with_only_old_orders_is_still_forecast(spark):
+    sales = [sale(day=20)] * 10 + [sale(channel="phone", event_ts=at(1, 9) - timedelta(days=4000))]
+    forecast = forecast_hourly_orders(bronze_frame(spark, TRANSACTION, sales), jan(22))
+    totals = dict(rows_in(forecast.groupBy("channel").sum("forecast_orders")))
+    assert 0 < totals["phone"] < totals["web"] / 1000
+
+
 def test_the_forecast_repeats_the_usual_week_despite_a_sale_day_and_an_outage(spark):
     def orders_on(day):
         usual = 20 if jan(day).weekday() >= 5 else 10

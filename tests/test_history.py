@@ -73,7 +73,16 @@ def test_a_correction_is_compared_id_by_id_and_its_losses_are_traced(spark):
 
     written = [(jan(1), utc(2, 20)), (jan(2), utc(3, 20))]
     summaries = inline_rows(spark, written, "order_date date, generated_at timestamp")
-    assert rows_in(restatements.summaries_overtaken(summaries, bronze)) == [(jan(1), utc(2, 20), 5, 5)]
+    assert rows_in(restatements.summaries_overtaken(summaries, bronze)) == [(jan(1), utc(2, 20), 3, 3)]
+
+
+def test_a_summary_is_outdated_by_a_changed_sale_but_not_by_an_identical_reload(spark):
+    first = [sale(name, day=day) for day in (1, 2) for name in ("a", "b", None)]
+    again = [sale(name, day=day, loaded=9) for day in (1, 2) for name in (None, "a")]
+    again += [sale("b", loaded=9), sale("b", "11.00", day=2, loaded=9)]
+    summaries = inline_rows(spark, [(jan(1), utc(5)), (jan(2), utc(5))], "order_date date, generated_at timestamp")
+    outdated = restatements.summaries_overtaken(summaries, bronze_frame(spark, TRANSACTION, first + again))
+    assert rows_in(outdated) == [(jan(2), utc(5), 1, 1)]
 
 
 def test_a_build_sees_a_load_of_its_own_instant_and_none_later(spark):

@@ -2,10 +2,12 @@
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
+import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,8 +16,10 @@ import pytest
 from tests.odd_export import OddExport
 from tests.support import assert_same_rows, ordered, stated_result
 from tillhouse.queries import ready_made_jobs
+from tillhouse.sales_model import SALES
 
 JOBS = ready_made_jobs()
+METRICS = {term.name for term in SALES.metrics}
 
 PROVENANCE_OF_THE_RUN = {"_src_file_checksum", "_loaded_at"}
 LOADERS = [
@@ -34,6 +38,7 @@ FREE_COLUMNS = {
     "daily_sales_narrative": {"summary", "generated_at"},
     "narrative_full_refresh": {"summary", "generated_at"},
     "stream_late_day_catch_up": {"summary"},
+    "selective_build": {"summary"},
     "approx_load_profile": {"distinct_values"},
     "approx_buyers": {"buyers"},
     "approx_order_value_quantiles": {"p50", "p90", "p99"},
@@ -78,6 +83,30 @@ def numbers_in(text: str) -> set[Decimal]:
     return {Decimal(number.replace(",", "")) for number in re.findall(r"[0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?", text)}
 
 
+def figures_of(sales: list[dict]) -> set[Decimal]:
+    """The magnitudes that a summary of one day's fact rows may quote."""
+
+    def total(rows: list[dict], amount: str) -> Decimal:
+        return sum((row[amount] or 0 for row in rows), Decimal(0))
+
+    def ratio(above, below, step: str) -> Decimal:
+        return (Decimal(above) / below).quantize(Decimal(step), ROUND_HALF_UP) if below else Decimal(0)
+
+    completed = [row for row in sales if row["status"] == "completed"]
+    lost = sum(row["status"] in ("refunded", "cancelled") for row in sales)
+    net = total(completed, "net_amount")
+    figures = {len(completed), net, ratio(100 * total(completed, "margin_amount"), net, "0.1")}
+    figures.add(ratio(100 * lost, len(sales), "0.1"))
+    for column in ("channel", "category"):
+        groups = [[row for row in completed if row[column] == value] for value in {row[column] for row in completed}]
+        priced = [rows for rows in groups if any(row["net_amount"] is not None for row in rows)]
+        nets = [(total(rows, "net_amount"), len(rows)) for rows in priced]
+        for best, count in nets:
+            if best == max(nets)[0]:
+                figures |= {best, ratio(best, count, "0.01")}
+    return set(map(abs, figures))
+
+
 def sentences_in(text: str) -> int:
     return len(re.findall(r"[.!?](?:\s|$)", text))
 
@@ -132,9 +161,15 @@ def test_stored_summaries_are_left_as_they_were(results):
     assert_same_rows(kept, pq.read_table(f"{results.data_dir}/stored_summaries.parquet"))
 
 
-def test_a_streamed_summary_quotes_the_figures_of_its_own_build(results):
-    for orders, net, summary in ordered(results.actual("stream_late_day_catch_up"), "orders", "net_revenue", "summary"):
-        assert {abs(figure) for figure in (orders, net) if figure is not None} <= numbers_in(summary)
+def test_a_streamed_summary_quotes_the_figures_of_its_own_build_and_no_others(results):
+    for row, stated in results.paired("stream_late_day_catch_up", "order_date"):
+        own = {abs(row[name]) for name in ("orders", "net_revenue") if row[name] is not None}
+        assert own <= numbers_in(row["summary"]) <= figures_of(stated["sales"])
+
+
+def test_exactly_the_days_with_a_summary_name_the_run_that_wrote_it(results):
+    days = ordered(results.actual("selective_build"), "summary_run", "summary")
+    assert all((run is None) == (text is None) for run, text in days)
 
 
 def test_the_best_channel_sentence_names_it_and_invents_no_number(results):
@@ -144,10 +179,33 @@ def test_the_best_channel_sentence_names_it_and_invents_no_number(results):
         assert sentences_in(row["sentence"]) == 1
 
 
-def test_every_stored_question_is_answered(results):
-    asked = ordered(pq.read_table(f"{results.data_dir}/metric_requests.parquet"), "request_id", "question")
-    outcomes = set(ordered(results.actual("ask_the_data"), "request_id", "outcome"))
-    assert outcomes == {(request_id, "answered") for request_id, question in asked if question}
+def test_every_stored_question_is_turned_down_or_answered_as_its_own_sql_would(results):
+    answers = defaultdict(list)
+    for row in results.actual("ask_the_data").to_pylist():
+        answers[row["origin"], row["question_id"], row["sql"]].append(row)
+    asked = pq.read_table(f"{results.data_dir}/chat_questions.parquet")["question_id"].to_pylist()
+    assert sorted(number for origin, number, _ in answers if origin == "chat_questions") == sorted(asked)
+
+    with duckdb.connect() as database:
+        database.execute("CREATE MACRO string(value) AS value::VARCHAR")
+        database.register("fact", results.stated("fct_sales"))
+        facts = ", ".join(f"{term.expression} AS {term.name}" for term in SALES.facts)
+        database.execute(f"CREATE VIEW sales AS SELECT *, {facts} FROM fact")
+        for (_, _, sql), rows in answers.items():
+            assert all(row["outcome"] == ("answered" if sql else "unclear") for row in rows)
+            stated = pa.table(database.sql(sql.replace("\\'", "''"))).to_pylist() if sql else []
+            expected = Counter(
+                (tuple(str(value) for name, value in row.items() if name not in METRICS), metric, row[metric] or 0)
+                for row in stated
+                for metric in row.keys() & METRICS
+            )
+            width = len(stated[0].keys() - METRICS) if stated else 0
+            found = Counter(
+                ((str(row["group_1"]), str(row["group_2"]))[:width], row["metric"], row["metric_value"] or 0)
+                for row in rows
+                if row["metric"]
+            )
+            assert found == expected, sql
 
 
 @pytest.mark.parametrize(

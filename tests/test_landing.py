@@ -76,13 +76,26 @@ def test_files_are_read_whatever_they_are_called(shop):
     assert rows_in(records, "id", "object_path") == list(enumerate(delivered))
 
 
-def test_many_small_files_bypass_the_text_source_and_are_still_read_whole(shop):
-    for day in range(1, 6):
-        shop.deliver("notes", day, *[f"{day},x"] * day)
-    files = shop.landing.objects([NOTES])
-    limited = shop.landing.lines(files, few_files=2, large_bytes=20)
-    assert sorted(file.split("/")[-2] for file in limited.inputFiles()) == ["2026-01-04", "2026-01-05"]
-    assert rows_in(limited) == rows_in(shop.landing.lines(files))
+def test_the_same_bytes_read_alike_among_any_number_of_files_and_under_any_name(shop):
+    content, seen = b"\xef\xbb\xbfid,text\r\n1,\xef\xbb\xbfa\r\n\n2,b", set()
+    for count in (2, 256, 257):
+        for number in range(count):
+            shop.write(path_of("notes", 1, f"{'_.a'[number % 3]}{number}.csv"), content)
+        records = rows_in(read(shop.landing)[1], "record_no", "id", "text", "checksum")
+        assert len(records) == 2 * count
+        seen.update(records)
+    assert [record[:3] for record in sorted(seen)] == [(1, 1, "\ufeffa"), (2, 2, "b")]
+
+
+def test_lines_are_read_once_wherever_blocks_and_chunks_end(spark, shop, monkeypatch):
+    monkeypatch.setattr(objects, "_READ_BYTES", 7)
+    monkeypatch.setattr(objects, "_PEEK_BYTES", 3)
+    lines = ["", "", "\ufeffx", "a" * 100, "\u00e9" * 9, "", *map(str, range(40)), "last"]
+    shop.write(path_of("notes", 1, "_hidden.csv"), "\n".join(lines).encode())
+    for size in (1, 16, 10_000):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)}):
+            found = shop.landing.lines(shop.landing.objects([NOTES])).collect()
+        assert [row.line_text for row in sorted(found, key=lambda row: row.block)] == lines
 
 
 def test_numbers_and_checksums_do_not_depend_on_how_a_file_is_split(spark, shop):
@@ -119,13 +132,15 @@ def test_two_readings_of_the_same_files_do_not_disturb_each_other(spark, shop):
             assert rows_in(reading.records, "id", "record_no") == [(number, number) for number in range(1, 101)]
 
 
-def test_a_reading_fails_rather_than_misnumber_lines_that_were_split_anew(spark, shop):
+def test_a_cleared_cache_keeps_the_numbers_and_a_file_that_grew_meanwhile_fails(spark, shop):
     shop.deliver("notes", 1, *[f"{number},text" for number in range(1, 101)])
     with read_files(shop.landing, shop.landing.objects([NOTES]), NOTES) as reading:
         spark.catalog.clearCache()
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-            with pytest.raises(PySparkException, match="split differently"):
-                reading.records.collect()
+            assert rows_in(reading.records, "id", "record_no") == [(number, number) for number in range(1, 101)]
+        shop.deliver("notes", 1, *[f"{number},text" for number in range(1, 201)])
+        with pytest.raises(PySparkException, match="split differently"):
+            reading.records.collect()
 
 
 def test_checksums_are_equal_exactly_when_contents_are(shop):
@@ -170,3 +185,17 @@ def test_a_preview_runs_on_into_later_files_and_passes_over_broken_quoting(shop)
         (2, "x,y", None),
         (3, "3", "c"),
     ]
+
+
+def test_a_preview_reads_only_as_many_files_as_it_needs(shop, monkeypatch):
+    for day in range(1, 31):
+        shop.deliver("notes", day, f"{day},x")
+    lines, opened = shop.landing.lines, set()
+
+    def noting(files):
+        opened.update(rows_in(files, "object_path"))
+        return lines(files)
+
+    monkeypatch.setattr(shop.landing, "lines", noting)
+    assert rows_in(preview(shop.landing, records=3, feeds=[NOTES]), "field_1") == ["1", "2", "3"]
+    assert len(opened) == 4

@@ -1,6 +1,7 @@
 """Bulk loads, backfills and changes to a feed's definition."""
 
 import os
+from datetime import date
 
 import pytest
 
@@ -89,14 +90,15 @@ def test_a_feed_gains_a_column_without_a_row_being_rewritten(spark, shop, wareho
     assert rows_in(warehouse.bronze("depot").rows(), "id", "region") == [(1, None), (2, "north"), (3, None)]
 
 
-def test_many_small_loads_are_merged_without_losing_a_row_or_an_attempt(shop, warehouse, monkeypatch):
+def test_a_busy_day_of_history_is_merged_without_losing_an_attempt(shop, warehouse, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.bronze.MAX_HISTORY_FOLDERS", 2)
     for name in "abc":
         shop.deliver("transaction", 1, sale_line(name), name=f"{name}.csv")
         load_new_files(warehouse, shop.landing)
-    bronze = warehouse.bronze("transaction").compact()
-    assert (ids(warehouse), len(bronze.rows().inputFiles())) == (["a", "b", "c"], 1)
+    bronze = warehouse.bronze("transaction")
+    assert ids(warehouse) == ["a", "b", "c"]
     assert (bronze.history().count(), len(bronze.history().inputFiles())) == (3, 1)
+    assert bronze.history(since=date.max).inputFiles() == []
 
 
 def test_stray_files_in_landing_and_a_missing_warehouse_do_no_harm(shop, warehouse):

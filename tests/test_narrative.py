@@ -2,12 +2,12 @@
 
 import pytest
 
-from tests.support import Stopped, fact_of, jan, product, rows_in, sale, settings, stop_at_commit
+from tests.support import Stopped, export_of, fact_of, jan, product, rows_in, sale, settings, stop_at_commit
 from tillhouse.operators.figures import day_figures
-from tillhouse.operators.narrative import FACT_LINES, best_channel_sentences, fact_lines, quoted_numbers, summarise
+from tillhouse.operators.narrative import best_channel_sentences, fact_lines, quoted_numbers, summarise
 from tillhouse.operators.phrasing import MODEL_SETTING, Phraser, configured_phraser
-from tillhouse.operators.trigram_writer import TrigramWriter
 from tillhouse.plans.gold import update_narrative
+from tillhouse.queries.narrative import narrative_model_phrasing
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize
 
@@ -45,9 +45,17 @@ def test_a_line_that_lacks_a_figure_is_left_out(figures):
     ]
 
 
-@pytest.mark.parametrize("phraser", [None, Phraser(TrigramWriter(FACT_LINES), parallel_calls=1)])
-def test_the_built_in_wordings_pass_the_audit_of_numbers(figures, phraser):
-    assert set(rows_in(quoted_numbers(summarise(figures, phraser), figures), "supported")) == {True}
+def test_the_fixed_wording_passes_the_audit_of_numbers(figures):
+    assert set(rows_in(quoted_numbers(summarise(figures), figures), "supported")) == {True}
+
+
+def test_the_phrasing_job_credits_a_model_only_with_texts_that_the_callers_model_wrote(spark, tmp_path):
+    data_dir = export_of(tmp_path, sales=[sale(), sale(day=2, status="refunded")])
+    assert rows_in(narrative_model_phrasing(spark, data_dir), "phrased_by") == ["template", "template"]
+    text = "A quiet day. We took 10 AUD. Refunds were 0%."
+    result = narrative_model_phrasing(spark, data_dir, always_says(text))
+    phrased = rows_in(result, "order_date", "phrased_by", "summary")
+    assert [(source, summary == text) for _, source, summary in phrased] == [("model", True), ("template", False)]
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,18 @@
 """Properties of the plans that decide whether a job holds up on large data."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.support import jan, settings
+from tests.support import jan, product, sale, settings, silver_of
 from tillhouse.feeds import CUSTOMER, TRANSACTION
 from tillhouse.operators.dashboard import Selection
 from tillhouse.operators.deliveries import current_rows
 from tillhouse.operators.lookups import LookupLimits
 from tillhouse.operators.sales import fact_columns, sales_fact
 from tillhouse.plans.gold import write_fact
-from tillhouse.queries import ready_made_jobs
+from tillhouse.queries import common, ready_made_jobs
 from tillhouse.queries.common import read_silver
 from tillhouse.sources.export import Export
 
@@ -45,6 +46,28 @@ def test_a_large_snapshot_is_shuffled_only_if_it_supplies_a_column(spark, sample
     assert len(shuffles) == 2 and all(re.search("customer_id.*_salt", shuffle) for shuffle in shuffles)
 
 
+def test_few_members_with_long_texts_are_not_broadcast(spark, plan_of):
+    silver = silver_of(spark, [sale(product_id=1)], products=[product(1, product_name="x" * 5000)])
+    assert shuffles_in(plan_of(sales_fact(silver, limits=LookupLimits(broadcast_bytes=1000))))
+
+
+@pytest.mark.parametrize(
+    ("name", "key"), [("semantic_revenue_by_channel", "channel"), ("check_transaction_id_unique", "transaction_id")]
+)
+def test_a_job_shuffles_only_by_its_own_key_even_if_no_snapshot_fits_a_broadcast(
+    spark, sample_dir, plan_of, monkeypatch, name, key
+):
+    tiny = LookupLimits(few_rows=0, broadcast_bytes=1000)
+    monkeypatch.setattr(common, "sales_fact", partial(sales_fact, limits=tiny))
+    (shuffle,) = shuffles_in(plan_of(ready_made_jobs()[name](spark, sample_dir)))
+    assert shuffle.startswith(f"hashpartitioning({key}")
+
+
+def test_header_drift_is_found_in_one_scan_without_a_join(spark, sample_dir, plan_of):
+    plan = plan_of(ready_made_jobs()["check_header_drift"](spark, sample_dir))
+    assert plan.count("Location: ") == 1 and "Join" not in plan
+
+
 def test_a_dashboard_selection_prunes_the_written_fact(spark, sample_dir, table, plan_of):
     fact = write_fact(table, read_silver(spark, sample_dir)).read()
     plan = plan_of(Selection(jan(5), jan(6), ["web"]).of(fact).select("net_amount"))

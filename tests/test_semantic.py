@@ -1,37 +1,61 @@
 """Metrics by name, in business words and in plain English."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from tests.support import at, customer, fact_of, jan, ordered, product, rows_in, sale
+from tests.support import at, customer, fact_of, jan, product, rows_in, sale
 from tillhouse.operators.questions import answer_questions
 from tillhouse.operators.requests import answer_in_business_words
-from tillhouse.operators.semantic import Between, SemanticView, UnknownTerm
+from tillhouse.operators.semantic import Between, SemanticModel, SemanticView, UnknownTerm
 from tillhouse.operators.sql_guard import run_read_only
-from tillhouse.sales_model import EVERYDAY_WORDING, SALES, SPOKEN_SALES
+from tillhouse.sales_model import EVERYDAY_WORDING, SALES
+from tillhouse.sources.export import SCHEMAS
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize
 
-# One conversation, made up for the test, with each answer's groups in order; None if it must be turned down.
+# One conversation of Wednesday, 14 January, made up for the test. Each answer is a row of groups and figures per
+# group, in order if it is a ranking, or None if the question must be turned down.
 CONVERSATION = [
-    ("What was net revenue by channel?", [("in_store", 12), ("mobile_app", 16), ("phone", None), ("web", 3)]),
-    ("And for gold members?", [("in_store", 4), ("web", 1)]),
-    ("What about platinum instead?", [("in_store", 8), ("mobile_app", 16), ("web", 2)]),
-    ("How many orders did gold tier customers place?", [(None, 2)]),
-    ("Compare revenue day over day in the first week of January 2026", [("2026-01-01", 3), ("2026-01-02", 12)]),
-    ("Which brands earned the most margin last weekend?", [("O'Hara & Co", 1)]),
-    ("Which channel sold the most?", [("mobile_app", 16), ("in_store", 12), ("web", 3), ("phone", None)]),
-    ("did promos lift app orders at all", [("with a campaign", 1)]),
-    ("How do evenings compare with mornings in shops?", [("evening", 8), ("morning", 4)]),
-    ("And the same for platinum members?", [("evening", 8)]),
-    ("Orders per hour on 2 January", [("9", 1), ("19", 1)]),
-    ("Turnover of O'Hara & Co", [(None, 16)]),
-    ("Revenue except web", None),
     ("And by brand?", None),
-    ("Revenue on 2031-05-05", None),
-    ("Revenue and orders by brand", None),
+    ("What was net revenue by channel?", {("in_store", 12), ("mobile_app", 16), ("phone", None), ("web", 3)}),
+    ("And for gold members?", {("in_store", 4), ("web", 1)}),
+    ("Why is that?", None),
+    ("What about platinum instead?", {("in_store", 8), ("mobile_app", 16), ("web", 2)}),
+    ("Now the bottom 2 days", [("2026-01-01", 2), ("2026-01-02", 8)]),
+    ("only  IN_STORE, please.", [("2026-01-02", 8)]),
+    ("How many orders did gold tier members place?", {(2,)}),
+    ("What was revenue between 1 January and 10 January?", {(31,)}),
+    ("Sales from January 2, 2026 to 2026-01-09", {(12,)}),
+    ("How many refunds were there?", {(2,)}),
+    ("How many orders were cancelled?", {(1,)}),
+    ("And yesterday?", {(1,)}),
+    ("How many gold customers do we have?", None),
+    ("How many platinum customers were there?", None),
+    ("Top 10 products by revenue", [("Lamp", 16), (None, 15)]),
+    ("Top 3 channels by orders", [("in_store", 2), ("web", 2), ("mobile_app", 1)]),
+    ("Which channel had the lowest turnover?", [("web", 3)]),
+    ("Revenue and orders by channel", {("in_store", 12, 2), ("mobile_app", 16, 1), ("phone", None, 0), ("web", 3, 2)}),
+    (
+        "Revenue by channel and category",
+        {("in_store", None, 12), ("mobile_app", "Home", 16), ("phone", None, None), ("web", None, 3)},
+    ),
+    ("Compare revenue day over day in the first week of January 2026", {("2026-01-01", 3), ("2026-01-02", 12)}),
+    ("Margin per brand last weekend", {("O'Hara & Co", 1)}),
+    ("Show me takings last week via web or mobile app", {(16,)}),
+    ("Hourly orders on 2 January", {("9", 1), ("19", 1)}),
+    ('Turnover where brand is "O\'Hara & Co" or "Sales by Day"', {(16,)}),
+    ('Orders for sales channel "Web"', {(0,)}),
+    ("Revenue and orders on 2031-05-05", {(None, 0)}),
+    ("And by channel?", set()),
+    ("Revenue except web", None),
+    ("Revenue on 30 February", None),
+    ("Revenue yesterday and last week", None),
+    ("Daily revenue by channel", None),
+    ("Revenue by city", None),
     ("?", None),
+    (None, None),
 ]
 
 
@@ -44,16 +68,19 @@ def fact(spark):
         sale(net="8", customer_id=2, channel="in_store", event_ts=at(2, 19)),
         sale(net="16", customer_id=2, channel="mobile_app", event_ts=at(10), product_id=1, campaign_id=1),
         sale(None, net="32", channel="phone", event_ts=at(13), status="cancelled"),
+        *[sale(channel="phone", event_ts=at(13, 5), status=status) for status in ("cancelled", "refunded", "refunded")],
     ]
     customers = [customer(1, tier="gold"), customer(2, tier="platinum")]
-    return materialize(fact_of(spark, sales, customers, [product(1, brand="O'Hara & Co")]))
+    lamp = product(1, brand="O'Hara & Co", category="Home", product_name="Lamp")
+    return materialize(fact_of(spark, sales, customers, [lamp]))
 
 
 @pytest.fixture(scope="module")
 def answers(spark, fact):
-    asked = [(number, question) for number, (question, _) in enumerate(CONVERSATION)]
-    questions = inline_rows(spark, asked, "request_id bigint, question string")
-    answered = answer_questions(SemanticView(SPOKEN_SALES, fact), EVERYDAY_WORDING, questions)
+    asked = [(number, 1, at(14, 9), question) for number, (question, _) in enumerate(CONVERSATION)]
+    interleaved = [(-1, 2, at(14, 8), "Orders by state"), (99, 2, at(14, 9), "And in NSW?")]
+    questions = inline_rows(spark, asked + interleaved, SCHEMAS["chat_questions"])
+    answered = answer_questions(SemanticView(SALES, fact), EVERYDAY_WORDING, questions)
     return answered.orderBy("position").toArrow().to_pylist()
 
 
@@ -66,7 +93,8 @@ def test_a_request_takes_synonyms_lists_and_ranges(fact):
 
 def test_a_sum_of_nothing_is_null_and_a_count_is_zero(fact):
     metrics = [term.name for term in SALES.metrics]
-    assert rows_in(SemanticView(SALES, fact).query(metrics, where={"channel": "phone"})) == [(None, 0, None, 0)]
+    without_id = {"channel": "phone", "hour": 0}
+    assert rows_in(SemanticView(SALES, fact).query(metrics, where=without_id)) == [(None, 0, None, 0)]
 
 
 def test_an_unknown_term_is_refused_with_suggestions(spark, fact):
@@ -88,21 +116,31 @@ def test_a_day_is_compared_with_the_calendar_day_before_even_outside_the_range(f
     assert rows_in(compared) == [(jan(2), 12, 3, 9, Decimal("300.0")), (jan(10), 16, None, None, None)]
 
 
-def test_publishing_again_replaces_the_model_and_its_catalogue(spark, fact):
-    SPOKEN_SALES.publish(fact.limit(0))
-    SALES.publish(fact)
-    assert spark.table("sales").count() == 6
+def test_publishing_again_replaces_the_model_and_its_catalogue(spark):
+    replace(SALES, dimensions=()).publish(spark)
+    SALES.publish(spark)
+    assert SemanticModel.from_catalogue(spark.table("sales_catalogue")) == SALES
     kinds = spark.table("sales_catalogue").groupBy("kind").count()
     assert dict(rows_in(kinds)) == {"table": 1, "key": 1, "fact": 3, "dimension": 11, "metric": 4}
 
 
-@pytest.mark.parametrize("number", range(len(CONVERSATION)), ids=[question for question, _ in CONVERSATION])
+@pytest.mark.parametrize("number", range(len(CONVERSATION)), ids=[str(question) for question, _ in CONVERSATION])
 def test_a_question_is_answered_as_its_own_sql_would_or_turned_down(spark, fact, answers, number):
-    expected, rows = CONVERSATION[number][1], [row for row in answers if row["request_id"] == number]
+    expected, rows = CONVERSATION[number][1], [row for row in answers if row["question_id"] == number]
     if expected is None:
         assert [(row["outcome"], row["sql"], row["metric_value"]) for row in rows] == [("unclear", None, None)]
-    else:
-        assert [(row["group_value"], row["metric_value"]) for row in rows] == expected
-        SPOKEN_SALES.publish(fact)
-        result = run_read_only(spark, rows[0]["sql"])
-        assert ordered(result, result.columns[-1]) == [value for _, value in expected]
+        return
+
+    def sales(session, _):
+        return SemanticView(SALES, session.createDataFrame(fact.toArrow(), fact.schema)).rows()
+
+    stated = run_read_only(spark, rows[0]["sql"], ["sales"], sales)
+    metrics = [name for name in stated.columns if name in {term.name for term in SALES.metrics}]
+    groups = [f"string({name})" for name in stated.columns if name not in metrics]
+    assert type(expected)(map(tuple, stated.selectExpr(*groups, *metrics).collect())) == expected
+
+    figures = {}
+    for row in rows:
+        if row["metric"]:
+            figures.setdefault((row["group_1"], row["group_2"])[: len(groups)], {})[row["metric"]] = row["metric_value"]
+    assert type(expected)((*group, *map(values.get, metrics)) for group, values in figures.items()) == expected

@@ -23,9 +23,13 @@ from tillhouse.feeds import CUSTOMER, TRANSACTION
 from tillhouse.operators.deliveries import current_rows
 from tillhouse.operators.lookups import LookupLimits, hot_ids, salted_left_join
 from tillhouse.operators.sales import daily_sales, sales_fact
+from tillhouse.plans.daily_build import build_gold
 from tillhouse.plans.gold import publish_silver
 from tillhouse.plans.loading import load_new_files
+from tillhouse.plans.serving import open_warehouse
+from tillhouse.sales_model import SALES
 from tillhouse.sources.export import Export
+from tillhouse.sources.warehouse import Warehouse
 
 NEVER_BROADCAST = LookupLimits(few_rows=0, broadcast_bytes=0)
 
@@ -71,11 +75,21 @@ def test_a_view_over_a_folder_shows_files_added_later(spark, tmp_path):
     assert rows_in(spark.table("silver_customer"), "customer_id") == [2]
 
 
-def test_a_view_over_the_warehouse_shows_later_loads(spark, shop, warehouse):
-    assert publish_silver(spark, TRANSACTION, warehouse.bronze_views()["transaction"]).isEmpty()
-    shop.deliver("transaction", 1, sale_line("later"))
+def test_a_reader_in_another_session_sees_later_loads_in_silver_but_not_in_gold(spark, shop, warehouse):
+    reader = open_warehouse(spark.newSession(), warehouse.root)
+    assert reader.read("silver_transaction").isEmpty()
+    both = "SELECT count(*) AS silver, (SELECT count(*) FROM fct_sales) AS gold FROM silver_transaction"
+    shop.deliver("transaction", 1, sale_line("first", net="1234.50"))
     load_new_files(warehouse, shop.landing, "transaction")
-    assert rows_in(spark.table("silver_transaction"), "transaction_id") == ["later"]
+    build_gold(warehouse)
+    assert rows_in(reader.sql(both)) == [(1, 1)]
+
+    shop.deliver("transaction", 2, sale_line("later"))
+    load_new_files(Warehouse(spark, warehouse.root), shop.landing, "transaction")
+    assert rows_in(reader.sql(both)) == [(2, 1)]
+    assert reader.metrics().model == SALES
+    texts = ["orders_text", "net_revenue_text", "margin_pct_text", "avg_order_value_text"]
+    assert rows_in(reader.kpis(), *texts) == [("1", "1,234", "0.3%", "1,234.50")]
 
 
 @pytest.mark.parametrize("limits", [LookupLimits(), LookupLimits(few_rows=0), NEVER_BROADCAST])

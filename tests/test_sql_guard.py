@@ -10,25 +10,35 @@ from tillhouse.sources.inline import inline_rows
 
 
 @pytest.fixture(scope="module")
-def target(spark, tmp_path_factory):
-    """The path behind ``target``, a view that Spark would let a statement insert into."""
+def folder(spark, tmp_path_factory):
+    """The files behind ``target``, a table that Spark would let a statement insert into."""
     path = str(tmp_path_factory.mktemp("guard") / "target")
     spark.range(3).write.parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView("target")
+    spark.range(1).createOrReplaceTempView("secret")
     return path
 
 
+def run(spark, folder, statement, values=None):
+    text = statement.replace("FOLDER", folder)
+    return run_read_only(spark, text, ["target"], lambda session, _: session.read.parquet(folder), values)
+
+
 @pytest.mark.parametrize(
     ("statement", "values", "expected"),
     [
         ("-- drop; it\r\n  WITH t AS (SELECT * FROM target)\rSELECT id FROM t ORDER BY id DESC;;", None, [2, 1, 0]),
-        ("select id from target where id = :id -- the one", {"id": 1}, [1]),
+        ("select id from TARGET where id = :id -- the one", {"id": 1}, [1]),
         ("SELECT 'Reflect lamp' FROM target JOIN target USING (id) WHERE id = 0", None, ["Reflect lamp"]),
         ("SELECT ? AS text", ["'; DROP VIEW target"], ["'; DROP VIEW target"]),
+        ("SELECT :text AS text", {"text": "${env:HOME}"}, ["${env:HOME}"]),
+        ("SELECT 'identifier (sku); reflect(x)'", None, ["identifier (sku); reflect(x)"]),
+        ("SELECT 'one\r\n-- two\nthree'", None, ["one\r\n-- two\nthree"]),
+        ("SELECT sum(id) OVER w FROM target GROUP BY id HAVING id > 1 WINDOW w AS (ORDER BY id) LIMIT 1", None, [2]),
+        ("SELECT n FROM VALUES (1), (7) v(n) WHERE n IN (SELECT id FROM target) UNION ALL FROM range(0)", None, [1]),
     ],
 )
-def test_a_single_query_runs_with_its_values_bound(spark, target, statement, values, expected):
-    assert ordered(run_read_only(spark, statement, values)) == expected
+def test_a_single_query_runs_as_written_with_its_values_bound(spark, folder, statement, values, expected):
+    assert ordered(run(spark, folder, statement, values)) == expected
 
 
 @pytest.mark.parametrize(
@@ -37,17 +47,43 @@ def test_a_single_query_runs_with_its_values_bound(spark, target, statement, val
         ("DROP VIEW target", "not_a_query"),
         ("-- select\n", "not_a_query"),
         ("SELECT 1; DROP VIEW target", "multiple_statements"),
+        ("SELECT (", "unreadable"),
         ("WITH t AS (SELECT 9L) INSERT INTO target SELECT * FROM t", "not_read_only"),
         ("WITH t AS (SELECT 9L) FROM t INSERT INTO target SELECT *", "not_read_only"),
+        ("WITH t AS (SELECT 9L) INSERT OVERWRITE DIRECTORY 'FOLDER' USING parquet SELECT * FROM t", "not_read_only"),
         ("SELECT reflect('java.lang.System', 'lineSeparator')", "not_read_only"),
+        ("SELECT ref${spark.sql.sources.disabledJdbcConnProviderList}lect('java.lang.System', 'gc')", "not_read_only"),
+        ("WITH t AS (SELECT (SELECT `Java_Method`/**/('java.lang.Math', 'abs', 1))) SELECT * FROM t", "not_read_only"),
+        ("SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', 1)", "not_read_only"),
+        ("SELECT IDENTIFIER('reflect')('java.lang.Math', 'abs', 1)", "not_read_only"),
+        ("SELECT rank() OVER w FROM target WINDOW w AS (ORDER BY reflect('java.lang.System', 'gc'))", "not_read_only"),
         ("SELECT TRANSFORM(id) USING 'cat' FROM target", "not_read_only"),
+        ("SELECT * FROM parquet.`FOLDER`", "unknown_table"),
+        ("SELECT 1 WHERE EXISTS (SELECT * FROM secret)", "unknown_table"),
+        ("SELECT * FROM (WITH secret AS (SELECT 1) SELECT * FROM secret), secret", "unknown_table"),
+        ("WITH secret AS (SELECT * FROM secret) SELECT * FROM secret", "unknown_table"),
+        ("WITH `text.x` AS (SELECT 1) SELECT * FROM text.x", "unknown_table"),
     ],
 )
-def test_anything_else_is_refused_without_running(spark, target, statement, verdict):
+def test_anything_else_is_refused_without_running(spark, folder, statement, verdict):
     with pytest.raises(RefusedStatement) as refusal:
-        run_read_only(spark, statement)
+        run(spark, folder, statement)
     assert refusal.value.verdict == verdict
-    assert rows_in(spark.table("target")) == rows_in(spark.read.parquet(target)) == [0, 1, 2]
+    assert rows_in(spark.read.parquet(folder)) == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT IDENTIFIER(:whole)('java.lang.Math', 'abs', 1)",
+        "SELECT IDENTIFIER('ref' :rest)('java.lang.Math', 'abs', 1)",
+        "SELECT * FROM IDENTIFIER('target' :rest)",
+        "SELECT TRANSFORM(id) USING :whole FROM target",
+    ],
+)
+def test_a_bound_value_cannot_name_a_function_a_table_or_a_script(spark, folder, statement):
+    with pytest.raises(RefusedStatement):
+        run(spark, folder, statement, {"whole": "reflect", "rest": "lect"})
 
 
 def test_a_log_is_screened_as_single_statements_are(spark):

@@ -7,6 +7,7 @@ from datetime import UTC
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.odd_export import OddExport
 from tests.support import (
@@ -29,9 +30,10 @@ from tillhouse.queries.common import read_snapshots
 from tillhouse.sources.bronze import BronzeTable
 from tillhouse.sources.export import SCHEMAS, Export
 from tillhouse.sources.inline import inline_rows
-from tillhouse.streaming.auto_ingest import auto_ingest, load_announced
+from tillhouse.streaming.auto_ingest import auto_ingest, load_announced, load_arrivals, replay_notices, watch_folder
 from tillhouse.streaming.deliveries import maintain_daily_sales, maintain_silver
 from tillhouse.streaming.notices import count_notices, pair_manifests
+from tillhouse.streaming.replay import replay_in_order
 from tillhouse.streaming.summaries import SummaryStream
 
 
@@ -150,14 +152,48 @@ def test_the_loader_outlasts_another_job_that_commits_first(spark, shop, warehou
         return add(bronze, *arguments)
 
     monkeypatch.setattr(BronzeTable, "add", overtaken)
-    auto_ingest(shop.landing.watch(), shop.landing, warehouse).awaitTermination()
+    watching = watch_folder(shop.landing, warehouse, "1 hour")
+    while not watching.lastProgress and not watching.awaitTermination(1):
+        pass
+    watching.stop()
     assert rows_in(warehouse.bronze("transaction").rows(), "transaction_id") == ["by hand", "streamed"]
 
 
-def test_a_watched_folder_loads_an_old_new_file_but_no_overwrite(shop, warehouse):
-    shop.deliver("transaction", 1, sale_line("first"), name="a b+c.csv")
-    auto_ingest(shop.landing.watch(), shop.landing, warehouse).awaitTermination()
+def test_a_watched_folder_loads_hidden_and_old_files_and_an_overwrite_after_two_weeks(shop, warehouse):
+    def loaded_on(day):
+        attempts = load_arrivals(shop.landing, warehouse, at(day))
+        return [path.rpartition("/")[2] for path in rows_in(attempts, "object_path")]
+
+    for name in (".dot.csv", "_late.csv", "a b+c.csv"):
+        shop.deliver("transaction", 1, sale_line("first"), name=name)
+    assert loaded_on(2) == [".dot.csv", "_late.csv", "a b+c.csv"]
     shop.deliver("transaction", 1, sale_line("overwritten"), name="a b+c.csv")
-    os.utime(shop.root / shop.deliver("transaction", 2, sale_line("old")), (86_400, 86_400))
-    auto_ingest(shop.landing.watch(), shop.landing, warehouse).awaitTermination()
-    assert rows_in(warehouse.bronze("transaction").rows(), "transaction_id") == ["first", "old"]
+    os.utime(shop.root / shop.deliver("transaction", 2, sale_line("old"), name="old.csv"), (86_400, 86_400))
+    assert [loaded_on(day) for day in (15, 16, 31)] == [["old.csv"], ["a b+c.csv"], []]
+
+
+def test_shuffled_notices_are_replayed_in_ordered_batches_across_a_stop(spark, odd_dir, warehouse):
+    export = Export(spark, odd_dir)
+    notices = export.table("landing_notices").repartition(5)
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit("product", after=True):
+        replay_notices(notices, export.archive(), warehouse, per_batch=40)
+    replay_notices(notices, export.archive(), warehouse, per_batch=40)
+    assert warehouse.bronze("transaction").table.version > 1
+    stated = rows_in(stated_result(streams.stream_auto_ingest, odd_dir), "object_path", "attempted_at", "bronze_rows")
+    expected = [(path, time.replace(tzinfo=UTC), rows) for path, time, rows in stated]
+    assert rows_in(warehouse.history(), "object_path", "attempted_at", "row_count") == expected
+
+
+def test_shuffled_loads_are_summarised_in_ordered_batches_across_a_stop(spark, odd_dir, table, tmp_path):
+    summaries = SummaryStream(table, read_snapshots(spark, odd_dir), streams.EVERY_TENTH_EVENING)
+    transactions = Export(spark, odd_dir).table("bronze_transaction").repartition(5)
+
+    def replay():
+        replay_in_order(transactions, F.col("_loaded_at"), summaries.start, str(tmp_path / "staging"), 150)
+
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit("table", after=True):
+        replay()
+    replay()
+    assert table.companion("tallies").notes["batch"] > 1
+    stated = stated_result(streams.stream_late_day_catch_up, odd_dir).drop_columns("sales")
+    assert_same_rows(summaries.finish().read().toArrow(), stated)

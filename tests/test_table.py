@@ -10,7 +10,7 @@ from tests.support import Stopped, jan, rows_in, settings, stop_at_commit
 from tillhouse.session import side_by_side
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from tillhouse.sources.table import ConcurrentChange, Table
+from tillhouse.sources.table import BUCKET, ConcurrentChange, Table
 
 
 def days(spark, *rows):
@@ -36,21 +36,16 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, table):
     second = first.append(days(spark, (jan(2), "B"), (None, "D")), "day", replacing={"2026-01-02", "2026-01-03", None})
     assert rows_in(second.read()) == [(None, "D"), (jan(1), "a"), (jan(2), "B")]
     assert second.read({"2026-01-01"}).inputFiles() == first.read({"2026-01-01"}).inputFiles()
-    assert rows_in(second.at_version(1).read(), "label") == ["a", "b", "c", "d"]
-    assert second.retired_folders(keep_versions=2) == []
-    retired = second.retired_folders(keep_versions=1)
-    assert rows_in(spark.read.parquet(*retired), "label") == ["b", "c", "d"]
+    assert rows_in(first.read(), "label") == ["a", "b", "c", "d"]
 
 
-@pytest.mark.parametrize("day_column", ["day", None])
-def test_compacting_merges_appends_and_keeps_rows_and_notes(spark, table, day_column):
-    for batch in range(5):
-        table = table.append(days(spark, (jan(1), str(batch))), day_column, batch=batch)
-    assert table.compact(max_writes_per_day=5) is table
-    table.compact(max_writes_per_day=4)
-    compacted = Table.open(spark, table.home.uri)
-    assert (compacted.version, len(compacted.folders), compacted.notes) == (6, 1, {"batch": 4})
-    assert rows_in(compacted.read(), "label") == list("01234")
+def test_one_bucket_of_a_day_can_be_replaced(spark, table):
+    columns = f"day date, {BUCKET} int, label string"
+    rows = inline_rows(spark, [(jan(1), 0, "a"), (jan(1), 1, "b"), (None, 1, "c"), (None, 2, "d")], columns)
+    table = table.overwrite(rows, "day")
+    table = table.append(inline_rows(spark, [(jan(1), 1, "B")], columns), "day", {("2026-01-01", 1), (None, 2)})
+    assert rows_in(table.read(), "label") == ["B", "a", "c"]
+    assert rows_in(table.read({"2026-01-01"}), "label") == ["B", "a"]
 
 
 def test_the_second_of_two_writers_is_refused(spark, table):
@@ -60,13 +55,6 @@ def test_the_second_of_two_writers_is_refused(spark, table):
     assert rows_in(table.latest().read(), "label") == ["first"]
 
 
-def test_an_earlier_version_can_be_restored(spark, table):
-    first = table.overwrite(days(spark, (jan(1), "a")), mark=1)
-    first.append(days(spark, (jan(2), "b")), mark=2)
-    first.restore()
-    assert (rows_in(table.latest().read(), "label"), table.latest().notes) == (["a"], {"mark": 1})
-
-
 def test_columns_can_be_added_but_not_changed(spark, table):
     table = table.overwrite(days(spark, (jan(1), "a")))
     wider = table.define(StructType.fromDDL("label string, size bigint"))

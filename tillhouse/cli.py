@@ -7,6 +7,7 @@ import argparse
 import json
 import logging
 import sys
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
@@ -18,23 +19,25 @@ from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators import landing_reports, loader_reports, manifests
 from tillhouse.operators.dashboard import Selection
+from tillhouse.operators.deliveries import silver_layer
 from tillhouse.operators.phrasing import configured_phraser
 from tillhouse.operators.sales import COMPLETED
 from tillhouse.operators.semantic import Between
 from tillhouse.plans.corrections import purge_superseded_loads, reload_files
 from tillhouse.plans.daily_build import build_gold
-from tillhouse.plans.environments import run_environments
+from tillhouse.plans.environments import BuildRequest, run_environments
+from tillhouse.plans.incremental import refresh_fact
 from tillhouse.plans.loading import backfill, load_new_files
 from tillhouse.plans.publishing import publish_days
-from tillhouse.plans.serving import Gold
+from tillhouse.plans.serving import WarehouseReader
 from tillhouse.queries import ready_made_jobs
 from tillhouse.sales_model import SALES
 from tillhouse.session import build_session
 from tillhouse.sources.export import SCHEMAS
 from tillhouse.sources.landing import LandingArchive, LandingFolder
-from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.auto_ingest import auto_ingest
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import FACT, Warehouse
+from tillhouse.streaming.auto_ingest import auto_ingest, load_arrivals, replay_notices, watch_folder
 
 TESTS_FAILED = 1
 REFUSED = 2
@@ -60,8 +63,8 @@ class Commands:
         return LandingFolder.existing(self.spark, self.options.landing)
 
     @cached_property
-    def gold(self) -> Gold:
-        return Gold(self.warehouse, self.options.env)
+    def reader(self) -> WarehouseReader:
+        return WarehouseReader(self.warehouse, self.options.env)
 
     def emit(self, **results: DataFrame) -> None:
         for name, rows in results.items():
@@ -89,10 +92,16 @@ class Commands:
     def ingest(self) -> None:
         """Load files as they are announced, or as they appear in the folder."""
         if self.options.notices:
-            notices = self.spark.readStream.schema(SCHEMAS["landing_notices"]).parquet(self.options.notices)
+            queue = self.spark.readStream.schema(SCHEMAS["landing_notices"]).option("maxBytesPerTrigger", 1 << 30)
+            notices = queue.parquet(self.options.notices)
+            auto_ingest(notices, self.landing, self.warehouse, self.options.every).awaitTermination()
+        elif self.options.stored_notices:
+            notices = self.spark.read.schema(SCHEMAS["landing_notices"]).parquet(self.options.stored_notices)
+            replay_notices(notices, self.landing, self.warehouse)
+        elif self.options.every:
+            watch_folder(self.landing, self.warehouse, self.options.every).awaitTermination()
         else:
-            notices = self.landing.watch()
-        auto_ingest(notices, self.landing, self.warehouse, self.options.every).awaitTermination()
+            self.emit(attempts=load_arrivals(self.landing, self.warehouse))
 
     def backfill(self) -> None:
         """Load the files that no loader ever tried."""
@@ -107,15 +116,6 @@ class Commands:
         """Remove the loads of a feed whose file was loaded again."""
         self.emit(files=purge_superseded_loads(self.warehouse.bronze(self.options.feed)))
 
-    def compact(self) -> None:
-        """Rewrite the days of a feed that were loaded in many pieces as few, large files."""
-        self.warehouse.bronze(self.options.feed).compact()
-
-    def retired(self) -> None:
-        """List the data folders of a table that its recent versions no longer use. Nothing is deleted."""
-        table = Table.open(self.spark, f"{self.options.warehouse}/{self.options.table}")
-        print("\n".join(table.retired_folders(self.options.keep_versions)))
-
     def status(self) -> None:
         """Show each loader's state, its recent attempts, and the files that need a reload."""
         history, feeds = self.warehouse.history(), self.warehouse.feeds
@@ -142,38 +142,49 @@ class Commands:
 
     def run(self) -> int:
         """Take every environment from its landed files to gold, keeping them apart."""
-        built = run_environments(self.warehouse, self.landing, configured_phraser(self.spark))
-        self.emit(failed_environments=built.failed)
-        return 0 if built.failed.isEmpty() else TESTS_FAILED
+        options = self.options
+        request = BuildRequest(options.env, options.select, options.full_refresh, configured_phraser(self.spark))
+        failed = run_environments(self.warehouse, self.landing, request)
+        self.emit(failed_environments=failed)
+        return 0 if failed.isEmpty() else TESTS_FAILED
+
+    def refresh(self) -> None:
+        """Merge new and corrected transaction files into the fact between two builds."""
+        self.warehouse.require_one_environment()
+        bronze = self.warehouse.bronze_layer()
+        merge = refresh_fact(self.warehouse.gold(FACT), bronze.pop("transaction"), silver_layer(bronze))
+        print(", ".join(f"{count} days {action}" for action, count in sorted(Counter(merge.actions.values()).items())))
 
     def dashboard(self) -> None:
         """Show the dashboard's panels for one selection."""
         selection = Selection(self.options.first, self.options.last, self.options.channel, self.options.status)
         self.emit(
-            page=self.gold.page(selection),
-            top_products=self.gold.top_products(selection),
-            summaries=self.gold.summaries(),
-            filter_options=self.gold.filter_options(),
-            freshness=self.gold.freshness(),
+            kpis=self.reader.kpis(selection),
+            page=self.reader.page(selection),
+            top_products=self.reader.top_products(selection),
+            summaries=self.reader.summaries(),
+            filter_options=self.reader.filter_options(),
+            freshness=self.reader.freshness(),
         )
 
     def metrics(self) -> None:
         """Compute metrics by name or synonym; without any, show the catalogue of terms."""
         if self.options.metric:
-            self.emit(metrics=self.gold.metrics().query(self.options.metric, self.options.by, dict(self.options.where)))
+            view = self.reader.metrics()
+            self.emit(metrics=view.query(self.options.metric, self.options.by, dict(self.options.where)))
         else:
             self.emit(catalogue=SALES.catalogue(self.spark))
 
     def ask(self) -> None:
         """Answer a question in plain English, and any follow-ups to it."""
-        answers = self.gold.ask(*self.options.question)
-        readings = answers.select("request_id", "outcome", "interpretation", "sql").distinct()
-        figures = answers.where("outcome = 'answered'").select("request_id", "position", "group_value", "metric_value")
-        self.emit(readings=readings.orderBy("request_id"), answers=figures.orderBy("request_id", "position"))
+        answers = materialize(self.reader.ask(*self.options.question, asked_at=self.options.asked_at))
+        readings = answers.select("question_id", "outcome", "interpretation", "sql").distinct()
+        figures = answers.where("metric IS NOT NULL").drop("question", "outcome", "interpretation", "sql")
+        self.emit(readings=readings.orderBy("question_id"), answers=figures.orderBy(*figures.columns))
 
     def sql(self) -> None:
-        """Run one read-only query on the gold tables."""
-        self.emit(rows=self.gold.sql(self.options.statement, dict(self.options.bind)))
+        """Run one read-only query on the silver and gold tables."""
+        self.emit(rows=self.reader.sql(self.options.statement, dict(self.options.bind), self.options.gold_only))
 
     def job(self) -> None:
         """Run a ready-made job over a folder of exported tables."""
@@ -217,24 +228,23 @@ def build_parser() -> argparse.ArgumentParser:
     add("feed", nargs="*", help="by default all feeds")
     add("--retry-skipped", action="store_true", help="try skipped files again, as after a feed gained a column")
     add = command(Commands.ingest, "landing", "warehouse")
-    add("--notices", help="folder in which Parquet files of notices arrive; by default landing is watched")
+    add("--notices", help="folder in which Parquet files of notices arrive in order; by default landing is watched")
+    add("--stored-notices", help="Parquet table of past notices in any order, to be sorted and worked through")
     add("--every", help="keep running, at an interval such as '30 seconds'; by default stop when caught up")
     command(Commands.backfill, "landing", "warehouse")
     add = command(Commands.reload, "landing", "warehouse")
     add("feed")
     add("pattern", help="regular expression for whole paths, ending in [.]csv")
     command(Commands.purge, "warehouse")("feed")
-    command(Commands.compact, "warehouse")("feed")
-    add = command(Commands.retired, "warehouse")
-    add("table", help="such as bronze/transaction or gold/fct_sales")
-    add("--keep-versions", type=int, default=2)
     command(Commands.status, "landing", "warehouse")("--days", type=int, default=14, help="days of attempts to show")
     command(Commands.verify, "landing", "warehouse")
 
-    add = command(Commands.build, "warehouse")
-    add("--select", nargs="+", default=(), metavar="MODEL", help="+MODEL adds what it needs, MODEL+ what needs it")
-    add("--full-refresh", action="store_true", help="write every daily summary anew")
-    command(Commands.run, "landing", "warehouse")
+    build, run = command(Commands.build, "warehouse"), command(Commands.run, "landing", "warehouse")
+    for add in (build, run):
+        add("--select", nargs="+", default=(), metavar="MODEL", help="+MODEL adds what it needs, MODEL+ what needs it")
+        add("--full-refresh", action="store_true", help="write every daily summary anew")
+    run("--env", nargs="+", help="the environments to build; by default all")
+    command(Commands.refresh, "warehouse")
 
     add = command(Commands.dashboard, "gold")
     add("--first", type=date.fromisoformat, help="first order date")
@@ -245,10 +255,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("metric", nargs="*")
     add("--by", nargs="+", default=(), metavar="DIMENSION")
     add("--where", type=_condition, action="append", default=[], metavar="DIMENSION=A,B|LOW..HIGH")
-    command(Commands.ask, "gold")("question", nargs="+")
+    add = command(Commands.ask, "gold")
+    add("question", nargs="+")
+    add("--asked-at", type=datetime.fromisoformat, help="the time that 'yesterday' is seen from; by default now")
     add = command(Commands.sql, "gold")
     add("statement")
     add("--bind", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="the value of :NAME")
+    add("--gold-only", action="store_true", help="keep silver, with its personal data, out of reach")
 
     add = command(Commands.job)
     add("name", choices=ready_made_jobs(), metavar="name")

@@ -13,12 +13,13 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import dates_between
 from tillhouse.operators.deliveries import Bronze, best_loads, contested_day, count_loads
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookups import LookupLimits, left_join_all
 from tillhouse.operators.provenance import first_build_date
-from tillhouse.operators.sales import if_completed, with_order_columns
+from tillhouse.operators.sales import ROW_IDENTITY, if_completed, with_order_columns
 from tillhouse.sources.scratch import materialize, write_out
 
 
-def replay_builds(bronze: Bronze) -> DataFrame:
+def replay_builds(bronze: Bronze, limits: LookupLimits = LookupLimits()) -> DataFrame:
     """One row per build that had something new to see: its fact's totals and the days it first summarised."""
     loads = count_loads(bronze).withColumns({"contest": contested_day(), "build_date": first_build_date()})
     arrivals = materialize(best_loads(loads, ["feed", "contest", "build_date"]))
@@ -26,7 +27,7 @@ def replay_builds(bronze: Bronze) -> DataFrame:
     current = materialize(_current_per_build(arrivals, builds))
     repeats = write_out(_repeated_ids(bronze).join(current, ["feed", *LOAD]))
 
-    tallies = _tally_loads(bronze[TRANSACTION.name], repeats)
+    tallies = _tally_loads(bronze[TRANSACTION.name], repeats, limits)
     seen = tallies.join(current.where(F.col("feed") == TRANSACTION.name), list(LOAD))
     for feed in SNAPSHOT_FEEDS:
         copies = repeats.where(F.col("feed") == feed.name).selectExpr(
@@ -76,12 +77,15 @@ def _repeated_ids(bronze: Bronze) -> DataFrame:
     return members.dropna().groupBy(members.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def _tally_loads(transactions: DataFrame, repeats: DataFrame) -> DataFrame:
+def _tally_loads(transactions: DataFrame, repeats: DataFrame, limits: LookupLimits) -> DataFrame:
     """Totals per load and order date. An id that no snapshot ever repeats is replaced by null."""
-    rows = with_order_columns(transactions)
-    for feed in SNAPSHOT_FEEDS:
-        ids = repeats.where(F.col("feed") == feed.name).selectExpr(f"member_id AS {feed.name}").distinct()
-        rows = rows.join(ids, F.col(feed.member_id) == F.col(feed.name), "left")
+    repeated = {
+        feed.member_id: repeats.where(F.col("feed") == feed.name)
+        .selectExpr(f"member_id AS {feed.member_id}", f"member_id AS {feed.name}")
+        .distinct()
+        for feed in SNAPSHOT_FEEDS
+    }
+    rows = left_join_all(with_order_columns(transactions), repeated, ROW_IDENTITY, limits=limits)
     kept_ids = [F.col(feed.name).alias(feed.member_id) for feed in SNAPSHOT_FEEDS]
     return rows.groupBy(*LOAD, "order_date", *kept_ids).agg(
         F.expr("count(*) AS fact_rows"),

@@ -71,12 +71,6 @@ def kpis(selected: DataFrame) -> DataFrame:
     )
 
 
-def chart(selected: DataFrame, panel: str) -> DataFrame:
-    """One of the ``CHARTS``, ordered by its key."""
-    key, total = CHARTS[panel]
-    return selected.groupBy(key).agg(*_totals()).select(key, total).orderBy(F.asc_nulls_last(key))
-
-
 def page(selected: DataFrame) -> DataFrame:
     """The headline figures and all charts from one scan, as ``panel``, ``label`` and ``amount``.
 

@@ -10,7 +10,7 @@ shuffle all of bronze and put a whole day, or a snapshot feed's whole history, i
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -38,18 +38,22 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Silver:
-    """The current rows of each feed and their number. ``scope`` names columns that separate systems."""
+    """The current rows of each feed and their number. ``scope`` names columns that separate systems.
+
+    For a single system, ``loads`` lists the loads that each feed's rows come from.
+    """
 
     tables: Mapping[str, DataFrame]
     row_counts: Mapping[str, int]
     scope: tuple[str, ...] = ()
+    loads: Mapping[str, Sequence[Load]] = field(default_factory=dict)
 
     def __getitem__(self, feed: str) -> DataFrame:
         return self.tables[feed]
 
     def with_transactions(self, transactions: DataFrame) -> "Silver":
         """The same snapshots beside other transactions, such as those of one stream batch."""
-        return replace(self, tables={**self.tables, TRANSACTION.name: transactions})
+        return replace(self, tables={**self.tables, TRANSACTION.name: transactions}, loads={})
 
 
 def count_loads(bronze: Bronze, *details: str) -> DataFrame:
@@ -110,6 +114,7 @@ def silver_layer(bronze: Bronze, feeds: Iterable[Feed] = FEEDS) -> Silver:
     return Silver(
         tables={name: rows_of(bronze[name], loads) for name, loads in current.items()},
         row_counts={name: sum(found[name][load] for load in loads) for name, loads in current.items()},
+        loads=current,
     )
 
 

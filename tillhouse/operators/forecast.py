@@ -1,25 +1,27 @@
 """Hourly order forecasts: a typical total for the weekday, shared out over channels and hours."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import dates_between
 from tillhouse.operators.sales import with_order_columns
 from tillhouse.sources.scratch import materialize
 
-# A day with less than this share of a busy day's orders is taken for an outage or a missing delivery.
-OUTAGE_SHARE = 0.2
+# How much a past day says about a weekday: fully if it is the same, less if both are workdays or both weekend days.
+_LIKENESS = """CASE
+    WHEN weekday(order_date) = weekday THEN 1
+    WHEN (weekday(order_date) >= 5) = (weekday >= 5) THEN 0.2
+    ELSE 0.005
+END"""
 
 
-def forecast_hourly_orders(
-    transactions: DataFrame, first_day: date, days: int = 7, history_days: int = 28
-) -> DataFrame:
+def forecast_hourly_orders(transactions: DataFrame, first_day: date, days: int = 7, fading_days: int = 28) -> DataFrame:
     """Forecast completed orders per channel and hour for ``days`` from ``first_day``, beside the actual ones.
 
-    Every channel with an earlier order is forecast, from the ``history_days`` before ``first_day`` alone.
-    Weekday totals are medians, so one sale day or outage does not carry over into next week.
+    Every order before ``first_day`` counts, with a weight that has halved at an age of ``fading_days`` and never
+    reaches zero. Weekday totals are weighted medians, so one sale day or outage does not carry over into next week.
     """
     day, start = F.col("order_date"), F.lit(first_day)
     hourly = materialize(
@@ -29,10 +31,9 @@ def forecast_hourly_orders(
         .agg(F.count("*").alias("orders"))
     )
     past = hourly.where(day < start)
-    recent = past.where(day >= F.lit(first_day - timedelta(days=history_days)))
-    shares = recent.groupBy("channel", "order_hour").agg(
-        (F.sum("orders") / recent.agg(F.sum("orders")).scalar()).alias("share")
-    )
+    recency = 1 / (1 + F.pow(F.datediff(start, day) / fading_days, 2))
+    weighted = F.sum(recency * F.col("orders"))
+    shares = past.groupBy("channel", "order_hour").agg((weighted / past.agg(weighted).scalar()).alias("share"))
     grid = (
         past.select("channel")
         .distinct()
@@ -40,7 +41,7 @@ def forecast_hourly_orders(
         .selectExpr("*", "weekday(order_date) AS weekday", "explode(sequence(0, 23)) AS order_hour")
     )
     return (
-        grid.join(_weekday_totals(recent), "weekday", "left")
+        grid.join(_weekday_totals(past, recency), "weekday", "left")
         .join(shares, ["channel", "order_hour"], "left")
         .join(hourly, ["channel", "order_date", "order_hour"], "left")
         .selectExpr(
@@ -53,14 +54,9 @@ def forecast_hourly_orders(
     )
 
 
-def _weekday_totals(hourly: DataFrame) -> DataFrame:
-    """The ``typical`` orders of each weekday; one that has no regular day yet gets those of any day."""
+def _weekday_totals(hourly: DataFrame, recency: Column) -> DataFrame:
+    """The ``typical`` orders of each weekday. A day with only a few stray orders has little say in it."""
     totals = hourly.groupBy("order_date").agg(F.sum("orders").alias("total"))
-    busy_day = F.percentile("total", 0.75).over(Window.partitionBy())
-    return (
-        totals.withColumn("is_regular", F.col("total") >= OUTAGE_SHARE * busy_day)
-        .where("is_regular")
-        .selectExpr("*", "explode(sequence(0, 6)) AS weekday")
-        .groupBy("weekday")
-        .agg(F.expr("coalesce(median(if(weekday(order_date) = weekday, total, NULL)), median(total)) AS typical"))
-    )
+    say = F.ceil(1_000_000 * recency * F.expr(_LIKENESS) * F.log1p("total"))
+    weekdays = totals.selectExpr("*", "explode(sequence(0, 6)) AS weekday").groupBy("weekday")
+    return weekdays.agg(F.percentile("total", 0.5, say).alias("typical"))

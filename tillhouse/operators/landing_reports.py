@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.paths import environment, feed_of, is_data_file, is_manifest, path_date
 from tillhouse.functions.records import check_records, describe_fault, is_blank, split_fields
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.reading import numbered
 from tillhouse.sources.landing import VERSION, Landing, LandingArchive
 from tillhouse.sources.scratch import materialize
@@ -35,8 +36,8 @@ def listing(versions: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def preview(landing: Landing, records: int = 5, fields: int = 2, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The first raw ``fields`` of the first ``records`` of each environment and feed, in order of path.
 
-    Types and field counts are not checked, so bad files show too. Only a feed's first file is read, unless
-    it holds too few records.
+    Types and field counts are not checked, so bad files show too. Only a feed's first file is read. Where that
+    holds too few records, four times as many files are, and so on until there are enough.
     """
     series = ["env", "feed"]
     labels = {"env": environment(), "feed": feed_of(feeds=feeds)}
@@ -59,20 +60,28 @@ def preview(landing: Landing, records: int = 5, fields: int = 2, feeds: Sequence
                 )
             )
 
-    first_paths = files.groupBy(*series).agg(F.min("object_path").alias("object_path"))
-    shown = heads(files.join(first_paths, "object_path", "left_semi"))
-    full = shown.where(F.col("position") == records).select(*series)
-    short = materialize(files.join(full, series, "left_anti"))
-    if short.isEmpty():
-        return shown
-    return shown.join(full, series, "left_semi").unionByName(heads(short))
+    shown, taken = [], 1
+    while True:
+        place = F.row_number().over(Window.partitionBy(*series).orderBy("object_path"))
+        firsts = materialize(files.withColumn("place", place).where(F.col("place") <= taken + 1))
+        found = heads(firsts.where(F.col("place") <= taken))
+        full = found.where(F.col("position") == records)
+        short = materialize(firsts.where(F.col("place") > taken).join(full, series, "left_anti").select(*series))
+        if short.isEmpty():
+            return union_all([*shown, found])
+        shown.append(found.join(short, series, "left_anti"))
+        files, taken = files.join(short, series, "left_semi"), 4 * taken
 
 
 def bad_records(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Every record, in every version of every data file, that would get its file rejected."""
-    records = _data_lines(archive, feeds).where(~F.col("is_header") & ~is_blank())
+    lines = archive.rows.where(is_data_file(feeds=feeds))
+    headers = lines.groupBy(*VERSION).agg(F.min("line_no").alias("line_no"))
     # A plain filter on the fault would be pushed below the parser and split the line again for every field.
-    bad = check_records(records, feeds).selectExpr("*", "explode(if(fault IS NULL, NULL, array(fault))) AS found")
+    faulty = check_records(lines.where(~is_blank()), feeds).selectExpr(
+        *VERSION, "line_text", "inline(if(fault IS NULL, NULL, array(struct(line_no, fault AS found))))"
+    )
+    bad = faulty.join(headers, [*VERSION, "line_no"], "left_anti")
     return bad.withColumn("error", describe_fault(feeds, "found")).selectExpr(
         *VERSION, "line_no", "error.kind AS error_kind", "error.column_name", "line_text"
     )
@@ -87,8 +96,9 @@ def header_mismatches(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) ->
     """
     declared = F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(feed.column_names)) for feed in feeds])
     return (
-        _data_lines(archive, feeds)
-        .where("is_header")
+        archive.rows.groupBy(*VERSION)
+        .agg(F.min_by("line_text", "line_no").alias("line_text"))
+        .where(is_data_file(feeds=feeds))
         .withColumns({"feed": feed_of(feeds=feeds), "header": F.ltrim("line_text", F.lit("\ufeff"))})
         .withColumns({"declared": declared, "found": split_fields("header")})
         .selectExpr("*", "posexplode(arrays_zip(declared, coalesce(found, array())))")
@@ -104,10 +114,3 @@ def header_mismatches(archive: LandingArchive, feeds: Sequence[Feed] = FEEDS) ->
             END AS drift""",
         )
     )
-
-
-def _data_lines(archive: LandingArchive, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines of every version of every data file, each with ``is_header``."""
-    firsts = materialize(archive.rows.groupBy(*VERSION).agg(F.min("line_no").alias("first")))
-    lines = archive.rows.join(firsts.where(is_data_file(feeds=feeds)), list(VERSION))
-    return lines.selectExpr("* EXCEPT (first)", "line_no = first AS is_header")

@@ -1,20 +1,24 @@
 """Looking rows up in a table of members that may be of any size, by ids that may be badly skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
 
+MAX_HOT_IDS = 100_000
+
 
 @dataclass(frozen=True)
 class LookupLimits:
     """When a lookup is broadcast, and how its work is shared out when it is not.
 
-    Up to ``few_rows`` members are broadcast as they are, and more if they measure at most ``broadcast_bytes``.
-    Beyond that the join shuffles, and an id with more than ``rows_per_task`` is spread over several tasks.
+    Members are broadcast if they measure at most ``broadcast_bytes``. Beyond that the join shuffles, and an id with
+    more than ``rows_per_task`` is spread over several tasks. Members that supply no column are first cut down to
+    their repeated ids, unless there are only ``few_rows``.
     """
 
     few_rows: int = 10_000
@@ -22,11 +26,51 @@ class LookupLimits:
     rows_per_task: int = 1_000_000
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """What the rows take up in a hash table: their text, plus a fixed share for each row and column."""
-    widths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    fixed = f"{32 + 12 * len(rows.columns)}L"
-    return rows.selectExpr(f"coalesce(sum({' + '.join([fixed, *widths])}), 0)").first()[0]
+def left_join_all(
+    rows: DataFrame,
+    members: Mapping[str, DataFrame],
+    spread_by: Sequence[str],
+    scope: Sequence[str] = (),
+    limits: LookupLimits = LookupLimits(),
+    known_bytes: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Left-join each table of ``members`` on its id column within ``scope``, broadcast or salted as its size demands.
+
+    One job weighs all the tables that are not in ``known_bytes``, and one pass over the rows finds the hot ids of
+    all that are too large.
+    """
+    sizes = dict(known_bytes or {})
+    sizes |= sizes_in_bytes({name: table for name, table in members.items() if name not in sizes})
+    large = [name for name in members if sizes[name] > limits.broadcast_bytes]
+    if large:
+        ids = rows.unpivot(list(scope), large, "_column", "_id")
+        hot = hot_ids(ids, ids.columns, limits.rows_per_task)
+    for name, table in members.items():
+        if name in large:
+            own = hot.where(F.col("_column") == name).select(*scope, F.col("_id").alias(name), "_salts")
+            rows = salted_left_join(rows, table, [*scope, name], own, spread_by)
+        else:
+            rows = rows.join(F.broadcast(table), [*scope, name], "left")
+    return rows
+
+
+def fixed_bytes(columns: int) -> int:
+    """What a row takes up in a hash table, apart from its text."""
+    return 32 + 12 * columns
+
+
+def sizes_in_bytes(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """What each table takes up in a hash table."""
+
+    def weighed(name: str, rows: DataFrame) -> DataFrame:
+        widths = [f"coalesce(octet_length(`{column}`), 0)" for column, kind in rows.dtypes if kind == "string"]
+        size = " + ".join([f"{fixed_bytes(len(rows.columns))}L", *widths])
+        return rows.selectExpr(f"'{name}' AS name", f"{size} AS size")
+
+    if not tables:
+        return {}
+    totals = union_all(weighed(name, rows) for name, rows in tables.items()).groupBy("name").sum("size")
+    return dict.fromkeys(tables, 0) | dict(totals.collect())
 
 
 def repeated_members(members: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,12 +82,13 @@ def repeated_members(members: DataFrame, key: Sequence[str]) -> DataFrame:
 def hot_ids(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
     """The ids with more than ``rows_per_task``, each with the number of ``_salts`` that it needs.
 
-    The counts are estimated from a sample. They decide only how a join is shared out, never its result.
+    The counts are estimated from a sample. They decide only how a join is shared out, never its result. The list
+    holds the ``MAX_HOT_IDS`` hottest, so that it can be broadcast.
     """
     fraction = min(1.0, 100 / rows_per_task)
     counted = rows.select(*key).dropna().sample(fraction, seed=0).groupBy(*key).count()
     salts = counted.select(*key, F.ceil(F.col("count") / (fraction * rows_per_task)).alias("_salts"))
-    return materialize(salts.where("_salts > 1"))
+    return materialize(salts.where("_salts > 1").orderBy(F.desc("_salts"), *key).limit(MAX_HOT_IDS))
 
 
 def salted_left_join(
@@ -56,6 +101,7 @@ def salted_left_join(
     key, salts, scattered = list(key), F.coalesce("_salts", F.lit(1)), F.xxhash64(*spread_by)
     has_id = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
     salt = F.when(has_id, F.pmod(scattered, salts)).otherwise(scattered)
+    hot = F.broadcast(hot)
     salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     copies = members.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.drop("_salts").hint("merge"), [*key, "_salt"], "left").drop("_salt")

@@ -52,10 +52,10 @@ def key_faults(rows: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
 def repeated_transaction_ids(fact: DataFrame) -> DataFrame:
     """The ids on several fact rows, with the number of those rows and of the files that they came from."""
     # A path date has one current file, so the dates count the files and the long paths stay out of the shuffle.
-    counted = fact.dropna(subset=["transaction_id"]).groupBy("transaction_id")
-    return counted.agg(F.count("*").alias("fact_rows"), F.expr("count(DISTINCT struct(_file_date)) AS files")).where(
-        "fact_rows > 1"
-    )
+    # The calendar bounds each id's set of dates, which spares the second shuffle of a distinct count.
+    files = F.size(F.collect_set(F.struct("_file_date"))).cast("bigint")
+    ids = fact.dropna(subset=["transaction_id"]).groupBy("transaction_id")
+    return ids.agg(F.count("*").alias("fact_rows"), files.alias("files")).where("fact_rows > 1")
 
 
 def snapshot_key_faults(silver: Silver) -> DataFrame:

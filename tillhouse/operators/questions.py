@@ -1,129 +1,57 @@
-"""Answering plain-English questions by looking their phrases up in a vocabulary.
+"""Answering conversations of plain-English questions from the semantic model, or turning them down.
 
-The vocabulary is a table: the model's names and synonyms, everyday wording, and the labels and dates that occur
-in the data. Questions are cut into phrases and joined with it, and what they mention becomes a metrics request.
-There is no grammar to misread: a question with a word that the vocabulary lacks is turned down, not guessed at.
+A question is answered only if every word of it is understood and it comes to a complete request. There is no default
+metric and no guessing. Each answer says how the question was read, and gives a SQL query with the same figures.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.requests import answer_requests, nearest_terms
+from tillhouse.functions.numbers import MONEY
+from tillhouse.operators.requests import DATE_DIMENSION, answer_requests, nearest_terms
 from tillhouse.operators.semantic import SemanticModel, SemanticView
-from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.scratch import materialize, write_out
-
-# What a phrase can be. One that is several of these at once is taken for the first.
-ROLES = ("metric", "dimension", "follow_up", "rank", "filler", "value")
-
-DATE_DIMENSION = "order_date"
-
-# The phrases that take in a ``day``, given the ``latest`` day with data.
-_PERIODS = (
-    "string(day)",
-    *[f"date_format(day, '{layout}{year}')" for layout in ("MMMM", "d MMMM", "MMMM d") for year in ("", " y")],
-    *[
-        f"get(array('first', 'second', 'third', 'fourth'), int((day(day) - 1) / 7)) || ' week of ' "
-        f"|| date_format(day, 'MMMM{year}')"
-        for year in ("", " y")
-    ],
-    "if(day = latest, 'today', NULL)",
-    "if(day = latest - 1, 'yesterday', NULL)",
-    "if(trunc(day, 'week') = trunc(latest, 'week'), 'this week', NULL)",
-    "if(trunc(day, 'week') = trunc(latest, 'week') - 7, 'last week', NULL)",
-    "if(trunc(day, 'week') = trunc(latest, 'week') - 7 AND weekday(day) >= 5, 'last weekend', NULL)",
-    "if(trunc(day, 'month') = trunc(latest, 'month'), 'this month', NULL)",
-    "if(trunc(day, 'month') = trunc(add_months(latest, -1), 'month'), 'last month', NULL)",
-)
-
-
-@dataclass(frozen=True)
-class Wording:
-    """Everyday phrases beyond the model's own synonyms.
-
-    ``terms`` is keyed by a metric or dimension, ``values`` by a dimension and one of its values, and ``ranks``
-    by ``DESC`` or ``ASC``. ``fillers`` change nothing. ``default_metric`` serves a question that names none.
-    """
+from tillhouse.operators.wording import Wording, read_questions
+from tillhouse.sources.scratch import materialize
 
-    terms: Mapping[str, Sequence[str]]
-    values: Mapping[tuple[str, str], Sequence[str]]
-    ranks: Mapping[str, Sequence[str]]
-    follow_ups: Sequence[str]
-    fillers: Sequence[str]
-    default_metric: str
+# A ranking is first cut down in this many parts, so that no task sorts all the groups of a large answer.
+_RANKING_PARTS = 256
 
 
 def answer_questions(view: SemanticView, wording: Wording, questions: DataFrame) -> DataFrame:
-    """Answer each ``request_id`` and ``question``; a follow-up builds on the one before in its ``conversation``.
+    """Answer each ``question_id``, ``conversation_id``, ``asked_at`` and ``question``, with one scan of the fact.
 
-    An ``answered`` question has a row per group, in order of ``position``, with the ``interpretation`` and a
-    read-only ``sql`` query on the published model that gives the same figures. Any other is ``unclear``.
+    An ``answered`` question has a row per group and ``metric``. ``group_1`` and ``group_2`` are the values grouped by,
+    and ``position`` is the place in a ranking. If no group occurs, there is one row without a metric. A question that
+    is turned down is ``unclear``, and its ``interpretation`` says why.
     """
-    requests = materialize(interpret(view.model, vocabulary(view, wording), questions, wording.default_metric))
-    answers = answer_requests(view, requests.where("outcome = 'answered'"))
-    by_rank = F.expr("CASE rank WHEN 'DESC' THEN -metric_value WHEN 'ASC' THEN metric_value END")
-    keys = [by_rank, F.expr("try_cast(group_value AS bigint)"), F.col("group_value")]
-    position = F.row_number().over(Window.partitionBy("request_id").orderBy(*[key.asc_nulls_last() for key in keys]))
-    return requests.join(answers, "request_id", "left").select(
+    requests = materialize(interpret(view.model, wording, questions).withColumn("request_id", F.col("question_id")))
+    measured = answer_requests(view, requests.where("outcome = 'answered'"), carry=["metrics", "top", "least"])
+    figures = ", ".join(f"'{term.name}', CAST({term.name} AS {MONEY})" for term in view.model.metrics)
+    answers = _ranked(measured.withColumn("figures", F.expr(f"transform(metrics, name -> map({figures})[name])")))
+    rows = answers.selectExpr(
         "request_id",
-        "question",
-        "outcome",
-        "interpretation",
-        "sql",
-        position.alias("position"),
-        "group_value",
-        "metric_value",
-    )
-
-
-def vocabulary(view: SemanticView, wording: Wording) -> DataFrame:
-    """Every known ``phrase`` with its ``role``, the ``name`` it refers to and, for a filter, its ``values``."""
-    model = view.model
-    stated = [
-        *[
-            (phrase, role, term.name, None)
-            for role, terms in (("metric", model.metrics), ("dimension", model.dimensions))
-            for term in terms
-            for phrase in (*term.spellings, *wording.terms.get(term.name, ()))
-        ],
-        *[(phrase, "value", *label) for label, phrases in wording.values.items() for phrase in phrases],
-        *[(phrase, "rank", order, None) for order, phrases in wording.ranks.items() for phrase in phrases],
-        *[(phrase, "follow_up", "", None) for phrase in wording.follow_ups],
-        *[(phrase, "filler", "", None) for phrase in wording.fillers],
-    ]
-    labels = write_out(
-        view.overview().where("dimension_value IS NOT NULL").selectExpr("dimension AS name", "dimension_value AS value")
-    )
-    periods = (
-        labels.where(F.col("name") == DATE_DIMENSION)
-        .selectExpr("*", "date(value) AS day", "max(date(value)) OVER (PARTITION BY name) AS latest")
-        .selectExpr(f"explode(array({', '.join(_PERIODS)})) AS phrase", "'value' AS role", "name", "value")
-    )
-    # A bare number could be an hour, a day or a count, so only labels with a letter are recognised.
-    named = labels.where(r"value RLIKE r'\p{L}'").selectExpr("value AS phrase", "'value' AS role", "name", "value")
-    return (
-        inline_rows(view.table.sparkSession, stated, "phrase string, role string, name string, value string")
-        .unionByName(periods)
-        .unionByName(named)
-        .groupBy(_plain("phrase").alias("phrase"), "role", "name")
-        .agg(F.collect_set("value").alias("values"))
-        .where("phrase != ''")
+        "position",
+        "get(group_values, 0) AS group_1",
+        "get(group_values, 1) AS group_2",
+        "inline(arrays_zip(metrics, figures)) AS (metric, metric_value)",
     )
+    readings = requests.select("request_id", "question_id", "question", "outcome", "interpretation", "sql")
+    return readings.join(rows, "request_id", "left").drop("request_id")
 
 
-def interpret(model: SemanticModel, known: DataFrame, questions: DataFrame, default_metric: str) -> DataFrame:
+def interpret(model: SemanticModel, wording: Wording, questions: DataFrame) -> DataFrame:
     """Turn questions into the requests that ``answer_requests`` takes, each with its ``outcome``."""
-    if "conversation" not in questions.columns:
-        questions = questions.withColumn("conversation", F.lit(0))
-    worded = questions.select("conversation", "request_id", "question", F.split(_plain("question"), " ").alias("words"))
-    mentioned = worded.join(_mentions(worded, write_out(known)), "request_id", "left")
-    requests = _with_follow_ups(model, _stated(model, mentioned)).fillna(default_metric, ["metric"])
-
-    conditions = "transform(filters, one -> one.dimension || ' is ' || array_join(one.values, ' or '))"
-    reading = f"concat_ws(' ', metric, 'by ' || dimension, 'where ' || nullif(array_join({conditions}, ' and '), ''))"
+    # Stored, so that the long expressions that read a question are not copied into each of their uses.
+    stated = materialize(read_questions(model, wording, questions))
+    requests = _with_stand_ins(wording, _with_follow_ups(model, stated.withColumn("fault", _fault(model))))
+    conditions = "transform(filters, one -> one.dimension || ' is \"' || array_join(one.values, '\" or \"') || '\"')"
+    reading = f"""concat_ws(' ',
+        array_join(metrics, ' and '),
+        coalesce('for the ' || if(least, 'bottom ', 'top ') || top || ' of ', 'by ')
+            || nullif(array_join(groups, ' and '), ''),
+        'where ' || nullif(array_join({conditions}, ' and '), ''),
+        'from ' || first_day || ' to ' || last_day
+    )"""
     return requests.select(
         "*",
         F.expr("if(fault IS NULL, 'answered', 'unclear') AS outcome"),
@@ -132,108 +60,79 @@ def interpret(model: SemanticModel, known: DataFrame, questions: DataFrame, defa
     )
 
 
-def _stated(model: SemanticModel, mentioned: DataFrame) -> DataFrame:
-    """What each question says by itself: its metrics, groups, rank, a list of values per dimension, and any fault."""
-    # A dimension is grouped by if it is named other than beside one of its values ("gold tier"), or if
-    # several of its values are named ("evenings" and "mornings").
-    is_group = """CASE m.role
-        WHEN 'dimension' THEN NOT exists(
-            mentions, v -> v.role = 'value' AND v.name = m.name AND (v.stop = m.start OR v.start = m.stop))
-        WHEN 'value' THEN exists(mentions, v -> v.role = 'value' AND v.name = m.name AND v.start != m.start)
-    END"""
-    is_covered = "exists(mentions, m -> at >= m.start AND at < m.stop)"
-    stated = mentioned.withColumn("mentions", F.expr("coalesce(mentions, array())")).selectExpr(
-        "conversation",
-        "request_id",
-        "question",
-        f"filter(words, (word, at) -> word != '' AND NOT {is_covered}) AS unknown",
-        "exists(mentions, m -> m.role IN ('metric', 'dimension', 'value', 'rank')) AS has_subject",
-        "get(words, 0) <=> 'and' OR exists(mentions, m -> m.role = 'follow_up') AS follows",
-        "array_distinct(filter(mentions, m -> m.role = 'metric').name) AS metrics",
-        f"array_distinct(filter(mentions, m -> {is_group}).name) AS groups",
-        "get(filter(mentions, m -> m.role = 'rank').name, 0) AS rank",
-        *[
-            f"flatten(filter(mentions, m -> m.role = 'value' AND m.name = '{term.name}').values) AS {term.name}"
-            for term in model.dimensions
-        ],
-    )
+def _fault(model: SemanticModel) -> Column:
+    """Why a question cannot be answered, whatever came before it."""
     suggestions = F.array_join(nearest_terms(F.get("unknown", 0), [*model.metrics, *model.dimensions]), ", ")
     not_understood = F.format_string("Not understood: %s. Try: %s.", F.array_join("unknown", ", "), suggestions)
-    fault = (
+    return (
         F.when(F.array_size("unknown") > 0, not_understood)
-        .when(~F.col("has_subject"), "Name a metric, a dimension or a value.")
-        .when(F.expr("array_size(metrics) > 1 OR array_size(groups) > 1"), "Ask for one metric by one dimension.")
+        .when(F.expr("array_size(groupings) > 1 OR array_size(periods) > 1"), "Name one grouping and one period.")
+        .when(F.expr("exists(periods, p -> (p.first_day <= p.last_day) IS NOT TRUE)"), "There is no such period.")
+        .when(F.expr("NOT follows AND array_size(metrics) = 0"), "Name a metric.")
     )
-    return stated.withColumn("fault", fault)
 
 
 def _with_follow_ups(model: SemanticModel, stated: DataFrame) -> DataFrame:
-    """Let a follow-up take from the questions before it whatever it does not state itself, faults included."""
-    asked = Window.partitionBy("conversation").orderBy("request_id")
-    thread = Window.partitionBy("conversation", "thread").orderBy("request_id")
+    """Let a follow-up keep whatever it does not state itself from its conversation's latest answered question."""
+    in_order = ["asked_at", "question_id"]
+    conversation = Window.partitionBy("conversation_id").orderBy(*in_order)
+    thread = Window.partitionBy("conversation_id", "thread").orderBy(*in_order)
 
     def inherited(expression: str) -> Column:
-        return F.last(F.expr(expression), ignorenulls=True).over(thread)
+        return F.last(F.expr(f"if(fault IS NULL, {expression}, NULL)"), ignorenulls=True).over(thread)
 
-    filters = [
-        F.struct(F.lit(name).alias("dimension"), inherited(f"nullif(sort_array({name}), array())").alias("values"))
-        for name in (term.name for term in model.dimensions)
-    ]
-    return stated.withColumn("thread", F.count_if(~F.col("follows")).over(asked)).select(
-        "request_id",
+    def values_of(name: str) -> Column:
+        return inherited(f"nullif(filter(conditions, one -> one.dimension = '{name}').value, array())")
+
+    filters = [F.struct(F.lit(d.name).alias("dimension"), values_of(d.name).alias("values")) for d in model.dimensions]
+    threaded = stated.withColumn("thread", F.count_if(F.expr("fault IS NULL AND NOT follows")).over(conversation))
+    completed = threaded.select(
+        "question_id",
         "question",
-        inherited("fault").alias("fault"),
-        inherited("rank").alias("rank"),
-        inherited("get(metrics, 0)").alias("metric"),
-        inherited("get(groups, 0)").alias("dimension"),
+        F.expr("coalesce(fault, if(thread = 0, 'There is no answered question to follow.', NULL)) AS fault"),
+        inherited("nullif(metrics, array())").alias("metrics"),
+        inherited("get(groupings, 0)").alias("grouping"),
+        inherited("get(periods, 0)").alias("period"),
         F.filter(F.array(*filters), lambda one: one["values"].isNotNull()).alias("filters"),
     )
+    groups = "coalesce(grouping.dimensions, array()) AS groups"
+    return completed.selectExpr("* EXCEPT (grouping, period)", groups, "grouping.top", "grouping.least", "period.*")
 
 
-def _mentions(worded: DataFrame, known: DataFrame) -> DataFrame:
-    """Each question's known phrases from left to right, without those that lie inside a longer one."""
-    lengths = known.selectExpr("collect_set(array_size(split(phrase, ' ')))").first()[0]
-    phrases = (
-        worded.selectExpr("request_id", "words", "posexplode(words) AS (start, word)")
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where("start + length <= array_size(words)")
-        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
-        .selectExpr("request_id", "start", "start + length AS stop", "phrase")
-    )
-    precedence = F.array_position(F.lit(list(ROLES)), F.col("role"))
-    earlier = Window.partitionBy("request_id").orderBy("start", F.desc("stop"), precedence, "name")
-    return (
-        phrases.join(known, "phrase")
-        .withColumn("covered", F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("covered IS NULL OR stop > covered")
-        .groupBy("request_id")
-        .agg(F.expr("sort_array(collect_list(struct(start, stop, role, name, values))) AS mentions"))
-    )
+def _with_stand_ins(wording: Wording, requests: DataFrame) -> DataFrame:
+    for (metric, dimension, counted), stand_in in wording.stand_ins.items():
+        others = f"exists(filters, one -> one.dimension = '{dimension}' AND one.values != array('{counted}'))"
+        replaced = f"transform(metrics, name -> if(name = '{metric}' AND {others}, '{stand_in}', name))"
+        requests = requests.withColumn("metrics", F.expr(f"array_distinct({replaced})"))
+    return requests
 
 
-def _plain(text: str) -> Column:
-    """Lower-case words with single spaces and without plural endings; applied to questions and phrases alike."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(F.regexp_replace(words, r"(?<=\S\S)ies(?!\S)", "y"), r"(?<=\S\S[^ su])s(?!\S)", "")
+def _ranked(answers: DataFrame) -> DataFrame:
+    """Keep the ``top`` groups of each ranking by its first metric. Null figures come last, and ties go by value."""
+    keys = [F.expr("if(least, figures[0], -figures[0])"), F.expr("get(group_values, 0)")]
+    answers = answers.withColumn("part", F.pmod(F.xxhash64("group_values"), F.lit(_RANKING_PARTS)))
+    for part in (F.col("part"), F.expr("if(top IS NULL, part, 0)")):
+        place = F.row_number().over(Window.partitionBy("request_id", part).orderBy(*map(F.asc_nulls_last, keys)))
+        answers = answers.withColumn("position", F.when(F.col("top").isNotNull(), place))
+        answers = answers.where("top IS NULL OR position <= top")
+    return answers
 
 
 def _as_sql(model: SemanticModel) -> Column:
     terms = [*model.metrics, *model.dimensions]
-    meaning = F.map_from_arrays(F.lit([term.name for term in terms]), F.lit([term.expression for term in terms]))
-
-    def literal(value: Column) -> Column:
-        return F.format_string("'%s'", F.regexp_replace(value, r"['\\]", r"\\$0"))
-
-    def condition(one: Column) -> Column:
-        values = F.array_join(F.transform(one["values"], literal), ", ")
-        return F.format_string("string(%s) IN (%s)", meaning[one["dimension"]], values)
-
-    metric, dimension = F.col("metric"), F.col("dimension")
-    return F.concat_ws(
-        " ",
-        F.lit("SELECT"),
-        F.concat(meaning[dimension], F.lit(" AS "), dimension, F.lit(",")),
-        F.format_string(f"%s AS %s FROM {model.name}", meaning[metric], metric),
-        F.concat(F.lit("WHERE "), F.nullif(F.array_join(F.transform("filters", condition), " AND "), F.lit(""))),
-        F.expr("nvl2(dimension, 'GROUP BY 1 ORDER BY ' || coalesce('2 ' || rank, '1') || ' NULLS LAST', NULL)"),
+    meaning = f"map({', '.join(f'{term.name!r}, {term.expression!r}' for term in terms)})"
+    literal = r"""chr(39) || regexp_replace(value, r"['\\{]", r'\\$0') || chr(39)"""
+    values = f"array_join(transform(one.values, value -> {literal}), ', ')"
+    days = """ " BETWEEN DATE '" || first_day || "' AND DATE '" || last_day || "'" """
+    period = f"{meaning}['{DATE_DIMENSION}'] || {days}"
+    conditions = f"transform(filters, one -> 'string(' || {meaning}[one.dimension] || ') IN (' || {values} || ')')"
+    return F.expr(
+        f"""concat_ws(' ',
+            'SELECT', array_join(transform(groups || metrics, name -> {meaning}[name] || ' AS ' || name), ', '),
+            'FROM {model.name}',
+            'WHERE ' || nullif(concat_ws(' AND ', {conditions}, {period}), ''),
+            'GROUP BY ALL',
+            'ORDER BY 2' || if(least, '', ' DESC') || ' NULLS LAST, string(' || get(groups, 0) || ') NULLS LAST LIMIT '
+                || top
+        )"""
     )

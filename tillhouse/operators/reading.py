@@ -73,7 +73,7 @@ def numbered(lines: DataFrame, key: Sequence[str], keep: Sequence[str]) -> Itera
     ).persist()
     position = """CASE
         WHEN line_id BETWEEN first_line_id AND last_line_id THEN line_id + line_shift
-        ELSE raise_error('The cache was cleared and the files were split differently; read them again')
+        ELSE raise_error('A file changed or was split differently while it was being read; read it again')
     END"""
     try:
         yield counted.join(materialize(_block_shifts(counted, key)), [*key, "block"], "left").selectExpr(

@@ -1,8 +1,8 @@
 """Answering a whole table of metrics requests with one scan of the fact.
 
-Requests are data, never SQL. A fact row meets the requests that it serves through an equi-join on the values
-they filter by, and requests that ask for the same rows share the work, so the cost follows the number of
-different questions, not the number of requests.
+Requests are data, never SQL. The fact is aggregated once for each set of dimensions that some request needs, and
+those totals meet the requests through an equi-join on the values filtered by. So the cost follows the number of
+different kinds of request, and no fact row is ever joined.
 """
 
 import string
@@ -12,66 +12,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.frames import join_groups
 from tillhouse.operators.semantic import SemanticModel, SemanticView, Term
+from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize
 
-# Which fact rows a request reads (the dimensions it filters, and a key of their values), and how it groups them.
-_SLICE = ("filtered", "filter_key", "dimension")
+DATE_DIMENSION = "order_date"
 
+# The totals that one request reads are joined in this many parts, so that a request for everything is no hot key.
+_SALTS = 16
 
-def answer_requests(view: SemanticView, requests: DataFrame) -> DataFrame:
-    """Answer requests that name a ``metric``, optionally a ``dimension``, and ``filters``.
 
-    ``filters`` is an array of ``(dimension, values)``: a row passes if each such dimension, as text, is one
-    of its values. Returns ``request_id``, ``group_value`` and ``metric_value``: a row per group that occurs,
-    or exactly one row for a request without a dimension.
+def answer_requests(view: SemanticView, requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Answer requests with ``groups`` of dimensions, ``filters``, and a ``first_day`` and ``last_day`` or nulls.
+
+    ``filters`` is an array of ``(dimension, values)``: a row passes if each such dimension, as text, is one of its
+    values. Returns ``request_id``, the columns to ``carry``, ``group_values`` and every metric: a row per group that
+    occurs, or exactly one row for a request without groups.
     """
     # A request with several values per filter is the sum of one slice per combination of them.
     keys = f"""aggregate(filters, array(string('')), (keys, one) -> flatten(
         transform(keys, key -> transform(array_distinct(one.values), value -> key || {_key_part("value")}))
     ))"""
+    needed = f"filters.dimension || groups || if(first_day IS NULL, array(), array('{DATE_DIMENSION}'))"
     slices = materialize(
         requests.selectExpr(
             "request_id",
-            "metric",
-            "dimension",
+            *carry,
+            "groups",
+            "first_day",
+            "last_day",
+            f"array_join(array_sort(array_distinct({needed})), ' ') AS needed",
             "array_join(filters.dimension, ' ') AS filtered",
             f"explode_outer({keys}) AS filter_key",
         )
     )
-    chosen = " ".join(
-        f"WHEN '{term.name}' THEN {f'zeroifnull({term.name})' if term.is_count else term.name}"
-        for term in view.model.metrics
-    )
+    salted = slices.withColumn("salt", F.explode(F.expr(f"sequence(0, {_SALTS - 1})")))
+    in_period = f"first_day IS NULL OR date(texts['{DATE_DIMENSION}']) BETWEEN first_day AND last_day"
+    matched = _totals(view, slices).join(salted, ["needed", "filtered", "filter_key", "salt"]).where(in_period)
+    ungrouped = slices.where("array_size(groups) = 0")
     return (
-        join_groups(slices, _measure(view, slices).withColumn("occurs", F.lit(True)), _SLICE, "left")
-        .where("occurs OR dimension IS NULL")
-        .groupBy("request_id", "group_value")
-        .agg(F.expr(f"CAST(sum(CASE metric {chosen} END) AS {MONEY}) AS metric_value"))
+        matched.unionByName(ungrouped, allowMissingColumns=True)
+        .groupBy("request_id", *carry, F.expr("transform(groups, name -> texts[name]) AS group_values"))
+        .agg(*[F.sum(term.name).alias(term.name) for term in view.model.metrics])
+        .fillna(0, [term.name for term in view.model.metrics if term.is_count])
     )
 
 
-def _measure(view: SemanticView, slices: DataFrame) -> DataFrame:
-    """All metrics per distinct slice and ``group_value``."""
-    wanted = materialize(slices.select(*_SLICE).distinct())
-    # There are no more shapes than combinations of the model's dimensions.
-    shapes = wanted.select("filtered", "dimension").distinct().collect()
-    texts = {term.name: f"string({term.expression})" for term in view.model.dimensions}
-
-    offers = [
-        f"'{filtered}', concat({', '.join(_key_part(texts[name]) for name in filtered.split())})"
-        for filtered in sorted({shape.filtered for shape in shapes} or {""})
-    ]
-    grouped_by = sorted({shape.dimension for shape in shapes} - {None})
-    groups = " ".join(f"WHEN '{name}' THEN {texts[name]}" for name in grouped_by)
+def _totals(view: SemanticView, slices: DataFrame) -> DataFrame:
+    """All metrics by the ``texts`` of each ``needed`` set of dimensions, once for each way that it is ``filtered``."""
+    # There are no more shapes than pairs of subsets of the model's dimensions.
+    shapes = slices.select("needed", "filtered").distinct().collect()
+    sets = sorted({shape.needed for shape in shapes}) or [""]
+    names = sorted({DATE_DIMENSION, *" ".join(sets).split()})
+    bits = {name: 1 << bit for bit, name in enumerate(reversed(names))}
+    numbered = [(sum(bits.values()) - sum(map(bits.get, shape.needed.split())), *shape) for shape in shapes]
+    listed = inline_rows(slices.sparkSession, numbered, "absent long, needed string, filtered string")
+    texts = ", ".join(f"'{name}', string(_{name})" for name in names)
+    key = f"aggregate(array_remove(split(filtered, ' '), ''), '', (key, name) -> key || {_key_part('texts[name]')})"
     return (
         view.rows()
-        .selectExpr("*", f"stack({len(offers)}, {', '.join(offers)}) AS (filtered, filter_key)")
-        .join(wanted, ["filtered", "filter_key"])
-        .withColumn("group_value", F.expr(f"CASE dimension {groups} END" if groups else "string(NULL)"))
-        .groupBy(*_SLICE, "group_value")
-        .agg(*[term.column() for term in view.model.metrics])
+        .selectExpr("*", *[f"{view.model.dimension(name).expression} AS _{name}" for name in names])
+        .groupingSets([[f"_{name}" for name in needed.split()] for needed in sets], *[f"_{name}" for name in names])
+        .agg(F.grouping_id().alias("absent"), *[term.column() for term in view.model.metrics])
+        .withColumns({"texts": F.expr(f"map({texts})"), "salt": F.expr(f"pmod(hash(_{', _'.join(names)}), {_SALTS})")})
+        .join(F.broadcast(listed), "absent")
+        .withColumn("filter_key", F.expr(key))
     )
 
 
@@ -87,12 +92,16 @@ def answer_in_business_words(view: SemanticView, requests: DataFrame) -> DataFra
     ``suggestions`` of known terms; the others are ``ok``.
     """
     resolved = resolve_terms(view.model, requests)
-    answers = answer_requests(view, resolved.where("outcome = 'ok'"))
-    return (
-        resolved.join(answers.withColumn("answered", F.lit(True)), "request_id", "left")
-        .where("answered OR outcome != 'ok'")
-        .select("request_id", "outcome", "metric", "dimension", "group_value", "metric_value", "suggestions")
+    always = F.lit(None).cast("date")
+    asked = resolved.where("outcome = 'ok'").withColumns(
+        {"groups": F.array_compact(F.array("dimension")), "first_day": always, "last_day": always}
+    )
+    chosen = " ".join(f"WHEN '{term.name}' THEN {term.name}" for term in view.model.metrics)
+    answers = answer_requests(view, asked, carry=["outcome", "metric", "dimension", "suggestions"]).withColumns(
+        {"group_value": F.get("group_values", 0), "metric_value": F.expr(f"CAST(CASE metric {chosen} END AS {MONEY})")}
     )
+    rows = answers.unionByName(resolved.where("outcome != 'ok'"), allowMissingColumns=True)
+    return rows.select("request_id", "outcome", "metric", "dimension", "group_value", "metric_value", "suggestions")
 
 
 def resolve_terms(model: SemanticModel, requests: DataFrame) -> DataFrame:

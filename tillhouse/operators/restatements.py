@@ -112,8 +112,9 @@ def event_lateness(transactions: DataFrame) -> DataFrame:
 def summaries_overtaken(summaries: DataFrame, bronze: DataFrame) -> DataFrame:
     """The summarised days that have gained or lost transactions since their summary was written.
 
-    A day is summarised once, so these are the ones that a refresh could change. ``rows_added`` came in
-    deliveries that the summary did not see, and ``rows_withdrawn`` were in ones that have been displaced since.
+    A day is summarised once, so these are the ones that a refresh could change. The rows that were current then and
+    those that are now are compared as multisets: ``rows_added`` and ``rows_withdrawn`` are what each side has more.
+    So a changed sale is one of each, and a reload of the same rows is nothing.
     """
     loads = materialize(_ranked_loads(bronze))
     # A load was current from its arrival until the first better load of its day came.
@@ -121,17 +122,17 @@ def summaries_overtaken(summaries: DataFrame, bronze: DataFrame) -> DataFrame:
     reigns = loads.select(*LOAD, F.min("_loaded_at").over(better).alias("displaced_at"))
     was_current = "_loaded_at <= generated_at AND generated_at < displaced_at"
     is_new = "generated_at < _loaded_at AND displaced_at IS NULL"
+    # There is one summary per calendar day, so their dates and times can be broadcast.
     return (
         with_order_columns(bronze)
-        .groupBy(*LOAD, "order_date")
-        .count()
-        .join(reigns, list(LOAD))
-        .join(summaries, "order_date")
+        .join(F.broadcast(summaries.select("order_date", "generated_at")), "order_date")
+        .join(materialize(reigns), list(LOAD))
+        .withColumn("change", F.expr(f"CASE WHEN {is_new} THEN 1 WHEN {was_current} THEN -1 END"))
+        .where("change IS NOT NULL")
+        .groupBy("order_date", "generated_at", *TRANSACTION.column_names)
+        .agg(F.sum("change").alias("change"))
         .groupBy("order_date", "generated_at")
-        .agg(
-            F.expr(f"sum(if({is_new}, count, 0)) AS rows_added"),
-            F.expr(f"sum(if({was_current}, count, 0)) AS rows_withdrawn"),
-        )
+        .agg(F.expr("sum(greatest(change, 0)) AS rows_added"), F.expr("sum(greatest(-change, 0)) AS rows_withdrawn"))
         .where("rows_added + rows_withdrawn > 0")
     )
 

@@ -1,12 +1,12 @@
 """The probability that a sale ends refunded or cancelled, from a logistic regression on its traits."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sales import COMPLETED, FELL_THROUGH
@@ -23,53 +23,43 @@ TRAITS = {
     "night": "hour(event_ts) NOT BETWEEN 6 AND 21",
 }
 
+# Every level, such as ``channel=web``, is hashed to one of this many weights.
+WEIGHTS = 1 << 16
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Log-odds: the ``intercept`` plus the weight of each of a sale's levels, such as ``channel=web``."""
+    """Log-odds: an intercept plus the weight of each of a sale's levels."""
 
-    intercept: float
-    weights: Mapping[str, float]
+    fitted: LogisticRegressionModel
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``risk``, from 0 to 1. A level without a weight has no effect, and the status is not read."""
-        log_odds = F.lit(self.intercept)
-        for name, trait in TRAITS.items():
-            own = {level: weight for level, weight in self.weights.items() if level.partition("=")[0] == name}
-            if own:
-                weight = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))[F.expr(_level(name, trait))]
-                log_odds += F.coalesce(weight, F.lit(0.0))
-        return transactions.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+        """Add ``risk``, from 0 to 1. A level that was never seen has no effect, and the status is not read."""
+        described = transactions.select(F.struct("*").alias("sale"), _levels(TRAITS))
+        risk = vector_to_array("probability")[1].alias("risk")
+        return self.fitted.transform(_with_features(described)).select("sale.*", risk)
 
 
-def train_risk_model(transactions: DataFrame, min_share: float = 0.002, prior_strength: float = 5.0) -> RiskModel:
+def train_risk_model(transactions: DataFrame, prior_strength: float = 5.0) -> RiskModel:
     """Learn from the transactions that have completed or fallen through; others carry no label.
 
-    Sales with the same traits become one weighted row, so fitting does not grow with the number of sales. A
-    level gets a weight if at least ``min_share`` of the sales have it, which also bounds the model's size,
-    and ``prior_strength`` pulls the weights that rest on few sales towards zero.
+    Sales with the same traits and outcome become one weighted row, so fitting does not grow with the number of
+    sales. Every level gets a weight, and ``prior_strength`` pulls those that rest on few sales towards zero.
     """
     cells = (
         transactions.where(F.col("status").isin(COMPLETED, *FELL_THROUGH))
-        .groupBy(*[F.expr(f"{trait} AS _{name}") for name, trait in TRAITS.items()])
-        .agg(F.expr("count(*) AS sales"), F.expr(f"avg(int(status != '{COMPLETED}')) AS label"))
-        .selectExpr(f"array({', '.join(_level(name, f'_{name}') for name in TRAITS)}) AS levels", "sales", "label")
+        .selectExpr(*[f"{trait} AS {name}" for name, trait in TRAITS.items()], f"status != '{COMPLETED}' AS lost")
+        .groupBy(*TRAITS, "lost")
+        .agg(F.count("*").alias("sales"))
+        .select(_levels({name: name for name in TRAITS}), "sales", F.col("lost").cast("double").alias("label"))
     )
     # One traitless sale of each outcome keeps the model defined when a class, or all data, is missing.
-    prior = inline_rows(transactions.sparkSession, [([], 2, 0.5)], "levels array<string>, sales bigint, label double")
+    prior = inline_rows(cells.sparkSession, [([], 1, 0.0), ([], 1, 1.0)], cells.schema)
     cells = materialize(cells.unionByName(prior))
-    sales, rate = cells.selectExpr("sum(sales)", "sum(sales * label) / sum(sales)").first()
-    support = cells.selectExpr("explode(levels) AS level", "sales").groupBy("level").sum("sales")
-    levels = sorted(row.level for row in support.where(F.col("sum(sales)") >= min_share * sales).collect())
-    if not levels:
-        return RiskModel(0.0, {})
-
-    indicators = F.transform(F.lit(levels), lambda level: F.array_contains("levels", level).cast("double"))
-    # Spark scales the penalty by the information in the data, which a prior must not depend on.
-    penalty = prior_strength / (sales * rate * (1 - rate))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="sales", regParam=penalty, tol=1e-2)
-    fitted = regression.fit(cells.withColumn("features", array_to_vector(indicators)))
-    return RiskModel(fitted.intercept, dict(zip(levels, fitted.coefficients.toArray().tolist())))
+    # Spark takes the mean of the losses, whereas a prior must weigh the same however many sales there are.
+    penalty = prior_strength / cells.agg(F.sum("sales")).first()[0]
+    regression = LogisticRegression(weightCol="sales", regParam=penalty, standardization=False, tol=1e-5)
+    return RiskModel(regression.fit(_with_features(cells)))
 
 
 def risk_since(transactions: DataFrame, first_day: date) -> DataFrame:
@@ -79,5 +69,10 @@ def risk_since(transactions: DataFrame, first_day: date) -> DataFrame:
     return model.score(transactions.where(F.col("event_ts") >= start))
 
 
-def _level(name: str, trait: str) -> str:
-    return f"concat_ws('=', '{name}', string({trait}))"
+def _levels(traits: dict[str, str]) -> Column:
+    levels = ", ".join(f"concat_ws('=', '{name}', string({trait}))" for name, trait in traits.items())
+    return F.expr(f"array({levels}) AS levels")
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=WEIGHTS, inputCol="levels", outputCol="features").transform(described)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import SNAPSHOT_FEEDS, TRANSACTION
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.deliveries import Silver
-from tillhouse.operators.lookups import LookupLimits, hot_ids, repeated_members, salted_left_join, size_in_bytes
+from tillhouse.operators.lookups import LookupLimits, fixed_bytes, left_join_all, repeated_members
 
 COMPLETED = "completed"
 FELL_THROUGH = ("refunded", "cancelled")
@@ -54,6 +54,9 @@ ATTRIBUTES = {
     "campaign": {"campaign_name": "campaign_name"},
 }
 
+# What tells the bronze rows of one hot id apart.
+ROW_IDENTITY = ("_loaded_at", "_src_row_number")
+
 DAILY_GRAIN = ("order_date", "channel", "category")
 DAILY_MEASURES = ("orders", "units", "gross_revenue", "net_revenue", "margin")
 
@@ -90,21 +93,18 @@ def sales_fact(
     A snapshot within the ``limits`` is broadcast. A larger one is shuffled, with hot ids such as a guest
     account salted.
     """
-    transactions = silver[TRANSACTION.name]
-    fact = with_order_columns(transactions)
+    members, known_bytes = {}, {}
     for feed in SNAPSHOT_FEEDS:
-        key = [*silver.scope, feed.member_id]
+        key, count = [*silver.scope, feed.member_id], silver.row_counts[feed.name]
         supplied = [f"{source} AS {name}" for name, source in ATTRIBUTES[feed.name].items() if name in columns]
-        members = silver[feed.name].selectExpr(*key, *supplied)
-        is_few = silver.row_counts[feed.name] <= limits.few_rows
-        if not is_few and not supplied:
+        members[feed.member_id] = silver[feed.name].selectExpr(*key, *supplied)
+        if not supplied and count > limits.few_rows:
             # Such a snapshot matters only through its repeated ids, which are normally none.
-            members = repeated_members(members, key)
-        if is_few or size_in_bytes(members) <= limits.broadcast_bytes:
-            fact = fact.join(F.broadcast(members), key, "left")
-        else:
-            hot = hot_ids(transactions, key, limits.rows_per_task)
-            fact = salted_left_join(fact, members, key, hot, spread_by=["_loaded_at", "_src_row_number"])
+            members[feed.member_id] = repeated_members(members[feed.member_id], key)
+        elif not supplied and not silver.scope:
+            known_bytes[feed.member_id] = count * fixed_bytes(len(key))
+    transactions = with_order_columns(silver[TRANSACTION.name])
+    fact = left_join_all(transactions, members, ROW_IDENTITY, silver.scope, limits, known_bytes)
     return fact.selectExpr(*silver.scope, *columns)
 
 

@@ -4,7 +4,7 @@ import difflib
 import string
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 from typing import Any
 
@@ -15,6 +15,9 @@ from tillhouse.errors import Refused
 from tillhouse.functions.numbers import MONEY, percentage
 from tillhouse.sources.inline import inline_rows
 
+_CATALOGUE = (
+    "position int, kind string, name string, expression string, comment string, synonyms array<string>, family string"
+)
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -88,21 +91,24 @@ class SemanticModel:
     def catalogue(self, spark: SparkSession) -> DataFrame:
         """The model as a table that people and tools can read."""
         kinds = {"fact": self.facts, "dimension": self.dimensions, "metric": self.metrics}
-        rows = [("table", self.name, None, self.comment, []), ("key", self.key, self.key, None, [])] + [
-            (kind, term.name, term.expression, term.comment, list(term.synonyms))
-            for kind, terms in kinds.items()
-            for term in terms
-        ]
-        return inline_rows(
-            spark, rows, "kind string, name string, expression string, comment string, synonyms array<string>"
-        )
-
-    def publish(self, table: DataFrame) -> "SemanticView":
-        """Put the model over ``table``, replacing the views ``<name>`` and ``<name>_catalogue``."""
-        view = SemanticView(self, table)
-        view.rows().createOrReplaceTempView(self.name)
-        self.catalogue(table.sparkSession).createOrReplaceTempView(f"{self.name}_catalogue")
-        return view
+        entries = [("table", Term(self.name, self.name, self.comment)), ("key", Term(self.key, self.key, ""))]
+        entries += [(kind, term) for kind, terms in kinds.items() for term in terms]
+        rows = [(position, kind, *astuple(term)) for position, (kind, term) in enumerate(entries, 1)]
+        return inline_rows(spark, rows, _CATALOGUE)
+
+    @classmethod
+    def from_catalogue(cls, catalogue: DataFrame) -> "SemanticModel":
+        """The model that a ``catalogue`` describes."""
+        terms = defaultdict(tuple)
+        for row in sorted(catalogue.collect()):
+            terms[row.kind] += (Term(row.name, row.expression, row.comment, tuple(row.synonyms), row.family),)
+        (table,), (key,) = terms["table"], terms["key"]
+        return cls(table.name, table.comment, key.name, terms["fact"], terms["dimension"], terms["metric"])
+
+    def publish(self, spark: SparkSession) -> "SemanticModel":
+        """Offer the catalogue to a session as the view ``<name>_catalogue``, replacing an earlier one."""
+        self.catalogue(spark).createOrReplaceTempView(f"{self.name}_catalogue")
+        return self
 
 
 @dataclass(frozen=True)

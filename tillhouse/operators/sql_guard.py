@@ -1,14 +1,15 @@
 """Letting through ad hoc SQL only if it is a single read-only query.
 
-This keeps a careless or generated statement from changing tables. It is no sandbox: a query can still read
-whatever the session can, so give the session no more rights than its callers should have.
+A statement is judged on the plan that Spark's parser makes of it, before anything is resolved or run. It may use
+only the clauses of a query, read only the tables that it is offered, and call no function that runs code.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.errors import ParseException
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ PASSES = "passes"
 NOT_A_QUERY = "not_a_query"
 MULTIPLE_STATEMENTS = "multiple_statements"
 NOT_READ_ONLY = "not_read_only"
+UNREADABLE = "unreadable"
+UNKNOWN_TABLE = "unknown_table"
 
 # Written so that Python and Java read them alike.
 _LINE_END = r"\r\n?"
@@ -25,10 +28,14 @@ _COMMENT_LINE = r"(?<![^\n])[ \t]*--[^\n]*\n?"
 _QUERY_START = r"(?i)\A(?:select|with)"
 _WHITE_SPACE = " \t\r\n"
 
-# The two ways in which a query can run code, and so write after all: a reflective call, and a script.
-_CALL = r"\b(?:reflect|try_reflect|java_method|identifier)[\s`]*(?:\(|/\*|--)"
-_SCRIPT = r"\busing\s*(?:r?['\"]|[:?]|/\*|--)"
-_RUNS_CODE = re.compile(f"{_CALL}|{_SCRIPT}", re.IGNORECASE)
+# The names of the plan nodes into which Spark parses the clauses of a query.
+_QUERY_CLAUSES = frozenset(
+    "Aggregate Distinct Except Filter Generate GlobalLimit Intersect Join LateralJoin LocalLimit LocalRelation Offset "
+    "OneRowRelation Pivot Project RepartitionByExpression ResolvedInlineTable Sample Sort SubqueryAlias Union Unpivot "
+    "UnresolvedHaving UnresolvedHint UnresolvedInlineTable UnresolvedRelation UnresolvedSubqueryColumnAliases "
+    "UnresolvedTableValuedFunction UnresolvedTVFAliases UnresolvedWith WithWindowDefinition".split()
+)
+_CODE_CALLS = frozenset({"java_method", "reflect", "try_reflect"})
 
 
 class RefusedStatement(Refused):
@@ -59,21 +66,81 @@ def screen_all(statements: DataFrame, column: str = "sql_text") -> DataFrame:
 
 
 def run_read_only(
-    spark: SparkSession, sql: str, values: Mapping[str, Any] | Sequence[Any] | None = None
+    spark: SparkSession,
+    sql: str,
+    offered: Collection[str],
+    table: Callable[[SparkSession, str], DataFrame],
+    values: Mapping[str, Any] | Sequence[Any] | None = None,
 ) -> DataFrame:
-    """Run one query with ``values`` bound to its ``:name`` or ``?`` markers, or raise ``RefusedStatement``.
+    """Run one query as it was written, with ``values`` bound to its ``:name`` or ``?`` markers.
 
-    The text check alone would pass ``WITH ... INSERT``, which Spark executes at once. So the statement must
-    also parse as a subquery, which no write does; trying that runs nothing.
+    It runs in a session of its own, in which ``table`` opens those of the ``offered`` tables that it names. So it
+    neither sees nor leaves behind any view in the caller's session. Anything else raises ``RefusedStatement``.
     """
-    body, verdict = screen(sql)
-    if verdict != PASSES:
+    named = tables_read(spark, sql, offered)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for name in named:
+        table(session, name).createTempView(name)
+    return session.sql(sql, dict(values) if isinstance(values, Mapping) else list(values or []))
+
+
+def tables_read(spark: SparkSession, sql: str, offered: Collection[str]) -> set[str]:
+    """Which of the ``offered`` tables a single read-only query names. Anything else raises ``RefusedStatement``."""
+    verdict = screen(sql)[1]
+    if verdict == NOT_A_QUERY:
         raise RefusedStatement(verdict)
-    if _RUNS_CODE.search(body):
+    # Spark would put the value of a setting or an environment variable in its place, even within a literal.
+    if "${" in sql:
         raise RefusedStatement(NOT_READ_ONLY)
-    bound = dict(values) if isinstance(values, Mapping) else list(values or [])
     try:
-        spark.sql(f"SELECT 1 FROM (\n{body}\n)", bound)
-    except ParseException as error:
-        raise RefusedStatement(NOT_READ_ONLY) from error
-    return spark.sql(body, bound)
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except AnalysisException as error:
+        raise RefusedStatement(UNREADABLE if verdict == PASSES else verdict) from error
+    named = set(_PlanCheck(spark).relations(plan, frozenset()))
+    if not named <= set(offered):
+        raise RefusedStatement(UNKNOWN_TABLE)
+    return named
+
+
+class _PlanCheck:
+    """Visits every field of a parsed plan, and so also the subqueries within expressions and ``WITH`` clauses."""
+
+    def __init__(self, spark: SparkSession):
+        named = spark._jvm.java.lang.Class.forName
+        self._clause = named("org.apache.spark.sql.catalyst.plans.logical.LogicalPlan")
+        self._sequence, self._record = named("scala.collection.Iterable"), named("scala.Product")
+
+    def relations(self, node: Any, defined: frozenset[str]) -> Iterator[str]:
+        """The tables that ``node`` names, other than those ``defined`` by an enclosing ``WITH``."""
+        if not isinstance(node, JavaObject):
+            return
+        if self._sequence.isInstance(node):
+            fields = _items(node.iterator())
+        elif not self._record.isInstance(node):
+            return
+        else:
+            kind, fields = node.productPrefix(), _items(node.productIterator())
+            calls_code = kind == "UnresolvedFunction" and node.nameParts().last().lower() in _CODE_CALLS
+            is_foreign = self._clause.isInstance(node) and kind not in _QUERY_CLAUSES
+            if calls_code or is_foreign or "UnresolvedIdentifier" in kind:
+                raise RefusedStatement(NOT_READ_ONLY)
+            if kind == "UnresolvedRelation":
+                yield from {node.tableName().lower()} - defined
+            if kind == "UnresolvedWith":
+                for definition in _items(node.cteRelations().iterator()):
+                    name = definition._1().lower()
+                    # A name with other signs could pass for a qualified one, such as that of a file.
+                    own = {name} if re.fullmatch(r"\w+", name, re.ASCII) else set()
+                    yield from self.relations(definition._2(), defined | own if node.allowRecursion() else defined)
+                    defined |= own
+                fields = [node.child()]
+        for field in fields:
+            yield from self.relations(field, defined)
+
+
+def _items(iterator: JavaObject) -> Iterator[Any]:
+    while iterator.hasNext():
+        yield iterator.next()

@@ -1,6 +1,7 @@
 """Correcting bronze: reloading overwritten files, and purging loads that were superseded.
 
-Both rewrite only the business days they touch, and commit additions and removals together.
+Both rewrite only the folders that they touch, by business day and environment bucket, and commit additions
+and removals together.
 """
 
 import re
@@ -16,11 +17,11 @@ from tillhouse.functions.paths import environment, is_data_file, path_date
 from tillhouse.operators.attempts import history_rows
 from tillhouse.operators.reading import SKIPPED, read_files
 from tillhouse.plans.loading import attempted_now, bronze_rows
-from tillhouse.sources.bronze import BronzeTable
+from tillhouse.sources.bronze import BronzeTable, bucket_of
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import distinct_days
+from tillhouse.sources.table import Part
 from tillhouse.sources.warehouse import UnknownFeed, Warehouse
 
 # The characters that a reload pattern may use, and the ending that confines it to data files.
@@ -74,9 +75,6 @@ def reload_files(
 
     files = landing.objects([bronze.feed]).where(is_data_file(feeds=[bronze.feed]) & matches)
     attempts = materialize(attempted_now(files))
-    if attempts.isEmpty():
-        raise NothingLoaded(f"No {bronze.feed.name} file matches {pattern}")
-
     with read_files(landing, attempts, bronze.feed) as reading:
         bad_files = reading.verdicts.where(F.col("status") == SKIPPED)
         bad = bad_files.first()
@@ -88,18 +86,22 @@ def reload_files(
 
         history = history_rows(reading.verdicts, attempts, [bronze.feed], "reload")
         history = materialize(history.where(F.col("row_count") > 0))
-        replaced = history.select(F.col("object_path").alias("_src_file")).withColumn("day", path_date())
-        days = distinct_days(replaced, "day")
-        if not days:
-            raise NothingLoaded(f"The {bronze.feed.name} files that match {pattern} hold no record")
+        parts = _rows_per_part(history.withColumnRenamed("object_path", "_src_file"))
+        if not parts:
+            raise NothingLoaded(f"No {bronze.feed.name} file that matches {pattern} holds a record")
 
-        earlier = bronze.rows(days)
-        rows_loaded = history.agg(F.sum("row_count")).first()[0]
+        earlier, replaced = bronze.rows(parts), history.select(F.col("object_path").alias("_src_file"))
         rows_removed = earlier.join(replaced, "_src_file", "left_semi").count()
         untouched = earlier.join(replaced, "_src_file", "left_anti")
         fresh = bronze_rows(reading, attempts, bronze.feed)
-        bronze.add(untouched.unionByName(fresh, allowMissingColumns=True), history, replacing=days)
-    return Reloaded(rows_loaded, rows_removed, bad_files)
+        bronze.add(untouched.unionByName(fresh, allowMissingColumns=True), history, replacing=parts)
+    return Reloaded(sum(parts.values()), rows_removed, bad_files)
+
+
+def _rows_per_part(loads: DataFrame) -> dict[Part, int]:
+    """The ``row_count`` of some loads by day and bucket. The calendar and the number of buckets bound the result."""
+    totals = loads.groupBy(path_date().cast("string"), bucket_of()).agg(F.sum("row_count"))
+    return {(day, bucket): rows for day, bucket, rows in totals.collect()}
 
 
 def _path_matcher(spark: SparkSession, pattern: str) -> Column:
@@ -123,11 +125,11 @@ def purge_superseded_loads(bronze: BronzeTable) -> DataFrame:
         bronze.rows()
         .groupBy(*LOAD)
         .agg(F.count("*").alias("row_count"))
-        .withColumns({"latest": latest, "day": path_date()})
+        .withColumn("latest", latest)
         .where(F.col("_loaded_at") < F.col("latest"))
     )
-    if days := distinct_days(superseded, "day"):
-        bronze = bronze.add(bronze.rows(days).join(superseded, list(LOAD), "left_anti"), replacing=days)
+    if parts := _rows_per_part(superseded):
+        bronze = bronze.add(bronze.rows(parts).join(superseded, list(LOAD), "left_anti"), replacing=parts)
 
     removed = superseded.groupBy("_src_file").agg(
         F.count("*").alias("loads_removed"), F.sum("row_count").alias("rows_removed")

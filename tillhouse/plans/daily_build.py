@@ -5,18 +5,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS
-from tillhouse.functions.paths import environment
 from tillhouse.operators.deliveries import silver_layer
 from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.quality import key_faults
-from tillhouse.plans.gold import publish_silver, update_narrative, write_daily_sales, write_fact
+from tillhouse.plans.gold import publish_silver, update_narrative, write_daily_sales, write_fact, write_semantic_model
 from tillhouse.sales_model import SALES
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, Warehouse
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, SEMANTIC_MODEL, Warehouse
 
 _SILVER = tuple(f"silver_{feed.name}" for feed in FEEDS)
 
@@ -33,10 +31,6 @@ class UnknownModel(Refused):
     """A selector names no model."""
 
 
-class SeveralEnvironments(Refused):
-    """Bronze holds more than one environment, whose files would compete for the same business days."""
-
-
 class Step(NamedTuple):
     """A model with the status ``success`` or ``skipped``, or a test with ``pass`` or ``fail``."""
 
@@ -69,16 +63,17 @@ def build_gold(
     """Build the selected models, by default all, and publish the semantic model over a fact that passed.
 
     ``select`` takes model names; ``+name`` adds what the model depends on and ``name+`` what depends on it.
-    ``bronze`` names a SQL relation per feed to read instead of the warehouse's own tables. If the fact has a
-    null or repeated transaction id it stays written, but the models after it keep their previous tables.
+    ``bronze`` names a SQL relation per feed to read instead of the warehouse's own tables, whose silver is
+    served by ``open_warehouse``. If the fact has a null or repeated transaction id it stays written, but the models
+    after it keep their previous tables.
     """
     spark, chosen, steps = warehouse.spark, select_models(select), []
     if chosen & {*_SILVER, FACT}:
-        relations = bronze or _own_bronze(warehouse)
-        silver = silver_layer({feed.name: spark.sql(f"SELECT * FROM {relations[feed.name]}") for feed in FEEDS})
+        silver = silver_layer(_bronze_rows(warehouse, bronze))
         for feed, model in zip(FEEDS, _SILVER):
+            if model in chosen and bronze:
+                publish_silver(spark, feed, bronze[feed.name])
             if model in chosen:
-                publish_silver(spark, feed, relations[feed.name])
                 steps.append(Step(model, "success", silver.row_counts[feed.name]))
         if FACT in chosen:
             write_fact(warehouse.gold(FACT), silver)
@@ -101,15 +96,15 @@ def build_gold(
     if NARRATIVE in chosen:
         table = update_narrative(warehouse.gold(NARRATIVE), fact, phraser, full_refresh).table
         steps.append(Step(NARRATIVE, "success", table.read().count()))
-    SALES.publish(fact)
+    write_semantic_model(warehouse.gold(SEMANTIC_MODEL), SALES)
     return BuildReport(steps)
 
 
-def _own_bronze(warehouse: Warehouse) -> dict[str, str]:
-    first, last = warehouse.history().agg(F.min(environment()), F.max(environment())).first()
-    if first != last:
-        raise SeveralEnvironments(f"The warehouse holds both {first} and {last}, so it must be built per environment")
-    return warehouse.bronze_views()
+def _bronze_rows(warehouse: Warehouse, relations: dict[str, str] | None) -> dict[str, DataFrame]:
+    if relations:
+        return {feed.name: warehouse.spark.sql(f"SELECT * FROM {relations[feed.name]}") for feed in FEEDS}
+    warehouse.require_one_environment()
+    return {feed.name: warehouse.bronze(feed.name).rows() for feed in FEEDS}
 
 
 def select_models(select: Collection[str]) -> set[str]:

@@ -5,59 +5,84 @@ thousand small shops cost no more than one large one.
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.deliveries import silver_per_environment
+from tillhouse.operators.deliveries import Silver, silver_per_environment
 from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.quality import key_faults
 from tillhouse.operators.sales import daily_sales
-from tillhouse.plans.gold import update_narrative, write_fact
+from tillhouse.plans.daily_build import select_models
+from tillhouse.plans.gold import update_narrative, write_fact, write_semantic_model
 from tillhouse.plans.loading import load_new_files
 from tillhouse.sales_model import SALES
+from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, Warehouse
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, SEMANTIC_MODEL, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class EnvironmentsBuilt:
-    """The written ``daily_sales`` by ``env``, and the key faults of the environments that ``failed``."""
+class BuildRequest:
+    """What to build: by default every model of every environment.
 
-    daily_sales: DataFrame
-    failed: DataFrame
+    ``select`` takes model names; ``+name`` adds what the model depends on and ``name+`` what depends on it.
+    """
+
+    environments: Collection[str] | None = None
+    select: Collection[str] = ()
+    full_refresh: bool = False
+    phraser: Phraser | None = None
 
 
-def run_environments(warehouse: Warehouse, landing: Landing, phraser: Phraser | None = None) -> EnvironmentsBuilt:
-    """Take every environment from its landed files to gold. A rerun after a stop doubles nothing."""
+def run_environments(warehouse: Warehouse, landing: Landing, request: BuildRequest = BuildRequest()) -> DataFrame:
+    """Load every landed file and ``build_environments``. A rerun after a stop doubles nothing."""
     load_new_files(warehouse, landing)
-    return build_environments(warehouse, phraser)
+    return build_environments(warehouse, request)
 
 
-def build_environments(warehouse: Warehouse, phraser: Phraser | None = None) -> EnvironmentsBuilt:
-    """Write and test each environment's fact, then its aggregate and summaries if the tests pass.
+def build_environments(warehouse: Warehouse, request: BuildRequest = BuildRequest()) -> DataFrame:
+    """Build the requested models and environments, and return the key faults of each ``env`` that failed.
 
-    A failing environment keeps the aggregate and the summaries that it had.
+    A model reads the fact as it is written, and a table that is not selected is not touched. The fact is tested
+    whenever it is built. A failing environment gets its new fact, but in that run keeps its aggregate and summaries,
+    as do the environments that were not asked for.
     """
-    fact = write_fact(warehouse.gold(FACT), silver_per_environment(warehouse.bronze_layer())).read()
-    failed = materialize(key_faults(fact, SALES.key, ["env"]).where("null_keys + repeated_keys > 0"))
-    if example := failed.first():
-        log.warning("Some environments have null or repeated transaction ids, such as %s", example.env)
-    passed = fact.join(failed, "env", "left_anti")
-
-    table = warehouse.gold(DAILY_SALES)
-    rows = daily_sales(passed, ["env"])
-    if table.exists:
-        rows = rows.unionByName(table.read().join(failed, "env", "left_semi"))
-    table = table.overwrite(rows)
-    update_narrative(warehouse.gold(NARRATIVE), passed, phraser, by=["env"])
-    return EnvironmentsBuilt(table.read(), failed)
-
-
-def rebuild_sales(warehouse: Warehouse) -> DataFrame:
-    """Rewrite every environment's fact and aggregate without testing, as after a correction; return the latter."""
-    fact = write_fact(warehouse.gold(FACT), silver_per_environment(warehouse.bronze_layer())).read()
-    return warehouse.gold(DAILY_SALES).overwrite(daily_sales(fact, ["env"])).read()
+    chosen = select_models(request.select)
+    is_asked = F.lit(True) if request.environments is None else F.col("env").isin(list(request.environments))
+    failed = inline_rows(warehouse.spark, [], "env string, row_count bigint, null_keys bigint, repeated_keys bigint")
+
+    def spared(model: str) -> DataFrame | None:
+        table = warehouse.gold(model)
+        if not table.exists or "env" not in table.schema.names:
+            return None
+        return table.read().where(~is_asked).unionByName(table.read().join(failed, "env", "left_semi"))
+
+    def passed() -> DataFrame:
+        return warehouse.gold(FACT).read().where(is_asked).join(failed, "env", "left_anti")
+
+    if FACT in chosen:
+        silver = silver_per_environment(warehouse.bronze_layer(request.environments))
+        fact = write_fact(warehouse.gold(FACT), silver, spared(FACT)).read().where(is_asked)
+        write_semantic_model(warehouse.gold(SEMANTIC_MODEL), SALES)
+        failed = materialize(key_faults(fact, SALES.key, ["env"]).where("null_keys + repeated_keys > 0"))
+        if example := failed.first():
+            log.warning("Some environments have null or repeated transaction ids, such as %s", example.env)
+    if DAILY_SALES in chosen:
+        rows, kept = daily_sales(passed(), ["env"]), spared(DAILY_SALES)
+        warehouse.gold(DAILY_SALES).overwrite(rows if kept is None else rows.unionByName(kept))
+    if NARRATIVE in chosen:
+        narrative = warehouse.gold(NARRATIVE)
+        update_narrative(narrative, passed(), request.phraser, request.full_refresh, ["env"], spared(NARRATIVE))
+    return failed
+
+
+def rebuild_sales(warehouse: Warehouse, silver: Silver) -> DataFrame:
+    """Rewrite the fact and the aggregate without testing, as after a correction; return the latter."""
+    fact = write_fact(warehouse.gold(FACT), silver).read()
+    return warehouse.gold(DAILY_SALES).overwrite(daily_sales(fact, silver.scope)).read()

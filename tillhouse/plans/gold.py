@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import Feed
+from tillhouse.feeds import TRANSACTION, Feed
 from tillhouse.functions.times import instant
 from tillhouse.operators.deliveries import Silver, current_rows_sql
 from tillhouse.operators.figures import day_figures
 from tillhouse.operators.narrative import summarise
 from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.sales import daily_sales, sales_fact
+from tillhouse.operators.semantic import SemanticModel
 from tillhouse.sources.scratch import materialize, write_out
 from tillhouse.sources.table import Table, distinct_days
 
@@ -30,10 +31,16 @@ def publish_silver(spark: SparkSession, feed: Feed, bronze: str) -> DataFrame:
     return spark.table(view)
 
 
-def write_fact(table: Table, silver: Silver) -> Table:
-    """Replace the sales fact. It is partitioned by order date, which is what its readers filter on."""
+def write_fact(table: Table, silver: Silver, spared: DataFrame | None = None) -> Table:
+    """Replace the sales fact. It is partitioned by order date, which is what its readers filter on.
+
+    The table notes which loads it came from, so that ``refresh_fact`` can merge later ones into it. ``spared`` are
+    stored rows to keep, such as those of other environments.
+    """
+    notes = {"loads": silver.loads[TRANSACTION.name]} if silver.loads else {}
+    rows = sales_fact(silver) if spared is None else sales_fact(silver).unionByName(spared)
     # Rebalancing gives each day files of a good size, and splits a heavy day over several tasks.
-    return table.overwrite(sales_fact(silver).hint("rebalance", "order_date"), "order_date")
+    return table.overwrite(rows.hint("rebalance", "order_date"), "order_date", **notes)
 
 
 def write_daily_sales(table: Table, fact: DataFrame) -> Table:
@@ -41,6 +48,11 @@ def write_daily_sales(table: Table, fact: DataFrame) -> Table:
     return table.overwrite(daily_sales(fact))
 
 
+def write_semantic_model(table: Table, model: SemanticModel) -> Table:
+    """Replace the stored catalogue, from which any session can rebuild the model."""
+    return table.overwrite(model.catalogue(table.spark).coalesce(1))
+
+
 @dataclass(frozen=True)
 class NarrativeRun:
     """The narrative ``table`` after a run, and the days that the run ``added`` with all their figures."""
@@ -55,17 +67,19 @@ def update_narrative(
     phraser: Phraser | None = None,
     full_refresh: bool = False,
     by: Sequence[str] = (),
+    spared: DataFrame | None = None,
 ) -> NarrativeRun:
     """Summarise the fact's days that the table lacks, however early, creating the table on a first run.
 
     Phrasing can be costly, so a day is summarised once, and a later correction leaves it alone. A
-    ``full_refresh`` replaces every summary instead. ``by`` names further key columns, such as ``env``.
+    ``full_refresh`` replaces every summary instead, except for the stored rows in ``spared``. ``by`` names further
+    key columns, such as ``env``.
     """
     extend = table.exists and not full_refresh
     added = new_summaries(day_figures(fact, by), table.read() if extend else None, phraser, by)
     stored = added.select(*by, *NARRATIVE_COLUMNS).hint("rebalance")
     if not extend:
-        table = table.overwrite(stored)
+        table = table.overwrite(stored if spared is None else stored.unionByName(spared))
     elif not added.isEmpty():
         table = table.append(stored)
     return NarrativeRun(table, added)

@@ -1,14 +1,14 @@
 """Keeping tables in step with bronze by rewriting only the business days whose delivery changed.
 
-Such a table is partitioned by ``_file_date`` and notes which load each day came from. Days that stay keep the
-snapshot attributes that they were written with; the daily build is what restates those.
+Such a table notes which load each ``_file_date`` came from, and is best partitioned by that date. Days that stay keep
+the snapshot attributes that they were written with; the daily build is what restates those.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import TRANSACTION, Feed
@@ -59,8 +59,13 @@ def merge_deliveries(
 
     if incoming or not table.exists:
         rows = rows_of(bronze, incoming)
-        rows = derive(rows).hint("rebalance", "_file_date") if derive else rows
-        table = table.append(rows, "_file_date", displaced, loads=winners, **notes)
+        rows, day_column, rewritten = derive(rows) if derive else rows, table.day_column or "_file_date", displaced
+        if displaced and day_column != "_file_date":
+            # As the daily build lays the fact out: the order dates that the displaced deliveries reach are rewritten.
+            rewritten = distinct_days(table.read().where(_is_on("_file_date", displaced)), day_column)
+            rows = rows.unionByName(table.read(rewritten).where(~_is_on("_file_date", displaced)))
+        rows = rows.hint("rebalance", day_column) if derive else rows
+        table = table.append(rows, day_column, rewritten, loads=winners, **notes)
     actions = {
         load.day: "kept" if load in held else "replaced" if load.day in displaced else "added" for load in winners
     }
@@ -104,8 +109,7 @@ def settle_daily_sales(table: Table) -> Table:
     days = distinct_days(unmatched, "order_date")
     if not days:
         return table
-    day = F.col("order_date").cast("string")
-    changed = due.where(day.isin(list(days - {None})) | (day.isNull() & F.lit(None in days)))
+    changed = due.where(_is_on("order_date", days))
     return table.append(changed.hint("rebalance", "order_date"), "order_date", days)
 
 
@@ -118,3 +122,9 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = {measures} THEN 'unchanged' "
         "ELSE 'updated' END AS action",
     )
+
+
+def _is_on(column: str, days: set[Day]) -> Column:
+    day = F.col(column)
+    dated = day.isNotNull() & day.isin([F.lit(text).cast("date") for text in days - {None}])
+    return dated | day.isNull() if None in days else dated

@@ -54,7 +54,7 @@ def attempt_files(
     attempts: DataFrame,
     loaded_by: str,
     files_per_commit: int = 10_000,
-    bytes_per_commit: int = 1 << 40,
+    bytes_per_commit: int = 32 << 30,
 ) -> DataFrame:
     """Route listed versions, each with its ``attempted_at``, to their feeds' tables and load them all.
 

@@ -1,40 +1,65 @@
-"""Serving users from the written gold tables: the dashboard, the metrics layer, questions and ad hoc SQL."""
+"""Serving users from a written warehouse: tables by name, the dashboard, the metrics layer, questions and SQL."""
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import Refused
+from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators import dashboard
 from tillhouse.operators.dashboard import Selection
+from tillhouse.operators.deliveries import current_rows
 from tillhouse.operators.questions import answer_questions
-from tillhouse.operators.semantic import SemanticView
+from tillhouse.operators.semantic import SemanticModel, SemanticView
 from tillhouse.operators.sql_guard import run_read_only
-from tillhouse.sales_model import EVERYDAY_WORDING, SALES, SPOKEN_SALES
+from tillhouse.sales_model import EVERYDAY_WORDING, SALES
+from tillhouse.sources.export import SCHEMAS
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, Warehouse
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, SEMANTIC_MODEL, Warehouse
 
+GOLD_TABLES = (FACT, DAILY_SALES, NARRATIVE, SALES.name, SEMANTIC_MODEL)
 
-class Gold:
-    """Gold as it stands when this object is made. A build that finishes later does not disturb it.
 
-    If gold was built per environment, ``env`` says which one to serve.
+def open_warehouse(
+    spark: SparkSession, location: str, env: str | None = None, feeds: Sequence[Feed] = FEEDS
+) -> "WarehouseReader":
+    """Open silver, gold and the semantic model in any session. Name the ``env`` of a warehouse with several."""
+    return WarehouseReader(Warehouse(spark, location, feeds), env)
+
+
+class WarehouseReader:
+    """Reads a warehouse and never changes it.
+
+    Every call looks up the tables' newest versions, so silver shows each load and gold each build as soon as it is
+    committed, by whichever application. A DataFrame that was already returned keeps the versions it started with.
     """
 
     def __init__(self, warehouse: Warehouse, env: str | None = None):
         self._spark = warehouse.spark
-        self._tables = {model: warehouse.gold(model) for model in (FACT, DAILY_SALES, NARRATIVE)}
+        self._warehouse = warehouse
         self._env = env
-
-    def read(self, model: str = FACT) -> DataFrame:
-        """The rows of a gold table."""
-        rows = self._tables[model].read()
+        self._silver = {f"silver_{feed.name}": feed for feed in warehouse.feeds}
+
+    def read(self, name: str = FACT) -> DataFrame:
+        """The rows of ``silver_<feed>`` or of one of the ``GOLD_TABLES``."""
+        if name in self._silver:
+            return self._current_rows(self._silver[name])
+        if name == SALES.name:
+            return self.metrics().rows()
+        rows = self._warehouse.gold(name).read()
+        if name == SEMANTIC_MODEL:
+            return rows
         if ("env" in rows.columns) != (self._env is not None):
             raise Refused("Name an environment exactly if gold was built per environment")
         return rows if self._env is None else rows.where(F.col("env") == self._env).drop("env")
 
+    def kpis(self, selection: Selection = Selection()) -> DataFrame:
+        """The four headline figures, as numbers and as display texts."""
+        return dashboard.kpis(selection.of(self.read()))
+
     def page(self, selection: Selection = Selection()) -> DataFrame:
         """The headline figures and the five charts. The selected dates prune the fact's partitions."""
         return dashboard.page(selection.of(self.read()))
@@ -54,20 +79,33 @@ class Gold:
     def summaries(self) -> DataFrame:
         """The daily summaries, newest first; none while there is no narrative table."""
         none_yet = inline_rows(self._spark, [], "order_date date, summary string")
-        return dashboard.summary_feed(self.read(NARRATIVE) if self._tables[NARRATIVE].exists else none_yet)
+        return dashboard.summary_feed(self.read(NARRATIVE) if self._warehouse.gold(NARRATIVE).exists else none_yet)
 
     def metrics(self) -> SemanticView:
-        """The semantic model over the fact."""
-        return SALES.publish(self.read())
-
-    def ask(self, *questions: str) -> DataFrame:
-        """Answer one conversation: a question in plain English and any follow-ups."""
-        asked = inline_rows(self._spark, enumerate(questions, 1), "request_id bigint, question string")
-        return answer_questions(SPOKEN_SALES.publish(self.read()), EVERYDAY_WORDING, asked)
-
-    def sql(self, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-        """Run a single read-only query, in which the gold tables go by their model names."""
-        for model, table in self._tables.items():
-            if table.exists:
-                self.read(model).createOrReplaceTempView(model)
-        return run_read_only(self._spark, statement, values)
+        """The semantic model that the warehouse holds, over the fact."""
+        return SemanticView(SemanticModel.from_catalogue(self.read(SEMANTIC_MODEL)), self.read())
+
+    def ask(self, *questions: str, asked_at: datetime | None = None) -> DataFrame:
+        """Answer one conversation: a question in plain English and any follow-ups, by default as of now in UTC."""
+        asked_at = asked_at or datetime.now(UTC).replace(tzinfo=None)
+        rows = [(number, 0, asked_at, question) for number, question in enumerate(questions, 1)]
+        asked = inline_rows(self._spark, rows, SCHEMAS["chat_questions"])
+        return answer_questions(self.metrics(), EVERYDAY_WORDING, asked)
+
+    def sql(
+        self, statement: str, values: Mapping[str, Any] | Sequence[Any] | None = None, gold_only: bool = False
+    ) -> DataFrame:
+        """Run a single read-only query on the tables that ``read`` knows. Silver holds customers' personal data."""
+
+        def table(session: SparkSession, name: str) -> DataFrame:
+            return open_warehouse(session, self._warehouse.root, self._env, self._warehouse.feeds).read(name)
+
+        offered = GOLD_TABLES if gold_only else (*GOLD_TABLES, *self._silver)
+        return run_read_only(self._spark, statement, offered, table, values)
+
+    def _current_rows(self, feed: Feed) -> DataFrame:
+        bronze = self._warehouse.bronze(feed.name)
+        if self._env is not None:
+            return current_rows(bronze.rows_of([self._env]), feed)
+        self._warehouse.require_one_environment()
+        return current_rows(bronze.rows(), feed)

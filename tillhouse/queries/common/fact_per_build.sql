@@ -7,7 +7,7 @@ WITH seen AS (
         ORDER BY _file_date DESC NULLS LAST, _src_file DESC, _loaded_at DESC
     ) = 1
 )
-SELECT build_date, event_ts::DATE AS order_date, category, status, net_amount
+SELECT build_date, event_ts::DATE AS order_date, channel, category, status, net_amount
 FROM (SELECT * FROM bronze_transaction NATURAL JOIN seen WHERE feed = 'transaction')
 LEFT JOIN (SELECT build_date, customer_id FROM bronze_customer NATURAL JOIN seen WHERE feed = 'customer')
     USING (build_date, customer_id)

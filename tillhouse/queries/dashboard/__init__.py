@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import dashboard
 from tillhouse.operators.dashboard import Selection
 from tillhouse.plans.gold import write_fact
-from tillhouse.plans.serving import Gold
+from tillhouse.plans.serving import WarehouseReader
 from tillhouse.queries.common import new_warehouse, read_fact, read_silver
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import FACT
@@ -26,7 +26,7 @@ def dashboard_page(
     """Write the gold fact, and serve the headline figures and the five charts of one selection from it."""
     warehouse = new_warehouse(spark)
     write_fact(warehouse.gold(FACT), read_silver(spark, data_dir))
-    return Gold(warehouse).page(selection)
+    return WarehouseReader(warehouse).page(selection)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:

@@ -1,33 +1,39 @@
 """From landed files to bronze and beyond. Each job restores the exported store to real files and loads those."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CAMPAIGN, CUSTOMER, FEEDS, LOAD, PRODUCT, TRANSACTION, Feed
 from tillhouse.functions.paths import is_data_file
+from tillhouse.functions.times import instant
 from tillhouse.operators.attempts import announced_versions
+from tillhouse.operators.deliveries import silver_per_environment
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.loader_reports import with_rows_held
+from tillhouse.operators.phrasing import configured_phraser
 from tillhouse.operators.restatements import sales_before_and_after
 from tillhouse.plans import corrections
-from tillhouse.plans.environments import rebuild_sales, run_environments
-from tillhouse.plans.loading import backfill, load_new_files
+from tillhouse.plans.environments import BuildRequest, build_environments, rebuild_sales, run_environments
+from tillhouse.plans.loading import attempt_files, attempted_now, backfill, load_new_files
 from tillhouse.plans.publishing import publish_days
 from tillhouse.queries.common import new_warehouse, restore_landing
 from tillhouse.session import side_by_side
 from tillhouse.sources.export import Export
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import VERSION, Landing
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, Warehouse
 
 log = logging.getLogger(__name__)
 
 # The transaction files of the first four days of January.
 CORRECTED_FILES = ".*transaction/2026-01-0[1-4]/.*[.]csv"
 
+FIFTH_EVENING = datetime(2026, 1, 5, 20, tzinfo=UTC)
+
 STOCK = Feed(
     "stock",
     (("product_id", "bigint"), ("depot", "string"), ("on_hand", "bigint"), ("snapshot_date", "date")),
@@ -98,9 +104,9 @@ def backfill_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_files(spark: SparkSession, data_dir: str, pattern: str = CORRECTED_FILES) -> DataFrame:
     """Load the transactions as first delivered, reload their corrected files, and return bronze afterwards."""
     archive, warehouse = Export(spark, data_dir).archive(), new_warehouse(spark)
-    root = scratch_folder(spark, "landing")
-    load_new_files(warehouse, archive.restore(root, archive.originals([TRANSACTION])), TRANSACTION.name)
-    _reload_or_warn(warehouse, archive.restore(root, archive.objects([TRANSACTION])), "Transaction", pattern)
+    landing = archive.restore(scratch_folder(spark, "landing"), archive.originals([TRANSACTION]))
+    load_new_files(warehouse, landing, TRANSACTION.name)
+    _reload_or_warn(warehouse, archive.update(landing, archive.objects([TRANSACTION])), "Transaction", pattern)
 
     bronze = warehouse.bronze(TRANSACTION.name)
     rows = _flag_loads(bronze.rows(), bronze.history().where("loaded_by = 'reload'"), "reloaded")
@@ -121,19 +127,64 @@ def purge_superseded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every environment from its files to gold, and return the daily sales of those that pass the tests."""
-    return run_environments(new_warehouse(spark), restore_landing(spark, data_dir)).daily_sales
+    warehouse = new_warehouse(spark)
+    run_environments(warehouse, restore_landing(spark, data_dir))
+    return warehouse.gold(DAILY_SALES).read()
+
+
+def selective_build(spark: SparkSession, data_dir: str, first_load: datetime = FIFTH_EVENING) -> DataFrame:
+    """Build everything, load the later files, and rebuild one model at a time; show gold after each of the four runs.
+
+    The runs after the first select the fact with its parents, the aggregate, and the narrative with a full refresh.
+    """
+    archive, warehouse = Export(spark, data_dir).archive(), new_warehouse(spark)
+    landing = archive.restore(scratch_folder(spark, "landing"), archive.as_of(first_load).objects())
+    load_new_files(warehouse, landing)
+    starts, states = [], []
+
+    def build(*select: str, full_refresh: bool = False) -> None:
+        starts.append(datetime.now(UTC))
+        build_environments(warehouse, BuildRequest(None, select, full_refresh, configured_phraser(spark)))
+        states.append(_gold_by_day(warehouse, starts))
+
+    build()
+    later = archive.update(landing, archive.objects())
+    changed = later.objects().where(is_data_file()).join(landing.stamps, list(VERSION), "left_anti")
+    attempt_files([warehouse.bronze(feed.name) for feed in FEEDS], later, attempted_now(changed), "bulk")
+    build(f"+{FACT}")
+    build(DAILY_SALES)
+    build(NARRATIVE, full_refresh=True)
+    return union_all(states)
+
+
+def _gold_by_day(warehouse: Warehouse, run_starts: list[datetime]) -> DataFrame:
+    """What the gold tables hold now for each environment and order date, and which run wrote the summary."""
+    run_no = sum((F.col("generated_at") >= instant(start)).cast("int") for start in run_starts)
+    tables = (
+        warehouse.gold(FACT).read().selectExpr("env", "order_date", "1 AS sales"),
+        warehouse.gold(DAILY_SALES).read().select("env", "order_date", "orders"),
+        warehouse.gold(NARRATIVE).read().withColumn("summary_run", run_no),
+    )
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.groupBy(F.lit(len(run_starts)).alias("run_no"), "env", "order_date").agg(
+        F.expr("count(sales) AS fact_rows"),
+        F.expr("coalesce(sum(orders), 0) AS aggregate_orders"),
+        F.expr("max(summary_run) AS summary_run"),
+        F.expr("max(summary) AS summary"),
+    )
 
 
 def correction_to_gold(spark: SparkSession, data_dir: str, pattern: str = CORRECTED_FILES) -> DataFrame:
     """Each environment's daily sales as first delivered, and after its corrected transactions were reloaded."""
     archive, warehouse = Export(spark, data_dir).archive(), new_warehouse(spark)
-    root = scratch_folder(spark, "landing")
-    load_new_files(warehouse, archive.restore(root, archive.originals()))
-    before = rebuild_sales(warehouse)
+    landing = archive.restore(scratch_folder(spark, "landing"), archive.originals())
+    load_new_files(warehouse, landing)
+    before = rebuild_sales(warehouse, silver_per_environment(warehouse.bronze_layer()))
 
-    overwritten = archive.restore(root, archive.objects([TRANSACTION]))
+    overwritten = archive.update(landing, archive.objects([TRANSACTION]))
     _reload_or_warn(warehouse, overwritten, TRANSACTION.name, pattern, per_environment=True)
-    return sales_before_and_after(before, rebuild_sales(warehouse), ["env", "order_date"])
+    after = rebuild_sales(warehouse, silver_per_environment(warehouse.bronze_layer()))
+    return sales_before_and_after(before, after, ["env", "order_date"])
 
 
 def _reload_or_warn(

@@ -5,5 +5,5 @@ SELECT
     (sum(net_amount) FILTER (state = 'original'))::DECIMAL(22, 2) AS net_before,
     (sum(net_amount) FILTER (state = 'corrected'))::DECIMAL(22, 2) AS net_after
 FROM landed_fact
-WHERE state != 'latest' AND status = 'completed'
+WHERE state IN ('original', 'corrected') AND status = 'completed'
 GROUP BY env, order_date

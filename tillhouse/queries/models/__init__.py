@@ -1,16 +1,20 @@
 """The silver views and the gold tables, built in full or brought up to date."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CAMPAIGN, CUSTOMER, FEEDS, PRODUCT, TRANSACTION, Feed
-from tillhouse.functions.numbers import money_sum
-from tillhouse.operators.deliveries import loaded_after, loaded_by
+from tillhouse.functions.numbers import MONEY, money_sum
+from tillhouse.operators.deliveries import loaded_after, loaded_by, silver_layer
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.daily_build import build_gold
-from tillhouse.plans.gold import publish_silver, write_daily_sales, write_fact
+from tillhouse.plans.environments import rebuild_sales
+from tillhouse.plans.gold import publish_silver, write_daily_sales, write_fact, write_semantic_model
 from tillhouse.plans.incremental import label_changes, refresh_fact, upsert_daily_sales
+from tillhouse.plans.serving import WarehouseReader, open_warehouse
 from tillhouse.queries.common import (
     EARLIER_BUILD,
     new_table,
@@ -19,9 +23,11 @@ from tillhouse.queries.common import (
     read_silver,
     read_snapshots,
 )
+from tillhouse.sales_model import SALES
+from tillhouse.session import side_by_side
 from tillhouse.sources.export import Export
 from tillhouse.sources.inline import inline_rows
-from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE
+from tillhouse.sources.warehouse import DAILY_SALES, FACT, NARRATIVE, SEMANTIC_MODEL
 
 
 def silver_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +92,36 @@ def agg_daily_sales_upsert(spark: SparkSession, data_dir: str, since: datetime =
     before = upsert_daily_sales(new_table(spark, DAILY_SALES), loaded_by(transactions, since), snapshots)
     after = upsert_daily_sales(before, loaded_after(transactions, since), snapshots)
     return label_changes(before.read(), after.read())
+
+
+def warehouse_second_session(spark: SparkSession, data_dir: str, first_build: datetime = EARLIER_BUILD) -> DataFrame:
+    """Read a warehouse from another session after a build, after further loads, and after the next build.
+
+    The reader opens it once. Its silver follows the loads, and its gold only the builds.
+    """
+    bronze, warehouse = Export(spark, data_dir).bronze(), new_warehouse(spark)
+
+    def store(part: Callable[[DataFrame, datetime], DataFrame]) -> None:
+        side_by_side(spark, lambda name: warehouse.bronze(name).add(part(bronze[name], first_build)), bronze)
+
+    store(loaded_by)
+    write_semantic_model(warehouse.gold(SEMANTIC_MODEL), SALES)
+    rebuild_sales(warehouse, silver_layer(warehouse.bronze_layer()))
+    reader = open_warehouse(spark.newSession(), warehouse.root)
+    stages = [_figures_seen(reader, "built")]
+    store(loaded_after)
+    stages.append(_figures_seen(reader, "loaded"))
+    rebuild_sales(warehouse, silver_layer(warehouse.bronze_layer()))
+    return union_all([*stages, _figures_seen(reader, "rebuilt")])
+
+
+def _figures_seen(reader: WarehouseReader, stage: str) -> DataFrame:
+    counts = ", ".join(f"(SELECT count(*) FROM silver_{feed.name}) AS silver_{feed.name}s" for feed in FEEDS)
+    by_name = reader.sql(
+        f"SELECT :stage AS stage, {counts}, (SELECT count(*) FROM {FACT}) AS fact_rows, "
+        f"(SELECT CAST(sum(net_revenue) AS {MONEY}) FROM {DAILY_SALES}) AS aggregate_revenue",
+        {"stage": stage},
+    )
+    revenue = reader.metrics().query(["net_revenue"]).scalar().cast(MONEY)
+    texts = reader.kpis().select(F.struct("orders_text", "net_revenue_text")).scalar()
+    return by_name.withColumns({"metric_revenue": revenue, "texts": texts}).selectExpr("* EXCEPT (texts)", "texts.*")

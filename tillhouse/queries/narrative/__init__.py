@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import figures, narrative
 from tillhouse.operators.phrasing import Phraser, configured_phraser
 from tillhouse.operators.sales import daily_sales
-from tillhouse.operators.trigram_writer import TrigramWriter
 from tillhouse.plans.gold import NarrativeRun, new_summaries, update_narrative
 from tillhouse.queries.common import new_table, read_fact
 from tillhouse.sources.export import Export
@@ -64,9 +63,10 @@ def narrative_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrative_model_phrasing(spark: SparkSession, data_dir: str, phraser: Phraser | None = None) -> DataFrame:
     """Have a language model phrase every day, and say whether its text passed the check on numbers.
 
-    The model is the given one, else the one that the session names, else the built-in trigram model.
+    The model is the given one, else the one that the session names. Without either, every day gets the fixed
+    wording and is labelled ``template``.
     """
-    phraser = phraser or configured_phraser(spark) or Phraser(TrigramWriter(narrative.FACT_LINES))
+    phraser = phraser or configured_phraser(spark)
     summaries = new_summaries(figures.day_figures(read_fact(spark, data_dir, "category")), None, phraser)
     return summaries.select("order_date", narrative.all_fact_lines().alias("facts"), "summary", "phrased_by")
 

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.questions import answer_questions
 from tillhouse.operators.requests import answer_in_business_words
+from tillhouse.operators.sales import fact_columns, sales_fact
 from tillhouse.operators.semantic import Between, Filters, SemanticView
 from tillhouse.operators.sql_guard import screen_all
-from tillhouse.queries.common import read_fact
-from tillhouse.sales_model import EVERYDAY_WORDING, SALES, SPOKEN_SALES
+from tillhouse.queries.common import read_fact, read_silver
+from tillhouse.sales_model import EVERYDAY_WORDING, SALES
 from tillhouse.sources.export import Export
 
 _DIMENSIONS = tuple(term.name for term in SALES.dimensions)
@@ -20,8 +22,8 @@ TOP_TIERS_IN_TRADING_HOURS = {"customer_tier": ("gold", "platinum"), "order_hour
 
 def semantic_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the semantic model and its catalogue, and ask it for net revenue and orders by channel."""
-    view = SALES.publish(read_fact(spark, data_dir, *_DIMENSIONS))
-    return view.query(["net_revenue", "order_count"], by=["channel"])
+    SALES.publish(spark)
+    return semantic_query(spark, data_dir, ["net_revenue", "order_count"], by=["channel"], where={})
 
 
 def semantic_metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def semantic_query(
     by: Sequence[str] = ("order_date", "customer_state", "brand", "campaign_name"),
     where: Filters = TOP_TIERS_IN_TRADING_HOURS,
 ) -> DataFrame:
-    """Any metrics, grouped by some dimensions and filtered by others."""
+    """Any metrics, grouped by some dimensions and filtered by others. Only the attributes named are joined."""
     used = [SALES.dimension(word).name for word in (*by, *where)]
     return SemanticView(SALES, read_fact(spark, data_dir, *used)).query(metrics, by, where)
 
@@ -54,10 +56,28 @@ def semantic_synonym_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ask_the_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the stored plain-English questions as one conversation, each with its reading and its SQL."""
-    questions = Export(spark, data_dir).table("metric_requests").where("question IS NOT NULL")
-    view = SPOKEN_SALES.publish(read_fact(spark, data_dir, *_DIMENSIONS))
-    return answer_questions(view, EVERYDAY_WORDING, questions)
+    """Answer the stored questions and follow-ups or turn them down, each with its reading and its SQL.
+
+    ``origin`` tells the conversations of the question tab from the free texts among the metrics requests. The latter
+    are one conversation, and have no time of their own, so they are taken as asked on the day after the last sale.
+    """
+    export, silver = Export(spark, data_dir), read_silver(spark, data_dir)
+    day_after = silver["transaction"].selectExpr("max(event_ts) + INTERVAL 1 DAY").scalar()
+    requests = export.table("metric_requests").where("question IS NOT NULL").withColumn("asked_at", day_after)
+    sources = {
+        "metric_requests": requests.selectExpr("request_id AS question_id", "0L AS conversation_id", "*"),
+        "chat_questions": export.table("chat_questions", missing_ok=True),
+    }
+    questions = union_all(
+        rows.selectExpr(
+            *[f"struct('{origin}' AS origin, {name}) AS {name}" for name in ("question_id", "conversation_id")],
+            "asked_at",
+            "question",
+        )
+        for origin, rows in sources.items()
+    )
+    view = SemanticView(SALES, sales_fact(silver, fact_columns(*_DIMENSIONS)))
+    return answer_questions(view, EVERYDAY_WORDING, questions).selectExpr("question_id.*", "* EXCEPT (question_id)")
 
 
 def guarded_sql_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The streaming jobs, each run to the end of an exported table and returning the table it maintains.
 
-An export's files are in no particular order. A job whose batches must come in order therefore takes them all
-as one batch, and orders the rows within it.
+An export's files are in no particular order. A job whose batches must come in order therefore has the rows staged
+in ranges of time first.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,15 @@ from tillhouse.feeds import CUSTOMER, TRANSACTION, Feed
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.operators.loader_reports import with_rows_held
 from tillhouse.operators.phrasing import configured_phraser
-from tillhouse.plans.loading import backfill
-from tillhouse.queries.common import new_table, new_warehouse, read_snapshots, restore_landing
+from tillhouse.queries.common import new_table, new_warehouse, read_snapshots
 from tillhouse.sources.export import Export
-from tillhouse.sources.warehouse import DAILY_SALES, NARRATIVE
-from tillhouse.streaming.auto_ingest import auto_ingest
+from tillhouse.sources.landing import VERSION, LandingFolder
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.warehouse import DAILY_SALES, NARRATIVE, Warehouse
+from tillhouse.streaming.auto_ingest import load_arrivals, replay_notices
 from tillhouse.streaming.deliveries import maintain_daily_sales, maintain_silver
 from tillhouse.streaming.notices import count_notices, pair_manifests
+from tillhouse.streaming.replay import ROWS_PER_BATCH, replay_in_order
 from tillhouse.streaming.summaries import SummaryStream
 
 EVERY_TENTH_EVENING = tuple(datetime(2026, 1, day, 20, tzinfo=UTC) for day in (10, 20, 30))
@@ -29,24 +31,35 @@ EVERY_TENTH_EVENING = tuple(datetime(2026, 1, day, 20, tzinfo=UTC) for day in (1
 def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the announced files into the four bronze tables, and report each attempt with its rows there."""
     export, warehouse = Export(spark, data_dir), new_warehouse(spark)
-    auto_ingest(export.stream("landing_notices", bytes_per_batch=None), export.archive(), warehouse).awaitTermination()
-    return (
-        with_rows_held(warehouse.history(), warehouse.bronze_layer())
-        .withColumn("attempted_at", utc_wall_clock(F.col("attempted_at")))
-        .selectExpr("object_path", "attempted_at", "feed", "modified_at", "status", "rows_held AS bronze_rows")
-    )
+    replay_notices(export.table("landing_notices"), export.archive(), warehouse)
+    return _attempts(warehouse)
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files that appear in a landing folder that has no notice queue, and report each.
+    """Copy the recorded arrivals into a watched folder, and report each attempt of the loader that watches it.
 
-    A backfill follows the stream, for the names that a watched folder does not show.
+    The loader looks into the folder once on every day with arrivals, right after the last of them.
     """
-    warehouse, landing = new_warehouse(spark), restore_landing(spark, data_dir)
-    auto_ingest(landing.watch(), landing, warehouse).awaitTermination()
-    backfill(warehouse, landing)
-    return with_rows_held(warehouse.history(), warehouse.bronze_layer()).selectExpr(
-        "object_path", "feed", "status", "rows_held AS bronze_rows"
+    export, warehouse, root = Export(spark, data_dir), new_warehouse(spark), scratch_folder(spark, "landing")
+    archive = export.archive()
+    arrivals = materialize(export.table("folder_arrivals").join(archive.versions(), list(VERSION), "left_semi"))
+    arrived = F.col("arrived_at")
+    looks = arrivals.groupBy(arrived.cast("date")).agg(F.max(arrived))
+    for day, look in sorted(looks.collect()):
+        latest = F.max_by(F.struct(arrived, *VERSION), F.struct(arrived, "arrival_id")).alias("copy")
+        so_far = arrivals.where(arrived.cast("date") <= day)
+        held = materialize(so_far.groupBy("file_path").agg(latest).select("file_path", "copy.*"))
+        landing = LandingFolder(spark, root, held.selectExpr("file_path AS object_path", "modified_at"))
+        landing.put(archive.copies(held.where(arrived.cast("date") == day)))
+        load_arrivals(landing, warehouse, look)
+    return _attempts(warehouse)
+
+
+def _attempts(warehouse: Warehouse) -> DataFrame:
+    return (
+        with_rows_held(warehouse.history(), warehouse.bronze_layer())
+        .withColumn("attempted_at", utc_wall_clock(F.col("attempted_at")))
+        .selectExpr("object_path", "attempted_at", "feed", "modified_at", "status", "rows_held AS bronze_rows")
     )
 
 
@@ -74,13 +87,17 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_day_catch_up(
-    spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = EVERY_TENTH_EVENING
+    spark: SparkSession,
+    data_dir: str,
+    schedule: Sequence[datetime] = EVERY_TENTH_EVENING,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Summarise days at each scheduled build and once more at the end, and say which build added each."""
     summaries = SummaryStream(
         new_table(spark, NARRATIVE), read_snapshots(spark, data_dir), schedule, configured_phraser(spark)
     )
-    summaries.start(Export(spark, data_dir).stream("bronze_transaction", bytes_per_batch=None)).awaitTermination()
+    transactions = Export(spark, data_dir).table("bronze_transaction")
+    replay_in_order(transactions, F.col("_loaded_at"), summaries.start, scratch_folder(spark, "loads"), rows_per_batch)
     return summaries.finish().read().select("order_date", "build_no", "orders", "net_revenue", "summary")
 
 

@@ -1,9 +1,7 @@
 """The business vocabulary of the sales fact: its documented labels and its semantic model."""
 
-from dataclasses import replace
-
-from tillhouse.operators.questions import Wording
 from tillhouse.operators.semantic import SemanticModel, Term
+from tillhouse.operators.wording import Wording
 
 # The labels that filters and metrics expect in each column of the fact.
 ACCEPTED_VALUES = {
@@ -56,64 +54,31 @@ SALES = SemanticModel(
     ),
 )
 
-# The model as questions see it: with the groupings that people speak of but the fact has no column for.
-SPOKEN_SALES = replace(
-    SALES,
-    dimensions=(
-        *SALES.dimensions,
-        Term(
-            "day_part",
-            "get(array('night', 'morning', 'afternoon', 'evening'), int(order_hour / 6))",
-            "The quarter of the day",
-            ("time of day",),
-            family="time",
-        ),
-        Term("day_name", "date_format(order_date, 'EEEE')", "Monday to Sunday", ("day of the week",), family="time"),
-        Term(
-            "day_type",
-            "get(array('weekday', 'weekend'), int(weekday(order_date) / 5))",
-            "Weekday or weekend",
-            family="time",
-        ),
-        Term(
-            "promoted",
-            "nvl2(campaign_id, 'with a campaign', 'without a campaign')",
-            "Whether a campaign applied",
-            family="sale",
-        ),
-    ),
-)
-
 # How people put the model's terms and labels when they ask a question.
 EVERYDAY_WORDING = Wording(
     terms={
-        "net_revenue": ("takings", "income", "spend", "spent", "sell", "sold"),
-        "total_margin": ("margin", "gross margin", "profit"),
+        "net_revenue": ("takings", "total revenue", "total sales"),
+        "total_margin": ("margin",),
         "transaction_count": ("transactions", "number of transactions"),
-        "order_date": ("daily", "day over day", "day by day", "over time"),
-        "order_hour": ("hourly", "hour of day"),
-        "payment_method": ("payment", "payment type"),
         "customer_tier": ("tier",),
-        "promoted": ("promos",),
     },
-    values={
-        ("channel", "web"): ("website", "online"),
-        ("channel", "mobile_app"): ("app", "mobile"),
-        ("channel", "in_store"): ("shops", "stores"),
-        ("payment_method", "buy_now_pay_later"): ("bnpl",),
-        ("status", "refunded"): ("refunds",),
-        ("status", "cancelled"): ("canceled", "cancellations"),
+    groupings={"daily": "order_date", "day over day": "order_date", "hourly": "order_hour"},
+    labels={
+        **{name: ACCEPTED_VALUES[name] for name in ("status", "channel", "payment_method", "customer_tier")},
+        "customer_state": ("NSW", "VIC", "QLD", "WA", "SA", "TAS", "ACT", "NT"),
+    },
+    label_nouns={
+        "channel": ("channel",),
+        "customer_tier": ("tier", "members", "customers", "tier members", "tier customers"),
     },
-    ranks={
-        "DESC": ("most", "best", "top", "highest", "biggest", "busiest"),
-        "ASC": ("least", "fewest", "worst", "lowest", "smallest", "quietest"),
+    counts={
+        "refunds": ("transaction_count", "status", "refunded"),
+        "cancellations": ("transaction_count", "status", "cancelled"),
     },
-    follow_ups=("the same", "what about", "how about", "instead"),
+    stand_ins={("order_count", "status", "completed"): "transaction_count"},
+    follow_ups=("and", "now", "only", "what about", "how about"),
     fillers=(
-        "a across against all an and are at between break bring brought by compare compared customers did do does "
-        "down during each earn earned for from get give had has have how i in is it lift made make many me members "
-        "much now of on only or our overall per place placed please show split that the there to total versus vs "
-        "was we were what which with"
-    ).split(),
-    default_metric="net_revenue",
+        "compare, did, for, give me, how many, in, instead, or, paid by, place, please, same, show me, the, there, "
+        "via, were, what was, what were, where"
+    ).split(", "),
 )

@@ -1,18 +1,21 @@
 """A feed's bronze table together with the history of the attempts to load it."""
 
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructType
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.paths import path_date
+from tillhouse.functions.paths import environment, path_date
+from tillhouse.functions.times import utc_wall_clock
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.storage import escape_glob
-from tillhouse.sources.table import Day, Table
+from tillhouse.sources.table import BUCKET, Part, Table
 
 # One row per attempt to load a version of a file. ``loaded_by`` is ``bulk``, ``auto`` or ``reload``.
 HISTORY_COLUMNS = {
@@ -29,9 +32,17 @@ HISTORY_COLUMNS = {
 }
 _HISTORY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in HISTORY_COLUMNS.items())
 
-# Every load reads the whole history, so it is merged into one folder whenever it has come to this many.
+# A day of history that has come to this many folders, as under a busy stream, is written anew as one.
 MAX_HISTORY_FOLDERS = 32
 
+# A day's rows are divided by environment into this many folders, so that a correction rewrites only a few shops.
+ENVIRONMENT_BUCKETS = 64
+
+
+def bucket_of(path: str = "_src_file") -> Column:
+    """The bucket that holds the rows of a file."""
+    return F.pmod(F.hash(environment(path)), F.lit(ENVIRONMENT_BUCKETS))
+
 
 def empty_history(spark: SparkSession) -> DataFrame:
     """A load history without an attempt."""
@@ -40,71 +51,77 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class BronzeTable:
-    """One version of a bronze table, partitioned by the date in each row's file path.
+    """One version of a bronze table, partitioned by the date and the environment in each row's file path.
 
     Rows and history are committed together, so the history never claims a load that the table lacks, nor
-    the reverse. If ``view`` is set, every change also points that temporary view at the new version.
+    the reverse.
     """
 
     feed: Feed
     table: Table
-    view: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, feed: Feed, view: str | None = None) -> "BronzeTable":
+    def open(cls, spark: SparkSession, path: str, feed: Feed) -> "BronzeTable":
         """The newest version under the feed's definition; empty if there is none. Nothing is written."""
-        return cls(feed, Table.open(spark, path).widened(_stored_schema(feed), "_file_date"), view)
+        return cls(feed, Table.open(spark, path).widened(_stored_schema(feed), "_file_date"))
 
     @classmethod
-    def declare(cls, spark: SparkSession, path: str, feed: Feed, view: str | None = None) -> "BronzeTable":
+    def declare(cls, spark: SparkSession, path: str, feed: Feed) -> "BronzeTable":
         """Create the table, or add columns to it, as the feed's definition requires."""
-        return cls(feed, Table.open(spark, path).define(_stored_schema(feed), "_file_date"), view)
+        return cls(feed, Table.open(spark, path).define(_stored_schema(feed), "_file_date"))
 
-    def rows(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The feed's columns and the provenance of all rows, or of the files dated ``days``."""
-        return self.table.read(days).drop("_file_date")
+    def rows(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The feed's columns and the provenance of all rows, or of those in some ``parts``."""
+        return self.table.read(parts).drop("_file_date", BUCKET)
 
-    def history(self) -> DataFrame:
-        """Every attempt so far, with the ``HISTORY_COLUMNS``."""
-        spark = self.table.spark
-        folders = [escape_glob(f"{self.table.home.uri}/{name}") for name in self.table.notes.get("history", [])]
-        if not folders:
-            return empty_history(spark)
-        return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders)
+    def rows_of(self, environments: Collection[str]) -> DataFrame:
+        """The ``rows`` of some environments. The folders of other buckets are not read."""
+        buckets = [F.pmod(F.hash(F.lit(name)), F.lit(ENVIRONMENT_BUCKETS)) for name in environments]
+        wanted = F.col(BUCKET).isin(buckets) & environment("_src_file").isin(list(environments))
+        return self.table.read().where(wanted).drop("_file_date", BUCKET)
+
+    def history(self, since: date = date.min) -> DataFrame:
+        """The ``HISTORY_COLUMNS`` of every attempt, or of those from the UTC day ``since`` on."""
+        folders = self.table.notes.get("history", [])
+        return self._attempts_in([folder for folder in folders if _day_in(folder) >= since.isoformat()])
 
     def add(
-        self, rows: DataFrame, attempts: DataFrame | None = None, replacing: Collection[Day] = ()
+        self, rows: DataFrame, attempts: DataFrame | None = None, replacing: Collection[Part] = ()
     ) -> "BronzeTable":
-        """In one step add ``rows``, record ``attempts`` and drop the earlier rows of the days ``replacing``."""
+        """In one step add ``rows``, record ``attempts`` and drop the earlier rows of the parts ``replacing``."""
         history = self._history_with(attempts)
         # Rows read under an earlier definition of the feed lack the columns that the table has gained since.
         held = rows.columns
         gaps = {field.name: F.lit(None).cast(field.dataType) for field in self.table.schema if field.name not in held}
-        dated = rows.withColumns({**gaps, "_file_date": path_date()})
-        return replace(self, table=self.table.append(dated, "_file_date", replacing, history=history)).publish()
-
-    def compact(self) -> "BronzeTable":
-        """Rewrite each day that was loaded in several commits as few, large files. No row changes."""
-        return replace(self, table=self.table.compact()).publish()
+        placed = rows.withColumns({**gaps, "_file_date": path_date(), BUCKET: bucket_of()})
+        # Rebalancing gives each folder files of a good size, and splits a heavy one over several tasks.
+        balanced = placed.hint("rebalance", "_file_date", BUCKET)
+        return replace(self, table=self.table.append(balanced, "_file_date", replacing, history=history))
 
-    def publish(self) -> "BronzeTable":
-        """Point ``view``, if there is one, at this version."""
-        if self.view:
-            self.rows().createOrReplaceTempView(self.view)
-        return self
+    def _attempts_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_history(self.table.spark)
+        paths = [escape_glob(f"{self.table.home.uri}/{folder}") for folder in folders]
+        return self.table.spark.read.schema(_HISTORY_SCHEMA).parquet(*paths)
 
     def _history_with(self, attempts: DataFrame | None) -> list[str]:
-        """Write ``attempts``, and name the folders that then make up the history."""
+        """Write ``attempts`` by day, and name the folders that then make up the history."""
         folders = self.table.notes.get("history", [])
         if attempts is None:
             return folders
-        attempts = attempts.select(*HISTORY_COLUMNS)
-        if len(folders) >= MAX_HISTORY_FOLDERS:
-            folders, attempts = [], self.history().unionByName(attempts)
+        pieces = Counter(map(_day_in, folders))
+        merged = [folder for folder in folders if pieces[_day_in(folder)] >= MAX_HISTORY_FOLDERS]
+        attempts = attempts.select(*HISTORY_COLUMNS).unionByName(self._attempts_in(merged))
+        dated = attempts.withColumn("day", utc_wall_clock(F.col("attempted_at")).cast("date"))
         name = f"history/{uuid.uuid4().hex}"
-        attempts.hint("rebalance").write.parquet(f"{self.table.home.uri}/{name}")
-        return [*folders, name]
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.table.home.uri}/{name}")
+        written = [f"{name}/{day}" for day in self.table.home.names(name) if day.startswith("day=")]
+        return [folder for folder in folders if folder not in merged] + written
+
+
+def _day_in(history_folder: str) -> str:
+    return history_folder.rpartition("=")[2]
 
 
 def _stored_schema(feed: Feed) -> StructType:
-    return feed.bronze_schema.add("_file_date", DateType())
+    return feed.bronze_schema.add("_file_date", DateType()).add(BUCKET, IntegerType())

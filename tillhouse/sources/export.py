@@ -22,6 +22,10 @@ SCHEMAS = {
         "question string"
     ),
     "chat_statements": "statement_id bigint, submitted_at timestamp_ntz, sql_text string",
+    "chat_questions": "question_id bigint, conversation_id bigint, asked_at timestamp_ntz, question string",
+    "folder_arrivals": (
+        "arrival_id bigint, arrived_at timestamp_ntz, file_path string, object_path string, modified_at timestamp_ntz"
+    ),
 }
 
 
@@ -46,11 +50,9 @@ class Export:
         """A table as SQL names it. Its files are listed anew by every query, so a view over it stays current."""
         return f"parquet.`{self.path(name).replace('`', '``')}`"
 
-    def stream(self, name: str, bytes_per_batch: int | None = 64 << 30) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files, in no particular order of rows."""
-        reader = self.spark.readStream.schema(_schema(name))
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        reader = self.spark.readStream.schema(_schema(name)).option("maxBytesPerTrigger", bytes_per_batch)
         if Folder(self.spark, self.folder).is_folder(f"{name}.parquet"):
             return reader.parquet(self.path(name))
         # A file stream takes a folder or a pattern, but not the plain name of a file.

@@ -5,6 +5,7 @@ also remembers what a file held before it was overwritten. The loaders take eith
 """
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import partial
 from typing import Protocol
 
@@ -15,17 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.paths import DOMAIN, feed_of
-from tillhouse.functions.times import utc_wall_clock
+from tillhouse.functions.times import instant, utc_wall_clock
 from tillhouse.sources import objects
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.storage import Folder, escape_glob
+from tillhouse.sources.storage import Folder
 
 # The columns that identify one version of an object.
 VERSION = ("object_path", "modified_at")
 
-_MAX_FILES_PER_SCAN = 20_000
-
 
 class Landing(Protocol):
     """What a loader needs of a landing store. Listings have the ``VERSION`` columns and ``size_bytes``."""
@@ -59,7 +58,7 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, root: str, stamps: DataFrame | None = None):
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._stamps = stamps
+        self.stamps = stamps
         self.root = self._folder.uri
 
     @classmethod
@@ -70,94 +69,50 @@ class LandingFolder:
         return cls(spark, root)
 
     def objects(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-        """List the feeds' folders in every environment. The listing is spread over the executors."""
-        environments = self._folder.names()
-        prefixes = [(f"{env}/{DOMAIN}/{feed.name}",) for feed in feeds for env in environments]
-        listed = inline_rows(self.spark, prefixes, "prefix string")
-        return self._stamped(self._in_tasks(objects.list_below, listed, objects.LISTING))
+        """List the feeds' folders in every environment. Tasks do it level by level, and at last day by day."""
+        root = inline_rows(self.spark, [("",)], "entry string")
+        folders = [F.concat("entry", F.lit(f"/{DOMAIN}/{feed.name}")) for feed in feeds]
+        environments = self._in_tasks(objects.list_entries, root, objects.ENTRIES)
+        feed_folders = environments.select(F.explode(F.array(*folders)).alias("entry"))
+        days = self._in_tasks(objects.list_entries, self._spread(feed_folders), objects.ENTRIES)
+        return self._stamped(self._in_tasks(objects.list_files, self._spread(days), objects.LISTING))
 
     def versions_of(self, paths: DataFrame) -> DataFrame:
         """Look the given paths up, without listing the store. A folder holds one version of each."""
-        wanted = self._spread(paths).distinct()
+        wanted = self._spread(paths.select("object_path")).distinct()
         return self._stamped(self._in_tasks(objects.look_up, wanted, objects.LISTING))
 
-    def lines(self, files: DataFrame, few_files: int = 256, large_bytes: int = 4 << 20) -> DataFrame:
-        """Read the files with Spark's text source, which splits a large file over many tasks.
-
-        That source keeps its list of files in one place and spends a task on looking each up. So beyond
-        ``few_files`` it is given only the large ones. All others, like those whose names it would pass over,
-        are streamed by tasks straight from the listing.
-        """
-        wanted = files.select("object_path", "size_bytes")
-        listed = wanted.take(few_files + 1)
-        is_complete = len(listed) <= few_files
-        if not is_complete:
-            large = wanted.where(F.col("size_bytes") >= large_bytes)
-            listed = large.orderBy(F.desc("size_bytes")).take(_MAX_FILES_PER_SCAN)
-        paths = sorted({row.object_path for row in listed})
-        scanned = [path for path in paths if objects.spark_can_read(path)]
-
-        lines = self._scan(scanned)
-        if not is_complete or scanned != paths:
-            done = inline_rows(self.spark, [(path,) for path in scanned], "object_path string")
-            lines = lines.unionByName(self._stream(wanted.join(done, "object_path", "left_anti")))
-        return lines.withColumn("line_no", F.lit(None).cast("bigint"))
-
-    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream with one notice for each new path, for a folder that has no notice queue.
-
-        No content is read. A file is announced however old it is, but an overwrite is not, and neither is a
-        name that starts with a dot or an underscore; a backfill finds those.
-        """
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(escape_glob(self.root))
-        )
-        return files.select(
-            F.expr(self._scanned_path()),
-            utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-            utc_wall_clock(F.current_timestamp()).alias("received_at"),
-        )
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Read the files in blocks of ``spark.sql.files.maxPartitionBytes``, whatever their number, size or name."""
+        size = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        starts = files.selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {size}L)) AS block")
+        end = f"if(block + {size} < size_bytes, block + {size}, NULL) AS block_end"
+        blocks = starts.selectExpr("object_path", "block", end)
+        # Sorted, so that a task that is run again yields its lines in the same order.
+        in_order = self._spread(blocks).distinct().sortWithinPartitions("object_path", "block")
+        lines = self._in_tasks(objects.read_lines, in_order, objects.LINES).withColumn("line", F.explode("lines"))
+        return lines.selectExpr("object_path", "block", "string(line) AS line_text", "bigint(NULL) AS line_no")
 
     def digests(self, files: DataFrame) -> DataFrame:
         """``size_bytes`` and ``md5`` of each ``object_path``, read as a stream whatever the file's size."""
-        return self._in_tasks(objects.digest, self._spread(files), objects.DIGESTS)
+        return self._in_tasks(objects.digest, self._spread(files.select("object_path")), objects.DIGESTS)
 
     def put(self, chunks: DataFrame) -> None:
         """Create or overwrite one file per ``object_path`` from its ``content``, in ``block`` order."""
         ordered = chunks.repartition("object_path").sortWithinPartitions("object_path", "block")
         self._in_tasks(objects.write, ordered, objects.WRITTEN).write.format("noop").mode("append").save()
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return inline_rows(self.spark, [], "object_path string, block bigint, line_text string")
-        literal = [escape_glob(f"{self.root}/{path}") for path in paths]
-        text = self.spark.read.text(literal, lineSep="\n", recursiveFileLookup=True)
-        return text.selectExpr(self._scanned_path(), "_metadata.file_block_start AS block", "value AS line_text")
-
-    def _scanned_path(self) -> str:
-        # File sources report an encoded URI, in which a plus sign stands for itself.
-        return f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(self.root) + 2}) AS object_path"
-
-    def _stream(self, files: DataFrame) -> DataFrame:
-        # Sorted, so that a task that is run again yields its lines in the same order.
-        in_order = self._spread(files).distinct().sortWithinPartitions("object_path")
-        lines = self._in_tasks(objects.read_lines, in_order, objects.LINES)
-        return lines.selectExpr("object_path", "0L AS block", "string(line) AS line_text")
-
-    def _spread(self, files: DataFrame) -> DataFrame:
+    def _spread(self, work: DataFrame) -> DataFrame:
         # A fixed number of partitions: a list of paths is small, but the work behind each path is not.
-        return files.select("object_path").repartition(self.spark.sparkContext.defaultParallelism, "object_path")
+        return work.repartition(self.spark.sparkContext.defaultParallelism, *work.columns)
 
     def _in_tasks(self, action: Callable, rows: DataFrame, result: pa.Schema) -> DataFrame:
         return rows.mapInArrow(partial(action, self.root), from_arrow_schema(result, prefer_timestamp_ntz=True))
 
     def _stamped(self, listing: DataFrame) -> DataFrame:
-        if self._stamps is None:
+        if self.stamps is None:
             return listing
-        stamps = self._stamps.select("object_path", F.col("modified_at").alias("stamp"))
+        stamps = self.stamps.select("object_path", F.col("modified_at").alias("stamp"))
         return listing.join(stamps, "object_path", "left").select(
             "object_path", F.coalesce("stamp", "modified_at").alias("modified_at"), "size_bytes"
         )
@@ -174,7 +129,7 @@ class LandingArchive:
     def __init__(self, rows: DataFrame, block_lines: int = 20_000):
         self.spark = rows.sparkSession
         self.rows = rows
-        self._block = F.floor(F.col("line_no") / block_lines).alias("block")
+        self._block_lines = block_lines
 
     def versions(self) -> DataFrame:
         """List every version of every object."""
@@ -200,7 +155,12 @@ class LandingArchive:
         """The bytes of the given versions as one ``content`` value per ``block``."""
         in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
         content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-        return self._blocks(files).groupBy("object_path", "block").agg(content.alias("content"))
+        return self._blocks(files).groupBy(*VERSION, "block").agg(content.alias("content"))
+
+    def copies(self, files: DataFrame) -> DataFrame:
+        """The ``chunks`` of the given versions under other names, once for each ``file_path``."""
+        chunks = self.chunks(files).join(files, list(VERSION))
+        return chunks.selectExpr("file_path AS object_path", "block", "content")
 
     def restore(self, root: str, files: DataFrame) -> LandingFolder:
         """Write the given versions, at most one per path, to a folder that reports their original times."""
@@ -209,8 +169,21 @@ class LandingArchive:
         folder.put(self.chunks(files))
         return folder
 
+    def update(self, folder: LandingFolder, files: DataFrame) -> LandingFolder:
+        """Write to a restored folder those of the given versions that it does not hold yet."""
+        changed = materialize(files.select(*VERSION).join(folder.stamps, list(VERSION), "left_anti"))
+        folder.put(self.chunks(changed))
+        stamps = folder.stamps.join(changed, "object_path", "left_anti").unionByName(changed)
+        return LandingFolder(self.spark, folder.root, stamps)
+
+    def as_of(self, moment: datetime) -> "LandingArchive":
+        """The store without the versions that were modified after ``moment``."""
+        earlier = self.rows.where(F.col("modified_at") <= utc_wall_clock(instant(moment)))
+        return LandingArchive(earlier, self._block_lines)
+
     def _blocks(self, files: DataFrame) -> DataFrame:
-        return self.rows.join(files, list(VERSION), "left_semi").select("*", self._block)
+        lines = self.rows.join(files, list(VERSION), "left_semi")
+        return lines.withColumn("block", F.floor(F.col("line_no") / self._block_lines))
 
     def _one_version(self, pick: Callable, pick_by: Callable, feeds: Iterable[Feed]) -> DataFrame:
         return (

@@ -1,11 +1,14 @@
-"""What tasks do to whole landing objects and Spark's file sources cannot: name, write and digest them.
+"""What tasks do to landing objects: list, read, write and digest them.
+
+Spark's own file sources do not serve here. They list files in one place, pass over names that start with a dot or
+an underscore, and cannot write a file under a given name.
 
 Each task function takes the landing root and one partition's Arrow batches, as ``mapInArrow`` passes them, and
 holds no more than a chunk of a file in memory.
 """
 
+import codecs
 import hashlib
-import io
 import posixpath
 import re
 import sys
@@ -14,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -24,7 +28,8 @@ Batches = Iterable[pa.RecordBatch]
 
 LISTING = pa.schema({"object_path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
 DIGESTS = pa.schema({"object_path": pa.string(), "size_bytes": pa.int64(), "md5": pa.string()})
-LINES = pa.schema({"object_path": pa.string(), "line": pa.binary()})
+LINES = pa.schema({"object_path": pa.string(), "block": pa.int64(), "lines": pa.list_(pa.binary())})
+ENTRIES = pa.schema({"entry": pa.string()})
 WRITTEN = pa.schema({"object_path": pa.string()})
 
 # Half-written objects lie here, outside every feed's folder, so that no loader ever sees one.
@@ -35,21 +40,28 @@ _STAND_INS = {"": "%empty", ".": "%dot", "..": "%dotdot"}
 _STANDS_FOR = {stand_in: segment for segment, stand_in in _STAND_INS.items()}
 
 _READ_BYTES = 4 << 20
+_PEEK_BYTES = 64 << 10
 _BATCH_ROWS = 10_000
 
 
-def spark_can_read(path: str) -> bool:
-    """Whether Spark's file sources find an object. They pass over hidden names in silence and trip on colons."""
-    segments = path.split("/")
-    return ":" not in path and not segments[-1].startswith((".", "_")) and _STAND_INS.keys().isdisjoint(segments)
+def list_entries(root: str, folders: Batches) -> Batches:
+    """What lies directly in each folder ``entry``."""
+    store, base = _open_store(root)
+    found = (store.get_file_info(f"{base}/{row['entry']}".rstrip("/")) for row in _rows(folders))
+    inside = (store.get_file_info(fs.FileSelector(info.path)) for info in found if info.type == fs.FileType.Directory)
+    return _batches(((info.path[len(base) + 1 :],) for infos in inside for info in infos), ENTRIES)
 
 
-def list_below(root: str, prefixes: Batches) -> Batches:
-    """Every file at any depth below each ``prefix``."""
+def list_files(root: str, entries: Batches) -> Batches:
+    """Each ``entry`` that is a file, and the files at any depth below the others."""
     store, base = _open_store(root)
-    folders = (store.get_file_info(f"{base}/{row['prefix']}") for row in _rows(prefixes))
-    trees = (fs.FileSelector(info.path, recursive=True) for info in folders if info.type == fs.FileType.Directory)
-    return _listing(base, (info for tree in trees for info in store.get_file_info(tree)))
+
+    def files_of(info: fs.FileInfo) -> list[fs.FileInfo]:
+        is_folder = info.type == fs.FileType.Directory
+        return store.get_file_info(fs.FileSelector(info.path, recursive=True)) if is_folder else [info]
+
+    found = (store.get_file_info(f"{base}/{row['entry']}") for row in _rows(entries))
+    return _listing(base, (file for info in found for file in files_of(info)))
 
 
 def look_up(root: str, paths: Batches) -> Batches:
@@ -73,13 +85,21 @@ def digest(root: str, paths: Batches) -> Batches:
     return _batches((measure(row["object_path"]) for row in _rows(paths)), DIGESTS)
 
 
-def read_lines(root: str, paths: Batches) -> Batches:
-    """Each file's lines in order, without their line feeds."""
+def read_lines(root: str, blocks: Batches) -> Batches:
+    """The lines that start in each file's bytes from ``block`` to before ``block_end``, or to its end if that is null.
+
+    Lines come in order, a few megabytes to a row, without their line feeds and a file's byte order mark.
+    """
     store, base = _open_store(root)
-    for row in _rows(paths):
-        path = row["object_path"]
-        with io.BufferedReader(store.open_input_stream(_location(base, path), compression=None)) as stream:
-            yield from _batches(((path, line.removesuffix(b"\n")) for line in stream), LINES)
+    for row in _rows(blocks):
+        with store.open_input_file(_location(base, row["object_path"])) as file:
+            start, end = _line_start(file, row["block"]), _line_start(file, row["block_end"] or file.size())
+            while start < end:
+                stop = _line_start(file, start + _READ_BYTES) if start + _READ_BYTES < end else end
+                chunk = file.read_at(stop - start, start).removeprefix(b"" if start else codecs.BOM_UTF8)
+                lines = pc.split_pattern(pa.array([chunk.removesuffix(b"\n")]), b"\n")
+                yield pa.record_batch([[row["object_path"]], [row["block"]], lines], schema=LINES)
+                start = stop
 
 
 def write(root: str, chunks: Batches) -> Batches:
@@ -103,6 +123,16 @@ def write(root: str, chunks: Batches) -> Batches:
     return _batches((deliver(path, parts) for path, parts in files), WRITTEN)
 
 
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first position from the given one at which a line starts, or the file ends."""
+    while 0 < position < file.size():
+        ahead = file.read_at(_PEEK_BYTES, position - 1)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n")
+        position += _PEEK_BYTES
+    return min(position, file.size())
+
+
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")

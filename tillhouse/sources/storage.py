@@ -55,6 +55,12 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, into: str) -> None:
+        """Move a subfolder into another, which is made if need be."""
+        self._files.mkdirs(self._path(into))
+        if not self._files.rename(self._path(name), self._path(f"{into}/{name.rpartition('/')[2]}")):
+            raise OSError(f"{self.uri}/{name} could not be moved")
+
     def create_temporary(self, prefix: str, until: ExitStack | None = None) -> str:
         """Make a subfolder with a name never used before, which lasts ``until`` a block or the application ends."""
         created = self._path(f"{prefix}-{uuid.uuid4().hex}")

@@ -3,16 +3,15 @@
 Overwriting a plain Parquet folder deletes the old rows before the new ones exist. Here every write goes to a
 new folder, and a small numbered file then lists the folders that make up the table::
 
-    <table>/data/_write=<id>/[<day column>=<day>/]part-*.parquet
+    <table>/data/_write=<id>/[<day column>=<day>/[_bucket=<number>/]]part-*.parquet
     <table>/_versions/<number>.json
 
-A job that stops before that file appears has changed nothing. Files are never deleted, so a reader of an
-earlier version is never disturbed.
+A job that stops before that file appears has changed nothing. Files are never deleted, so a job that is
+still reading is never disturbed.
 """
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -27,6 +26,12 @@ from tillhouse.sources.storage import Folder, escape_glob
 # A day as ``yyyy-mm-dd``; None stands for the rows that have no date, or lie in an unpartitioned table.
 Day = str | None
 
+# A table with this integer column has each day divided by it.
+BUCKET = "_bucket"
+
+# What can be read or replaced by itself: a day, or one bucket of a day.
+Part = Day | tuple[Day, int]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -64,10 +69,6 @@ class Table:
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return self.at_version(version)
-
-    def at_version(self, version: int) -> "Table":
-        """This table as one of its commits, counted from 1, left it."""
         if version == self.version:
             return self
         stored = json.loads(self.home.read_text(_version_file(version)))
@@ -88,11 +89,11 @@ class Table:
     def exists(self) -> bool:
         return self.schema is not None
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows of this version, or only those of ``days``."""
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of this version, or only those of some ``parts``."""
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self.home.uri}")
-        folders = [folder for folder in self.folders if days is None or _day_of(folder) in days]
+        folders = [folder for folder in self.folders if parts is None or _is_among(folder, parts)]
         if not folders:
             return inline_rows(self.spark, [], self.schema)
         data = f"{self.home.uri}/data"
@@ -105,16 +106,16 @@ class Table:
         return blank.append(rows, day_column, **notes)
 
     def append(
-        self, rows: DataFrame, day_column: str | None = None, replacing: Collection[Day] = (), **notes: Any
+        self, rows: DataFrame, day_column: str | None = None, replacing: Collection[Part] = (), **notes: Any
     ) -> "Table":
-        """Add rows, creating the table if need be, and drop the earlier rows of the days in ``replacing``.
+        """Add rows, creating the table if need be, and drop the earlier rows of the parts in ``replacing``.
 
-        Other days are not rewritten.
+        Other parts are not rewritten.
         """
         schema = rows.schema.toNullable()
         if self.exists and (_types(schema), day_column) != (_types(self.schema), self.day_column):
             raise ValueError(f"The columns or the partitioning differ from those of {self.home.uri}")
-        kept = [folder for folder in self.folders if _day_of(folder) not in replacing]
+        kept = [folder for folder in self.folders if not _is_among(folder, replacing)]
         return self._commit(
             schema=self.schema or schema,
             day_column=day_column,
@@ -138,36 +139,14 @@ class Table:
         wider = self.widened(schema, day_column)
         return self if wider.schema == self.schema else wider._commit()
 
-    def compact(self, max_writes_per_day: int = 1) -> "Table":
-        """Rewrite the days that more than ``max_writes_per_day`` appends have left in pieces. No row changes."""
-        writes = Counter(map(_day_of, self.folders))
-        days = {day for day, count in writes.items() if count > max_writes_per_day}
-        if not days:
-            return self
-        by_day = [self.day_column] if self.day_column else []
-        return self.append(self.read(days).hint("rebalance", *by_day), self.day_column, replacing=days)
-
-    def restore(self) -> "Table":
-        """Undo every change made since this version, by committing it again."""
-        newest = self.latest().version
-        return self if newest == self.version else replace(self, version=newest)._commit()
-
-    def retired_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that only versions before the last ``keep_versions`` use, and that may be expired."""
-        last_use = {}
-        for version in range(1, self.version + 1):
-            last_use |= dict.fromkeys(self.at_version(version).folders, version)
-        retired = [folder for folder, version in last_use.items() if version <= self.version - max(keep_versions, 1)]
-        return [f"{self.home.uri}/data/{folder}" for folder in retired]
-
     def _write(self, rows: DataFrame, day_column: str | None) -> list[str]:
-        name = f"_write=w{uuid.uuid4().hex}"
-        path = f"{self.home.uri}/data/{name}"
-        if not day_column:
-            rows.write.parquet(path)
-            return [name]
-        rows.write.partitionBy(day_column).parquet(path)
-        return [f"{name}/{day}" for day in self.home.names(f"data/{name}") if day.startswith(f"{day_column}=")]
+        levels = [name for name in (day_column, BUCKET) if day_column and name in rows.columns]
+        folders = [f"_write=w{uuid.uuid4().hex}"]
+        rows.write.partitionBy(levels).parquet(f"{self.home.uri}/data/{folders[0]}")
+        for level in levels:
+            inside = ((folder, name) for folder in folders for name in self.home.names(f"data/{folder}"))
+            folders = [f"{folder}/{name}" for folder, name in inside if name.startswith(f"{level}=")]
+        return folders
 
     def _commit(self, **changes: Any) -> "Table":
         table = replace(self, version=self.version + 1, **changes)
@@ -193,9 +172,10 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
-def _day_of(folder: str) -> Day:
-    day = folder.partition("/")[2].partition("=")[2]
-    return None if day in ("", _NULL_PARTITION) else day
+def _is_among(folder: str, parts: Collection[Part]) -> bool:
+    day, *bucket = [level.partition("=")[2] for level in folder.split("/")[1:]] or [_NULL_PARTITION]
+    day = None if day == _NULL_PARTITION else day
+    return day in parts or (day, *map(int, bucket)) in parts
 
 
 def _types(schema: StructType) -> set[tuple[str, str]]:

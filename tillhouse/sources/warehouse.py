@@ -1,24 +1,31 @@
 """Where the tables of one installation lie."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import Refused
 from tillhouse.feeds import FEEDS, Feed
+from tillhouse.functions.paths import environment
 from tillhouse.sources.bronze import BronzeTable
 from tillhouse.sources.table import Table
 
 FACT = "fct_sales"
 DAILY_SALES = "agg_daily_sales"
 NARRATIVE = "daily_sales_narrative"
+SEMANTIC_MODEL = "sales_catalogue"
 
 
 class UnknownFeed(Refused):
     """No feed of that name is declared."""
 
 
+class SeveralEnvironments(Refused):
+    """Bronze holds more than one environment, and the job is for a warehouse with one."""
+
+
 class Warehouse:
     """The tables below one root folder: ``bronze/<feed>`` and ``gold/<model>``."""
 
@@ -26,7 +33,6 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self._feeds = {feed.name: feed for feed in feeds}
-        self._has_views = False
 
     @property
     def feeds(self) -> list[Feed]:
@@ -34,7 +40,7 @@ class Warehouse:
 
     def declare(self, feed: Feed) -> BronzeTable:
         """Add a feed or change its definition. Its table is created or altered in place, keeping its rows."""
-        bronze = self._open(feed, BronzeTable.declare).publish()
+        bronze = self._open(feed, BronzeTable.declare)
         self._feeds[feed.name] = feed
         return bronze
 
@@ -44,17 +50,18 @@ class Warehouse:
             raise UnknownFeed(f"Unknown feed {name!r}; the feeds are {', '.join(self._feeds)}")
         return self._open(self._feeds[name.lower()])
 
-    def bronze_layer(self) -> dict[str, DataFrame]:
-        """The rows of every bronze table, by feed."""
-        return {feed.name: self._open(feed).rows() for feed in self.feeds}
-
-    def bronze_views(self) -> dict[str, str]:
-        """Offer the bronze tables as views that follow every load made through this object; name them by feed.
+    def bronze_layer(self, environments: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """The rows of every bronze table by feed, or only those of some ``environments``."""
+        tables = {feed.name: self._open(feed) for feed in self.feeds}
+        if environments is None:
+            return {name: table.rows() for name, table in tables.items()}
+        return {name: table.rows_of(environments) for name, table in tables.items()}
 
-        Call it again to see the loads of another application.
-        """
-        self._has_views = True
-        return {feed.name: self._open(feed).publish().view for feed in self.feeds}
+    def require_one_environment(self) -> None:
+        """Refuse a job that would let the files of several environments compete for the same business days."""
+        first, last = self.history().agg(F.min(environment()), F.max(environment())).first()
+        if first != last:
+            raise SeveralEnvironments(f"The warehouse holds both {first} and {last}, so work per environment")
 
     def history(self) -> DataFrame:
         """The load history of all feeds."""
@@ -65,5 +72,4 @@ class Warehouse:
         return Table.open(self.spark, f"{self.root}/gold/{model}")
 
     def _open(self, feed: Feed, how: Callable[..., BronzeTable] = BronzeTable.open) -> BronzeTable:
-        view = f"bronze_{feed.name}" if self._has_views else None
-        return how(self.spark, f"{self.root}/bronze/{feed.name}", feed, view)
+        return how(self.spark, f"{self.root}/bronze/{feed.name}", feed)

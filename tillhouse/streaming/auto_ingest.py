@@ -1,35 +1,80 @@
-"""The automatic loader: files go into bronze as they are announced."""
+"""The automatic loader: files go into bronze as they are announced, or as they appear in a watched folder."""
+
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.paths import is_data_file
-from tillhouse.operators.attempts import announced_versions, load_attempts
+from tillhouse.functions.times import instant, utc_instant, utc_wall_clock
+from tillhouse.operators.attempts import MEMORY, announced_versions, load_attempts
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.loading import attempt_files
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import start_batches
+from tillhouse.streaming.replay import replay_in_order
 
 
 def auto_ingest(notices: DataFrame, landing: Landing, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Load the data files that a stream of ``object_path, modified_at, received_at`` announces.
 
-    Batches must come in order of ``received_at``; within a batch the order is free. For a folder without a
-    notice queue, ``LandingFolder.watch`` gives such a stream.
+    Each batch is put in order of ``received_at``. A notice that an earlier batch has overtaken, in that its path was
+    tried at a later time, is ignored. ``replay_notices`` feeds stored notices so that none is overtaken.
     """
     return start_batches(
         notices, lambda batch, _: load_announced(batch, landing, warehouse), f"{warehouse.root}/bronze", every
     )
 
 
+def replay_notices(notices: DataFrame, landing: Landing, warehouse: Warehouse, per_batch: int = 1_000_000) -> None:
+    """Stream a stored table of notices through the loader in ordered, bounded batches.
+
+    The load history makes a rerun after a stop load exactly what is still missing.
+    """
+    folder = scratch_folder(warehouse.spark, "notices")
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return start_batches(stream, lambda batch, _: load_announced(batch, landing, warehouse), folder)
+
+    wanted = notices.where(is_data_file(feeds=warehouse.feeds))
+    replay_in_order(wanted, utc_instant(F.col("received_at")), start, f"{folder}/staging", per_batch)
+
+
 def load_announced(notices: DataFrame, landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Apply one batch of notices and return the attempts that it caused.
 
     The load history is the loader's only state. It is committed with the rows and blocks a path for two
-    weeks, so a batch that is replayed loads exactly what its first run had not.
+    weeks, so a batch that is replayed loads exactly what its first run had not. Older history is not read.
     """
     tables = [warehouse.bronze(feed.name) for feed in warehouse.feeds]
-    history = union_all(bronze.history() for bronze in tables)
-    announced = announced_versions(notices.where(is_data_file(feeds=warehouse.feeds)), landing)
+    announced = materialize(announced_versions(notices.where(is_data_file(feeds=warehouse.feeds)), landing))
+    first_day = announced.agg(utc_wall_clock(F.min("attempted_at")).cast("date")).first()[0] or date.max
+    history = union_all(bronze.history(since=max(first_day, date.min + MEMORY) - MEMORY) for bronze in tables)
     return attempt_files(tables, landing, load_attempts(announced, history), "auto")
+
+
+def watch_folder(landing: Landing, warehouse: Warehouse, every: str) -> StreamingQuery:
+    """Call ``load_arrivals`` at an interval such as ``"30 seconds"``, until the query is stopped."""
+    clock = landing.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    folder = scratch_folder(landing.spark, "clock")
+    return start_batches(clock, lambda *_: load_arrivals(landing, warehouse), folder, every)
+
+
+def load_arrivals(landing: Landing, warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
+    """Look once into a folder that sends no notices, load what is new there, and return the attempts.
+
+    Tasks list the folder, and the listing is held against the load history, so no memory of paths grows anywhere
+    else. A new path loads whatever its name and however old its modification time. A file whose time differs from
+    that of its last attempt was overwritten, and loads at the first look two weeks or more after that attempt.
+    """
+    tables = [warehouse.bronze(feed.name) for feed in warehouse.feeds]
+    history = union_all(bronze.history() for bronze in tables)
+    last = history.groupBy("object_path").agg(F.max(F.struct("attempted_at", "modified_at")).alias("last"))
+    now = now or datetime.now(UTC)
+    is_due = (F.col("last.modified_at") != F.col("modified_at")) & (F.col("last.attempted_at") <= instant(now - MEMORY))
+    files = landing.objects(warehouse.feeds).where(is_data_file(feeds=warehouse.feeds))
+    due = files.join(last, "object_path", "left").where(F.col("last").isNull() | is_due)
+    return attempt_files(tables, landing, due.drop("last").withColumn("attempted_at", instant(now)), "auto")

@@ -11,21 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.scratch import short_lived_scratch
-from tillhouse.sources.table import ConcurrentChange, Table
-
-# A side table that every batch reads and appends to has a day compacted once it is in more pieces than this.
-MAX_WRITES_PER_DAY = 32
+from tillhouse.sources.table import ConcurrentChange, Table, distinct_days
 
 # How often a batch is applied again after another job changed its table.
 RETRIES = 3
 
 
 def start_batches(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number.
 
@@ -35,17 +28,29 @@ def start_batches(
 
     def apply_patiently(rows: DataFrame, batch: int) -> None:
         with short_lived_scratch():
-            # A reload or a compaction may get its commit in first. Applying the batch again is always safe.
+            # A reload or a purge may get its commit in first. Applying the batch again is always safe.
             for _ in range(RETRIES):
                 with suppress(ConcurrentChange):
                     return apply(rows, batch)
             return apply(rows, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
     return writer.foreachBatch(apply_patiently).trigger(**trigger).start()
 
 
 def is_new(table: Table, batch: int) -> bool:
     """Whether the table has yet to take this batch."""
     return batch > table.notes.get("batch", -1)
+
+
+def fold_into(
+    table: Table, rows: DataFrame, day_column: str, combine: Callable[[DataFrame], DataFrame], batch: int
+) -> Table:
+    """Replace each day that ``rows`` touch by the combination of what it held with them.
+
+    A day so stays one folder however many batches add to it, and all other days are left unread.
+    """
+    days = distinct_days(rows, day_column)
+    together = rows.unionByName(table.read(days).select(*rows.columns)) if table.exists else rows
+    return table.append(combine(together).hint("rebalance", day_column), day_column, days, batch=batch)

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.paths import data_path, feed_of, is_data_file, is_manifest, path_date
 from tillhouse.functions.times import hour_start
 from tillhouse.sources.landing import VERSION
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table, distinct_days
-from tillhouse.streaming.batches import MAX_WRITES_PER_DAY, is_new, start_batches
+from tillhouse.streaming.batches import fold_into, is_new, start_batches
 
 
 def count_notices(notices: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -19,7 +20,7 @@ def count_notices(notices: DataFrame, table: Table, every: str | None = None) ->
     """
     route = F.when(is_data_file(), feed_of()).when(is_manifest(), "manifest").otherwise("ignored")
     routed = notices.select(*VERSION, route.alias("route"), hour_start(F.col("received_at")).alias("hour_start"))
-    # Each time a version got an earlier first hour. Partitioned by its date, so a batch reads few of them.
+    # Each version's first hour. Partitioned by its date, so a batch reads few of them.
     sightings = table.companion("sightings")
 
     def apply(rows: DataFrame, batch: int) -> None:
@@ -31,20 +32,23 @@ def count_notices(notices: DataFrame, table: Table, every: str | None = None) ->
             # The counts go first, for they are worked out from the sightings as they were before the batch.
             if is_new(counts, batch):
                 counts.overwrite(_recounted(counts, rows, moves), batch=batch)
-            firsts = moves.drop("route", "known_hour").hint("rebalance", "day")
-            seen.append(firsts, "day", batch=batch).compact(MAX_WRITES_PER_DAY)
+            fold_into(seen, moves.drop("route", "known_hour"), "day", _first_sightings, batch)
         finally:
             moves.unpersist()
 
     return start_batches(routed, apply, table.home.uri, every)
 
 
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*VERSION, "day").agg(F.min("first_hour").alias("first_hour"))
+
+
 def _earlier_sightings(rows: DataFrame, seen: Table) -> DataFrame:
     """The versions that ``rows`` show for the first time, or earlier than their ``known_hour``."""
     dated = rows.withColumn("day", F.col("modified_at").cast("date"))
     firsts = dated.groupBy(*VERSION, "day", "route").agg(F.min("hour_start").alias("first_hour"))
     earlier = seen.read(distinct_days(dated, "day")) if seen.exists else firsts.limit(0)
-    known = earlier.groupBy(*VERSION).agg(F.min("first_hour").alias("known_hour"))
+    known = earlier.select(*VERSION, F.col("first_hour").alias("known_hour"))
     return firsts.join(known, list(VERSION), "left").where("known_hour IS NULL OR first_hour < known_hour")
 
 
@@ -66,37 +70,28 @@ def _recounted(counts: Table, rows: DataFrame, moves: DataFrame) -> DataFrame:
 def pair_manifests(notices: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep ``table`` at one row per delivery, saying whether its data file and manifest were both announced.
 
-    Spark's state store remembers each side's first notice for as long as it takes. The deliveries that a
-    batch touched replace their rows in the table, which is the same whether it happens once or twice.
+    The table is the only state, so a side may wait for as long as it takes. A batch is merged into the business
+    days that it touches by taking each side's earliest notice, which is the same whether it happens once or twice.
     """
     received = F.col("received_at")
-    deliveries = (
-        notices.where(is_data_file() | is_manifest())
-        .groupBy(data_path().alias("data_path"))
-        .agg(
-            F.min(F.when(is_data_file(), received)).alias("data_received_at"),
-            F.min(F.when(is_manifest(), received)).alias("manifest_received_at"),
-        )
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN data_received_at IS NULL THEN 'awaiting_data'
-                WHEN manifest_received_at IS NULL THEN 'awaiting_manifest'
-                ELSE 'complete'
-            END AS pairing""",
-        )
-        .withColumn("_file_date", path_date("data_path"))
+    sides = notices.where(is_data_file() | is_manifest()).select(
+        data_path().alias("data_path"),
+        F.when(is_data_file(), received).alias("data_received_at"),
+        F.when(is_manifest(), received).alias("manifest_received_at"),
     )
 
-    def apply(touched: DataFrame, _: int) -> None:
-        latest = table.latest()
-        touched.persist()
-        try:
-            days, rows = distinct_days(touched, "_file_date"), touched
-            if latest.exists:
-                rows = rows.unionByName(latest.read(days).join(touched, "data_path", "left_anti"))
-            latest.append(rows.hint("rebalance", "_file_date"), "_file_date", days)
-        finally:
-            touched.unpersist()
+    def apply(rows: DataFrame, batch: int) -> None:
+        fold_into(table.latest(), materialize(_pairings(rows)), "_file_date", _pairings, batch)
+
+    return start_batches(sides, apply, table.home.uri, every)
+
 
-    return start_batches(deliveries, apply, table.home.uri, every, output_mode="update")
+def _pairings(sides: DataFrame) -> DataFrame:
+    earliest = [F.min(name).alias(name) for name in ("data_received_at", "manifest_received_at")]
+    pairing = """CASE
+        WHEN data_received_at IS NULL THEN 'awaiting_data'
+        WHEN manifest_received_at IS NULL THEN 'awaiting_manifest'
+        ELSE 'complete'
+    END"""
+    deliveries = sides.groupBy("data_path").agg(*earliest)
+    return deliveries.withColumns({"pairing": F.expr(pairing), "_file_date": path_date("data_path")})

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import LOAD, TRANSACTION
-from tillhouse.functions.times import epoch_micros
+from tillhouse.functions.times import epoch_micros, utc_wall_clock
 from tillhouse.operators.deliveries import Silver, current_rows, loaded_by
 from tillhouse.operators.figures import day_tallies, figures_from_tallies
 from tillhouse.operators.phrasing import Phraser
 from tillhouse.operators.sales import sales_fact
 from tillhouse.plans.gold import new_summaries
+from tillhouse.sources.inline import inline_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
-from tillhouse.streaming.batches import MAX_WRITES_PER_DAY, is_new, start_batches
+from tillhouse.streaming.batches import fold_into, is_new, start_batches
 
 _TALLIED = ("order_date", "channel", "category", "status", "is_completed", "net_amount", "margin_amount")
 
@@ -44,13 +46,18 @@ class SummaryStream:
 
     def finish(self) -> Table:
         """Once the stream has ended, run the builds still due and a closing one that sees every row."""
-        return self._run_builds(self._narrative.companion("tallies").read(), len(self._schedule) + 1)
+        table = self._narrative.companion("tallies")
+        tallies = table.read() if table.exists else self._tally(inline_rows(table.spark, [], TRANSACTION.bronze_schema))
+        return self._run_builds(tallies, len(self._schedule) + 1)
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        fact = sales_fact(self._snapshots.with_transactions(rows), [*LOAD, *_TALLIED])
+        return day_tallies(fact, LOAD).withColumn("load_day", utc_wall_clock(F.col("_loaded_at")).cast("date"))
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         table = self._narrative.companion("tallies")
         if is_new(table, batch):
-            fact = sales_fact(self._snapshots.with_transactions(rows), [*LOAD, *_TALLIED])
-            table = table.append(day_tallies(fact, LOAD), batch=batch).compact(MAX_WRITES_PER_DAY)
+            table = fold_into(table, materialize(self._tally(rows)), "load_day", lambda tallies: tallies, batch)
         # A build is complete once a later row has come, since rows of its very instant may still follow.
         tallies = table.read()
         clock = tallies.selectExpr("unix_micros(max(_loaded_at))").first()[0]
