@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.crf import ChainModel, fit_chain_model
 from tillhouse.llm.documents import readable
 from tillhouse.llm.frames import bounded_sample, examples_within, shuffle_partitions, stage
-from tillhouse.llm.html_blocks import block_features, leaf_blocks
+from tillhouse.llm.html_blocks import block_features, leaf_blocks, main_region
 from tillhouse.llm.words import Batches
 from tillhouse.sources.scratch import short_lived_scratch
 
@@ -69,13 +69,18 @@ def train_extractor(
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Labelled pages without labelling by hand: the ``html`` of those that mark their content, and that ``text``.
 
-    Content is what lies in an ``article``, ``main`` or an element named like one, outside any marked furniture.
+    Content is what lies in an ``article``, or failing that in a ``main`` or an element named like either, outside any
+    marked furniture.
     """
 
+    def marked_text(html: str) -> str:
+        blocks = leaf_blocks(html)
+        marked = {main_region(blocks)} & {"article", "content"}
+        return "\n".join(block.text for block in blocks if block.element.region in marked)
+
     @F.arrow_udf("string")
     def marked_texts(markup: pa.Array) -> pa.Array:
-        marked = ([block.text for block in leaf_blocks(html.as_py()) if block.element.marks == "C"] for html in markup)
-        return pa.array(map("\n".join, marked), pa.string())
+        return pa.array((marked_text(html.as_py()) for html in markup), pa.string())
 
     return pages.select("html", marked_texts.asNondeterministic()(readable("html")).alias("text")).where("text != ''")
 

@@ -1,11 +1,13 @@
 """A page as a sequence of DOM leaf blocks, and the features by which a model tells them apart."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-# HTML elements by how they lay out: within a line, without content, and never shown as running text.
+# HTML elements by how they lay out: within a line, without content, never shown as running text, arranging the
+# parts of one passage, and as headings.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var".split()
@@ -14,6 +16,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _UNSHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_ARRANGING = frozenset("blockquote dl figure li ol table tbody thead tr ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that the start of another ends, besides a paragraph, which every block ends.
@@ -23,15 +26,16 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
 # Elements, and words in a class, id or role, with which authors commonly mark page furniture and main content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary "
-    "consent contentinfo cookie cookies copyright discussion foot footer header legal login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond search share "
-    "side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
+    "header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond search share side sidebar signup social sponsor sponsored subscribe "
+    "tags toolbar topbar widget".split()
 )
-_CONTENT_TAGS = frozenset("article main".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MAX_ANCESTOR_TAGS = 32
+_MAX_WRAPPERS = 8
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -39,17 +43,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element, with the ``tags`` of itself and its ancestors and the innermost kind of ``furniture``.
+    """A block-level element, with what it inherits from its ancestors and the ``blocks`` that lie below it.
 
-    ``marks`` spells the last few changes between content (C) and furniture (F) on the way down to it.
+    ``region`` is what the markup calls it: ``article``, other ``content``, ``furniture``, content that is ``enclosed``
+    by furniture, or ``unmarked``. ``furniture`` is the tag or word that marked it so.
     """
 
     tag: str
     parent: "Element | None" = None
     tags: frozenset[str] = frozenset()
-    marks: str = ""
+    region: str = "unmarked"
     furniture: str = ""
     hidden: bool = False
+    blocks: range = range(sys.maxsize)
 
 
 @dataclass
@@ -77,19 +83,19 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             if self._run.after_break:
-                self.end_block()
+                self._end_block()
             self._run.parts.append(" ")
             self._run.after_break = True
         elif tag == "hr":
-            self.end_block()
+            self._end_block()
         elif tag in _INLINE or tag in _EMPTY:
             self._in_link |= tag == "a"
         else:
             if tag not in _UNSHOWN:
-                self.end_block()
+                self._end_block()
                 while self._element.tag == "p" or self._element.tag in _ENDS.get(tag, ()):
                     self._close()
-            self._element = _child(self._element, tag, dict(attrs))
+            self._element = _child(self._element, tag, dict(attrs), len(self.blocks))
             self._open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -110,23 +116,29 @@ class _BlockParser(HTMLParser):
         """Browsers read ``<![`` as a comment, where the base class may give up on the page."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self, at_page_end: bool = False):
-        if self._run.parts and (at_page_end or not self._element.hidden):
-            element = self._element
-            while element.hidden:
-                element = element.parent
+    def finish(self) -> None:
+        """End the page. One that is cut off inside a tag or a comment ends before it."""
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.close()
+        while self._element.parent:
+            self._close()
+        self._end_block()
+
+    def _end_block(self) -> None:
+        if self._run.parts and not self._element.hidden:
             if text := " ".join("".join(self._run.parts).split()):
-                self.blocks.append(Block(text, element, min(self._run.linked_chars, len(text))))
+                self.blocks.append(Block(text, self._element, min(self._run.linked_chars, len(text))))
             self._run = _Run()
 
     def _close(self) -> str:
-        self.end_block()
+        self._end_block()
         closed, self._element = self._element, self._element.parent
         self._open[closed.tag] -= 1
+        closed.blocks = range(closed.blocks.start, len(self.blocks))
         return closed.tag
 
 
-def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
+def _child(parent: Element, tag: str, attributes: dict[str, str | None], first_block: int) -> Element:
     words, hidden = set(), parent.hidden or tag in _UNSHOWN
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
@@ -134,64 +146,77 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     furniture = tag if tag in _FURNITURE_TAGS else min(words & _FURNITURE_WORDS, default="")
-    mark = "F" if furniture else "C" if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else ""
-    marks = parent.marks if parent.marks.endswith(mark) else parent.marks[-3:] + mark
+    region = parent.region
+    if furniture:
+        region = "furniture"
+    elif tag in ("article", "main") or words & _CONTENT_WORDS:
+        is_article = "article" in (tag, region)
+        region = "enclosed" if parent.furniture else "article" if is_article else "content"
     tags = parent.tags if tag in parent.tags or len(parent.tags) >= _MAX_ANCESTOR_TAGS else parent.tags | {tag}
-    return Element(tag, parent, tags, marks, furniture or parent.furniture, hidden)
+    return Element(tag, parent, tags, region, furniture or parent.furniture, hidden, range(first_block, sys.maxsize))
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible text of a page in order, with character references decoded. Broken markup is read leniently."""
     parser = _BlockParser()
     parser.feed(html)
-    # A page that is cut off inside a tag or comment ends before it.
-    if not re.match("<[a-zA-Z/!?]", parser.rawdata):
-        parser.close()
-    parser.end_block(at_page_end=True)
+    parser.finish()
     return parser.blocks
 
 
+def main_region(blocks: list[Block]) -> str:
+    """The most telling region that a page's markup offers for its main text."""
+    regions = {block.element.region for block in blocks}
+    return next((region for region in ("article", "content", "enclosed") if region in regions), "unmarked")
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """What each block's ancestors are, what its text is like, and how much of the page's prose lies around it."""
-    containers = [_container(block.element) for block in blocks]
+    """What each block's ancestors are, what its text is like, and where it lies from the bulk of the page's prose."""
+    homes = [_home(block.element) for block in blocks]
     prose: Counter[Element] = Counter()
-    for block, container in zip(blocks, containers):
-        prose[container] += (len(block.text) - block.linked_chars) * (not block.element.marks.endswith("F"))
-    total = max(prose.total(), 1)
-    marks_on_page = {block.element.marks for block in blocks}
-    is_wrapped = "FC" in marks_on_page and "" not in marks_on_page
-    page = "marked" if "C" in marks_on_page else "wrapped" if is_wrapped else "bare"
-    titled = {container for block, container in zip(blocks, containers) if block.element.tag == "h1"}
+    alike: Counter[tuple[Element, str]] = Counter()
+    for block, home in zip(blocks, homes):
+        unlinked = (len(block.text) - block.linked_chars) * (block.element.region != "furniture")
+        prose[home[0]] += unlinked
+        alike[home] += unlinked
+    total, page = max(prose.total(), 1), main_region(blocks)
+    titled = {container for block, (container, _) in zip(blocks, homes) if block.element.tag == "h1"}
+    bulk = max(prose, key=lambda container: prose[container] * (3 if container in titled else 1), default=None)
 
     described = []
-    for place, (block, container) in enumerate(zip(blocks, containers)):
+    for place, (block, (container, path)) in enumerate(zip(blocks, homes)):
         element, text = block.element, block.text
-        region = f"{page}:{element.marks}"
-        links = -(-3 * block.linked_chars // len(text))
-        ending = text[-1] if text[-1] in ".!?:|" else ""
+        region = f"{element.region}/{page}"
+        side = "in" if container is bulk else "below" if place in bulk.blocks else place < bulk.blocks.start
+        links = f"links:{-(-3 * block.linked_chars // len(text))}"
         described.append(
             [
                 *(f"in:{tag}" for tag in sorted(element.tags)),
                 f"leaf:{element.tag}",
-                f"innermost:{element.marks[-1:]}",
                 f"furniture:{element.furniture}:{element.tag in _HEADINGS}:{'article' in element.tags}",
-                region,
+                f"region:{element.region}",
+                f"main:{element.region == page}",
+                f"side:{side}",
+                f"{links}:{element.tag}",
+                f"words:{min(text.count(' ').bit_length(), 7)}",
+                f"ending:{text[-1] if text[-1] in '.!?:|' else ''}",
+                f"copyright:{'©' in text}:{element.region}",
+                f"{region}:{links}",
+                f"{region}:side:{side}",
                 f"{region}:prose:{4 * prose[container] // total}",
+                f"{region}:alike:{4 * alike[container, path] // total}:{'div' in path}",
                 f"{region}:titled:{container in titled}",
-                f"{region}:links:{links}",
-                f"{region}:words:{min(text.count(' ').bit_length(), 7)}",
-                f"{region}:ending:{ending}",
                 f"{region}:edge:{place == 0}:{place == len(blocks) - 1}",
-                f"{region}:copyright:{'©' in text}",
             ]
         )
     return described
 
 
-def _container(element: Element) -> Element:
-    """The nearest element that groups blocks, looking past paragraphs, lists and the like."""
-    for _ in range(6):
-        if element.tag in ("article", "aside", "body", "div", "footer", "header", "main", "nav", "root", "section"):
+def _home(element: Element) -> tuple[Element, str]:
+    """The nearest element that groups passages, past wrappers and lists, and the tags on the way there."""
+    path = ""
+    for _ in range(_MAX_WRAPPERS):
+        if len(element.blocks) > 1 and element.tag not in _ARRANGING:
             break
-        element = element.parent
-    return element
+        element, path = element.parent, f"{element.tag}/{path}"
+    return element, path
