@@ -28,7 +28,9 @@ def test_risk_follows_the_past_and_ignores_the_scored_status(spark):
     assert 0.1 <= found["web"] < found["unseen"] < found["phone"] <= 0.6
 
 
-def test_a_rare_but_well_supported_level_moves_the_risk(spark):
+@pytest.mark.parametrize("own_weights", [512, 6], ids=["own weight", "shared weight"])
+def test_a_rare_but_well_supported_level_moves_the_risk(spark, monkeypatch, own_weights):
+    monkeypatch.setattr("tillhouse.operators.risk.OWN_WEIGHTS", own_weights)
     past = [sale(status=status, quantity=copies) for status, copies in (("completed", 95_000), ("refunded", 5_000))]
     past += [sale(channel="kiosk", status=status, quantity=50) for status in ("completed", "refunded")]
     recent = [sale(channel, day=5, channel=channel) for channel in ("web", "kiosk")]

@@ -1,11 +1,11 @@
 """The probability that a sale ends refunded or cancelled, from a logistic regression on its traits."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,43 +23,58 @@ TRAITS = {
     "night": "hour(event_ts) NOT BETWEEN 6 AND 21",
 }
 
-# Every level, such as ``channel=web``, is hashed to one of this many weights.
-WEIGHTS = 1 << 16
+# The commonest levels have a weight each. Any beyond these are hashed to as many further weights, which they share.
+OWN_WEIGHTS = 512
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Log-odds: an intercept plus the weight of each of a sale's levels."""
+    """Log-odds: the ``intercept`` plus the weight of each of a sale's levels, such as ``channel=web``.
 
-    fitted: LogisticRegressionModel
+    The first ``weights`` are those of the ``common`` levels, and the others, if any, are shared by the rest.
+    """
+
+    intercept: float
+    common: Sequence[str]
+    weights: Sequence[float]
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``risk``, from 0 to 1. A level that was never seen has no effect, and the status is not read."""
-        described = transactions.select(F.struct("*").alias("sale"), _levels(TRAITS))
-        risk = vector_to_array("probability")[1].alias("risk")
-        return self.fitted.transform(_with_features(described)).select("sale.*", risk)
+        """Add ``risk``, from 0 to 1. A level without a weight has no effect, and the status is not read."""
+        weights = F.lit(list(self.weights)).cast("array<double>")
+        slots = _slots(_levels(TRAITS), self.common, len(self.weights))
+        log_odds = F.aggregate(slots, F.lit(self.intercept), lambda total, slot: total + weights[slot])
+        return transactions.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def train_risk_model(transactions: DataFrame, prior_strength: float = 5.0) -> RiskModel:
     """Learn from the transactions that have completed or fallen through; others carry no label.
 
-    Sales with the same traits and outcome become one weighted row, so fitting does not grow with the number of
-    sales. Every level gets a weight, and ``prior_strength`` pulls those that rest on few sales towards zero.
+    Sales with the same traits become one weighted row, so fitting does not grow with the number of sales. Every
+    level gets a weight, and ``prior_strength`` pulls those that rest on few sales towards zero.
     """
     cells = (
         transactions.where(F.col("status").isin(COMPLETED, *FELL_THROUGH))
-        .selectExpr(*[f"{trait} AS {name}" for name, trait in TRAITS.items()], f"status != '{COMPLETED}' AS lost")
-        .groupBy(*TRAITS, "lost")
-        .agg(F.count("*").alias("sales"))
-        .select(_levels({name: name for name in TRAITS}), "sales", F.col("lost").cast("double").alias("label"))
+        .groupBy(*[F.expr(f"{trait} AS _{name}") for name, trait in TRAITS.items()])
+        .agg(F.expr("count(*) AS sales"), F.expr(f"avg(int(status != '{COMPLETED}')) AS label"))
+        .select(_levels({name: f"_{name}" for name in TRAITS}).alias("levels"), "sales", "label")
     )
     # One traitless sale of each outcome keeps the model defined when a class, or all data, is missing.
-    prior = inline_rows(cells.sparkSession, [([], 1, 0.0), ([], 1, 1.0)], cells.schema)
+    prior = inline_rows(transactions.sparkSession, [([], 2, 0.5)], "levels array<string>, sales bigint, label double")
     cells = materialize(cells.unionByName(prior))
-    # Spark takes the mean of the losses, whereas a prior must weigh the same however many sales there are.
-    penalty = prior_strength / cells.agg(F.sum("sales")).first()[0]
-    regression = LogisticRegression(weightCol="sales", regParam=penalty, standardization=False, tol=1e-5)
-    return RiskModel(regression.fit(_with_features(cells)))
+    sales, rate = cells.selectExpr("sum(sales)", "sum(sales * label) / sum(sales)").first()
+    support = cells.selectExpr("explode(levels) AS level", "sales").groupBy("level").agg(F.sum("sales").alias("sales"))
+    ranked = [row.level for row in support.orderBy(F.desc("sales"), "level").take(OWN_WEIGHTS + 1)]
+    if not ranked:
+        return RiskModel(0.0, [], [])
+
+    common, size = ranked[:OWN_WEIGHTS], 2 * OWN_WEIGHTS if len(ranked) > OWN_WEIGHTS else len(ranked)
+    counts = F.expr(f"transform(sequence(0, {size - 1}), at -> double(array_size(filter(slots, slot -> slot = at))))")
+    slotted = cells.withColumn("slots", _slots(F.col("levels"), common, size))
+    # Spark scales the penalty by the information in the data, which a prior must not depend on.
+    penalty = prior_strength / (sales * rate * (1 - rate))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="sales", regParam=penalty, tol=1e-2)
+    fitted = regression.fit(materialize(slotted).withColumn("features", array_to_vector(counts)))
+    return RiskModel(fitted.intercept, common, fitted.coefficients.toArray().tolist())
 
 
 def risk_since(transactions: DataFrame, first_day: date) -> DataFrame:
@@ -69,10 +84,16 @@ def risk_since(transactions: DataFrame, first_day: date) -> DataFrame:
     return model.score(transactions.where(F.col("event_ts") >= start))
 
 
-def _levels(traits: dict[str, str]) -> Column:
-    levels = ", ".join(f"concat_ws('=', '{name}', string({trait}))" for name, trait in traits.items())
-    return F.expr(f"array({levels}) AS levels")
+def _levels(traits: Mapping[str, str]) -> Column:
+    return F.array(*[F.expr(f"concat_ws('=', '{name}', string({trait}))") for name, trait in traits.items()])
+
+
+def _slots(levels: Column, common: Sequence[str], size: int) -> Column:
+    """Which of ``size`` weights each of some levels has."""
+    listed, shared = F.lit(list(common)).cast("array<string>"), size - len(common)
 
+    def slot(level: Column) -> Column:
+        hashed = len(common) + F.pmod(F.hash(level), F.lit(shared)) if shared else F.lit(None)
+        return F.coalesce(F.nullif(F.array_position(listed, level), F.lit(0)) - 1, hashed).cast("int")
 
-def _with_features(described: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=WEIGHTS, inputCol="levels", outputCol="features").transform(described)
+    return F.array_compact(F.transform(levels, slot))
