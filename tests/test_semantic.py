@@ -36,6 +36,7 @@ CONVERSATION = [
     ("Top 10 products by revenue", [("Lamp", 16), (None, 15)]),
     ("Top 3 channels by orders", [("in_store", 2), ("web", 2), ("mobile_app", 1)]),
     ("Which channel had the lowest turnover?", [("web", 3)]),
+    ("Which channels made the least revenue?", [("web", 3), ("in_store", 12), ("mobile_app", 16), ("phone", None)]),
     ("Revenue and orders by channel", {("in_store", 12, 2), ("mobile_app", 16, 1), ("phone", None, 0), ("web", 3, 2)}),
     (
         "Revenue by channel and category",

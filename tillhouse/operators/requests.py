@@ -62,17 +62,24 @@ def _totals(view: SemanticView, slices: DataFrame) -> DataFrame:
     """All metrics by the ``texts`` of each ``needed`` set of dimensions, once for each way that it is ``filtered``."""
     # There are no more shapes than pairs of subsets of the model's dimensions.
     shapes = slices.select("needed", "filtered").distinct().collect()
-    sets = sorted({shape.needed for shape in shapes}) or [""]
-    names = sorted({DATE_DIMENSION, *" ".join(sets).split()})
-    bits = {name: 1 << bit for bit, name in enumerate(reversed(names))}
-    numbered = [(sum(bits.values()) - sum(map(bits.get, shape.needed.split())), *shape) for shape in shapes]
+    wanted = {frozenset(shape.needed.split()) for shape in shapes} or {frozenset()}
+    # Metrics add up, so a set that lies within another is served by the totals of that one.
+    widest = sorted(sorted(one) for one in wanted if not any(one < other for other in wanted))
+    sets = sorted(widest, key=len)
+    names = sorted({DATE_DIMENSION}.union(*sets))
+
+    def absent_bits(needed: str) -> int:
+        serving = next(one for one in sets if set(needed.split()) <= set(one))
+        return sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in serving)
+
+    numbered = [(absent_bits(shape.needed), *shape) for shape in shapes]
     listed = inline_rows(slices.sparkSession, numbered, "absent long, needed string, filtered string")
     texts = ", ".join(f"'{name}', string(_{name})" for name in names)
     key = f"aggregate(array_remove(split(filtered, ' '), ''), '', (key, name) -> key || {_key_part('texts[name]')})"
     return (
         view.rows()
         .selectExpr("*", *[f"{view.model.dimension(name).expression} AS _{name}" for name in names])
-        .groupingSets([[f"_{name}" for name in needed.split()] for needed in sets], *[f"_{name}" for name in names])
+        .groupingSets([[f"_{name}" for name in one] for one in sets], *[f"_{name}" for name in names])
         .agg(F.grouping_id().alias("absent"), *[term.column() for term in view.model.metrics])
         .withColumns({"texts": F.expr(f"map({texts})"), "salt": F.expr(f"pmod(hash(_{', _'.join(names)}), {_SALTS})")})
         .join(F.broadcast(listed), "absent")

@@ -24,6 +24,9 @@ _PERIOD = (
 )
 _QUOTED = '"[^"]*+"'
 
+# How many groups answer a "which" in the plural. The reading that comes with the answer says so.
+_UNNUMBERED_TOP = 10
+
 # Outside double quotes, commas and underscores separate words as white space does.
 _GAP = r"[\s,_]++"
 
@@ -61,7 +64,7 @@ def read_questions(model: SemanticModel, wording: Wording, questions: DataFrame)
     dimension = _any_of(dimensions)
     grouping = (
         rf"(?:top|bottom) [1-9]\d{{0,8}} {_any_of(plurals)}(?: by)?"
-        f"|which {dimension} had the (?:most|highest|fewest|lowest)"
+        f"|which {_any_of(dimensions | plurals)} (?:had|made|earned|brought) the (?:most|highest|fewest|lowest|least)"
         f"|(?:by|per|for each) {dimension}(?: and {dimension})?|{_any_of(wording.groupings)}"
     )
     quoted_filter = f"{dimension}(?: is)? {_QUOTED}(?: or {_QUOTED})*+"
@@ -90,8 +93,12 @@ def read_questions(model: SemanticModel, wording: Wording, questions: DataFrame)
             "array_distinct(array_compact(transform(phrases, p -> p.meaning[0]))) AS metrics",
             rf"""transform(filter(phrases, p -> p.kind = 'grouping'), p -> struct(
                 array_distinct({mentioned}) AS dimensions,
-                if(p.plain LIKE 'which %', 1, int(regexp_substr(p.plain, r'\d+'))) AS top,
-                p.plain RLIKE '^bottom|fewest$|lowest$' AS least
+                CASE
+                    WHEN p.plain RLIKE '^which {_any_of(plurals)} ' THEN {_UNNUMBERED_TOP}
+                    WHEN p.plain LIKE 'which %' THEN 1
+                    ELSE int(regexp_substr(p.plain, r'\d+'))
+                END AS top,
+                p.plain RLIKE '^bottom|(?:fewest|lowest|least)$' AS least
             )) AS groupings""",
             f"""array_distinct(flatten(transform(phrases, p -> CASE
                 WHEN p.kind = 'filter' THEN transform(
