@@ -10,6 +10,7 @@ from tillhouse.feeds import LOAD, TRANSACTION
 from tillhouse.functions.numbers import MONEY, money_sum, or_zero
 from tillhouse.operators.deliveries import count_loads, loaded_at_any
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.lookups import left_join_all
 from tillhouse.operators.sales import if_completed, with_order_columns
 from tillhouse.sources.scratch import materialize
 
@@ -57,7 +58,7 @@ def corrected_transactions(bronze: DataFrame) -> DataFrame:
     times = [micros for (micros,) in sides.selectExpr("unix_micros(_loaded_at)").collect()]
     variants = (
         loaded_at_any(bronze, times)
-        .join(sides, list(LOAD))
+        .join(F.broadcast(sides), list(LOAD))
         .groupBy("_file_date", *TRANSACTION.column_names)
         .agg(F.expr("count_if(NOT is_after) AS before"), F.expr("count_if(is_after) AS after"))
     )
@@ -84,11 +85,11 @@ def shadowed_ids(bronze: DataFrame) -> DataFrame:
     lost to another.
     """
     loads = materialize(_ranked_loads(bronze).select(*LOAD, "place", "is_best_file"))
-    sightings = bronze.where("transaction_id IS NOT NULL")
-    current = sightings.join(loads.where("place = 1"), list(LOAD), "left_semi").select("transaction_id")
+    sightings = _with_load(bronze.where("transaction_id IS NOT NULL"), loads)
+    current = sightings.where("place = 1").select("transaction_id")
     last = "max(struct(_loaded_at, _src_file, _src_row_number, is_best_file, status, net_amount)) AS last"
     return (
-        sightings.join(loads.where("place > 1"), list(LOAD))
+        sightings.where("place > 1")
         .groupBy("transaction_id")
         .agg(F.expr(last))
         .join(current.distinct(), "transaction_id", "left_anti")
@@ -124,9 +125,8 @@ def summaries_overtaken(summaries: DataFrame, bronze: DataFrame) -> DataFrame:
     is_new = "generated_at < _loaded_at AND displaced_at IS NULL"
     # There is one summary per calendar day, so their dates and times can be broadcast.
     return (
-        with_order_columns(bronze)
+        with_order_columns(_with_load(bronze, materialize(reigns)))
         .join(F.broadcast(summaries.select("order_date", "generated_at")), "order_date")
-        .join(materialize(reigns), list(LOAD))
         .withColumn("change", F.expr(f"CASE WHEN {is_new} THEN 1 WHEN {was_current} THEN -1 END"))
         .where("change IS NOT NULL")
         .groupBy("order_date", "generated_at", *TRANSACTION.column_names)
@@ -137,6 +137,12 @@ def summaries_overtaken(summaries: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def _with_load(bronze: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each row with what ``loads`` says of its load, which is never one task's work."""
+    path, time = LOAD
+    return left_join_all(bronze, {time: loads}, spread_by=["_src_row_number"], scope=[path])
+
+
 def _ranked_loads(bronze: DataFrame) -> DataFrame:
     day = Window.partitionBy("_file_date")
     return count_loads({TRANSACTION.name: bronze}).withColumns(

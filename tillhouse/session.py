@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     # Spark's default encoding of timestamps has no statistics, so a filter on load time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table is read as a list of day folders, and a few months of those are listed sooner without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ def replay_in_order(
     folder = Folder(rows.sparkSession, staging)
     if not folder.exists("staged"):
         name = f"ranges-{len(folder.names())}"
-        ranged = rows.withColumn("_range", _time_range(rows, F.unix_micros(time), rows_per_batch))
+        ranged = _with_time_range(rows, time, rows_per_batch)
         ranged.write.partitionBy("_range").parquet(f"{folder.uri}/{name}")
         folder.create_text("staged", name)
 
@@ -45,9 +46,12 @@ def replay_in_order(
             catch_up()
 
 
-def _time_range(rows: DataFrame, micros: Column, rows_per_batch: int) -> Column:
-    """A label that sorts as the times do. Rows of one instant share it."""
+def _with_time_range(rows: DataFrame, time: Column, rows_per_batch: int) -> DataFrame:
+    """Add ``_range``, a label that sorts as the times do. Rows of one instant share it."""
     count = math.ceil(rows.count() / rows_per_batch)
-    shares = [step / count for step in range(1, count)]
-    bounds = rows.agg(F.percentile_approx(micros, shares, 10 * count)).first()[0] if shares else []
-    return F.format_string("%09d", F.size(F.filter(F.lit(bounds).cast("array<long>"), lambda bound: bound < micros)))
+    if count <= 1:
+        return rows.withColumn("_range", F.lit("all"))
+    ranges = QuantileDiscretizer(numBuckets=count, relativeError=0.1 / count, inputCol="_time", outputCol="_range")
+    timed = rows.withColumn("_time", F.unix_micros(time))
+    numbered = ranges.fit(timed).transform(timed).drop("_time")
+    return numbered.withColumn("_range", F.format_string("%09d", F.col("_range").cast("long")))
