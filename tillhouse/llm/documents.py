@@ -43,7 +43,8 @@ def all_columns(rows: DataFrame) -> list[Column]:
 def attach(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     """Left-join ``results``, one row per ``key``, as a struct column. Returns the rows and that column's name."""
     name = unused_name(documents, "result")
-    packed = results.select(F.struct("*").alias(name))
+    # Results grow with the corpus, and their lists compress so well that their stored size says little. No broadcast.
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
     return documents.join(packed, document_key() == F.col(name)["key"], "left"), name
 
 
