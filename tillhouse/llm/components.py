@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import lookup, stage
 from tillhouse.llm.words import Batches
 
+_LINKS = "node long, other long"
 _LINKS_AT_ONCE = 1_000_000
 
 
@@ -29,10 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     then moves each link on to its target's own target. The rounds needed grow with the logarithm of the longest
     path. The centre of a huge star is only ever a salted join key, so no task receives a whole component.
     """
-    links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    # Contracted where they lie first, so that no node leaves a task with more than a few links.
+    links = links.select("node", "other").mapInArrow(_stars, _LINKS)
     while True:
         by_node = links.repartition("node").distinct().sortWithinPartitions("node")
-        links = stage(by_node.mapInArrow(_stars, "node long, other long"))
+        links = stage(by_node.mapInArrow(_stars, _LINKS))
         targets = stage(_unsettled_targets(links))
         if targets.isEmpty():
             centres = links.select(F.col("other").alias("node"), "other").distinct()
