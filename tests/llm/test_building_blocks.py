@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import classes
 from tillhouse.llm.buckets import verified_links
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.frames import bounded_sample, examples_within, lookup, stage, staged, with_running_total
+from tillhouse.llm.frames import (
+    bounded_sample,
+    examples_within,
+    lookup,
+    stage,
+    staged,
+    with_maybe_listed,
+    with_running_total,
+)
 from tillhouse.sources.inline import inline_rows
 
 
@@ -27,6 +35,13 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
     assert max(Counter(row[2] for row in joined).values()) < 3000
 
 
+def test_the_bit_filter_passes_every_listed_key_even_when_it_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.frames._FILTER_WORDS", 64)
+    marked = with_maybe_listed(spark.range(10_000), spark.range(0, 10_000, 10), "id")
+    passed = {row.id for row in marked.where("maybe_listed").collect()}
+    assert set(range(0, 10_000, 10)) < passed and len(passed) < 4000
+
+
 def test_running_totals_cross_chunks_and_treat_null_as_a_group(spark):
     rows = spark.range(100).selectExpr("id", "nullif(id % 2, 0) AS cell")
     totals = with_running_total(rows, "total", F.col("id"), ["id"], F.expr("id div 7"), ["cell"])

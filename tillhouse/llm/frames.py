@@ -14,6 +14,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _MAX_HOT_KEYS = 100_000
 _MIN_ROWS_PER_SALT = 64
+_FILTER_WORDS = 1 << 21
 _FETCHES = 8
 
 
@@ -78,6 +79,20 @@ def lookup(
     return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
+def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``maybe_listed``, which is true for every ``key`` in ``listed`` and false for most others, without a shuffle.
+
+    It spares wide rows the shuffle of an exact join that they would not survive. The keys set bits in a table of at
+    most 2 ** 21 words, which is broadcast. Beyond some hundred million keys that table is full and spares nothing.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("filter_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    table = F.broadcast(listed.groupBy(word).agg(F.bit_or(bit).alias("filter_bits")))
+    is_set = F.coalesce(F.col("filter_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.select("*", word).join(table, "filter_word", "left").select(*rows.columns, is_set.alias("maybe_listed"))
+
+
 def hash_range(rows: DataFrame, hashed: str) -> Column:
     """Cuts the values of a 64-bit hash column into equal ranges, numbered in its order: a few per task."""
     return F.shiftright(hashed, 64 - (2 * shuffle_partitions(rows)).bit_length())

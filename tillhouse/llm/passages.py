@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.buckets import verified_links
 from tillhouse.llm.components import with_component_minimum
 from tillhouse.llm.documents import attach, keyed_texts, readable
-from tillhouse.llm.frames import lookup, stage, staged
+from tillhouse.llm.frames import lookup, stage, staged, with_maybe_listed
 from tillhouse.llm.minhash import Banding, similar_sets
 from tillhouse.llm.paragraphs import PARAGRAPHS, RUNS, SHINGLE_SETS, Scanner, cut_words
 
@@ -96,7 +96,7 @@ def _keepers(paragraphs: DataFrame, texts: DataFrame, settings: PassageDedup) ->
     members = _colliding(nodes)
     candidates = nodes.join(members, "node", "left_semi")
     wanted = candidates.groupBy("key").agg(F.collect_list(F.struct("node", "first_word", "words")).alias("wanted"))
-    sets = texts.join(wanted, "key").mapInArrow(settings.scanner.shingle_sets, SHINGLE_SETS)
+    sets = _with_texts(wanted, texts).mapInArrow(settings.scanner.shingle_sets, SHINGLE_SETS)
     loaded = stage(members.join(sets.dropDuplicates(["node"]), "node"))
     links = verified_links(loaded, partial(similar_sets, settings.similarity), settings.block_rows)
     return with_component_minimum(nodes, links, "keeper").where("keeper < last").select("digest", "uses", "keeper")
@@ -121,12 +121,18 @@ def _pasted_passages(paragraphs: DataFrame, texts: DataFrame, settings: PassageD
         return lookup(occurrences, stage(spread.where("keeper < last")), column, ["key", place])
 
     anchors = shared(stage(paragraphs.select("key", F.inline("anchors"))), "anchor", "at")
-    suspects = stage(anchors.groupBy("key").agg(F.collect_set("at").alias("anchors")))
-    runs = stage(texts.join(suspects, "key").mapInArrow(settings.scanner.runs, RUNS))
+    suspects = anchors.groupBy("key").agg(F.collect_set("at").alias("anchors"))
+    runs = stage(_with_texts(suspects, texts).mapInArrow(settings.scanner.runs, RUNS))
     repeats = shared(runs, "run", "first_word").where(_owner() != F.col("keeper"))
     return _stretches(repeats.withColumn("words", F.lit(settings.min_words)))
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the text of each ``key``. Most of the other texts stay where they are."""
+    wanted = stage(wanted)
+    return with_maybe_listed(texts, wanted, "key").where("maybe_listed").join(wanted.hint("merge"), "key")
+
+
 def _owner() -> Column:
     return F.coalesce("key.doc_id", F.lit((1 << 63) - 1))
 
