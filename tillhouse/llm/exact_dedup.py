@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, keep_documents
-from tillhouse.llm.frames import lookup, shuffle_partitions, stage, staged
+from tillhouse.llm.frames import lookup, shuffle_partitions, stage, staged, with_maybe_listed
 
 
 @dataclass(frozen=True)
@@ -91,12 +91,15 @@ class ExactDedup:
     def _entries(self, documents: DataFrame) -> DataFrame:
         texts = documents.select(document_key().alias("key"), self._normalised().alias("text"))
         texts = texts.withColumn("digest", F.shiftrightunsigned(F.xxhash64("text"), 64 - self.digest_bits))
-        witness = sha256 = F.sha2("text", 256)
-        if self.verify == "text":
-            shared = stage(texts.groupBy("digest").agg(F.count("*").alias("uses")).where("uses > 1"))
-            texts = lookup(texts, shared, "digest", ["key"], "left")
-            witness = F.when(F.col("uses").isNotNull(), F.col("text")).otherwise("")
-        return texts.select("key", "digest", witness.alias("witness"), sha256.alias("text_sha256"))
+        sha256 = F.sha2("text", 256).alias("text_sha256")
+        if self.verify == "sha256":
+            return texts.select("key", "digest", sha256.alias("witness"), sha256)
+
+        shared = stage(texts.groupBy("digest").agg(F.count("*").alias("uses")).where("uses > 1"))
+        carried = F.expr("if(maybe_listed, text, '') AS text")
+        likely = with_maybe_listed(texts, shared, "digest").select("key", "digest", carried, sha256)
+        entries = lookup(likely, shared, "digest", ["key"], "left")
+        return entries.selectExpr("key", "digest", "nvl2(uses, text, '') AS witness", "text_sha256")
 
     def _normalised(self) -> Column:
         text = F.coalesce("text", F.lit(""))
