@@ -48,15 +48,15 @@ def attach(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     return documents.join(packed, document_key() == F.col(name)["key"], "left"), name
 
 
-def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each ``key`` in ``keys``, with its columns unchanged."""
-    key = unused_name(documents, "key")
-    kept = documents.withColumn(key, document_key()).join(keys.select(F.col("key").alias(key)), key, "left_semi")
-    return one_row_per(kept, key).drop(key)
-
-
-def one_row_per(documents: DataFrame, key: str) -> DataFrame:
-    """One of the rows that share the column ``key``, which covers their text, and the same one in every run."""
-    copy = unused_name(documents, "copy")
-    copies = Window.partitionBy(key).orderBy(content_hash(documents.drop("text")))
-    return documents.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy)
+def keep_documents(documents: DataFrame, chosen: DataFrame, key: Column | None = None) -> DataFrame:
+    """For each distinct ``key`` in ``chosen``, one of its documents, unchanged: once, or as many ``times`` as it says.
+
+    The key is by default the ``document_key``. Of rows that share it, the same one is taken in every run.
+    """
+    name, times, copy = (unused_name(documents, stem) for stem in ("key", "times", "copy"))
+    counts = chosen.select("key", "times" if "times" in chosen.columns else F.lit(1)).toDF(name, times)
+    # With keys of one type, the window below reuses the partitioning of the join, and texts are shuffled only once.
+    keyed = documents.withColumn(name, (document_key() if key is None else key).cast(chosen.schema["key"].dataType))
+    copies = Window.partitionBy(name).orderBy(content_hash(documents.drop("text")))
+    once = keyed.join(counts, name).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
+    return once.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(name, times, copy)

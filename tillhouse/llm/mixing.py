@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import WORD, document_key, one_row_per
-from tillhouse.llm.frames import hash_range, shuffle_partitions, stage, unused_name, with_running_total
+from tillhouse.llm.documents import WORD, document_key, keep_documents
+from tillhouse.llm.frames import hash_range, shuffle_partitions, stage, with_running_total
 
 # Blocks are made smaller than asked if the average source would get fewer than this, so rounding stays negligible.
 _MIN_BLOCKS_PER_SOURCE = 1000
@@ -59,14 +59,10 @@ class Mixture:
 
         The few that are taken in part, at most four per source, are rounded to whole copies.
         """
-        name = unused_name(self.corpus, "member")
         times = F.sum(F.round(F.try_divide("taken", "size"))).cast("int")
-        counted = self._taken().groupBy(F.struct("key", "origin").alias(name)).agg(times.alias("times"))
-        repeats = unused_name(self.corpus, "times")
-        chosen = stage(counted.where("times > 0").withColumnRenamed("times", repeats))
-        members = self.corpus.withColumn(name, F.struct(document_key().alias("key"), _origin()))
-        once = one_row_per(members.join(chosen, name), name)
-        return once.withColumn(repeats, F.explode(F.sequence(F.lit(1), repeats))).drop(name, repeats)
+        counted = self._taken().groupBy(F.struct("key", "origin").alias("key")).agg(times.alias("times"))
+        key = F.struct(document_key().alias("key"), _origin())
+        return keep_documents(self.corpus, stage(counted.where("times > 0")), key)
 
     def _overlaps(self) -> DataFrame:
         """Each document with each block that it reaches into, once per epoch that takes the block or with nulls."""
