@@ -21,7 +21,7 @@ def vocabulary(name: str = "word_bpe_49k.json") -> Path:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "_WORDS_PER_CALL", 3)
     chance = random.Random(1)
     parts = [*"ab Z1'.,\n\t\r\v\f", "'s", "é", "́", "Σ", "İ", " ", "\x1c", "\x00", "漢", "🙂", "<|endoftext|>"]
     definition, id_type = tokens.read_vocabulary(vocabulary(name))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import readable
 from tillhouse.llm.frames import hash_range, stage, with_running_total
-from tillhouse.llm.tokens import TextEncoder, read_vocabulary
+from tillhouse.llm.tokens import PORTION_BYTES, TextEncoder, read_vocabulary
 from tillhouse.llm.words import Batches, offsets_of, portions
 from tillhouse.sources.inline import inline_rows
 
@@ -146,7 +146,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 def _cut_into_pieces(definition: str, id_type: np.dtype, end_id: int, capacity: int, batches: Batches) -> Batches:
     encoder, end, width = TextEncoder(definition, id_type), np.array(end_id, id_type).tobytes(), id_type.itemsize
-    for rows in portions(batches):
+    for rows in portions(batches, PORTION_BYTES):
         pieces = []
         for doc_id, packed in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
             packed += end

@@ -1,6 +1,6 @@
 """Turning texts into token ids with a ready-made ``tokenizers`` vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +10,12 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.words import offsets_of, split_words
 
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+# How much text to encode at once. The more, the smaller is the share of words that are distinct.
+PORTION_BYTES = 16 << 20
+
+_TEXTS_PER_CALL = 64
 _WORDS_PER_CALL = 500
+_STOPS = ".,;:!?"
 
 
 def read_vocabulary(path: str | Path) -> tuple[str, np.dtype]:
@@ -24,8 +27,8 @@ def read_vocabulary(path: str | Path) -> tuple[str, np.dtype]:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A vocabulary that drops white space encodes a word the same wherever it stands. For those, each distinct word is
-    encoded once and remembered, up to 64 MB, which is several times faster.
+    A vocabulary that marks word ends, drops white space and parts punctuation from letters encodes a word the same
+    wherever it stands. For those, only the distinct words go through the tokenizer, which is several times faster.
     """
 
     def __init__(self, definition: str, id_type: np.dtype):
@@ -33,40 +36,51 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        probe = " One  word,\tor 2\r\n\v\fmore. "
-        self._by_words = self._encode_texts([probe])[0] == b"".join(self._encode_words(probe.split()))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._ends_word[number] = bool(suffix) and token.endswith(suffix)
+        parts = [part for stop in _STOPS for part in ("Word", stop)]
+        probe = "".join(f"{space}Word{stop}" for space, stop in zip(" \t\n\v\f\r", _STOPS))
+        whole, *apart = self._ids([probe, *parts])
+        self._by_words = bool(suffix) and np.array_equal(whole, np.concatenate(apart))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each non-null text, packed."""
         if not self._by_words:
-            return self._encode_texts(texts.to_pylist())
+            return self._one_by_one(texts.to_pylist()).to_pylist()
         words = split_words(texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
-    def _learn(self, words: list[str]) -> None:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new)))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 2 * sum(map(len, new))
-
-    def _encode_texts(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, self._id_type).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            edges = (offsets_of(counts) * self._id_type.itemsize).tolist()
-            encoded += [packed[start:end] for start, end in zip(edges, edges[1:])]
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word that ends in A to Z and a stop is encoded as its two parts, which other words mostly share."""
+        heads, tails = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+        parted = pc.match_substring_regex(words, f"[A-Za-z][{_STOPS}]$")
+        parts = pa.concat_arrays([pc.if_else(parted, heads, words), pc.if_else(parted, tails, "")]).dictionary_encode()
+
+        is_plain = pc.utf8_is_alpha(parts.dictionary)
+        plain, other = parts.dictionary.filter(is_plain), parts.dictionary.filter(pc.invert(is_plain))
+        runs = [self._together(plain[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
+        place = np.argsort(np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        ids = pa.concat_arrays([self._one_by_one(other.to_pylist()), *runs]).take(place[parts.indices])
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", ids.type))
+
+    def _together(self, plain: pa.Array) -> pa.Array:
+        """Encode words of letters as one text. Each has a word end, so as many ends as words must be their own."""
+        words = plain.to_numpy(zero_copy_only=False).tolist()
+        (ids,) = self._ids([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        edges = offsets_of(np.diff(ends, prepend=0)) * self._id_type.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        return pa.array((ids.tobytes() for ids in self._ids(texts)), pa.large_binary())
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), _TEXTS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
+            yield from (np.array(encoding.ids, self._id_type) for encoding in encodings)

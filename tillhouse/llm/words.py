@@ -10,8 +10,6 @@ import xxhash
 
 Batches = Iterable[pa.RecordBatch]
 
-_PORTION_BYTES = 1 << 20
-
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -29,10 +27,10 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
-def portions(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about a megabyte of ``text``, so that working memory does not follow the batch size."""
+def portions(batches: Batches, text_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about that much ``text``, so that working memory does not follow the batch size."""
     for batch in batches:
-        portion = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // _PORTION_BYTES
+        portion = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // text_bytes
         starts = np.flatnonzero(np.diff(portion, prepend=-1))
         for start, rows in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, rows)
