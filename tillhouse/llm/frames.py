@@ -12,6 +12,9 @@ from tillhouse.sources.storage import escape_glob
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Into how many ranges a group is cut at most, which bounds the totals that one task adds up.
+MAX_RANGES = 1 << 17
+
 _MAX_HOT_KEYS = 100_000
 _MIN_ROWS_PER_SALT = 64
 _FILTER_WORDS = 1 << 21
@@ -95,7 +98,7 @@ def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame
 
 def hash_range(rows: DataFrame, hashed: str) -> Column:
     """Cuts the values of a 64-bit hash column into equal ranges, numbered in its order: a few per task."""
-    return F.shiftright(hashed, 64 - (2 * shuffle_partitions(rows)).bit_length())
+    return F.shiftright(hashed, 64 - min(2 * shuffle_partitions(rows), MAX_RANGES - 1).bit_length())
 
 
 def with_running_total(
@@ -118,11 +121,15 @@ def with_running_total(
     return cells.join(offsets, cell).withColumn(name, F.col(before) + within).drop(cell, before)
 
 
+def hash_share(column: str, seed: int) -> Column:
+    """A seeded hash of a column, spread evenly from 0 to 1."""
+    return F.xxhash64(column, F.lit(seed)) / float(1 << 64) + 0.5
+
+
 def bounded_sample(rows: DataFrame, by: str, size: int, seed: int) -> DataFrame:
     """Up to ``size`` rows, chosen by a seeded hash of the column ``by`` and so the same in every run."""
-    draw = F.xxhash64(by, F.lit(seed))
-    share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw / float(1 << 64) + 0.5 <= share).orderBy(draw).limit(size)
+    draw = hash_share(by, seed)
+    return rows.where(draw * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
 
 
 def examples_within(examples: DataFrame, max_rows: int, max_size: int) -> list[Row]:

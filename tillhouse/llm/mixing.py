@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import WORD, document_key, keep_documents
-from tillhouse.llm.frames import hash_range, shuffle_partitions, stage, with_running_total
+from tillhouse.llm.frames import MAX_RANGES, hash_range, shuffle_partitions, stage, with_running_total
 
 # Blocks are made smaller than asked if the average source would get fewer than this, so rounding stays negligible.
 _MIN_BLOCKS_PER_SOURCE = 1000
@@ -156,7 +156,7 @@ def _apportion(sources: DataFrame, block_words: int, max_epochs: int, shards: in
     seats = F.explode(F.sequence("seat", last_seat, F.lit(tasks)))
     bids = strides.repartition(tasks // 4, "origin", "seat").withColumn("seat", seats)
     quotient = F.col("votes") / (2 * F.col("seat") + 1)
-    chunk = F.floor(4 * tasks / (1 + 2 * quotient))
+    chunk = F.floor(min(4 * tasks, MAX_RANGES) / (1 + 2 * quotient))
     ranked = with_running_total(bids, "position", F.lit(1), [quotient.desc(), "origin"], chunk)
     won = ranked.where(F.col("position") < house)
     return won.withColumn("shard", F.expr(f"int(position * {shards:d} div {max(house, 1)})"))

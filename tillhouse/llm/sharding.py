@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import content_hash
-from tillhouse.llm.frames import shuffle_partitions, unused_name, with_running_total
+from tillhouse.llm.frames import MAX_RANGES, hash_share, shuffle_partitions, unused_name, with_running_total
 from tillhouse.llm.words import scramble, seeded_numbers
 
 _ROUNDS = 6
+_SAMPLED_PER_RANGE = 20
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,11 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
 
 def _id_ranges(rows: DataFrame) -> tuple[int, Column]:
     """The number of rows, and a binary search that puts each id into one of many ranges of about equal size."""
-    ranges = 8 * shuffle_partitions(rows)
+    count, ranges = rows.count(), min(8 * shuffle_partitions(rows), MAX_RANGES)
+    # A summary fine enough for so many ranges would hardly be smaller than all the ids, so it is made of a sample.
+    sample = rows.where(hash_share("doc_id", seed=0) * count <= _SAMPLED_PER_RANGE * ranges)
     shares = _constant_array([step / ranges for step in range(1, ranges)], "double")
-    count, bounds = rows.agg(F.count("*"), F.percentile_approx("doc_id", shares, 4 * ranges)).first()
+    bounds = sample.agg(F.percentile_approx("doc_id", shares, 4 * ranges)).first()[0]
     limits = _constant_array(bounds or [0], "long")
     steps = _constant_array([1 << bit for bit in reversed(range(ranges.bit_length()))], "int")
 
