@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences: filter by quality, deduplicate twice, mix and pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of exported tables. All but the
-last return documents with their columns unchanged.
+last return documents with their columns unchanged, whatever those are called.
+
+Every stage takes nulls in any column, texts of any length and empty tables. A null text counts as empty: it is scored
+and deduplicated as such, and the mix, which counts words, leaves it out. Of repeated rows one survives deduplication,
+and ties go by id, where a null id loses to any other. A null source is a source of its own.
 
     spark-submit --py-files tillhouse.zip --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """

@@ -23,7 +23,8 @@ def remove_boilerplate_lines(
     near the threshold have their sites counted exactly.
 
     Blank lines always stay, a null text stays null, and a text that loses all its lines becomes empty. All null
-    sites are one site. Every row is returned, also under a null or repeated id. An empty table gives an empty one.
+    sites are one site. Every row is returned, also under a null or repeated id, with all its columns but an
+    earlier ``removed_lines``. An empty table gives an empty one.
     """
     if min_sites < 2:
         raise ValueError("Boilerplate is what at least two sites share")

@@ -1,6 +1,6 @@
 """Finding which members of a candidate bucket really belong together, however large the bucket is."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -84,12 +84,15 @@ def _link_tiles(verify: Verifier, batches: Batches) -> Batches:
     rows = chain.from_iterable(
         zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)) for batch in batches
     )
-    links = chain.from_iterable(_link_tile(verify, *zip(*tile)) for _, tile in groupby(rows, itemgetter(0, 1)))
+    tiles = groupby(rows, itemgetter(0, 1))
+    links = chain.from_iterable(_link_tile(verify, bucket, members) for (bucket, _), members in tiles)
     while some := list(islice(links, _LINKS_PER_BATCH)):
         yield pa.record_batch(list(np.array(some, np.int64).T), names=["bucket", "node", "other"])
 
 
-def _link_tile(verify: Verifier, buckets, _tiles, on_right, nodes, payloads) -> Iterator[tuple[int, int, int]]:
+def _link_tile(verify: Verifier, bucket: int, members: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
+    """A tile's left block comes first. It is compared with the right one, or with itself if there is none."""
+    *_, on_right, nodes, payloads = zip(*members)
     split = on_right.count(False)
     if split == 0 or len(nodes) == 1:
         return
@@ -97,4 +100,4 @@ def _link_tile(verify: Verifier, buckets, _tiles, on_right, nodes, payloads) ->
     left, right = np.nonzero(verify(payloads[:split], payloads[right_start:]))
     for member, first in enumerate(smallest_reachable(len(nodes), left, right + right_start).tolist()):
         if member != first:
-            yield buckets[0], nodes[member], nodes[first]
+            yield bucket, nodes[member], nodes[first]

@@ -24,7 +24,8 @@ class ExactDedup:
     by entries whose digest is shared. With ``verify="sha256"`` it is that hash instead, and no text is shuffled.
 
     ``fold_case`` ignores the case of A to Z. A null text equals the empty one, and length is no limit. A null id
-    stays only in a group that has no other. Of repeated rows one stays. An empty table gives an empty one.
+    stays only in a group that has no other. Of repeated rows one stays. Other columns play no part, whatever
+    their names. An empty table gives an empty one.
     """
 
     keep: Literal["smallest", "largest"] = "smallest"

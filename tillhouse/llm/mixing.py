@@ -101,7 +101,8 @@ def mix_sources(
 
     A null or blank text has no words and is never taken, and a long one spans many blocks. Null is a source like any
     other. A weight that is null or not positive takes nothing. Every row counts by itself, also under a null or
-    repeated id, and equal bids go to the first source. An empty table gives an empty mix.
+    repeated id, and equal bids go to the first source. Other columns play no part, whatever their names. An empty
+    table gives an empty mix.
     """
     if share < 0 or min(max_epochs, shards, block_words) < 1:
         raise ValueError("The share must not be negative; epochs, shards and block size must be positive")

@@ -31,7 +31,8 @@ class PassageDedup:
     checked exactly for runs of ``min_words`` that an earlier document has too, around winnowed anchors.
 
     Null, blank and short texts stay as they are, and length is no limit. Repetition within a document stays. Rows
-    with one id count as one document, as do all with a null id, which come last. An empty table gives an empty one.
+    with one id count as one document, as do all with a null id, which come last. Other columns pass through,
+    unless named like the two that are added. An empty table gives an empty one.
     """
 
     min_words: int = 50

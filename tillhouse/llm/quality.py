@@ -81,7 +81,7 @@ class QualityModel:
         """The documents with a ``score`` from 0 to 1, the chance that their whole text is good. Nothing is shuffled.
 
         Only the text counts, so equal texts score alike whatever else is null or repeated. A null or blank text has
-        no n-grams and gets the score of the bias. An empty table gives an empty one.
+        no n-grams and gets the score of the bias. An earlier ``score`` is replaced. An empty table gives an empty one.
         """
 
         @F.arrow_udf("double")

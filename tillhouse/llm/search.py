@@ -38,7 +38,8 @@ def top_inner_products(
     Integer vectors give exact integer scores, which stop at the limits of a long; others give doubles. Ties go to
     the smaller id. A row with a null id or vector, or a null or non-finite component, takes no part. A short vector
     counts as padded with zeros. A repeated candidate is listed for each copy; a repeated query is answered once, and
-    different vectors under one id each get their own ranks. If either side is empty, so is the result.
+    different vectors under one id each get their own ranks. Other columns are ignored. If either side is empty, so
+    is the result.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be positive and the fan-in at least two")

@@ -57,7 +57,8 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     ``p // shards`` of shard ``p % shards``, so the result depends on the ids and the seed, not on partitioning.
 
     Null ids are numbered first. Rows with equal ids are ordered by a hash of their content, and a repeated row gets
-    a slot for each copy. Texts are only carried along, so any will do. An empty table gives an empty one.
+    a slot for each copy. Texts are only carried along, so any will do, as are all columns but an earlier
+    ``shard`` or ``slot``. An empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

@@ -34,7 +34,7 @@ class SimHashDedup:
 
     A null or blank text has the fingerprint zero and is linked like any other, and length is no limit. Rows with
     null or repeated ids are grouped by their own texts; a null id stays only in a group that has no other, and of
-    repeated rows one stays. An empty table gives an empty one.
+    repeated rows one stays. Other columns play no part, whatever their names. An empty table gives an empty one.
     """
 
     shingle_words: int = 3
