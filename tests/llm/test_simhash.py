@@ -40,11 +40,11 @@ def test_near_fingerprints_share_a_cell_and_survive_the_pivots(distance, agreein
     changes = [chance.sample(range(64), n % (distance + 3)) for n in range(300)]
     flipped = [bits ^ sum(1 << at for at in places) for bits, places in zip(originals, changes)]
     left, right = (
-        next(table.index([pa.record_batch({"node": np.array(side, np.uint64).view(np.int64)})])).to_pydict()
+        next(table.with_cells([pa.record_batch({"node": np.array(side, np.uint64).view(np.int64)})])).to_pydict()
         for side in (originals, flipped)
     )
     near = [[(one ^ other).bit_count() <= distance for other in flipped] for one in originals]
-    assert table.near(left["payload"], right["payload"]).tolist() == near
+    assert table.near(*([bits.to_bytes(8) for bits in side] for side in (originals, flipped))).tolist() == near
     meet = np.array([[not set(one).isdisjoint(other) for other in right["cells"]] for one in left["cells"]])
     assert meet[np.array(near)].all() and meet.mean() < 0.02
 

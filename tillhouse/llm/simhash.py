@@ -120,40 +120,45 @@ class PivotTable:
             agreeing += 1
         return cls(max_distance, agreeing)
 
-    def index(self, batches: Batches) -> Batches:
-        """Add to each fingerprint ``node`` its ``cells``, and as ``payload`` itself followed by its coordinates."""
+    def distances(self, fingerprints: np.ndarray) -> np.ndarray:
+        """The table's row for each unsigned fingerprint."""
+        return np.bitwise_count(fingerprints[:, None] ^ self.pivots)
+
+    def with_cells(self, batches: Batches) -> Batches:
+        """Add to each fingerprint ``node`` its ``cells``, one in every grid."""
         for batch in batches:
-            fingerprints = batch["node"].to_numpy().view(np.uint64)[:, None]
-            distances = np.bitwise_count(fingerprints ^ self.pivots)
+            distances = self.distances(batch["node"].to_numpy().view(np.uint64))
             relative = (distances[:, -_ZONE_PIVOTS:] - distances[:, :1]) * seeded_numbers(1, _ZONE_PIVOTS)
             by_zone = np.stack([relative[:, self._zone_of == zone].sum(axis=1) for zone in range(self._zones)], axis=1)
             cells = np.stack([by_zone[:, grid].sum(axis=1) for grid in self._grids], axis=1)
             cells = scramble(cells + seeded_numbers(2, len(self._grids))).view(np.int64)
-            payloads = [row.tobytes() for row in np.hstack([fingerprints.view(np.uint8), distances])]
-            cell_lists = pa.ListArray.from_arrays(np.arange(0, cells.size + 1, len(self._grids)), cells.ravel())
-            yield batch.append_column("payload", pa.array(payloads, pa.binary())).append_column("cells", cell_lists)
+            offsets = np.arange(0, cells.size + 1, len(self._grids))
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
     def near(self, left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-        """Which pairs of payloads are within the distance."""
-        (left_bits, left_distances), (right_bits, right_distances) = self._unpack(left), self._unpack(right)
+        """Which pairs of fingerprints, each as eight big-endian bytes, are within the distance."""
+        left_bits, right_bits = (np.frombuffer(b"".join(side), ">u8") for side in (left, right))
+        left_table, right_table = (self.distances(bits).view(np.int8) for bits in (left_bits, right_bits))
         near = np.zeros((len(left), len(right)), bool)
         for start in range(0, len(left), _ROWS_AT_ONCE):
-            differences = left_distances[start : start + _ROWS_AT_ONCE, None] - right_distances
+            differences = left_table[start : start + _ROWS_AT_ONCE, None] - right_table
             rows, columns = np.nonzero(np.abs(differences).max(axis=2) <= self.max_distance)
             rows += start
             near[rows, columns] = np.bitwise_count(left_bits[rows] ^ right_bits[columns]) <= self.max_distance
         return near
 
-    def _unpack(self, payloads: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.frombuffer(b"".join(payloads), [("bits", np.uint64), ("distances", np.int8, len(self.pivots))])
-        return rows["bits"], rows["distances"]
-
 
 def near_links(fingerprints: DataFrame, table: PivotTable, block_rows: int) -> DataFrame:
-    """Links that connect the near ones among distinct fingerprints, given as ``node`` and number of ``copies``."""
-    schema = "node long, copies long, payload binary, cells array<long>"
-    indexed = stage(fingerprints.select("node", "copies").mapInArrow(table.index, schema))
-    return verified_links(indexed.withColumn("bucket", F.explode("cells")).drop("cells"), table.near, block_rows)
+    """Links that connect the near ones among distinct fingerprints, given as ``node`` and number of ``copies``.
+
+    Only fingerprints travel to their cells. Each block works out its rows of the table there, before any pair is
+    looked at, which costs less than shuffling 64 distances per fingerprint and grid.
+    """
+    schema = "node long, copies long, cells array<long>"
+    placed = stage(fingerprints.select("node", "copies").mapInArrow(table.with_cells, schema))
+    payload = F.unhex(F.lpad(F.hex("node"), 16, "0")).alias("payload")
+    members = placed.select("node", "copies", payload, F.explode("cells").alias("bucket"))
+    return verified_links(members, table.near, block_rows)
 
 
 @staged
