@@ -51,6 +51,11 @@ def test_leaf_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
+def test_only_text_inside_a_link_counts_as_linked_even_if_the_link_is_never_closed():
+    blocks = leaf_blocks("<p><a name='top'>ab <a href='/'>cde</a> f<p><a href='/'>gh<p>ij")
+    assert [block.linked_chars for block in blocks] == [3, 2, 0]
+
+
 @pytest.mark.parametrize("length", range(7))
 def test_viterbi_and_the_likelihood_agree_with_trying_every_labelling(length):
     chance = np.random.default_rng(length)
@@ -72,8 +77,9 @@ def test_viterbi_and_the_likelihood_agree_with_trying_every_labelling(length):
 
 
 def test_held_out_pages_without_any_telling_markup(spark):
-    labelled = pages(spark, [*map(nameless_page, range(1, 80)), (None, "x"), ("<p>x", None)])
-    extractor = train_extractor(labelled, max_pages=60)
+    huge = ("<p>x" * 200_000, "x\n" * 200_000)
+    labelled = pages(spark, [*map(nameless_page, range(1, 80)), (None, "x"), ("<p>x", None), huge])
+    extractor = train_extractor(labelled, max_pages=80)
     held_out = [nameless_page(seed) for seed in range(100, 150)]
     assert bag(dicts(extractor.extract(pages(spark, held_out).drop("text"))), "html", "text") == Counter(held_out)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import partial
 from itertools import compress
 
 import pyarrow as pa
@@ -47,20 +48,26 @@ class Extractor:
 
 
 def train_extractor(
-    labelled_pages: DataFrame, max_pages: int = 2000, max_blocks: int = 100_000, penalty: float = 0.3, seed: int = 0
+    labelled_pages: DataFrame,
+    max_pages: int = 2000,
+    max_blocks: int = 100_000,
+    max_page_blocks: int = 500,
+    penalty: float = 0.3,
+    seed: int = 0,
 ) -> Extractor:
     """Fit a model to pages with their ``html`` and the true main ``text``, one block per line.
 
-    The fit uses a seeded sample of at most ``max_pages`` whole pages with at most ``max_blocks`` between them. Tasks
-    parse the pages and label their blocks by aligning them with the text. Rows with null markup or text are ignored,
-    and without any example the model keeps every block.
+    The fit uses a seeded sample of at most ``max_pages`` whole pages, of at most ``max_page_blocks`` each and
+    ``max_blocks`` between them. Tasks parse the pages and label their blocks by aligning them with the text. Rows
+    with null markup or text are ignored, and without any example the model keeps every block.
     """
     sample = bounded_sample(labelled_pages.select("html", "text").dropna(), "html", max_pages, seed)
     draw = F.xxhash64("html", "text", F.lit(seed)).alias("draw")
     pages = sample.select(draw, readable("html").alias("html"), readable("text").alias("text"))
     schema = "draw long, size long, features array<string>, labels array<boolean>"
     with short_lived_scratch():
-        examples = stage(pages.repartition(shuffle_partitions(pages), "draw").mapInArrow(_examples, schema))
+        spread = pages.repartition(shuffle_partitions(pages), "draw")
+        examples = stage(spread.mapInArrow(partial(_examples, max_page_blocks), schema))
         rows = examples_within(examples, max_pages, max_blocks)
     chains = (([names.split() for names in row.features], row.labels) for row in rows)
     return Extractor(fit_chain_model(chains, penalty))
@@ -85,11 +92,13 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return pages.select("html", marked_texts.asNondeterministic()(readable("html")).alias("text")).where("text != ''")
 
 
-def _examples(batches: Batches) -> Batches:
+def _examples(max_page_blocks: int, batches: Batches) -> Batches:
     for batch in batches:
         examples = []
         for page in batch.to_pylist():
             blocks = leaf_blocks(page["html"])
+            if len(blocks) > max_page_blocks:
+                continue
             lines = [" ".join(line.split()) for line in page["text"].split("\n")]
             labels = [False] * len(blocks)
             for start, _, count in SequenceMatcher(None, [block.text for block in blocks], lines).get_matching_blocks():

@@ -89,7 +89,7 @@ class _BlockParser(HTMLParser):
         elif tag == "hr":
             self._end_block()
         elif tag in _INLINE or tag in _EMPTY:
-            self._in_link |= tag == "a"
+            self._in_link |= tag == "a" and "href" in dict(attrs)
         else:
             if tag not in _UNSHOWN:
                 self._end_block()
@@ -105,6 +105,8 @@ class _BlockParser(HTMLParser):
         if self._open[tag]:
             while self._close() != tag:
                 pass
+        elif tag == "p":
+            self._end_block()
 
     def handle_data(self, data):
         if not self._element.hidden:
@@ -134,6 +136,7 @@ class _BlockParser(HTMLParser):
         self._end_block()
         closed, self._element = self._element, self._element.parent
         self._open[closed.tag] -= 1
+        self._in_link &= closed.hidden
         closed.blocks = range(closed.blocks.start, len(self.blocks))
         return closed.tag
 
