@@ -76,12 +76,14 @@ class PassageDedup:
 def _cuts(texts: DataFrame, settings: PassageDedup) -> DataFrame:
     """For each ``key`` that loses anything, its ``cuts`` as pairs of first word and end."""
     paragraphs = stage(texts.mapInArrow(settings.scanner.paragraphs, PARAGRAPHS))
-    repeats = lookup(paragraphs, _keepers(paragraphs, texts, settings), "digest", ["key", "first_word"])
+    repeats = _few_matches(paragraphs, _keepers(paragraphs, texts, settings), "digest", ["key", "first_word"])
     stretches = _stretches(repeats.where(_owner() != F.col("keeper")))
     removed = stage(stretches.where(F.col("end") - F.col("start") >= settings.min_words))
 
     inside = (F.col("key") == F.col("cut")) & F.col("first_word").between(F.col("start"), F.col("end") - 1)
-    surviving = paragraphs.join(removed.withColumnRenamed("key", "cut"), inside, "anti")
+    marked = with_maybe_listed(paragraphs, removed, "key")
+    spared = marked.where("maybe_listed").join(removed.withColumnRenamed("key", "cut"), inside, "anti")
+    surviving = spared.unionByName(marked.where("NOT maybe_listed"))
     cuts = removed.unionByName(_pasted_passages(surviving, texts, settings))
     return cuts.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
 
@@ -108,7 +110,7 @@ def _colliding(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.col("uses").alias("copies"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("uses"), F.bit_xor(F.xxhash64("node")).alias("members"))
     shared = buckets.where("uses > 1").groupBy("members", "uses").agg(F.min("bucket").alias("bucket"))
-    return stage(lookup(entries, stage(shared.drop("members")), "bucket", ["node"]).drop("uses"))
+    return stage(_few_matches(entries, stage(shared.drop("members")), "bucket", ["node"]).drop("uses"))
 
 
 @staged
@@ -119,7 +121,7 @@ def _pasted_passages(paragraphs: DataFrame, texts: DataFrame, settings: PassageD
         spread = occurrences.groupBy(column).agg(
             F.min(_owner()).alias("keeper"), F.max(_owner()).alias("last"), F.count("*").alias("uses")
         )
-        return lookup(occurrences, stage(spread.where("keeper < last")), column, ["key", place])
+        return _few_matches(occurrences, stage(spread.where("keeper < last")), column, ["key", place])
 
     anchors = shared(stage(paragraphs.select("key", F.inline("anchors"))), "anchor", "at")
     suspects = anchors.groupBy("key").agg(F.collect_set("at").alias("anchors"))
@@ -128,6 +130,11 @@ def _pasted_passages(paragraphs: DataFrame, texts: DataFrame, settings: PassageD
     return _stretches(repeats.withColumn("words", F.lit(settings.min_words)))
 
 
+def _few_matches(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """A ``lookup`` that few rows survive. Most of the others are dropped before the shuffle."""
+    return lookup(with_maybe_listed(rows, table, key).where("maybe_listed").drop("maybe_listed"), table, key, spread_by)
+
+
 def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the text of each ``key``. Most of the other texts stay where they are."""
     wanted = stage(wanted)
