@@ -22,6 +22,7 @@ _FREE_PIVOTS = 15
 _ZONE_PIVOTS = 48
 _STRANGERS_PER_CELL = 16
 _ROWS_AT_ONCE = 64
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,12 @@ def simhashes(texts: pa.Array, shingle_words: int, seed: int) -> np.ndarray:
     """The fingerprints of some non-null texts, as signed 64-bit numbers."""
     words = split_words(pc.ascii_lower(texts))
     starts, counts = window_starts(words.offsets, shingle_words)
-    parts = [words.values.take(starts + shift) for shift in range(shingle_words)]
-    shingles = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.large_binary())
-    digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(seed))
-    hashes = np.fromiter(digests, "<u8", len(shingles))
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _SHINGLES_AT_ONCE):
+        parts = [words.values.take(starts[at : at + _SHINGLES_AT_ONCE] + shift) for shift in range(shingle_words)]
+        shingles = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.large_binary())
+        digests = map(xxhash.xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(seed))
+        hashes[at : at + len(shingles)] = np.fromiter(digests, np.uint64, len(shingles))
 
     fingerprints = np.zeros(len(texts), np.uint64)
     shingled = np.flatnonzero(counts)
