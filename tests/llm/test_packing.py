@@ -24,11 +24,11 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_WORDS_PER_CALL", 3)
     chance = random.Random(1)
     parts = [*"ab Z1'.,\n\t\r\v\f", "'s", "é", "́", "Σ", "İ", " ", "\x1c", "\x00", "漢", "🙂", "<|endoftext|>"]
-    definition, id_type = tokens.read_vocabulary(vocabulary(name))
-    encoder, tokenizer = tokens.TextEncoder(definition, id_type), Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_file(str(vocabulary(name)))
+    encoder = tokens.TextEncoder(tokenizer)
     for count in (1, 200, 200, 200):
         texts = ["".join(chance.choices(parts, k=n % 30)) for n in range(count)]
-        encoded = [np.frombuffer(packed, id_type).tolist() for packed in encoder.encode(pa.array(texts))]
+        encoded = [np.frombuffer(packed, encoder.id_type).tolist() for packed in encoder.encode(pa.array(texts))]
         assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

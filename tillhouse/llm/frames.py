@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import scratch_folder, short_lived_scratch
 from tillhouse.sources.storage import escape_glob
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is staged: its shuffle files go as soon as it is written, and Python gets long texts in small batches.
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16MB",
+}
 
 # Into how many ranges a group is cut at most, which bounds the totals that one task adds up.
 MAX_RANGES = 1 << 17
@@ -25,12 +29,14 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, free their shuffle files, and read them back."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark, 'corpus')}/rows"
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in _STAGING_SETTINGS}
     try:
+        for key, value in _STAGING_SETTINGS.items():
+            spark.conf.set(key, value)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

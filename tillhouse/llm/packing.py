@@ -5,24 +5,28 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillhouse.llm.documents import readable
 from tillhouse.llm.frames import hash_range, stage, with_running_total
-from tillhouse.llm.tokens import PORTION_BYTES, TextEncoder, read_vocabulary
+from tillhouse.llm.tokens import PORTION_BYTES, TextEncoder, id_type_of
 from tillhouse.llm.words import Batches, offsets_of, portions
 from tillhouse.sources.inline import inline_rows
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "packed": pa.binary()}
 )
+_PIECES_PER_BATCH = 1000
 _SLOTS = "length long, first_rank long, end_rank long, sequences long, first_sequence long, first_offset long"
 
 
@@ -92,7 +96,7 @@ class Packing:
         @F.arrow_udf("array<int>")
         def unpack(rows: pa.Array) -> pa.Array:
             offsets = offsets_of(pc.binary_length(rows).to_numpy()) // id_type.itemsize
-            ids = np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), id_type)
+            ids = np.frombuffer(pa.concat_arrays([rows]).buffers()[2], id_type, count=offsets[-1])
             return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
 
         return unpack(packed)
@@ -111,11 +115,13 @@ def pack_documents(
     so a repeated row is packed once per copy, and ids may be null. Other columns are ignored. An empty table gives no
     sequences.
     """
-    definition, id_type = read_vocabulary(tokenizer_file)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    id_type = id_type_of(tokenizer)
     if capacity < 1 or not 0 <= end_id <= np.iinfo(id_type).max:
         raise ValueError("The capacity must be positive and the end id within the vocabulary's range")
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    cut = partial(_cut_into_pieces, definition, id_type, end_id, capacity)
+    # As a broadcast, the tokenizer is made once per Python worker. One per task would leave its word cache behind.
+    cut = partial(_cut_into_pieces, documents.sparkSession.sparkContext.broadcast(tokenizer), end_id, capacity)
     pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, packed binary")
     pieces = stage(pieces.withColumn("draw", F.xxhash64("doc_id", "start", "packed", F.lit(seed))))
 
@@ -144,13 +150,15 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += pattern.count
 
 
-def _cut_into_pieces(definition: str, id_type: np.dtype, end_id: int, capacity: int, batches: Batches) -> Batches:
-    encoder, end, width = TextEncoder(definition, id_type), np.array(end_id, id_type).tobytes(), id_type.itemsize
+def _cut_into_pieces(tokenizer: Broadcast, end_id: int, capacity: int, batches: Batches) -> Batches:
+    encoder = TextEncoder(tokenizer.value)
+    end, width = np.array(end_id, encoder.id_type).tobytes(), encoder.id_type.itemsize
+    step = capacity * width
     for rows in portions(batches, PORTION_BYTES):
-        pieces = []
-        for doc_id, packed in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
-            packed += end
-            for at in range(0, len(packed), capacity * width):
-                piece = packed[at : at + capacity * width]
-                pieces.append((doc_id, at // width, len(piece) // width, len(packed) // width, piece))
-        yield pa.record_batch([list(column) for column in zip(*pieces)], schema=_PIECES)
+        pieces = (
+            (doc_id, at // width, min(len(packed) - at, step) // width, len(packed) // width, packed[at : at + step])
+            for doc_id, packed in zip(rows["doc_id"].to_pylist(), (ids + end for ids in encoder.encode(rows["text"])))
+            for at in range(0, len(packed), step)
+        )
+        while some := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=_PIECES)

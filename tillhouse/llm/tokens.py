@@ -1,14 +1,13 @@
 """Turning texts into token ids with a ready-made ``tokenizers`` vocabulary."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.words import offsets_of, split_words
+from tillhouse.llm.words import offsets_of, portions, split_words
 
 # How much text to encode at once. The more, the smaller is the share of words that are distinct.
 PORTION_BYTES = 16 << 20
@@ -18,10 +17,9 @@ _WORDS_PER_CALL = 500
 _STOPS = ".,;:!?"
 
 
-def read_vocabulary(path: str | Path) -> tuple[str, np.dtype]:
-    """The content of a tokenizer file, and the smallest type that holds its ids."""
-    definition = Path(path).read_text(encoding="utf-8")
-    return definition, np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
+def id_type_of(tokenizer: Tokenizer) -> np.dtype:
+    """The smallest type that holds a vocabulary's ids."""
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 class TextEncoder:
@@ -31,11 +29,11 @@ class TextEncoder:
     wherever it stands. For those, only the distinct words go through the tokenizer, which is several times faster.
     """
 
-    def __init__(self, definition: str, id_type: np.dtype):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = id_type
+        self.id_type = id_type_of(tokenizer)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, number in self._tokenizer.get_vocab().items():
@@ -45,14 +43,23 @@ class TextEncoder:
         whole, *apart = self._ids([probe, *parts])
         self._by_words = bool(suffix) and np.array_equal(whole, np.concatenate(apart))
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each non-null text, packed."""
         if not self._by_words:
-            return self._one_by_one(texts.to_pylist()).to_pylist()
-        words = split_words(texts)
-        coded = words.values.dictionary_encode()
-        ids = self._encode_words(coded.dictionary).take(coded.indices)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+            yield from (ids.tobytes() for ids in self._ids(texts.to_pylist()))
+            return
+        # Slices share one dictionary of words, but are split and put together one at a time to spare memory.
+        slices = (split_words(rows["text"]) for rows in portions([pa.record_batch({"text": texts})]))
+        words, offsets = zip(*slices)
+        if not any(map(len, words)):
+            yield from [b""] * len(texts)
+            return
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        by_word, first = self._encode_words(words.dictionary), 0
+        for edges in offsets:
+            ids = pa.LargeListArray.from_arrays(edges, by_word.take(words.indices[first : first + edges[-1]]))
+            yield from pc.binary_join(ids, pa.scalar(b"", by_word.type)).to_pylist()
+            first += edges[-1]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A word that ends in A to Z and a stop is encoded as its two parts, which other words mostly share."""
@@ -74,7 +81,7 @@ class TextEncoder:
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._one_by_one(words)
-        edges = offsets_of(np.diff(ends, prepend=0)) * self._id_type.itemsize
+        edges = offsets_of(np.diff(ends, prepend=0)) * self.id_type.itemsize
         return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
 
     def _one_by_one(self, texts: list[str]) -> pa.Array:
@@ -83,4 +90,4 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), _TEXTS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-            yield from (np.array(encoding.ids, self._id_type) for encoding in encodings)
+            yield from (np.array(encoding.ids, self.id_type) for encoding in encodings)

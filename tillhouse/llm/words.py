@@ -34,6 +34,8 @@ def portions(batches: Batches, text_bytes: int = 1 << 20) -> Iterator[pa.RecordB
         starts = np.flatnonzero(np.diff(portion, prepend=-1))
         for start, rows in zip(starts, np.diff(starts, append=batch.num_rows)):
             yield batch.slice(start, rows)
+        # Python workers outlive their tasks, and an idle one should not sit on its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
