@@ -131,7 +131,7 @@ def _as_sql(model: SemanticModel) -> Column:
             'SELECT', array_join(transform(groups || metrics, name -> {meaning}[name] || ' AS ' || name), ', '),
             'FROM {model.name}',
             'WHERE ' || nullif(concat_ws(' AND ', {conditions}, {period}), ''),
-            'GROUP BY ALL',
+            'GROUP BY ' || nullif(array_join(groups, ', '), ''),
             'ORDER BY 2' || if(least, '', ' DESC') || ' NULLS LAST, string(' || get(groups, 0) || ') NULLS LAST LIMIT '
                 || top
         )"""
