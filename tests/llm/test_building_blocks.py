@@ -36,7 +36,7 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
 
 
 def test_the_bit_filter_passes_every_listed_key_even_when_it_is_crowded(spark, monkeypatch):
-    monkeypatch.setattr("tillhouse.llm.frames._FILTER_WORDS", 64)
+    monkeypatch.setattr("tillhouse.llm.frames._FILTER_ROWS", 4)
     marked = with_maybe_listed(spark.range(10_000), spark.range(0, 10_000, 10), "id")
     passed = {row.id for row in marked.where("maybe_listed").collect()}
     assert set(range(0, 10_000, 10)) < passed and len(passed) < 4000

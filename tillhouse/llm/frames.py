@@ -21,7 +21,7 @@ MAX_RANGES = 1 << 17
 
 _MAX_HOT_KEYS = 100_000
 _MIN_ROWS_PER_SALT = 64
-_FILTER_WORDS = 1 << 21
+_FILTER_ROWS, _FILTER_WORDS = 1 << 16, 16
 _FETCHES = 8
 
 
@@ -91,15 +91,18 @@ def lookup(
 def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Add ``maybe_listed``, which is true for every ``key`` in ``listed`` and false for most others, without a shuffle.
 
-    It spares wide rows the shuffle of an exact join that they would not survive. The keys set bits in a table of at
-    most 2 ** 21 words, which is broadcast. Beyond some hundred million keys that table is full and spares nothing.
+    It spares rows the shuffle of an exact join that they would not survive. The keys set bits in a table of at most
+    8 MB, which is broadcast. Beyond a hundred million keys that table is full and spares little.
     """
     hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("filter_word")
+    row = F.pmod(F.shiftright(hashed, 16), F.lit(_FILTER_ROWS)).alias("filter_row")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    table = F.broadcast(listed.groupBy(word).agg(F.bit_or(bit).alias("filter_bits")))
-    is_set = F.coalesce(F.col("filter_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return rows.select("*", word).join(table, "filter_word", "left").select(*rows.columns, is_set.alias("maybe_listed"))
+    words = ", ".join(f"bit_or(if(word = {number}, bit, 0))" for number in range(_FILTER_WORDS))
+    bits = listed.select(row, word.alias("word"), bit.alias("bit"))
+    table = F.broadcast(bits.groupBy("filter_row").agg(F.expr(f"array({words}) AS filter_words")))
+    is_set = F.coalesce(F.get("filter_words", word).bitwiseAND(bit) != 0, F.lit(False))
+    return rows.select("*", row).join(table, "filter_row", "left").select(*rows.columns, is_set.alias("maybe_listed"))
 
 
 def hash_range(rows: DataFrame, hashed: str) -> Column:
