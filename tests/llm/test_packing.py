@@ -23,7 +23,7 @@ def vocabulary(name: str = "word_bpe_49k.json") -> Path:
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_WORDS_PER_CALL", 3)
     chance = random.Random(1)
-    parts = [*"ab Z1'.,\n\t\r\v\f", "'s", "é", "́", "Σ", "İ", " ", "\x1c", "\x00", "漢", "🙂", "<|endoftext|>"]
+    parts = [*"aZ1 '.#\n\t\r\v\f", "'s", "é", "́", "Σ", "İ", " ", "\x1c", "\x00", "漢", "🙂", "<|endoftext|>"]
     tokenizer = Tokenizer.from_file(str(vocabulary(name)))
     encoder = tokens.TextEncoder(tokenizer)
     for count in (1, 200, 200, 200):

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ready-made ``tokenizers`` vocabulary."""
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ PORTION_BYTES = 16 << 20
 
 _TEXTS_PER_CALL = 64
 _WORDS_PER_CALL = 500
-_STOPS = ".,;:!?"
+_SIGNS = ".,;:!?#$%&*)\"/"
 
 
 def id_type_of(tokenizer: Tokenizer) -> np.dtype:
@@ -25,8 +26,8 @@ def id_type_of(tokenizer: Tokenizer) -> np.dtype:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A vocabulary that marks word ends, drops white space and parts punctuation from letters encodes a word the same
-    wherever it stands. For those, only the distinct words go through the tokenizer, which is several times faster.
+    A vocabulary that marks word ends, drops white space and case, and parts signs from letters encodes a word the
+    same wherever it stands. For those, only the distinct words go through the tokenizer, which is much faster.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -38,8 +39,8 @@ class TextEncoder:
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, number in self._tokenizer.get_vocab().items():
             self._ends_word[number] = bool(suffix) and token.endswith(suffix)
-        parts = [part for stop in _STOPS for part in ("Word", stop)]
-        probe = "".join(f"{space}Word{stop}" for space, stop in zip(" \t\n\v\f\r", _STOPS))
+        parts = [part for sign in _SIGNS for part in ("word", sign)]
+        probe = "".join(f"{space}Word{sign}" for space, sign in zip(cycle(" \t\n\v\f\r"), _SIGNS))
         whole, *apart = self._ids([probe, *parts])
         self._by_words = bool(suffix) and np.array_equal(whole, np.concatenate(apart))
 
@@ -62,17 +63,19 @@ class TextEncoder:
             first += edges[-1]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """A word that ends in A to Z and a stop is encoded as its two parts, which other words mostly share."""
-        heads, tails = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
-        parted = pc.match_substring_regex(words, f"[A-Za-z][{_STOPS}]$")
-        parts = pa.concat_arrays([pc.if_else(parted, heads, words), pc.if_else(parted, tails, "")]).dictionary_encode()
+        """A word that ends in A to Z and some signs is encoded as these two parts, which other words mostly share."""
+        parted = pc.match_substring_regex(words, f"[A-Za-z][{_SIGNS}]+$")
+        lengths = pc.binary_length(words).to_numpy()
+        heads = np.where(parted, pc.binary_length(pc.ascii_rtrim(words, _SIGNS)), lengths)
+        parts = _cut(words.buffers()[2], np.column_stack([heads, lengths - heads]).ravel(), words.type)
+        parts = pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts).dictionary_encode()
 
         is_plain = pc.utf8_is_alpha(parts.dictionary)
         plain, other = parts.dictionary.filter(is_plain), parts.dictionary.filter(pc.invert(is_plain))
         runs = [self._together(plain[at : at + _WORDS_PER_CALL]) for at in range(0, len(plain), _WORDS_PER_CALL)]
         place = np.argsort(np.argsort(is_plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
         ids = pa.concat_arrays([self._one_by_one(other.to_pylist()), *runs]).take(place[parts.indices])
-        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", ids.type))
+        return _cut(ids.buffers()[2], pc.binary_length(ids).to_numpy().reshape(-1, 2).sum(axis=1), ids.type)
 
     def _together(self, plain: pa.Array) -> pa.Array:
         """Encode words of letters as one text. Each has a word end, so as many ends as words must be their own."""
@@ -81,8 +84,7 @@ class TextEncoder:
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             return self._one_by_one(words)
-        edges = offsets_of(np.diff(ends, prepend=0)) * self.id_type.itemsize
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+        return _cut(pa.py_buffer(ids), np.diff(ends, prepend=0) * self.id_type.itemsize, pa.large_binary())
 
     def _one_by_one(self, texts: list[str]) -> pa.Array:
         return pa.array((ids.tobytes() for ids in self._ids(texts)), pa.large_binary())
@@ -91,3 +93,8 @@ class TextEncoder:
         for at in range(0, len(texts), _TEXTS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
             yield from (np.array(encoding.ids, self.id_type) for encoding in encodings)
+
+
+def _cut(content: pa.Buffer, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Consecutive pieces of a buffer as an array, without copying."""
+    return pa.Array.from_buffers(kind, len(lengths), [None, pa.py_buffer(offsets_of(lengths)), content])
