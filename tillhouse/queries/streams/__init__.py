@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMER, TRANSACTION, Feed
+from tillhouse.functions.paths import is_data_file
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.operators.loader_reports import with_rows_held
 from tillhouse.operators.phrasing import configured_phraser
@@ -23,7 +24,7 @@ from tillhouse.streaming.auto_ingest import load_arrivals, replay_notices
 from tillhouse.streaming.deliveries import maintain_daily_sales, maintain_silver
 from tillhouse.streaming.notices import count_notices, pair_manifests
 from tillhouse.streaming.replay import ROWS_PER_BATCH, replay_in_order
-from tillhouse.streaming.summaries import SummaryStream
+from tillhouse.streaming.summaries import SUMMARISED_COLUMNS, SummaryStream
 
 EVERY_TENTH_EVENING = tuple(datetime(2026, 1, day, 20, tzinfo=UTC) for day in (10, 20, 30))
 
@@ -31,7 +32,9 @@ EVERY_TENTH_EVENING = tuple(datetime(2026, 1, day, 20, tzinfo=UTC) for day in (1
 def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the announced files into the four bronze tables, and report each attempt with its rows there."""
     export, warehouse = Export(spark, data_dir), new_warehouse(spark)
-    replay_notices(export.table("landing_notices"), export.archive(), warehouse)
+    archive = export.archive()
+    landing = archive.restore_versions(scratch_folder(spark, "landing"), archive.versions().where(is_data_file()))
+    replay_notices(export.table("landing_notices"), landing, warehouse)
     return _attempts(warehouse)
 
 
@@ -96,7 +99,7 @@ def stream_late_day_catch_up(
     summaries = SummaryStream(
         new_table(spark, NARRATIVE), read_snapshots(spark, data_dir), schedule, configured_phraser(spark)
     )
-    transactions = Export(spark, data_dir).table("bronze_transaction")
+    transactions = Export(spark, data_dir).table("bronze_transaction").select(*SUMMARISED_COLUMNS)
     replay_in_order(transactions, F.col("_loaded_at"), summaries.start, scratch_folder(spark, "loads"), rows_per_batch)
     return summaries.finish().read().select("order_date", "build_no", "orders", "net_revenue", "summary")
 

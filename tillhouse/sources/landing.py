@@ -1,7 +1,8 @@
 """Landing: where delivered files lie until they are loaded.
 
 ``LandingFolder`` is a folder of files. ``LandingArchive`` is a versioned store kept as a table of lines, which
-also remembers what a file held before it was overwritten. The loaders take either.
+also remembers what a file held before it was overwritten, and ``VersionedFolder`` is such a store kept as files. The
+loaders take any of them.
 """
 
 from collections.abc import Callable, Iterable
@@ -10,13 +11,13 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.paths import DOMAIN, feed_of
-from tillhouse.functions.times import instant, utc_wall_clock
+from tillhouse.functions.times import instant, utc_instant, utc_wall_clock
 from tillhouse.sources import objects
 from tillhouse.sources.inline import inline_rows
 from tillhouse.sources.scratch import materialize
@@ -137,11 +138,11 @@ class LandingArchive:
 
     def objects(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """List the latest version of each object in the feeds' folders."""
-        return self._one_version(F.max, F.max_by, feeds)
+        return _one_version(self.versions(), F.max, F.max_by, feeds)
 
     def originals(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
         """List each object in the feeds' folders as it was first delivered."""
-        return self._one_version(F.min, F.min_by, feeds)
+        return _one_version(self.versions(), F.min, F.min_by, feeds)
 
     def versions_of(self, paths: DataFrame) -> DataFrame:
         """List every version of the given paths."""
@@ -169,6 +170,13 @@ class LandingArchive:
         folder.put(self.chunks(files))
         return folder
 
+    def restore_versions(self, root: str, files: DataFrame) -> "VersionedFolder":
+        """Write any number of versions per path, for a loader that would otherwise scan the table for each batch."""
+        files = materialize(files)
+        folder = LandingFolder(self.spark, root)
+        folder.put(self.chunks(files).withColumn("object_path", _versioned_path()))
+        return VersionedFolder(folder, files)
+
     def update(self, folder: LandingFolder, files: DataFrame) -> LandingFolder:
         """Write to a restored folder those of the given versions that it does not hold yet."""
         changed = materialize(files.select(*VERSION).join(folder.stamps, list(VERSION), "left_anti"))
@@ -185,13 +193,38 @@ class LandingArchive:
         lines = self.rows.join(files, list(VERSION), "left_semi")
         return lines.withColumn("block", F.floor(F.col("line_no") / self._block_lines))
 
-    def _one_version(self, pick: Callable, pick_by: Callable, feeds: Iterable[Feed]) -> DataFrame:
-        return (
-            self.versions()
-            .where(feed_of(feeds=feeds).isNotNull())
-            .groupBy("object_path")
-            .agg(
-                pick("modified_at").alias("modified_at"),
-                pick_by("size_bytes", "modified_at").alias("size_bytes"),
-            )
-        )
+
+class VersionedFolder:
+    """A versioned landing store as a folder with a file per version, and the listing of those ``versions``."""
+
+    key = VERSION
+
+    def __init__(self, folder: LandingFolder, versions: DataFrame):
+        self.spark = folder.spark
+        self._folder = folder
+        self._versions = versions
+
+    def objects(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
+        """List the latest version of each object in the feeds' folders."""
+        return _one_version(self._versions, F.max, F.max_by, feeds)
+
+    def versions_of(self, paths: DataFrame) -> DataFrame:
+        """List every version of the given paths."""
+        return self._versions.join(paths.select("object_path").distinct(), "object_path", "left_semi")
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines of the given versions. No other file is opened."""
+        lines = self._folder.lines(files.withColumn("object_path", _versioned_path()))
+        micros = F.substring_index("object_path", "/", 1)
+        modified = utc_wall_clock(F.timestamp_micros(micros.cast("long")))
+        path = F.substr("object_path", F.length(micros) + 2)
+        return lines.withColumns({"modified_at": modified, "object_path": path})
+
+
+def _versioned_path() -> Column:
+    return F.concat_ws("/", F.unix_micros(utc_instant(F.col("modified_at"))), "object_path")
+
+
+def _one_version(versions: DataFrame, pick: Callable, pick_by: Callable, feeds: Iterable[Feed]) -> DataFrame:
+    paths = versions.where(feed_of(feeds=feeds).isNotNull()).groupBy("object_path")
+    return paths.agg(pick("modified_at").alias("modified_at"), pick_by("size_bytes", "modified_at").alias("size_bytes"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import LOAD, TRANSACTION
+from tillhouse.feeds import LOAD, SNAPSHOT_FEEDS, TRANSACTION
 from tillhouse.functions.times import epoch_micros, utc_wall_clock
 from tillhouse.operators.deliveries import Silver, current_rows, loaded_by
 from tillhouse.operators.figures import day_tallies, figures_from_tallies
@@ -19,6 +19,12 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 from tillhouse.streaming.batches import fold_into, is_new, start_batches
 
+# The bronze columns that the stream needs.
+SUMMARISED_COLUMNS = (
+    *LOAD,
+    *(feed.member_id for feed in SNAPSHOT_FEEDS),
+    *("_src_row_number", "event_ts", "channel", "status", "net_amount", "margin_amount"),
+)
 _TALLIED = ("order_date", "channel", "category", "status", "is_completed", "net_amount", "margin_amount")
 
 
