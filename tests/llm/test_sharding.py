@@ -39,6 +39,18 @@ def test_a_place_follows_from_the_rank_of_the_id_whatever_the_partitioning(spark
         assert bag(dicts(assign_shards(arranged, 7, seed=9)), "doc_id", "shard", "slot") == expected
 
 
+def test_null_and_repeated_ids_are_numbered_by_many_tasks_and_keep_the_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 3001 END AS doc_id", "id AS text")
+    found = assign_shards(rows, 1).select("doc_id", "slot", F.spark_partition_id().alias("task")).collect()
+    numbers = FeistelPermutation(6000).backward(np.array([row.slot for row in found]))
+    assert sorted(numbers) == list(range(6000))
+    in_order = [None] * 2000 + sorted([*range(0, 6000, 3), *[3001] * 2000])
+    assert [found[at].doc_id for at in np.argsort(numbers)] == in_order
+    assert max(Counter(row.task for row in found).values()) < 2000
+
+
 def test_odd_rows_each_get_a_slot(spark):
     rows = [(None, "a"), (None, None), (1, ""), (1, "b"), (2, "c"), (2, "c"), (3, prose(0, 100_000))]
     sharded = dicts(assign_shards(with_clashing_columns(documents(spark, rows)).withColumn("Shard", F.lit("old")), 3))

@@ -105,7 +105,7 @@ def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame
     return rows.select("*", row).join(table, "filter_row", "left").select(*rows.columns, is_set.alias("maybe_listed"))
 
 
-def hash_range(rows: DataFrame, hashed: str) -> Column:
+def hash_range(rows: DataFrame, hashed: Column | str) -> Column:
     """Cuts the values of a 64-bit hash column into equal ranges, numbered in its order: a few per task."""
     return F.shiftright(hashed, 64 - min(2 * shuffle_partitions(rows), MAX_RANGES - 1).bit_length())
 

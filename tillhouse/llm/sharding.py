@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import content_hash
-from tillhouse.llm.frames import MAX_RANGES, hash_share, shuffle_partitions, unused_name, with_running_total
+from tillhouse.llm.frames import (
+    MAX_RANGES,
+    hash_range,
+    hash_share,
+    shuffle_partitions,
+    stage,
+    unused_name,
+    with_running_total,
+)
 from tillhouse.llm.words import scramble, seeded_numbers
 
 _ROUNDS = 6
 _SAMPLED_PER_RANGE = 20
+_LAST_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -63,7 +72,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     if shards < 1:
         raise ValueError("There must be at least one shard")
     rows = documents.drop("shard", "slot")
-    count, id_range = _id_ranges(rows)
+    count = rows.count()
     permutation = FeistelPermutation(count, seed)
 
     @F.arrow_udf("long")
@@ -71,7 +80,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
         return pa.array(permutation.forward(numbers.to_numpy()))
 
     number = unused_name(rows, "number")
-    numbered = with_running_total(rows, number, F.lit(1), ["doc_id", content_hash(rows)], id_range)
+    numbered = with_running_total(rows, number, F.lit(1), ["doc_id", content_hash(rows)], _ranges(rows, count))
     places = {"shard": F.expr(f"int({number} % {shards:d})"), "slot": F.expr(f"{number} div {shards:d}")}
     return numbered.withColumn(number, permute(number)).withColumns(places).drop(number)
 
@@ -86,20 +95,34 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     ordered.write.partitionBy("shard", "shard_part").parquet(path)
 
 
-def _id_ranges(rows: DataFrame) -> tuple[int, Column]:
-    """The number of rows, and a binary search that puts each id into one of many ranges of about equal size."""
-    count, ranges = rows.count(), min(8 * shuffle_partitions(rows), MAX_RANGES)
+def _ranges(rows: DataFrame, count: int) -> Column:
+    """Cuts the order of the rows into many ranges of about equal size: by id, and within a hot id by content."""
+    ranges = min(8 * shuffle_partitions(rows), MAX_RANGES)
+    ids = stage(rows.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count())
     # A summary fine enough for so many ranges would hardly be smaller than all the ids, so it is made of a sample.
-    sample = rows.where(hash_share("doc_id", seed=0) * count <= _SAMPLED_PER_RANGE * ranges)
+    sample = ids.where(hash_share("doc_id", seed=0) * count <= _SAMPLED_PER_RANGE * ranges * F.col("count"))
     shares = _constant_array([step / ranges for step in range(1, ranges)], "double")
-    bounds = sample.agg(F.percentile_approx("doc_id", shares, 4 * ranges)).first()[0]
-    limits = _constant_array(bounds or [0], "long")
-    steps = _constant_array([1 << bit for bit in reversed(range(ranges.bit_length()))], "int")
+    bounds = sample.agg(F.percentile_approx("doc_id", shares, 4 * ranges)).first()[0] or [0]
+
+    # No more ids than there are ranges can each fill one.
+    hot = {row.doc_id for row in ids.where(F.col("count") > max(count / ranges, _SAMPLED_PER_RANGE)).collect()}
+    alone = [edge for doc_id in hot - {None} for edge in (doc_id, min(doc_id + 1, _LAST_ID))]
+    by_id = _position_among(sorted([*bounds, *alone, -_LAST_ID - 1]))
+    if not hot:
+        return by_id
+    is_hot = F.col("doc_id").isNull() | F.col("doc_id").isin(list(hot - {None}))
+    return F.struct(by_id, F.when(is_hot, hash_range(rows, content_hash(rows))))
+
+
+def _position_among(bounds: list[int]) -> Column:
+    """How many of the sorted bounds ``doc_id`` reaches, by binary search. Null reaches none."""
+    limits = _constant_array(bounds, "long")
+    steps = _constant_array([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "int")
 
     def advance(below: Column, step: Column) -> Column:
         return F.when(F.get(limits, below + step - 1) <= F.col("doc_id"), below + step).otherwise(below)
 
-    return count, F.aggregate(steps, F.lit(0), advance)
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _constant_array(values: list, element: str) -> Column:
