@@ -86,6 +86,25 @@ def test_each_kind_of_repeat_goes_and_clean_text_stays(spark):
         assert text == row["text"]
 
 
+def test_a_passage_goes_whole_when_it_begins_and_stops_inside_other_paragraphs(spark):
+    texts, expected = [], []
+    for n, lead in enumerate([60] * 30 + [4070, 4090, 4096]):
+        passage = f"{prose(f'head {n}', 1 + n)}\n{prose(f'body {n}', 120)}\n{prose(f'tail {n}', 33 - n)}"
+        first = f"{prose(f'a {n}', 60)} {passage} {prose(f'b {n}', 60)}"
+        before, after = prose(f"c {n}", lead), prose(f"d {n}", 60)
+        texts += [first, f"{before} {passage} {after}"]
+        expected += [first, f"{before} {after}"]
+    found = dicts(PassageDedup().remove_passages(documents(spark, enumerate(texts))))
+    assert bag(found, "doc_id", "text") == Counter(enumerate(expected))
+
+
+def test_a_passage_that_went_with_a_similar_paragraph_stays_in_the_next_document(spark):
+    long, passage, own = prose("long", 600), prose("passage", 55), [prose(n, 60) for n in range(3)]
+    texts = [long, f"{long} {passage}\n{own[0]}", f"{own[1]} {passage}", f"{own[2]} {passage}"]
+    found = dicts(PassageDedup().remove_passages(documents(spark, enumerate(texts))))
+    assert bag(found, "doc_id", "text") == Counter(enumerate([long, own[0], texts[2], own[2]]))
+
+
 def test_a_crowd_of_variants_keeps_one_paragraph_per_component(spark):
     chance = random.Random(7)
     texts = [edited(prose("crowd", 56), *chance.sample(range(8, 48), chance.choice([1, 2, 2, 3]))) for _ in range(150)]

@@ -13,7 +13,7 @@ from tillhouse.llm.minhash import Banding, shingles
 from tillhouse.llm.words import Batches, SpanHasher, offsets_of, portions, split_words, window_starts
 
 PARAGRAPHS = (
-    f"key {KEY_TYPE}, first_word long, words long, digest binary, bands array<long>, "
+    f"key {KEY_TYPE}, text_words long, first_word long, words long, digest binary, bands array<long>, "
     "anchors array<struct<anchor: long, at: long>>"
 )
 SHINGLE_SETS = "node long, payload binary"
@@ -33,6 +33,11 @@ class Scanner:
     def _anchor_words(self) -> int:
         return (self.min_words + 1) // 2
 
+    @property
+    def reach(self) -> int:
+        """How many words before its anchor a run may start."""
+        return self.min_words - self._anchor_words
+
     def paragraphs(self, batches: Batches) -> Batches:
         """Each non-blank line with its place, digest and band keys, and the anchors that start in it."""
         for rows in portions(batches):
@@ -56,6 +61,7 @@ class Scanner:
             yield pa.record_batch(
                 {
                     "key": rows["key"].take(owners),
+                    "text_words": np.diff(text_offsets)[owners],
                     "first_word": starts - text_offsets[owners],
                     "words": lengths,
                     "digest": digests,
@@ -75,15 +81,15 @@ class Scanner:
             yield pa.record_batch({"node": wanted.field("node"), "payload": sets})
 
     def runs(self, batches: Batches) -> Batches:
-        """The hash of every run of ``min_words`` that contains one of a text's ``anchors``."""
-        reach = self.min_words - self._anchor_words
+        """The hash of each run of ``min_words`` that holds one of a text's ``anchors`` and is not in its ``cuts``."""
         for rows in portions(batches):
             words = split_words(pc.utf8_lower(rows["text"]))
             at = np.repeat(words.offsets[:-1], rows["anchors"].value_lengths()) + rows["anchors"].flatten()
             anchors_before = offsets_of(np.bincount(at, minlength=len(words.values)))
             starts, counts = window_starts(words.offsets, self.min_words)
-            anchored = anchors_before[starts + reach + 1] > anchors_before[starts]
-            starts, owners = starts[anchored], np.repeat(np.arange(len(rows)), counts)[anchored]
+            anchored = anchors_before[starts + self.reach + 1] > anchors_before[starts]
+            wanted = anchored & (starts + self.min_words > _cut_until(rows["cuts"], words.offsets)[starts])
+            starts, owners = starts[wanted], np.repeat(np.arange(len(rows)), counts)[wanted]
             hashes = SpanHasher(words.hashes())(starts, starts + self.min_words).view(np.int64)
             in_text = starts - words.offsets[owners]
             yield pa.record_batch({"key": rows["key"].take(owners), "first_word": in_text, "run": hashes})
@@ -114,6 +120,14 @@ def cut_words(text: str | None, cuts: list[list[int]]) -> tuple[str | None, int,
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), int(gone.sum()), spans
 
 
+def _cut_until(cuts: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """For each word of some texts, the end of the last cut that starts at or before it."""
+    first, end = cuts.flatten().flatten().to_numpy().reshape(-1, 2).T + np.repeat(offsets[:-1], cuts.value_lengths())
+    until = np.zeros(offsets[-1], np.int64)
+    until[first] = end
+    return np.maximum.accumulate(until)
+
+
 def _winnow(spans: SpanHasher, offsets: np.ndarray, anchor_words: int, run_words: int) -> np.ndarray:
     """Where the anchors start: in every run of ``run_words`` of a text, its ``anchor_words`` with the least hash.
 

@@ -14,6 +14,9 @@ from tillhouse.llm.frames import lookup, stage, staged, with_maybe_listed
 from tillhouse.llm.minhash import Banding, similar_sets
 from tillhouse.llm.paragraphs import PARAGRAPHS, RUNS, SHINGLE_SETS, Scanner, cut_words
 
+# Anchors meet only the cuts on their own page of a text, so that a long text does not pair all with all.
+_PAGE_WORDS = 4096
+
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT_TEXT = pa.struct({"text": pa.string(), "words": pa.int64(), "spans": pa.list_(_SPAN)})
 
@@ -27,8 +30,9 @@ class PassageDedup:
     ``similarity`` or more are linked, and each connected component has one keeping document. Elsewhere, a stretch of
     repeated paragraphs goes if it is long enough, so that headings and stock phrases stay.
 
-    A passage pasted into the middle of a paragraph makes no two paragraphs similar. So the surviving text is then
-    checked exactly for runs of ``min_words`` that an earlier document has too, around winnowed anchors.
+    A passage pasted into the middle of a paragraph makes no two paragraphs similar. So every run of ``min_words``
+    that has not gone whole is then checked exactly, around winnowed anchors, and goes if an earlier document has it
+    too. That also takes the loose ends of a passage that begins or stops beside a removed paragraph.
 
     Null, blank and short texts stay as they are, and length is no limit. Repetition within a document stays. Rows
     with one id count as one document, as do all with a null id, which come last. Other columns pass through,
@@ -79,13 +83,7 @@ def _cuts(texts: DataFrame, settings: PassageDedup) -> DataFrame:
     repeats = _few_matches(paragraphs, _keepers(paragraphs, texts, settings), "digest", ["key", "first_word"])
     stretches = _stretches(repeats.where(_owner() != F.col("keeper")))
     removed = stage(stretches.where(F.col("end") - F.col("start") >= settings.min_words))
-
-    inside = (F.col("key") == F.col("cut")) & F.col("first_word").between(F.col("start"), F.col("end") - 1)
-    marked = with_maybe_listed(paragraphs, removed, "key")
-    spared = marked.where("maybe_listed").join(removed.withColumnRenamed("key", "cut"), inside, "anti")
-    surviving = spared.unionByName(marked.where("NOT maybe_listed"))
-    cuts = removed.unionByName(_pasted_passages(surviving, texts, settings))
-    return cuts.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+    return _listed_by_key(removed.unionByName(_pasted_passages(paragraphs, removed, texts, settings)))
 
 
 @staged
@@ -114,8 +112,11 @@ def _colliding(nodes: DataFrame) -> DataFrame:
 
 
 @staged
-def _pasted_passages(paragraphs: DataFrame, texts: DataFrame, settings: PassageDedup) -> DataFrame:
-    """The stretches covered by runs of ``min_words`` that an earlier document has word for word."""
+def _pasted_passages(paragraphs: DataFrame, removed: DataFrame, texts: DataFrame, settings: PassageDedup) -> DataFrame:
+    """The stretches covered by runs of ``min_words`` that an earlier document has word for word.
+
+    A run inside a ``removed`` stretch does not count, so a passage that went with a similar paragraph stays elsewhere.
+    """
 
     def shared(occurrences: DataFrame, column: str, place: str) -> DataFrame:
         spread = occurrences.groupBy(column).agg(
@@ -123,13 +124,35 @@ def _pasted_passages(paragraphs: DataFrame, texts: DataFrame, settings: PassageD
         )
         return _few_matches(occurrences, stage(spread.where("keeper < last")), column, ["key", place])
 
-    anchors = shared(stage(paragraphs.select("key", F.inline("anchors"))), "anchor", "at")
+    anchors = shared(stage(_exposed_anchors(paragraphs, removed, settings.scanner)), "anchor", "at")
     suspects = anchors.groupBy("key").agg(F.collect_set("at").alias("anchors"))
+    suspects = suspects.join(_listed_by_key(removed).hint("merge"), "key", "left")
+    suspects = suspects.withColumn("cuts", F.coalesce("cuts", F.array()))
     runs = stage(_with_texts(suspects, texts).mapInArrow(settings.scanner.runs, RUNS))
     repeats = shared(runs, "run", "first_word").where(_owner() != F.col("keeper"))
     return _stretches(repeats.withColumn("words", F.lit(settings.min_words)))
 
 
+def _exposed_anchors(paragraphs: DataFrame, removed: DataFrame, scanner: Scanner) -> DataFrame:
+    """Each ``anchor`` with its place, unless all the runs around it lie inside one ``removed`` stretch."""
+    marked = with_maybe_listed(paragraphs, removed, "key")
+    anchors = marked.select("key", "text_words", "maybe_listed", F.inline("anchors"))
+    pages = f"explode(sequence(start div {_PAGE_WORDS}, (end - 1) div {_PAGE_WORDS})) AS page"
+    cuts = removed.selectExpr("key AS cut", "start", "end", pages)
+    buried = (
+        (F.col("key") == F.col("cut"))
+        & (F.expr(f"at div {_PAGE_WORDS}") == F.col("page"))
+        & (F.greatest(F.col("at") - scanner.reach, F.lit(0)) >= F.col("start"))
+        & (F.least(F.col("at") + scanner.min_words, "text_words") <= F.col("end"))
+    )
+    exposed = anchors.where("maybe_listed").join(cuts, buried, "anti")
+    return exposed.unionByName(anchors.where("NOT maybe_listed")).select("key", "anchor", "at")
+
+
+def _listed_by_key(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
+
+
 def _few_matches(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
     """A ``lookup`` that few rows survive. Most of the others are dropped before the shuffle."""
     return lookup(with_maybe_listed(rows, table, key).where("maybe_listed").drop("maybe_listed"), table, key, spread_by)
