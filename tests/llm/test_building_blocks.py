@@ -6,12 +6,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import classes
+from tests.llm.corpus import classes, plan_of
 from tillhouse.llm.buckets import verified_links
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.documents import document_key, keep_documents
 from tillhouse.llm.frames import (
     bounded_sample,
     examples_within,
@@ -24,17 +26,38 @@ from tillhouse.llm.frames import (
 from tillhouse.sources.inline import inline_rows
 
 
-def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark):
+@pytest.fixture
+def shuffling(spark):
+    """A session that plans small tables as it would large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(9000).selectExpr("id", "if(id % 3 > 0, -1, id) AS word")
+    return session
+
+
+def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(shuffling):
+    rows = shuffling.range(9000).selectExpr("id", "if(id % 3 > 0, -1, id) AS word")
     table = stage(rows.groupBy("word").agg(F.count("*").alias("uses")).where("word % 2 != 0"))
     joined = lookup(rows, table, "word", ["id"], "left").select("id", "uses", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in joined) == [(n, 6000 if n % 3 else 1 if n % 2 else None) for n in range(9000)]
     assert max(Counter(row[2] for row in joined).values()) < 3000
 
 
+def test_the_copies_of_one_row_are_joined_in_many_tasks(shuffling):
+    rows = shuffling.range(0, 9000, 1, 20).selectExpr("id div 9000 AS word")
+    table = stage(rows.groupBy("word").agg(F.count("*").alias("uses")))
+    tasks = Counter(row[0] for row in lookup(rows, table, "word", ["word"]).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 9000 and max(tasks.values()) < 4500
+
+
+def test_repeated_documents_are_thinned_before_their_only_shuffle(shuffling):
+    rows = stage(shuffling.range(900).selectExpr("nullif(id % 3, 0) AS doc_id", "'same' AS text"))
+    kept = keep_documents(rows, stage(rows.select(document_key().alias("key")).distinct()))
+    plan = plan_of(kept)
+    assert plan.count("WindowGroupLimit") == 2 and plan.count("Exchange") == 2
+    assert Counter(row.doc_id for row in kept.collect()) == {None: 1, 1: 1, 2: 1}
+
+
 def test_the_bit_filter_passes_every_listed_key_even_when_it_is_crowded(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.frames._FILTER_ROWS", 4)
     marked = with_maybe_listed(spark.range(10_000), spark.range(0, 10_000, 10), "id")

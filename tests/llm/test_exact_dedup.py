@@ -39,6 +39,14 @@ def test_odd_rows_keep_one_per_group(spark):
     assert_clashing_columns_kept(dicts(remaining))
 
 
+def test_one_copy_stays_of_a_row_that_is_repeated_over_many_partitions(spark):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("nullif(id % 2, 0) AS doc_id", "string(id % 2) AS text")
+    groups = ExactDedup().groups(rows)
+    assert "Window" not in plan_of(groups)
+    expected = {(doc_id, 1500, kept): 1 if kept else 1499 for doc_id in (None, 1) for kept in (False, True)}
+    assert bag(dicts(groups), "doc_id", "group_size", "kept") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert ExactDedup().groups(documents(spark, [])).collect() == []
     assert ExactDedup().drop_copies(documents(spark, [])).collect() == []

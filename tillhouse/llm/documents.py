@@ -51,12 +51,13 @@ def attach(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
 def keep_documents(documents: DataFrame, chosen: DataFrame, key: Column | None = None) -> DataFrame:
     """For each distinct ``key`` in ``chosen``, one of its documents, unchanged: once, or as many ``times`` as it says.
 
-    The key is by default the ``document_key``. Of rows that share it, the same one is taken in every run.
+    The key is by default the ``document_key``. Of rows that share it, the same one is taken in every run. Each task
+    sends on only its own first, so however often a row is repeated, no task receives all its copies.
     """
     name, times, copy = (unused_name(documents, stem) for stem in ("key", "times", "copy"))
     counts = chosen.select("key", "times" if "times" in chosen.columns else F.lit(1)).toDF(name, times)
-    # With keys of one type, the window below reuses the partitioning of the join, and texts are shuffled only once.
+    # With keys of one type, the join reuses the partitioning of the window, and texts are shuffled only once.
     keyed = documents.withColumn(name, (document_key() if key is None else key).cast(chosen.schema["key"].dataType))
     copies = Window.partitionBy(name).orderBy(content_hash(documents.drop("text")))
-    once = keyed.join(counts, name).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
+    once = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).join(counts, name)
     return once.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(name, times, copy)

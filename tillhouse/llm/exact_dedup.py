@@ -4,7 +4,7 @@ import string
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, keep_documents
@@ -43,15 +43,16 @@ class ExactDedup:
 
     def groups(self, documents: DataFrame) -> DataFrame:
         """For every row its ``doc_id``, its group's ``keep_id`` and ``group_size``, ``kept`` and ``text_sha256``."""
-        entries = stage(self._entries(documents))
+        # A stored row number tells repeated rows apart, so the tree picks one of them without gathering them.
+        numbered = F.col("key").withField("row", F.monotonically_increasing_id())
+        entries = stage(self._entries(documents).withColumn("key", numbered))
         roots = stage(self.merge_runs(entries))
         members = lookup(entries, roots, "digest", ["key"], also=["witness"])
-        first_copy = F.row_number().over(Window.partitionBy("key").orderBy("digest")) == 1
         return members.select(
             "key.doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
             F.col("uses").alias("group_size"),
-            ((F.col("key") == F.col("keeper")) & first_copy).alias("kept"),
+            (F.col("key") == F.col("keeper")).alias("kept"),
             "text_sha256",
         )
 

@@ -70,9 +70,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a staged ``table`` whose column ``uses`` says how many of them have each ``key``.
 
-    The rows of a hot key are salted by a hash of ``spread_by``, and its table row is repeated for every salt. A key
-    is hot above 1 / 100,000 of all uses, so at most that many fixed-width keys are broadcast. ``also`` names
-    further columns that must be equal.
+    The rows of a hot key are salted by a hash of ``spread_by`` and of their partition, which spreads repeated rows
+    too and is the same when a task is run again. The key's table row is repeated for every salt. A key is hot above
+    1 / 100,000 of all uses, so at most that many fixed-width keys are broadcast. ``also`` names further columns that
+    must be equal.
     """
     keys = [key, *also]
     total, most = table.agg(F.sum("uses"), F.max("uses")).first()
@@ -83,7 +84,8 @@ def lookup(
     needed = F.least(F.ceil(F.max("uses") / rows_per_salt), F.lit(4 * shuffle_partitions(rows)))
     hot = F.broadcast(table.where(F.col("uses") > rows_per_salt).groupBy(key).agg(needed.alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+    salted = rows.join(hot, key, "left").withColumn("salt", salt)
     copies = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 
