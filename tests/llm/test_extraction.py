@@ -84,6 +84,18 @@ def test_held_out_pages_without_any_telling_markup(spark):
     assert bag(dicts(extractor.extract(pages(spark, held_out).drop("text"))), "html", "text") == Counter(held_out)
 
 
+def test_a_list_of_nothing_but_links_goes_and_links_among_plain_items_stay(spark):
+    def page(seed: int) -> tuple[str, str]:
+        lines, items = [f"{prose(f'{seed} {n}', 30)}." for n in range(3)], prose(seed, 5).split()
+        links = "".join(f"<li><a href='/'>{item}</a>" for item in items[:4])
+        listed = f"<ul>{links}<li>{items[4]}</ul>" if seed % 2 else f"<ul>{links}</ul>"
+        html = f"<article><p>{lines[0]}<p>{lines[1]}</p>{listed}<p>{lines[2]}</article>"
+        return html, "\n".join([*lines[:2], *(items if seed % 2 else []), lines[2]])
+
+    extractor = train_extractor(pages(spark, map(page, range(40))))
+    assert all(extractor.main_text(html) == text for html, text in map(page, range(100, 120)))
+
+
 def test_labels_from_markup_and_odd_pages(spark):
     shell = "<nav><a>Home</a></nav><article><p>{}</p><div class='ad-slot'>Buy</div></article><footer>Us</footer>"
     markup = [*(shell.format(prose(n, n)) for n in range(1, 40)), "<p>bare", None]

@@ -178,6 +178,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     homes = [_home(block.element) for block in blocks]
     prose: Counter[Element] = Counter()
     alike: Counter[tuple[Element, str]] = Counter()
+    siblings = Counter(homes)
+    plain = Counter(home for block, home in zip(blocks, homes) if 3 * block.linked_chars <= 2 * len(block.text))
     for block, home in zip(blocks, homes):
         unlinked = (len(block.text) - block.linked_chars) * (block.element.region != "furniture")
         prose[home[0]] += unlinked
@@ -192,6 +194,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         region = f"{element.region}/{page}"
         side = "in" if container is bulk else "below" if place in bulk.blocks else place < bulk.blocks.start
         links = f"links:{-(-3 * block.linked_chars // len(text))}"
+        # One linked item among plain ones is text; a group of nothing but links is a menu, whatever it is called.
+        group = f"group:{min(siblings[container, path], 2)}:{plain[container, path] > 0}"
         described.append(
             [
                 *(f"in:{tag}" for tag in sorted(element.tags)),
@@ -201,6 +205,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"main:{element.region == page}",
                 f"side:{side}",
                 f"{links}:{element.tag}",
+                f"{links}:{group}",
+                f"{group}:{path}",
                 f"words:{min(text.count(' ').bit_length(), 7)}",
                 f"ending:{text[-1] if text[-1] in '.!?:|' else ''}",
                 f"copyright:{'©' in text}:{element.region}",
